@@ -1,16 +1,5 @@
 """Column-level rules, written with Spark's built-in functions only.
 
-Each takes column names or SQL expressions and returns a Spark SQL expression, for `selectExpr`,
-`where` or `exprs`. A projection then reaches the JVM in one call rather than one per node, which
-keeps wide plans quick to build. None of them raises on bad input or reads the session time zone.
+Like those of `pyspark.sql.functions`, they take columns or column names and return a column. None
+of them raises on bad input or reads the session's time zone, with or without ANSI mode.
 """
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def exprs(*expressions: str) -> list[Column]:
-    """Columns for SQL expressions, as `agg` and `groupBy` need them."""
-    return [F.expr(expression) for expression in expressions]

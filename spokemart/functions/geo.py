@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spokemart.functions.columns import ColumnOrName, as_column
+
 EARTH_RADIUS_M = 6_371_000
+AXES = ("x", "y", "z")
+
+Point = tuple[ColumnOrName, ColumnOrName]
+"""A latitude and a longitude, in degrees."""
+
+POSITION = ("latitude", "longitude")
 
 
-def located(latitude: str = "latitude", longitude: str = "longitude") -> str:
+def located(point: Point = POSITION) -> Column:
     """True for coordinates that are in range and not (0, 0), which feeds send for "unknown"."""
-    return f"""(
-        {latitude} >= -90 AND {latitude} <= 90 AND {longitude} >= -180 AND {longitude} <= 180
-        AND ({latitude} <> 0 OR {longitude} <> 0))"""
+    latitude, longitude = map(as_column, point)
+    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
+    return in_range & ((latitude != 0) | (longitude != 0))
 
 
-def distance_m(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> str:
+def distance_m(start: Point, end: Point) -> Column:
     """Great-circle distance in metres, by the haversine formula."""
-    haversine = f"""pow(sin(radians({latitude_b} - {latitude_a}) / 2), 2)
-        + cos(radians({latitude_a})) * cos(radians({latitude_b}))
-            * pow(sin(radians({longitude_b} - {longitude_a}) / 2), 2)"""
-    return f"({2 * EARTH_RADIUS_M} * nanvl(asin(sqrt({haversine})), pi() / 2))"
+    north, east = (F.radians(as_column(to) - as_column(at)) for at, to in zip(start, end))
+    narrowing = F.cos(F.radians(start[0])) * F.cos(F.radians(end[0]))
+    haversine = F.sin(north / 2) ** 2 + narrowing * F.sin(east / 2) ** 2
+    # Between antipodes, rounding can push the haversine just above 1.
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
-def cartesian(radius: int, latitude: str = "latitude", longitude: str = "longitude") -> list[str]:
+def cartesian(radius: float = EARTH_RADIUS_M, point: Point = POSITION) -> list[Column]:
     """Columns x, y and z of the point on a sphere. In space there is no date line and no pole."""
+    north, east = map(F.radians, point)
+    from_axis = radius * F.cos(north)
     return [
-        f"{radius} * cos(radians({latitude})) * cos(radians({longitude})) AS x",
-        f"{radius} * cos(radians({latitude})) * sin(radians({longitude})) AS y",
-        f"{radius} * sin(radians({latitude})) AS z",
+        (from_axis * F.cos(east)).alias("x"),
+        (from_axis * F.sin(east)).alias("y"),
+        (radius * F.sin(north)).alias("z"),
     ]

@@ -7,116 +7,86 @@ object, whose last member is only reached if the text ends where it should.
 
 from __future__ import annotations
 
-from spokemart.functions.numbers import plain_notation
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from spokemart.functions.columns import ColumnOrName, as_column
+from spokemart.functions.numbers import shortest_text
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:(\.)\d++)?+(?:([eE])[+-]?\d++)?+"
-_STRING_WITH_BRACE = r'"(?=\{|\\u007[bB])'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
+_WITH_EXPONENT = r"^-?\d\.\d++E-?\d++\z"
 
-def parse_json(text: str, data_type: str) -> str:
+
+def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """JSON text as `data_type`: null if unreadable, and null in each field of the wrong type."""
     enclosed = _read_enclosed(text, f"value {data_type}, complete boolean")
-    return f"get(filter(array({enclosed}), document -> document.complete), 0).value"
+    # A `when` on one field and the use of another would parse the text twice.
+    return F.get(F.filter(F.array(enclosed), lambda outer: outer["complete"]), 0)["value"]
 
 
-def parse_valid_json(text: str, data_type: str) -> str:
+def parse_valid_json(text: ColumnOrName, data_type: str) -> Column:
     """Like `parse_json`, but cheaper, for text that is known to be well-formed."""
-    return f"from_json({text}, '{data_type}', {_STRICT})"
+    return F.from_json(text, data_type, _STRICT)
 
 
-def has_member(text: str, name: str) -> str:
-    """True if the JSON object has the key with a value other than null, of whatever type."""
-    return f"({parse_json(text, f'struct<`{name}`: string>')}.`{name}` IS NOT NULL)"
+def member_text(text: ColumnOrName, name: str) -> Column:
+    """A member of a JSON object as text, whatever its type; null if it is absent or JSON null."""
+    return parse_json(text, f"struct<`{name}`: string>")[name]
 
 
-def is_json(text: str) -> str:
+def is_json(text: ColumnOrName) -> Column:
     """True if the text is exactly one JSON value in UTF-8, with only white space around it.
 
     Nothing else fits both as a member of an object and as the only element of an array.
     """
-    return f"""coalesce(
-        is_valid_utf8({text})
-            AND {_read_enclosed(text, "complete boolean")}.complete
-            AND json_array_length('[' || {text} || ']') = 1,
-        false)"""
+    fits_as_member = _read_enclosed(text, "complete boolean")["complete"]
+    fits_as_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & fits_as_member & fits_as_element, F.lit(False))
 
 
-def array_member(text: str, name: str) -> str:
+def array_member(text: ColumnOrName, name: str) -> Column:
     """The elements, as text, of an array in a well-formed JSON object; null if there is none."""
-    return f"{parse_valid_json(text, f'`{name}` array<string>')}.`{name}`"
+    return parse_valid_json(text, f"`{name}` array<string>")[name]
 
 
-def only_objects(elements: str, text: str, name: str) -> str:
+def only_objects(elements: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     """The result of `array_member(text, name)` with null for each element that is no object.
 
     Elements lose their quotes when read as text, so a string that begins with a brace could pass
     for an object. The rare documents with such a string are read again with the strings padded.
     """
-    padded = array_member(f"""regexp_replace({text}, r'{_STRING_WITH_BRACE}', '" ')""", name)
-    return f"""zip_with(
-        {elements},
-        IF({text} RLIKE r'{_STRING_WITH_BRACE}', {padded}, {elements}),
-        (element, telltale) -> IF(startswith(telltale, '{{'), element, NULL))"""
-
+    elements, text = as_column(elements), as_column(text)
+    padded = array_member(F.regexp_replace(text, _QUOTE_BEFORE_BRACE, '" '), name)
+    telltales = F.when(text.rlike(_QUOTE_BEFORE_BRACE), padded).otherwise(elements)
+    return F.zip_with(
+        elements, telltales, lambda element, telltale: F.when(telltale.startswith("{"), element)
+    )
 
-def digits_if_number(value: str, text: str) -> str:
-    """A text field of the JSON `text`, undoing the exponent Spark gives very large or small floats."""
-    return rf"""CASE
-        WHEN {value} RLIKE r'^-?\d\.\d++E-?\d++\z' AND NOT contains({text}, '"' || {value} || '"')
-        THEN {plain_notation(value)}
-        ELSE {value}
-    END"""
 
+def digits_if_number(value: Column, text: Column) -> Column:
+    """A text field of the JSON `text`, undoing the exponent that Spark gives long fractions.
 
-def quoted_if_string(value: str, text: str, name: str) -> str:
-    """The text field `name` of the JSON `text` as JSON again, which for a string means quoted."""
-    shape = parse_valid_json(shape_of(text), f"`{name}` string")
-    return rf"""CASE
-        WHEN {text} RLIKE r'"{name}"\s*+:\s*+"' AND {shape}.`{name}` = ''
-        THEN btrim(to_json(array({value})), '[]')
-        ELSE {value}
-    END"""
+    The number 1772322110.25 would otherwise be stored as `1.77232211025E9`.
+    """
+    quote = F.lit('"')
+    was_number = value.rlike(_WITH_EXPONENT) & ~text.contains(F.concat(quote, value, quote))
+    return F.when(was_number, shortest_text(value.try_cast("double"))).otherwise(value)
 
 
-def shape_of(text: str) -> str:
-    """JSON text with its strings and numbers replaced by short tokens for their types.
+def quoted_if_string(value: Column, text: Column, name: str) -> Column:
+    """The text field `name` of the JSON `text` as JSON again, which for a string means quoted.
 
-    Keys, nesting and syntax errors remain. Billions of documents have few shapes, so profiles
-    count shapes first and take only those apart.
+    Padding the strings under that key shows whether the value was one: nothing else can begin with
+    a space.
     """
-    string_value = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-    number_value = rf'\G((?:[^"\d-]++|{_STRING})*+){_NUMBER}(?!\s*+:)'
-    without_strings = f"""regexp_replace({text}, r'{string_value}', '$1""')"""
-    return f"""regexp_replace({without_strings}, r'{number_value}', '$1"0$2$3"')"""
+    opening = rf'"{name}"\s*+:\s*+"'
+    padded = parse_valid_json(F.regexp_replace(text, opening, "$0 "), f"`{name}` string")[name]
+    quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    return F.when(text.rlike(opening) & padded.startswith(" "), quoted).otherwise(value)
 
 
-def shape_members(shape: str) -> str:
-    """The top-level (field, json_type) pairs of a shape; null unless it is a well-formed object.
-
-    Of a repeated key, the last value counts.
-    """
-    entries = f"reverse(map_entries({parse_valid_json(shape, 'map<string, string>')}))"
-    last_of_each = """IF(
-        size(array_distinct(entries.key)) = size(entries),
-        entries,
-        filter(entries, (entry, i) -> array_position(entries.key, entry.key) = i + 1))"""
-    json_type = """CASE
-        WHEN member.value IS NULL THEN 'null'
-        WHEN member.value = '' THEN 'string'
-        WHEN member.value = '0' THEN 'integer'
-        WHEN startswith(member.value, '0') THEN 'float'
-        WHEN startswith(member.value, '[') THEN 'array'
-        WHEN startswith(member.value, '{') THEN 'object'
-        ELSE 'boolean'
-    END"""
-    return f"""CASE WHEN {is_json(shape)} THEN transform(
-        flatten(transform(array({entries}), entries -> {last_of_each})),
-        member -> struct(member.key AS field, {json_type} AS json_type))
-    END"""
-
-
-def _read_enclosed(text: str, fields: str) -> str:
-    return parse_valid_json(f"""'{{"value":' || {text} || ',"complete":true}}'""", fields)
+def _read_enclosed(text: ColumnOrName, fields: str) -> Column:
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    return parse_valid_json(enclosed, fields)

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from spokemart.functions.numbers import plain_notation
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from spokemart.functions.columns import ColumnOrName, as_column
+from spokemart.functions.numbers import shortest_text
 
-def station_key(network_id: str, own_id: str, name: str, latitude: str, longitude: str) -> str:
+
+def station_key(
+    network_id: ColumnOrName,
+    own_id: ColumnOrName,
+    name: ColumnOrName,
+    latitude: ColumnOrName,
+    longitude: ColumnOrName,
+) -> Column:
     """The station's own id, or else the MD5 of `network_id|name|latitude|longitude`.
 
     The coordinates are doubles, so `1` and `1.0` give one key. Missing parts are spelled `None`.
     Stored tables are keyed this way: any change to the spelling would duplicate their stations.
     """
-    position = [plain_notation(f"string({degrees})") for degrees in (latitude, longitude)]
-    parts = ", ".join(f"coalesce({part}, 'None')" for part in (network_id, name, *position))
-    return f"coalesce({own_id}, md5(concat_ws('|', {parts})))"
+    parts = (network_id, name, shortest_text(latitude), shortest_text(longitude))
+    spelled = [F.coalesce(part, F.lit("None")) for part in parts]
+    return F.coalesce(own_id, F.md5(F.concat_ws("|", *spelled)))
 
 
-def network_of_file(file_name: str) -> str:
+def network_of_file(file_name: ColumnOrName) -> Column:
     """The file name without `.json` and one leading `stations_`; null for other kinds of file."""
-    return rf"""CASE WHEN endswith({file_name}, '.json')
-        THEN regexp_extract({file_name}, r'(?s)^(?:stations_)?(.*)\.json\z', 1)
-    END"""
-
-
-def bucket_of(key: str, buckets: int) -> str:
-    """A stable number from 0 to `buckets - 1` for one or more comma-separated key columns."""
-    return f"pmod(xxhash64({key}), {buckets:d})"
+    stem = F.regexp_extract(file_name, r"(?s)^(?:stations_)?(.*)\.json\z", 1)
+    return F.when(as_column(file_name).endswith(".json"), stem)

@@ -2,63 +2,81 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spokemart.functions.columns import ColumnOrName, as_column
+
 # From this many bikes on, a "station" is an operator's depot and would swamp any total.
 DEPOT_BIKES = 1000
 
-DECIMAL_PATTERN = r"[+-]?(\d++(\.\d*+)?|\.\d++)"
+DECIMAL_PATTERN = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 
 
-def finite_number(text: str) -> str:
-    """Decimal text, with optional padding and exponent, as a double; anything else is null.
+def finite_number(text: ColumnOrName) -> Column:
+    """Decimal text, with optional padding and exponent, as a double; anything else is null."""
+    number = _decimal_number(as_column(text))
+    # Zero times infinity is NaN. Unlike a `when`, this lets Spark parse the text only once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
-    The pattern keeps out what a plain cast lets through, such as `NaN`, `1d` and `0x1p3`.
-    """
-    number = f"try_cast({text} AS DOUBLE)"
-    return rf"""CASE
-        WHEN {text} RLIKE r'^\s*+{DECIMAL_PATTERN}([eE][+-]?\d++)?\s*+\z'
-            AND abs({number}) < double('inf')
-        THEN {number}
-    END"""
 
-
-def counter(text: str) -> str:
+def counter(text: ColumnOrName) -> Column:
     """Decimal text rounded half away from zero; null if it is no number or exceeds 32 bits."""
-    return rf"""CASE
-        WHEN {text} RLIKE r'^-?\d{{1,9}}\z' THEN try_cast({text} AS INT)
-        ELSE try_cast(round({finite_number(text)}) AS INT)
-    END"""
+    text = as_column(text)
+    rounded = F.round(_decimal_number(text)).try_cast("int")
+    return F.when(text.rlike(r"^\d{1,9}\z"), text.try_cast("int")).otherwise(rounded)
 
 
-def plain_notation(text: str) -> str:
-    """Respell Spark's text for a double with an exponent only below 1e-4 and from 1e16 up.
+def shortest_text(number: ColumnOrName) -> Column:
+    """A finite double as Python prints it: `1.0`, `0.0005`, `5e-05`.
 
-    So `5.0E-4` becomes `0.0005` and `5.0E-5` becomes `5e-05`, as Python prints them.
+    Spark has the same digits, but turns to an exponent below 1e-3 and from 1e7, where Python does
+    so below 1e-4 and from 1e16, and it spells the exponent differently: `5.0E-5`.
     """
-    return rf"""CASE
-        WHEN NOT contains({text}, 'E') THEN {text}
-        WHEN {text} RLIKE r'E(-4|[7-9]|1[0-5])\z'
-            THEN regexp_replace(string(try_cast({text} AS DECIMAL(38, 21))), r'(\.\d+?)0+\z', '$1')
-        ELSE regexp_replace({text}, r'(\.0)?E.*', '')
-            || format_string('e%+03d', try_cast(substring_index({text}, 'E', -1) AS INT))
-    END"""
+    size, text = F.abs(number), as_column(number).cast("string")
+    positional = text.try_cast("decimal(38, 21)").cast("string")
+    exponent = F.format_string("e%+03d", F.substring_index(text, "E", -1).try_cast("int"))
+    return (
+        F.when(size.between(1e-3, 1e6) | (size == 0), text)
+        .when((size >= 1e-4) & (size < 1e16), F.regexp_replace(positional, r"(\.\d+?)0+\z", "$1"))
+        .otherwise(F.concat(F.regexp_replace(text, r"(\.0)?E.*", ""), exponent))
+    )
 
 
-def round_half_even(number: str, decimals: int) -> str:
+def round_half_even(number: ColumnOrName, decimals: int) -> Column:
     """Scale a double, round ties to even and scale back. Negative zero becomes zero."""
-    return f"(rint(({number}) * 1e{decimals}) / 1e{decimals} + 0D)"
+    scale = 10.0**decimals
+    return F.rint(as_column(number) * scale) / scale + 0.0
 
 
-def percent(part: str, total: str, decimals: int | None = None) -> str:
+def percent(part: ColumnOrName, total: ColumnOrName, decimals: int | None = None) -> Column:
     """`part` as a percentage of `total`, null if that is zero, rounded if `decimals` is given."""
-    share = f"try_divide(({part}) * 1e2, {total})"
+    share = F.try_divide(as_column(part) * 100.0, total)
     return share if decimals is None else round_half_even(share, decimals)
 
 
-def not_depot(bikes: str, depot_bikes: int = DEPOT_BIKES) -> str:
+def floor_div(number: Column, divisor: int) -> Column:
+    """Whole-number division that rounds down, exact also where a double would not be."""
+    return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
+
+
+def total_docks(bikes: ColumnOrName, empty_docks: ColumnOrName) -> Column:
+    """Occupied plus empty docks, as a bigint, since two broken counters can overflow an int."""
+    return as_column(bikes).cast("bigint") + as_column(empty_docks)
+
+
+def not_depot(bikes: ColumnOrName, depot_bikes: int = DEPOT_BIKES) -> Column:
     """True unless the count marks a depot. Unreported and negative counts pass."""
-    return f"({bikes} IS NULL OR {bikes} < {depot_bikes:d})"
+    bikes = as_column(bikes)
+    return bikes.isNull() | (bikes < depot_bikes)
 
 
-def plausible(bikes: str) -> str:
+def plausible(bikes: ColumnOrName) -> Column:
     """True for a reported count that is neither negative nor a depot's."""
-    return f"({bikes} >= 0 AND {bikes} < {DEPOT_BIKES})"
+    return as_column(bikes).between(0, DEPOT_BIKES - 1)
+
+
+def _decimal_number(text: Column) -> Column:
+    """The pattern keeps out what a plain cast lets through, such as `NaN`, `1d` and `0x1p3`."""
+    is_decimal = text.rlike(rf"^\s*+{DECIMAL_PATTERN}(?:[eE][+-]?\d++)?\s*+\z")
+    return F.when(is_decimal, text.try_cast("double"))

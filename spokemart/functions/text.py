@@ -1,27 +1,23 @@
-"""Flags, lists and comparisons of text."""
+"""Flags and lists that feeds send as text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from spokemart.functions.columns import ColumnOrName, as_column
 
-def flag(text: str) -> str:
+
+def flag(text: ColumnOrName) -> Column:
     """True for `1` and `true`, false for `0` and `false`, padded or not, in any case; else null.
 
     A boolean cast would also take `yes` and `t`, and so hide values the quality gate must catch.
     """
-    return rf"""CASE
-        WHEN {text} RLIKE r'(?i)^ *(1|true) *\z' THEN true
-        WHEN {text} RLIKE r'(?i)^ *(0|false) *\z' THEN false
-    END"""
+    text = as_column(text)
+    is_true, is_false = text.rlike(r"(?i)^ *(1|true) *\z"), text.rlike(r"(?i)^ *(0|false) *\z")
+    return F.when(is_true, True).when(is_false, False)
 
 
-def trimmed_list(items: str) -> str:
+def trimmed_list(items: ColumnOrName) -> Column:
     """The list with each element trimmed, keeping order, repeats and nulls; empty for null."""
-    return f"transform(coalesce({items}, array()), item -> trim(item))"
-
-
-def changed_fields(old: str, new: str, names: Iterable[str]) -> str:
-    """The fields in which two structs differ, ascending and comma-separated; null equals null."""
-    changes = (f"IF({old}.{name} <=> {new}.{name}, NULL, '{name}')" for name in sorted(names))
-    return f"concat_ws(',', {', '.join(changes)})"
+    return F.transform(F.coalesce(items, F.array()), lambda item: F.trim(item))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spokemart.functions.columns import ColumnOrName, first_match
 from spokemart.functions.numbers import DECIMAL_PATTERN
 
 HOUR_S = 3_600
@@ -15,84 +19,91 @@ DOUBLED_ZONE = "+00:00Z"
 # Epoch numbers from here up are milliseconds; lower ones are seconds.
 MILLISECONDS_FROM = 100_000_000_000
 
-# The start of year 1 and the end of year 9999, in seconds since 1970.
-_FIRST_S, _END_S = -62_135_596_800, 253_402_300_800
+# The first second of year 1 and the last of year 9999, counted from 1970.
+_FIRST_S, _LAST_S = -62_135_596_800, 253_402_300_799
 
 _YEAR = r"(?!0000)\d{4}"
 _DATE = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _DATE_TIME = rf"{_DATE}[T ]{_CLOCK}(\.\d++)?"
+_OFFSET = r" ?([+-]\d\d(:?\d\d)?|UTC|GMT)"
 _DAY_FIRST = rf"(\d\d)/(\d\d)/({_YEAR}) ({_CLOCK})"
-_EPOCH = rf"{DECIMAL_PATTERN}([eE][+-]?\d{{1,3}})?"
 
 
-def instant(text: str) -> str:
+def instant(text: ColumnOrName) -> Column:
     """ISO 8601, `dd/MM/yyyy HH:mm:ss` or epoch text as a timestamp, exact to the microsecond.
 
     Text without a zone is UTC. Other text, impossible dates and years outside 1 to 9999 are null.
     The form is recognised first, because Spark's cast alone would read `86400` as a year and give
-    `13:30` today's date.
+    `13:30` today's date. The common forms come first and need no check of their range.
     """
-    value = f"trim({text})"
-    number = _decimal(value)
-    unit_us = f"IF({number} >= {MILLISECONDS_FROM}, 1000BD, 1000000BD)"
+    value = F.trim(text)
+    without_zone = F.substring_index(F.substring_index(value, "+", 1), "Z", 1)
+    whole_number = value.try_cast("bigint")
     readers = {
-        rf"{_DATE_TIME}(\+00:00)?Z?": _utc(f"rtrim('Z', substring_index({value}, '+', 1))"),
-        r"\d{1,11}": f"timestamp_seconds(try_cast({value} AS BIGINT))",
-        r"[1-9]\d{11,13}": f"timestamp_millis(try_cast({value} AS BIGINT))",
-        _DAY_FIRST: _utc(f"regexp_replace({value}, r'{_DAY_FIRST}', '$3-$2-$1 $4')"),
-        rf"{_DATE_TIME} ?([+-]\d\d(:?\d\d)?|UTC|GMT)": _in_calendar(
-            f"try_cast({value} AS TIMESTAMP)"
-        ),
-        _DATE: _utc(f"{value} || ' 00:00:00'"),
-        rf"{_DATE}[T ]\d\d:\d\d": _utc(f"{value} || ':00'"),
-        _EPOCH: _in_calendar(f"timestamp_micros(try_cast({number} * {unit_us} AS BIGINT))"),
+        rf"{_DATE_TIME}(\+00:00)?Z?": _from_utc(without_zone),
+        r"\d{1,11}": F.timestamp_seconds(whole_number),
+        r"[1-9]\d{11,13}": F.timestamp_millis(whole_number),
+        _DAY_FIRST: _from_utc(F.regexp_replace(value, _DAY_FIRST, "$3-$2-$1 $4")),
+        _DATE_TIME + _OFFSET: _in_calendar(value.try_cast("timestamp")),
+        _DATE: _from_utc(value, missing=" 00:00:00"),
+        rf"{_DATE}[T ]\d\d:\d\d": _from_utc(value, missing=":00"),
+        rf"{DECIMAL_PATTERN}([eE][+-]?\d{{1,3}})?": _in_calendar(_from_epoch(_decimal(value))),
     }
-    cases = (rf"WHEN {value} RLIKE r'^{form}\z' THEN {read}" for form, read in readers.items())
-    return f"CASE {' '.join(cases)} END"
+    return first_match((value.rlike(rf"^{form}\z"), read) for form, read in readers.items())
 
 
-def time_form(text: str, parsed: str) -> str:
+def time_form(text: ColumnOrName, parsed: ColumnOrName) -> Column:
     """The name of the form in which `instant` read `text` as `parsed`, or why it could not."""
-    value = f"trim({text})"
-    return rf"""CASE
-        WHEN {text} IS NULL THEN 'missing'
-        WHEN {parsed} IS NULL THEN 'unreadable'
-        WHEN {value} RLIKE r'^{_DATE}' THEN 'iso'
-        WHEN contains({value}, '/') THEN 'day_first'
-        WHEN {_decimal(value)} >= {MILLISECONDS_FROM} THEN 'epoch_ms'
-        ELSE 'epoch_s'
-    END"""
-
-
-def period_number(timestamp: str, length_s: int, shift_s: int = 0) -> str:
+    value = F.trim(text)
+    return (
+        F.when(F.isnull(text), "missing")
+        .when(F.isnull(parsed), "unreadable")
+        .when(value.rlike(f"^{_DATE}"), "iso")
+        .when(value.contains("/"), "day_first")
+        .when(_decimal(value) >= MILLISECONDS_FROM, "epoch_ms")
+        .otherwise("epoch_s")
+    )
+
+
+def period_number(timestamp: ColumnOrName, length_s: int, shift_s: int = 0) -> Column:
     """The number of whole periods from 1970 to the timestamp, moved by `shift_s` first."""
-    return f"floor((unix_seconds({timestamp}) + {shift_s:d}) / {length_s:d})"
+    return F.floor((F.unix_seconds(timestamp) + shift_s) / length_s)
+
+
+def date_of_day(day_number: Column) -> Column:
+    """The date that many days after 1970-01-01."""
+    return F.date_from_unix_date(day_number.cast("int"))
 
 
-def utc_day(timestamp: str) -> str:
+def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date of a timestamp."""
-    return f"date_from_unix_date(int({period_number(timestamp, DAY_S)}))"
+    return date_of_day(period_number(timestamp, DAY_S))
 
 
-def utc_hour(timestamp: str) -> str:
+def utc_hour(timestamp: ColumnOrName) -> Column:
     """The start of the timestamp's UTC hour."""
-    return f"timestamp_seconds({period_number(timestamp, HOUR_S)} * {HOUR_S})"
+    return F.timestamp_seconds(period_number(timestamp, HOUR_S) * HOUR_S)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from one timestamp to another, with fraction."""
-    return f"((unix_micros({end}) - unix_micros({start})) / 1e6)"
+    return (F.unix_micros(end) - F.unix_micros(start)) / SECOND_US
+
+
+def _decimal(text: Column) -> Column:
+    """Epochs are scaled as decimals, because doubles would be off by a microsecond at times."""
+    return text.try_cast("decimal(30, 15)")
 
 
-def _decimal(text: str) -> str:
-    return f"try_cast({text} AS DECIMAL(30, 15))"
+def _from_epoch(number: Column) -> Column:
+    unit_us = F.when(number >= MILLISECONDS_FROM, 1_000).otherwise(SECOND_US).cast("decimal(7)")
+    return F.timestamp_micros((number * unit_us).try_cast("bigint"))
 
 
-def _utc(text: str) -> str:
-    return f"try_cast({text} || 'Z' AS TIMESTAMP)"
+def _from_utc(text: Column, missing: str = "") -> Column:
+    return F.concat(text, F.lit(f"{missing}Z")).try_cast("timestamp")
 
 
-def _in_calendar(timestamp: str) -> str:
-    seconds = f"unix_seconds({timestamp})"
-    return f"IF({seconds} >= {_FIRST_S} AND {seconds} < {_END_S}, {timestamp}, NULL)"
+def _in_calendar(timestamp: Column) -> Column:
+    return F.when(F.unix_seconds(timestamp).between(_FIRST_S, _LAST_S), timestamp)

@@ -1 +1 @@
-"""General DataFrame operators. Each stays parallel when one key holds much of the data."""
+"""General DataFrame operators that know nothing of bikes, and stay spread out under hot keys."""

@@ -28,6 +28,7 @@ def contract_edges(chunk_edges: int, seed: int, batches: Batches) -> Batches:
         nodes, ends = nodes[by_hash], np.argsort(by_hash)[indexes].reshape(2, -1)
         root = np.arange(len(nodes))
         while ends.size:
+            # Hook each edge's higher end to its lower one, then shorten the paths to the roots.
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root[root] != root).any():
                 root = root[root]
@@ -37,7 +38,7 @@ def contract_edges(chunk_edges: int, seed: int, batches: Batches) -> Batches:
 
 
 def relax_block(block: pa.Table) -> pa.Table:
-    """Shortest distances over one block's edges, from the starts given as edges with null `src`."""
+    """Shortest distances over one block's edges, from starts given as edges with a null `src`."""
     is_start = block["src"].is_null()
     starts, edges = block.filter(is_start), block.drop_null().sort_by("src")
     nodes = np.union1d(edges["src"].to_numpy(), block["dst"].to_numpy())
@@ -50,9 +51,7 @@ def relax_block(block: pa.Table) -> pa.Table:
     while frontier.size:
         np.minimum.at(distance, frontier, offers)
         frontier = np.unique(frontier)
-        degrees = first_edge[frontier + 1] - first_edge[frontier]
-        out = np.repeat(first_edge[frontier + 1] - degrees.cumsum(), degrees)
-        out += np.arange(len(out))
+        out = _ranges(first_edge[frontier], first_edge[frontier + 1])
         out = out[distance[src[out]] + cost[out] < distance[dst[out]]]
         frontier, offers = dst[out], distance[src[out]] + cost[out]
 
@@ -89,7 +88,14 @@ def trailing_medians(span_us: int, batches: Batches) -> Batches:
         yield from chunk.append_column("median", pa.array(window.median())).to_batches()
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, in one array."""
+    lengths = ends - starts
+    return np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+
+
 def _chunks(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """The batches regrouped into tables of fewer than twice that many rows."""
     held, size = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
@@ -103,6 +109,7 @@ def _chunks(batches: Batches, rows: int) -> Iterator[pa.Table]:
 
 
 def _whole_series(batches: Batches) -> Iterator[pa.Table]:
+    """The batches regrouped so that none ends inside a series."""
     held = []
     for batch in batches:
         starts = batch["_starts"].to_numpy(zero_copy_only=False).nonzero()[0]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokemart.operators import array_tasks
@@ -20,73 +20,84 @@ from spokemart.storage.scratch import materialize
 CHUNK_EDGES = 2_000_000
 
 
-def label_components(nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+def label_components(
+    nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUNK_EDGES
+) -> DataFrame:
     """Add to `nodes`, by `id`, a `component` that is equal where undirected `edges` connect them.
 
     Every task contracts its edges (src, dst) into stars. Stars that share a node form the next,
-    smaller graph. Choosing roots by a new random order each time makes the expected number of passes
-    logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    smaller graph. Choosing roots by a new random order each time makes the expected number of
+    passes logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     levels = []
     for seed in count():
         contract = partial(array_tasks.contract_edges, chunk_edges, seed)
         stars = materialize(edges.select("src", "dst").mapInArrow(contract, "node long, root long"))
-        levels.append(stars.groupBy("node").agg(F.expr("min(root) AS component")))
-        shared = lookup(stars, levels[-1], ["node"]).where("root <> component")
+        levels.append(stars.groupBy("node").agg(F.min("root").alias("component")))
+        shared = lookup(stars, levels[-1], ["node"]).where(F.col("root") != F.col("component"))
         if shared.isEmpty():
             break
-        both_ways = shared.selectExpr("stack(2, root, component, component, root) AS (src, dst)")
+        both_ways = F.stack(F.lit(2), "root", "component", "component", "root").alias("src", "dst")
         # Keep each node's edges together, except that rebalancing splits those of a huge hub.
-        edges = both_ways.distinct().hint("rebalance", "src").sortWithinPartitions("src")
+        edges = shared.select(both_ways).distinct().hint("rebalance", "src")
+        edges = edges.sortWithinPartitions("src")
 
     labels = reduce(lambda coarse, fine: _relabel(fine, coarse), reversed(levels))
-    return _relabel(nodes.selectExpr("*", "id AS component"), labels)
+    return _relabel(nodes.withColumn("component", F.col("id")), labels)
 
 
 def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The `distance` of each reachable `node` from the nearest source, however long the path.
 
     `edges` are directed and have `src`, `dst`, a whole `cost` of 0 or more, and a bigint `block`;
-    `sources` have `node` and the `block` of their outgoing edges. A block must fit in one task. Each
-    pass solves the blocks that were offered a shorter way in, so passes are needed only as often as
-    a shortest path changes blocks.
+    `sources` have `node` and the `block` of their outgoing edges. A block must fit in one task.
+    Each pass solves the blocks that were offered a shorter way in, so passes are needed only as
+    often as a shortest path changes blocks.
     """
-    edges = materialize(edges.selectExpr("block", "src", "dst", "bigint(cost) AS cost"))
+    edges = materialize(edges.select("block", "src", "dst", F.col("cost").cast("bigint")))
     entrances = _entrances(edges)
-    starts = sources.selectExpr("block", "node AS dst", "0L AS cost")
+    starts = sources.withColumn("known", F.lit(0).cast("bigint"))
     passes = []
     while True:
-        active = edges.join(starts.select("block").distinct(), "block", "left_semi")
-        blocks = active.unionByName(starts, allowMissingColumns=True).groupBy("block")
-        found = blocks.applyInArrow(array_tasks.relax_block, "block long, node long, distance long")
-        passes.append(materialize(found))
+        passes.append(materialize(_solve_blocks(edges, starts)))
         entrances = materialize(_offer(entrances, passes[-1]))
-        starts = entrances.where("improved").selectExpr("block", "node AS dst", "known AS cost")
+        starts = entrances.where("improved")
         if starts.isEmpty():
             reached = reduce(DataFrame.union, passes)
-            return reached.groupBy("node").agg(F.expr("min(distance) AS distance"))
+            return reached.groupBy("node").agg(F.min("distance").alias("distance"))
 
 
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    merged = lookup(rows, labels.toDF("component", "merged_into"), ["component"], "left")
-    return merged.withColumn("component", F.coalesce("merged_into", "component")).drop("merged_into")
+    """Replace each row's `component` by the one that `labels` merge it into, if any."""
+    merged = lookup(rows, labels.toDF("component", "into"), ["component"], "left")
+    return merged.withColumn("component", F.coalesce("into", "component")).drop("into")
+
+
+def _solve_blocks(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The distances within each block that has a start: a `node` at a `known` distance."""
+    ways_in = starts.select("block", F.col("node").alias("dst"), F.col("known").alias("cost"))
+    active = edges.join(starts.select("block").distinct(), "block", "left_semi")
+    blocks = active.unionByName(ways_in, allowMissingColumns=True).groupBy("block")
+    return blocks.applyInArrow(array_tasks.relax_block, "block long, node long, distance long")
 
 
 def _entrances(edges: DataFrame) -> DataFrame:
     """The (node, block) pairs at which a path can go on in one block after reaching another."""
-    ends = edges.selectExpr("block", "stack(2, src, true, dst, false) AS (node, leaves)")
-    visits = ends.groupBy("node", "block").agg(F.expr("max(leaves) AS leaves"))
-    shared = visits.selectExpr("*", "count(*) OVER (PARTITION BY node) > 1 AS shared")
-    return shared.where("leaves AND shared").selectExpr("node", "block", "bigint(NULL) AS known")
+    ends = F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("node", "leaves")
+    return (
+        edges.select("block", ends)
+        .groupBy("node", "block")
+        .agg(F.bool_or("leaves").alias("leaves"))
+        .withColumn("blocks", F.count("*").over(Window.partitionBy("node")))
+        .where(F.col("leaves") & (F.col("blocks") > 1))
+        .select("node", "block", F.lit(None).cast("bigint").alias("known"))
+    )
 
 
 def _offer(entrances: DataFrame, found: DataFrame) -> DataFrame:
     """Mark the entrances to which another block found a shorter way than their own block knows."""
-    best = found.groupBy("node").agg(F.expr("min(distance) AS best"))
+    best = found.groupBy("node").agg(F.min("distance").alias("best"))
     offered = entrances.join(found, ["node", "block"], "left").join(best, "node", "left")
-    return offered.selectExpr(
-        "node",
-        "block",
-        "NOT least(known, best) <=> least(known, distance) AS improved",
-        "least(known, best) AS known",
-    )
+    anywhere, in_own_block = F.least("known", "best"), F.least("known", "distance")
+    improved = ~anywhere.eqNullSafe(in_own_block)
+    return offered.select("node", "block", improved.alias("improved"), anywhere.alias("known"))

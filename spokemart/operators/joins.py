@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,19 +13,20 @@ def lookup(
     entries: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    condition: str = "true",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to `entries`, which hold few rows per key.
 
     Spark broadcasts `entries` if it finds them small. Otherwise adaptive execution splits a hot
-    key's rows among tasks, but only if the join shares its partitioning with no neighbouring step.
-    Joining on a column that exists for this join alone guarantees that. Null keys match each other.
+    key's rows among tasks, but only if the join shares its shuffle with no neighbouring step, such
+    as an aggregation by the same key. A null-safe comparison is partitioned differently from those,
+    so it guarantees the split. It also means that null keys match each other.
     """
-    key = f"struct({', '.join(keys)})"
-    left = rows.selectExpr("*", f"{key} AS _row_key")
-    right = entries.selectExpr("*", f"{key} AS _entry_key").drop(*keys)
-    joined = left.join(right, F.expr(f"_row_key = _entry_key AND ({condition})"), how)
-    return joined.drop("_row_key", "_entry_key")
+    renamed = {key: f"_entry_{key}" for key in keys}
+    matches = [F.equal_null(key, entry_key) for key, entry_key in renamed.items()]
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(entries.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,8 +44,7 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
     The struct is null on the side that lacks the key. Null equals null, in keys and values.
     """
-    key, row = f"struct({', '.join(keys)}) AS key", f"struct({', '.join(old.columns)})"
-    paired = old.selectExpr(key, f"{row} AS old").join(
-        new.selectExpr(key, f"{row} AS new"), "key", "full"
-    )
-    return paired.where("NOT old <=> new").select("key.*", "old", "new")
+    key, row = F.struct(*keys).alias("key"), F.struct(*old.columns)
+    before, after = old.select(key, row.alias("old")), new.select(key, row.alias("new"))
+    paired = before.join(after, "key", "full")
+    return paired.where(~F.equal_null("old", "new")).select("key.*", "old", "new")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
+from spokemart.functions.geo import AXES
 from spokemart.operators.array_tasks import cluster_group
 from spokemart.operators.joins import lookup
 from spokemart.operators.ranking import number_rows, upsert
@@ -18,51 +20,60 @@ def kmeans_per_group(
     points: DataFrame,
     key: str,
     order: str,
-    clusters: str,
+    clusters_for: Callable[[Column], Column],
     iterations: int,
     task_points: int = TASK_POINTS,
 ) -> DataFrame:
     """Add each point's `cluster`, from 0, and its `cluster_size`, going by columns x, y and z.
 
-    `clusters` is SQL for the number of clusters in terms of the group's `size`. The first centres
-    are evenly spaced among the group's points in the order of column `order`. Ties go to the lowest
-    cluster, and an empty cluster keeps its centre.
+    `clusters_for` gives the number of clusters for a group's size. The first centres are evenly
+    spaced among the group's points in the order of column `order`. Ties go to the lowest cluster,
+    and an empty cluster keeps its centre.
 
     A group of up to `task_points` does all its iterations in one task, after a single shuffle.
     Larger groups stay spread over the cluster, and each of their iterations is an aggregation.
     """
-    sizes = points.groupBy(key).agg(F.expr("count(*) AS size"))
-    sizes = sizes.selectExpr("*", f"int({clusters}) AS clusters")
+    sizes = points.groupBy(key).agg(
+        F.count("*").alias("size"), clusters_for(F.count("*")).cast("int").alias("clusters")
+    )
     sized = lookup(points, sizes, [key])
-    alone = sized.where("clusters = 1").selectExpr("*", "0 AS cluster", "size AS cluster_size")
-    small = sized.where(f"clusters > 1 AND size <= {task_points:d}").groupBy(key)
-    result = alone.union(
-        small.applyInArrow(lambda group: cluster_group(order, iterations, group), alone.schema)
+    divided, fits_a_task = F.col("clusters") > 1, F.col("size") <= task_points
+
+    whole = sized.where(~divided).withColumns({"cluster": F.lit(0), "cluster_size": F.col("size")})
+    small = sized.where(divided & fits_a_task).groupBy(key)
+    result = whole.union(
+        small.applyInArrow(lambda group: cluster_group(order, iterations, group), whole.schema)
     )
-    large = f"clusters > 1 AND size > {task_points:d}"
-    if not sizes.where(large).isEmpty():
-        spread = _cluster_spread(sized.where(large), key, order, iterations)
-        result = result.union(spread.select(*result.columns))
+    if not sizes.where(divided & ~fits_a_task).isEmpty():
+        large = _cluster_spread(sized.where(divided & ~fits_a_task), key, order, iterations)
+        result = result.union(large.select(*result.columns))
     return result.drop("size", "clusters")
 
 
 def _cluster_spread(points: DataFrame, key: str, order: str, iterations: int) -> DataFrame:
     points = materialize(number_rows(points, [key], [order]))
-    first_after = "int((position * clusters + size - 1) DIV size)"
-    starts = points.selectExpr("*", f"{first_after} AS cluster")
-    starts = starts.where("cluster * size DIV clusters = position")
-    centres = starts.select(key, "cluster", "x", "y", "z")
+    centres = _first_centres(points, key)
     for _ in range(iterations - 1):
         members = _assign(points, centres, key).groupBy(key, "cluster")
-        means = members.agg(*exprs("avg(x) AS x", "avg(y) AS y", "avg(z) AS z"))
-        centres = materialize(upsert(centres, means, [key, "cluster"], "cluster"))
+        means = members.agg(*[F.avg(axis).alias(axis) for axis in AXES])
+        centres = materialize(upsert(centres, means, [key, "cluster"]))
     assigned = _assign(points, centres, key)
-    sizes = assigned.groupBy(key, "cluster").agg(F.expr("count(*) AS cluster_size"))
+    sizes = assigned.groupBy(key, "cluster").agg(F.count("*").alias("cluster_size"))
     return lookup(assigned, sizes, [key, "cluster"])
 
 
+def _first_centres(points: DataFrame, key: str) -> DataFrame:
+    """Cluster i starts at position i * size / clusters, rounded down."""
+    next_to_start = F.expr("int((position * clusters + size - 1) DIV size)")
+    starts = points.withColumn("cluster", next_to_start)
+    return starts.where("cluster * size DIV clusters = position").select(key, "cluster", *AXES)
+
+
 def _assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
-    packed = centres.groupBy(key).agg(F.expr("collect_list(struct(cluster, x, y, z)) AS centres"))
-    squared = " + ".join(f"pow({axis} - centre.{axis}, 2)" for axis in "xyz")
-    nearest = f"array_min(transform(centres, centre -> struct({squared}, centre.cluster))).cluster"
-    return lookup(points, packed, [key]).selectExpr("* EXCEPT (centres)", f"{nearest} AS cluster")
+    def by_distance(centre: Column) -> Column:
+        squared = sum((F.col(axis) - centre[axis]) ** 2 for axis in AXES)
+        return F.struct(squared, centre["cluster"].alias("cluster"))
+
+    packed = centres.groupBy(key).agg(F.collect_list(F.struct("cluster", *AXES)).alias("centres"))
+    nearest = F.array_min(F.transform("centres", by_distance))["cluster"]
+    return lookup(points, packed, [key]).withColumn("cluster", nearest).drop("centres")

@@ -1,8 +1,12 @@
 """Exact neighbour searches on the sphere that stay sub-quadratic where points pile up.
 
-*Probes* look for *targets*. Both have x, y and z in metres and a `scope`, and only equal scopes
-meet. Targets also have an `owner`; with `rivals`, so do probes, and only different owners meet.
-Any other columns are carried along.
+*Probes* look for *targets*. Both have x, y and z in metres. Three more columns are optional:
+
+- `scope`: only points of equal scope meet.
+- `owner`: results are kept apart by the targets' owner. With `rivals`, only different owners meet.
+- `weight`: how many things a target stands for, by default 1.
+
+Results have the probe's columns under their own names, and the target's prefixed with `other_`.
 
 Space is cut into cubic cells, and a probe is compared with the targets of the at most eight cells
 it reaches. A cell with more than `cell_limit` targets is never joined row by row. It is divided
@@ -13,48 +17,51 @@ few targets near the edge of its search are looked at one by one.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.geo import EARTH_RADIUS_M
+from spokemart.functions.geo import AXES, EARTH_RADIUS_M
 from spokemart.operators.joins import lookup
 from spokemart.storage.scratch import materialize
 
 CELL_LIMIT = 512
 
-_CELL = ["scope", "cell_x", "cell_y", "cell_z"]
-_CHILD = ["parent", "owner", "child"]
+_CELL = ["cell_x", "cell_y", "cell_z", "scope"]
+_CHILD = ["parent", "other_owner", "child_x", "child_y", "child_z"]
 # Boxes are judged with this margin, which covers rounding errors and ties at the millimetre.
 _MARGIN_M = 0.002
-# Boxes narrower than this are not divided any further.
+# Boxes narrower than this are not divided any further, so the limit on levels is never reached.
 _SMALLEST_BOX_M = 1e-6
+_MAX_LEVELS = 64
 
 
 @dataclass(frozen=True)
 class Neighbours:
     """Which targets lie within reach of which probes, each such target covered exactly once.
 
-    `links` has the `probe` struct, a `node`, its `owner` and its summed `weight`. A node is either a
-    target's id, and then has a `distance_m`, or the negative id of a box of targets. `members` lists
-    the target `id`s of each box `node`, and is empty unless `has_boxes`.
+    `links` has the probe's columns, a `node`, its `other_owner` and its summed `other_weight`. A
+    node is either a target's id, and then has a `distance_m`, or the negative id of a box of
+    targets. `members` lists the `other_id`s in each box `node`, and is empty unless `has_boxes`.
     """
 
     links: DataFrame
     members: DataFrame
     has_boxes: bool
 
-    def edges(self, condition: str = "true") -> DataFrame:
+    def edges(self, condition: Column | None = None) -> DataFrame:
         """A graph (src, dst) that connects probe ids with target ids as the chosen links do."""
-        links = self.links.where(condition).selectExpr("probe.id AS src", "node AS dst")
+        chosen = self.links if condition is None else self.links.where(condition)
+        edges = chosen.select("id", "node").toDF("src", "dst")
         if not self.has_boxes:
-            return links
-        links = materialize(links)
-        boxes = links.where("dst < 0").selectExpr("dst AS node").distinct()
-        return links.union(lookup(self.members, boxes, ["node"], "left_semi"))
+            return edges
+        edges = materialize(edges)
+        boxes = edges.where(F.col("dst") < 0).select(F.col("dst").alias("node")).distinct()
+        return edges.union(lookup(self.members, boxes, ["node"], "left_semi"))
 
 
 def within_radius(
@@ -64,17 +71,19 @@ def within_radius(
     rivals: bool = False,
     cell_limit: int = CELL_LIMIT,
 ) -> Neighbours:
-    """All targets within the radius of each probe. Targets need an `id` from 0 and a `weight`."""
-    search = _Search(radius_m, None, rivals, cell_limit).run(probes, targets)
-    single = reduce(DataFrame.union, search.pairs).selectExpr(
-        "probe", "target.id AS node", "target.owner", "target.weight", "distance_m"
-    )
-    whole = [hit.selectExpr("probe", "box", "owner", "weight", "NULL") for hit in search.accepted]
-    members = [placed.select("box", "target.id") for placed in search.placed]
-    none = targets.selectExpr("id AS node", "id").where("false")
-    return Neighbours(
-        reduce(DataFrame.union, whole, single), reduce(DataFrame.union, members, none), bool(whole)
-    )
+    """All targets within the radius of each probe. Targets need an `id` of 0 or more."""
+    search = _Search(probes, radius_m, None, rivals, cell_limit).among(targets)
+    shown = [*probes.columns, "other_owner", "other_weight"]
+    pairs = reduce(DataFrame.union, search.pairs)
+    links = pairs.select(*shown, F.col("other_id").alias("node"), "distance_m")
+    for accepted in search.accepted:
+        boxes = accepted.select(*shown, F.col("box").alias("node"))
+        links = links.unionByName(boxes, allowMissingColumns=True)
+
+    members = targets.select("id", "id").toDF("node", "other_id").where(F.lit(False))
+    for placed in search.placed:
+        members = members.union(placed.select("box", "other_id"))
+    return Neighbours(links, members, has_boxes=bool(search.accepted))
 
 
 def nearest_candidates(
@@ -85,129 +94,141 @@ def nearest_candidates(
     rivals: bool = False,
     cell_limit: int = CELL_LIMIT,
 ) -> DataFrame:
-    """Pairs (`probe`, `target`, `distance_m`) within the radius, for the caller to rank.
+    """Pairs of a probe and a target within the radius, with `distance_m`, for the caller to rank.
 
     They include each probe's `wanted` nearest targets of every owner, and all that tie with those
-    to the millimetre. Targets need a `weight`: the number of places that each can fill.
+    to the millimetre. A target fills as many of the wanted places as its `weight`.
     """
-    return reduce(
-        DataFrame.union, _Search(radius_m, wanted, rivals, cell_limit).run(probes, targets).pairs
-    )
+    search = _Search(probes, radius_m, wanted, rivals, cell_limit).among(targets)
+    return reduce(DataFrame.union, search.pairs)
 
 
-@dataclass
 class _Search:
-    radius_m: float
-    wanted: int | None
-    rivals: bool
-    cell_limit: int
-    pairs: list[DataFrame] = field(default_factory=list)
-    accepted: list[DataFrame] = field(default_factory=list)
-    placed: list[DataFrame] = field(default_factory=list)
-
-    @property
-    def chord_m(self) -> float:
-        """The radius as a straight line through the Earth."""
-        return 2 * EARTH_RADIUS_M * math.sin(self.radius_m / (2 * EARTH_RADIUS_M))
-
-    def run(self, probes: DataFrame, targets: DataFrame) -> _Search:
-        visits, cells = self._on_grid(probes, targets)
-        crowded = _boxes(cells, _CELL, level=0).where(f"size > {self.cell_limit:d}")
+    """One search, which gathers its findings level by level.
+
+    `pairs` are probes and targets that were compared one by one, `accepted` are boxes wholly within
+    a probe's reach, and `placed` tells which box each target of a crowded cell fell into.
+    """
+
+    def __init__(
+        self, probes: DataFrame, radius_m: float, wanted: int | None, rivals: bool, cell_limit: int
+    ) -> None:
+        self._probes = _with_defaults(probes, scope=0)
+        self._radius_m = radius_m
+        self._wanted = wanted
+        self._cell_limit = cell_limit
+        self._may_meet = F.col("owner") != F.col("other_owner") if rivals else F.lit(True)
+        # The radius as a straight line through the Earth.
+        self._chord_m = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+        # With cells of this side, a probe reaches about three of them on average.
+        self._cell_m = 3.0 * radius_m
+        self.pairs: list[DataFrame] = []
+        self.accepted: list[DataFrame] = []
+        self.placed: list[DataFrame] = []
+
+    def among(self, targets: DataFrame) -> _Search:
+        visits, cells = self._visits(), self._own_cells(targets)
+        crowded = _boxes(cells, _CELL, level=0).where(F.col("size") > self._cell_limit)
         if crowded.isEmpty():
             self._compare(visits, cells, _CELL)
-            return self
-
-        crowded = materialize(crowded)
-        self._compare(visits, lookup(cells, crowded, _CELL, "left_anti"), _CELL)
-        self._descend(lookup(visits, crowded, _CELL), lookup(cells, crowded, _CELL))
+        else:
+            crowded = materialize(crowded.drop("other_weight"))
+            self._compare(visits, lookup(cells, crowded, _CELL, "left_anti"), _CELL)
+            self._descend(lookup(visits, crowded, _CELL), lookup(cells, crowded, _CELL))
         return self
 
-    def _on_grid(self, probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each probe in every cell that it reaches, and each target in its own."""
-        side = f"{3 * self.radius_m}D"
-        visits = probes.selectExpr("struct(*) AS probe", "scope")
-        for axis in "xyz":
+    def _visits(self) -> DataFrame:
+        """Each probe once for every cell that it reaches."""
+        visits = self._probes
+        bulge = self._radius_m**2 / EARTH_RADIUS_M + _MARGIN_M
+        for axis in AXES:
+            at = F.col(axis)
             # The search area is an almost flat disc, so it is thin along an axis that points up.
-            tilt = f"sqrt(abs(1 - pow(probe.{axis} / {EARTH_RADIUS_M}, 2)))"
-            bulge = self.radius_m**2 / EARTH_RADIUS_M + _MARGIN_M
-            reach = f"({self.radius_m}D * {tilt} + {bulge}D)"
-            low, high = (f"floor((probe.{axis} {sign} {reach}) / {side})" for sign in "-+")
-            visits = visits.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
-        own_cell = [f"floor({axis} / {side}) AS cell_{axis}" for axis in "xyz"]
-        return visits, targets.selectExpr("struct(*) AS target", "scope", *own_cell)
+            reach = self._radius_m * F.sqrt(F.abs(1 - (at / EARTH_RADIUS_M) ** 2)) + bulge
+            low, high = F.floor((at - reach) / self._cell_m), F.floor((at + reach) / self._cell_m)
+            visits = visits.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
+        return visits
+
+    def _own_cells(self, targets: DataFrame) -> DataFrame:
+        """Each target, with its columns prefixed, in the cell that it lies in."""
+        targets = _with_defaults(targets, scope=0, owner=0, weight=1)
+        others = [F.col(name).alias(f"other_{name}") for name in targets.columns if name != "scope"]
+        cell = [F.floor(F.col(axis) / self._cell_m).alias(f"cell_{axis}") for axis in AXES]
+        return targets.select(*others, *cell, "scope")
 
     def _descend(self, visits: DataFrame, inside: DataFrame) -> None:
-        """Divide boxes into up to 4 x 4 x 4 per owner, until no probe is undecided about a big one."""
-        quarters = ", ".join(
-            f"least(floor(try_divide(target.{axis} - low_{axis}, width) * 4), 3)" for axis in "xyz"
-        )
-        divisible = f"size > {max(self.cell_limit // 8, 1)} AND width > {_SMALLEST_BOX_M}"
+        """Divide boxes into 4 x 4 x 4 per owner, until no probe is undecided about a large one."""
+        is_large = F.col("size") > max(self._cell_limit // 8, 1)
+        can_divide = is_large & (F.col("width") > _SMALLEST_BOX_M)
+        whole, divisible, parent = F.col("whole"), F.col("divisible"), F.col("box").alias("parent")
         for level in count(1):
-            children = inside.selectExpr(
-                "target", "box AS parent", "target.owner", f"struct({quarters}) AS child"
-            )
-            boxes = materialize(
-                _boxes(children, _CHILD, level).selectExpr("*", f"{divisible} AS divisible")
-            )
-            placed = materialize(lookup(children, boxes, _CHILD))
-            met = materialize(self._judge(visits.selectExpr("probe", "box AS parent"), boxes))
+            children = inside.select(*_target_columns(inside), parent, *map(_quarter, AXES))
+            boxes = materialize(_boxes(children, _CHILD, level).withColumn("divisible", can_divide))
+            placed = materialize(lookup(children, boxes.drop("other_weight"), _CHILD))
+            met = materialize(self._judge(visits.select(*self._probes.columns, parent), boxes))
             self.placed.append(placed)
-            self.accepted.append(met.where("whole"))
-            self._compare(
-                met.where("NOT whole AND NOT divisible").select("probe", "box"),
-                placed.where("NOT divisible").select("target", "box"),
-                ["box"],
-            )
-            visits, inside = met.where("NOT whole AND divisible"), placed.where("divisible")
+            self.accepted.append(met.where(whole))
+            self._compare(met.where(~whole & ~divisible), placed.where(~divisible), ["box"])
+            visits, inside = met.where(~whole & divisible), placed.where(divisible)
             if visits.isEmpty():
                 return
 
     def _judge(self, visits: DataFrame, boxes: DataFrame) -> DataFrame:
         """The boxes that matter to each probe, with `whole` set for those entirely within reach."""
-        gaps = [f"greatest(low_{a} - probe.{a}, probe.{a} - high_{a}, 0D)" for a in "xyz"]
-        spans = [f"greatest(probe.{a} - low_{a}, high_{a} - probe.{a})" for a in "xyz"]
-        met = (
-            lookup(visits, boxes, ["parent"], condition=self._may_meet("owner"))
-            .selectExpr("*", f"{_length(gaps)} AS near", f"{_length(spans)} AS far")
-            .where(f"near <= {self.chord_m + _MARGIN_M}D")
-        )
-        whole = f"far <= {self.chord_m - _MARGIN_M}D"
-        if self.wanted:
+        sides = [(F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")) for axis in AXES]
+        near = _length(F.greatest(low - at, at - high, F.lit(0.0)) for at, low, high in sides)
+        far = _length(F.greatest(at - low, high - at) for at, low, high in sides)
+        reachable = self._may_meet & (near <= self._chord_m + _MARGIN_M)
+        met = lookup(visits, boxes, ["parent"], condition=reachable)
+        if self._wanted:
             # A box that alone holds enough targets rules out all boxes beyond its far corner.
-            enough = f"min(IF(weight >= {self.wanted:d}, far, NULL)) OVER (PARTITION BY probe, owner)"
-            met = met.selectExpr("*", f"{enough} AS bound")
-            met, whole = met.where(f"bound IS NULL OR near <= bound + {_MARGIN_M}D"), "false"
-        return met.selectExpr("probe", "box", "owner", "weight", "divisible", f"{whole} AS whole")
+            enough = F.when(F.col("other_weight") >= self._wanted, far).otherwise(self._chord_m)
+            per_probe = Window.partitionBy(*self._probes.columns, "other_owner")
+            met = met.withColumn("bound", F.min(enough).over(per_probe))
+            met, whole = met.where(near <= F.col("bound") + _MARGIN_M), F.lit(False)
+        else:
+            whole = far <= self._chord_m - _MARGIN_M
+        box = ("box", "other_owner", "other_weight", "divisible")
+        return met.select(*self._probes.columns, *box, whole.alias("whole"))
 
     def _compare(self, visits: DataFrame, targets: DataFrame, keys: list[str]) -> None:
-        chord = _length([f"(probe.{axis} - target.{axis})" for axis in "xyz"])
-        close = f"{chord} <= {self.chord_m}D AND {self._may_meet('target.owner')}"
-        arc = f"{2 * EARTH_RADIUS_M} * asin({chord} / {2 * EARTH_RADIUS_M})"
-        pairs = lookup(visits, targets, keys, condition=close)
-        self.pairs.append(pairs.selectExpr("probe", "target", f"{arc} AS distance_m"))
+        own, others = self._probes.columns, _target_columns(targets)
+        chord = _length(F.col(axis) - F.col(f"other_{axis}") for axis in AXES)
+        close = (chord <= self._chord_m) & self._may_meet
+        arc = 2 * EARTH_RADIUS_M * F.asin(chord / (2 * EARTH_RADIUS_M))
+        pairs = lookup(visits.drop(*others), targets.select(*keys, *others), keys, condition=close)
+        self.pairs.append(pairs.select(*own, *others, arc.alias("distance_m")))
+
+
+def _with_defaults(points: DataFrame, **defaults: int) -> DataFrame:
+    missing = [name for name in defaults if name not in points.columns]
+    return points.withColumns({name: F.lit(defaults[name]) for name in missing})
 
-    def _may_meet(self, owner: str) -> str:
-        return f"probe.owner <> {owner}" if self.rivals else "true"
+
+def _target_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith("other_")]
 
 
 def _boxes(targets: DataFrame, keys: list[str], level: int) -> DataFrame:
     """The bounding box of each group of targets, with a negative id that no other level uses."""
-    corners = [
-        f"{extreme}(target.{axis}) AS {corner}_{axis}"
-        for extreme, corner in (("min", "low"), ("max", "high"))
-        for axis in "xyz"
-    ]
-    bounds = exprs("count(*) AS size", "sum(target.weight) AS weight", *corners)
-    return (
-        targets.groupBy(*keys)
-        .agg(*bounds)
-        .selectExpr(
-            "*",
-            "greatest(high_x - low_x, high_y - low_y, high_z - low_z) AS width",
-            f"-1 - {level} - 64 * monotonically_increasing_id() AS box",
-        )
+    lows = [F.min(f"other_{axis}") for axis in AXES]
+    highs = [F.max(f"other_{axis}") for axis in AXES]
+    boxes = targets.groupBy(*keys).agg(
+        F.count("*").alias("size"),
+        F.sum("other_weight").alias("other_weight"),
+        *[low.alias(f"low_{axis}") for axis, low in zip(AXES, lows)],
+        *[high.alias(f"high_{axis}") for axis, high in zip(AXES, highs)],
+        F.greatest(*[high - low for low, high in zip(lows, highs)]).alias("width"),
     )
+    return boxes.withColumn("box", -1 - level - _MAX_LEVELS * F.monotonically_increasing_id())
+
+
+def _quarter(axis: str) -> Column:
+    """In which quarter of its box, from 0 to 3, a target lies along the axis."""
+    share = F.try_divide(F.col(f"other_{axis}") - F.col(f"low_{axis}"), "width")
+    return F.least(F.floor(4 * share), F.lit(3)).alias(f"child_{axis}")
 
 
-def _length(components: list[str]) -> str:
-    return f"sqrt({' + '.join(f'{part} * {part}' for part in components)})"
+def _length(components: Iterable[Column]) -> Column:
+    x, y, z = components
+    return F.sqrt(x * x + y * y + z * z)

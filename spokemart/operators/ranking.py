@@ -4,65 +4,68 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
+from spokemart.functions.columns import ColumnOrName
 from spokemart.operators.joins import lookup
 from spokemart.storage.scratch import materialize
 
+Columns = Sequence[ColumnOrName]
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """The first `count` rows of each key in the SQL `order`, with their `place` from 1.
 
-    For counts under 1,000, Spark applies the limit in every task before the shuffle, so a hot key
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, count: int) -> DataFrame:
+    """The first `count` rows of each key in the given order, with their `place` from 1.
+
+    For counts up to 1,000, Spark applies the limit in every task before the shuffle, so a hot key
     arrives as `count` rows per task.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {count:d}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """The first row of each key, whole. Unlike `dropDuplicates`, the choice is repeatable."""
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Columns, order: Columns = ()) -> DataFrame:
     """Each key's first incoming row in `order`, or its stored row if nothing came for it.
 
     Rows are replaced whole, nulls included, and none is deleted. A column that one side lacks is
     null there. Deduplicating and merging take one shuffle together.
     """
-    both = incoming.selectExpr("*", "false AS _stored").unionByName(
-        stored.selectExpr("*", "true AS _stored"), allowMissingColumns=True
+    both = incoming.withColumn("_stored", F.lit(False)).unionByName(
+        stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True
     )
-    return first_per_key(both, keys, f"_stored, {order}").drop("_stored")
+    return first_per_key(both, keys, ["_stored", *order]).drop("_stored")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Columns) -> DataFrame:
     """Add each row's `position` from 0 in its group, the `group_size` and a unique `row_id`.
 
     A window would sort each group in one task. Here the table is cut into sorted ranges that ignore
     group borders, and only one count per range and group is brought together to offset them.
-    `order` lists SQL expressions that leave no ties within a group.
+    `order` must leave no ties within a group.
     """
-    sort = exprs(*keys, *order)
     ranged = materialize(
-        rows.repartitionByRange(*sort)
-        .sortWithinPartitions(*sort)
-        .selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS row_id"
-        )
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_range": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
+    )
+    pieces = ranged.groupBy(*keys, "_range").agg(
+        F.min("row_id").alias("first_id"), F.count("*").alias("size")
+    )
+    group = Window.partitionBy(*keys)
+    rows_before = F.sum("size").over(group.orderBy("_range")) - F.col("size")
+    offsets = pieces.select(
+        *keys,
+        "_range",
+        (rows_before - F.col("first_id")).alias("_offset"),
+        F.sum("size").over(group).alias("group_size"),
     )
-    group = f"PARTITION BY {', '.join(keys)}"
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .agg(*exprs("min(row_id) AS first_id", "count(*) AS size"))
-        .selectExpr(
-            *keys,
-            "_range",
-            f"sum(size) OVER ({group} ORDER BY _range) - size - first_id AS _offset",
-            f"sum(size) OVER ({group}) AS group_size",
-        )
+    return (
+        lookup(ranged, offsets, [*keys, "_range"])
+        .withColumn("position", F.col("row_id") + F.col("_offset"))
+        .drop("_range", "_offset")
     )
-    numbered = lookup(ranged, offsets, [*keys, "_range"])
-    return numbered.selectExpr("*", "row_id + _offset AS position").drop("_range", "_offset")

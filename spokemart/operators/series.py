@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spokemart.functions import exprs
 from spokemart.functions.times import DAY_S, SECOND_US, period_number
 from spokemart.operators import array_tasks
 
@@ -21,13 +22,13 @@ def sliced(
     other slice whose rows could see it by looking `back_s` seconds back or `ahead_s` ahead.
     """
     first, last = period_number(time, length_s, -ahead_s), period_number(time, length_s, back_s)
-    copies = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS slice")
-    return copies.selectExpr("*", f"slice = {period_number(time, length_s)} AS own")
+    copies = rows.withColumn("slice", F.explode(F.sequence(first, last)))
+    return copies.withColumn("own", F.col("slice") == period_number(time, length_s))
 
 
-def over_slice(keys: Sequence[str], time: str) -> str:
-    """The SQL window over one series within one slice, in time order."""
-    return f"OVER (PARTITION BY {', '.join(keys)}, slice ORDER BY {time})"
+def over_slice(keys: Sequence[str], time: str) -> WindowSpec:
+    """The window over one series within one slice, in time order."""
+    return Window.partitionBy(*keys, "slice").orderBy(time)
 
 
 def trailing_median(
@@ -39,28 +40,38 @@ def trailing_median(
     windows would collect and sort the span anew for every row, which is quadratic in a dense
     series, so a rolling median runs over each sorted slice instead.
     """
-    ordered = slices.selectExpr(
-        "*",
-        f"row_number() {over_slice(keys, time)} = 1 AS _starts",
-        f"unix_micros({time}) AS _time_us",
-        f"double({value}) AS _value",
-    ).sortWithinPartitions(*keys, "slice", time)
-    schema = ordered.selectExpr("*", "0L AS history", "double(NULL) AS median").schema
+    inputs = {
+        "_starts": F.row_number().over(over_slice(keys, time)) == 1,
+        "_time_us": F.unix_micros(time),
+        "_value": F.col(value).cast("double"),
+    }
+    ordered = slices.withColumns(inputs).sortWithinPartitions(*keys, "slice", time)
+    schema = StructType(list(ordered.schema)).add("history", "long").add("median", "double")
     medians = ordered.mapInArrow(partial(array_tasks.trailing_medians, span_s * SECOND_US), schema)
-    return medians.where("own").drop("_starts", "_time_us", "_value")
+    return medians.where("own").drop(*inputs)
 
 
-def merge_runs(runs: DataFrame, keys: Sequence[str], continues: str, *carried: str) -> DataFrame:
+def merge_runs(
+    runs: DataFrame, keys: Sequence[str], continues: Column, *carried: Column
+) -> DataFrame:
     """Join each key's consecutive runs, which have `first_at`, `last_at` and `readings`.
 
-    A run joins its predecessor, visible as the struct `previous`, where `continues` holds. `carried`
-    are further aggregates. Single readings are runs too, so a long series is merged within slices
-    first, and then only the slices' few runs are merged across them.
+    A run joins its predecessor, visible as the struct `previous`, where `continues` holds.
+    `carried` are further aggregates. Single readings are runs too, so a long series is merged
+    within slices first, and then only the slices' few runs are merged across them.
     """
-    order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY first_at)"
-    fields = ", ".join(name for name in runs.columns if name not in keys)
-    numbered = runs.selectExpr("*", f"lag(struct({fields})) {order} AS previous").selectExpr(
-        "*", f"count_if(({continues}) IS NOT TRUE) {order} AS run"
+    in_order = Window.partitionBy(*keys).orderBy("first_at")
+    run = F.struct(*[name for name in runs.columns if name not in keys])
+    breaks_so_far = F.count_if(~continues.eqNullSafe(True)).over(in_order)
+    return (
+        runs.withColumn("previous", F.lag(run).over(in_order))
+        .withColumn("run", breaks_so_far)
+        .groupBy(*keys, "run")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("readings").alias("readings"),
+            *carried,
+        )
+        .drop("run")
     )
-    extent = ("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(readings) AS readings")
-    return numbered.groupBy(*keys, "run").agg(*exprs(*extent, *carried)).drop("run")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
 from spokemart.operators.graphs import label_components
 from spokemart.operators.joins import lookup
 from spokemart.plans.mart.build import describe_networks
@@ -17,19 +17,17 @@ def operator_groups(networks: DataFrame) -> DataFrame:
     A company's networks are each linked to one of them rather than to each other, so the largest
     operator adds as many edges as it has networks.
     """
-    nodes = materialize(
-        describe_networks(networks).selectExpr(
-            "network_id", "country", "company", "monotonically_increasing_id() AS id"
-        )
-    )
-    listings = nodes.selectExpr("id AS src", "explode(company) AS name").where("name <> ''")
-    anchors = listings.groupBy("name").agg(*exprs("min(src) AS dst"))
-    grouped = label_components(nodes.drop("company"), lookup(listings, anchors, ["name"]))
+    described = describe_networks(networks).select("network_id", "country", "company")
+    nodes = materialize(described.withColumn("id", F.monotonically_increasing_id()))
+    listings = nodes.select(F.col("id").alias("src"), F.explode("company").alias("name"))
+    listings = listings.where(F.col("name") != "")
+    anchors = listings.groupBy("name").agg(F.min("src").alias("dst"))
+
+    grouped = label_components(nodes, lookup(listings, anchors, ["name"]))
     groups = grouped.groupBy("component").agg(
-        *exprs(
-            "min(network_id) AS group_id",
-            "count(*) AS group_networks",
-            "count(DISTINCT country) AS group_countries",
-        )
+        F.min("network_id").alias("group_id"),
+        F.count("*").alias("group_networks"),
+        F.count_distinct("country").alias("group_countries"),
     )
-    return lookup(grouped.select("network_id", "component"), groups, ["component"]).drop("component")
+    members = grouped.select("network_id", "component")
+    return lookup(members, groups, ["component"]).drop("component")

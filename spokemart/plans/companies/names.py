@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
+from spokemart.functions.columns import ColumnOrName
 from spokemart.operators.joins import lookup
 from spokemart.plans.mart.build import describe_networks
 from spokemart.storage.scratch import materialize
 
 # Legal forms, which directories append to a company's name or leave off at will.
-LEGAL_FORMS = (
-    *("ab", "ag", "bv", "co", "company", "corp", "corporation", "gmbh", "inc", "incorporated"),
-    *("limited", "llc", "ltd", "ltda", "nv", "oy", "plc", "sa", "sarl", "sas", "sl", "spa", "srl"),
-)
+LEGAL_FORMS = """
+    ab ag bv co company corp corporation gmbh inc incorporated limited llc ltd ltda nv oy plc
+    sa sarl sas sl spa srl
+""".split()
 
 # Each accented Latin letter with the plain letter that it decomposes into.
 _PLAIN_LETTERS = {
@@ -25,16 +26,19 @@ _PLAIN_LETTERS = {
 }
 
 
-def company_key(name: str) -> str:
-    """SQL for what is left of a name without case, accents, punctuation, spacing and legal form.
+def company_key(name: ColumnOrName) -> Column:
+    """What is left of a name without case, accents, punctuation, spacing and legal form.
 
     A name of which nothing would be left is its own key.
     """
     accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
-    folded = f"replace(translate(lower({name}), '{accented}.', '{plain}'), '&', ' and ')"
-    words = rf"trim(regexp_replace({folded}, r'[^\p{{L}}\p{{M}}\p{{N}}]+', ' '))"
-    bare = rf"regexp_replace({words}, r'( ({'|'.join(LEGAL_FORMS)}))+\z| |[̀-ͯ]', '')"
-    return f"coalesce(nullif({bare}, ''), {name})"
+    # Full stops have no counterpart and so vanish, which makes "S.A." one word.
+    folded = F.translate(F.lower(name), accented + ".", plain)
+    spelled_out = F.regexp_replace(folded, "&", " and ")
+    words = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{M}\p{N}]+", " "))
+    without_legal_form = F.regexp_replace(words, rf"( ({'|'.join(LEGAL_FORMS)}))+\z", "")
+    bare = F.regexp_replace(without_legal_form, r"[ \p{InCombiningDiacriticalMarks}]", "")
+    return F.coalesce(F.nullif(bare, F.lit("")), name)
 
 
 def resolve_names(networks: DataFrame) -> DataFrame:
@@ -46,18 +50,20 @@ def resolve_names(networks: DataFrame) -> DataFrame:
     """
     listings = materialize(
         describe_networks(networks)
-        .selectExpr("network_id", "country", "explode(array_distinct(company)) AS spelling")
-        .where("spelling <> ''")
-        .selectExpr("*", f"{company_key('spelling')} AS key")
+        .select("network_id", "country", F.explode(F.array_distinct("company")).alias("spelling"))
+        .where(F.col("spelling") != "")
+        .withColumn("key", company_key("spelling"))
+    )
+    spellings = listings.groupBy("key", "spelling").agg(F.count("*").alias("spelling_networks"))
+    most_used = F.min(F.struct(-F.col("spelling_networks"), F.length("spelling"), "spelling"))
+    names = spellings.groupBy("key").agg(
+        most_used["spelling"].alias("company"), F.count("*").alias("spellings")
     )
-    spellings = listings.groupBy("key", "spelling").agg(*exprs("count(*) AS spelling_networks"))
-    most_used = "min(struct(-spelling_networks, length(spelling), spelling)).spelling AS company"
-    names = spellings.groupBy("key").agg(*exprs(most_used, "count(*) AS spellings"))
     reach = (
         listings.groupBy("key", "country")
-        .agg(*exprs("count(DISTINCT network_id) AS networks"))
+        .agg(F.count_distinct("network_id").alias("networks"))
         .groupBy("key")
-        .agg(*exprs("sum(networks) AS networks", "count(country) AS countries"))
+        .agg(F.sum("networks").alias("networks"), F.count("country").alias("countries"))
     )
     return lookup(spellings, names.join(reach, "key"), ["key"]).select(
         "spelling", "company", "spelling_networks", "spellings", "networks", "countries"

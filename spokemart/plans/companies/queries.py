@@ -9,10 +9,16 @@ from spokemart.sources.tables import read_table
 
 
 def operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of networks that are linked by chains of shared operators."""
+    """Groups of networks that are linked by chains of shared operators.
+
+    There is a row per network. One that shares no operator is a group of its own.
+    """
     return groups.operator_groups(read_table(spark, data_dir, "networks"))
 
 
 def resolve_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of an operator with its usual name, and its networks and countries in all."""
+    """Each spelling of an operator with its usual name, and its networks and countries in all.
+
+    The card of international companies counts every spelling apart; this counts each operator once.
+    """
     return names.resolve_names(read_table(spark, data_dir, "networks"))

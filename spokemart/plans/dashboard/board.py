@@ -2,55 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.plans.dashboard.cards import CARDS, in_countries
-
-# The mart columns that any card reads.
-CARD_COLUMNS = (
-    *("network_id", "network_name", "city", "country", "company"),
-    *("station_id", "station_name", "station_latitude", "station_longitude", "network_station"),
-    *("free_bikes", "empty_slots", "ebikes", "has_ebikes", "payment"),
-)
+from spokemart.plans.dashboard import cards
+from spokemart.plans.dashboard.totals import totals_of_mart
+from spokemart.storage.scratch import materialize
 
 TILES = {"card": "string", "label": "string", "value": "double", "detail": "string"}
 
-# The label and the value that a chart of each card plots.
-_AXES = {
-    "total_networks": ("''", "networks"),
-    "total_stations": ("''", "stations"),
-    "pct_networks_without_stations": ("''", "pct"),
-    "pct_unnamed_stations": ("''", "pct"),
-    "pct_stations_without_bike_data": ("''", "pct"),
-    "bikes_and_docks": ("metric", "value"),
-    "station_grid": ("country", "stations"),
-    "ebikes_by_country": ("country", "stations_with_ebikes"),
-    "payment_by_city": ("city", "with_card"),
-    "top_networks": ("network_id", "stations"),
-    "top_countries": ("country", "stations"),
-    "busiest_stations": ("network_station", "free_pct"),
-    "international_companies": ("company", "countries"),
+
+@dataclass(frozen=True)
+class Card:
+    """How a card is answered, and which of its columns a chart plots."""
+
+    answer: Callable[[DataFrame], DataFrame]
+    value: str
+    label: str | None = None
+    needs_stations: bool = False
+
+
+CARDS = {
+    "total_networks": Card(cards.total_networks, "networks"),
+    "total_stations": Card(cards.total_stations, "stations"),
+    "pct_networks_without_stations": Card(cards.pct_networks_without_stations, "pct"),
+    "pct_unnamed_stations": Card(cards.pct_unnamed_stations, "pct"),
+    "pct_stations_without_bike_data": Card(cards.pct_stations_without_bike_data, "pct"),
+    "bikes_and_docks": Card(cards.bikes_and_docks, "value", "metric"),
+    "station_grid": Card(cards.station_grid, "stations", "country", needs_stations=True),
+    "ebikes_by_country": Card(cards.ebikes_by_country, "stations_with_ebikes", "country"),
+    "payment_by_city": Card(cards.payment_by_city, "with_card", "city"),
+    "top_networks": Card(cards.top_networks, "stations", "network_id"),
+    "top_countries": Card(cards.top_countries, "stations", "country"),
+    "busiest_stations": Card(
+        cards.busiest_stations, "free_pct", "network_station", needs_stations=True
+    ),
+    "international_companies": Card(cards.international_companies, "countries", "company"),
 }
 
 
 def answer_cards(mart: DataFrame, countries: Sequence[str] | None = None) -> dict[str, DataFrame]:
-    """Every card's full result, by name, from one mart and under one country filter."""
-    shown = in_countries(mart, countries)
-    return {name: card(shown) for name, card in CARDS.items()}
+    """Every card's full result, by name, from one mart and under one country filter.
+
+    The mart is read three times rather than thirteen, because most cards share the network totals.
+    """
+    shown = cards.in_countries(mart, countries)
+    totals = materialize(totals_of_mart(shown))
+    return {
+        name: card.answer(shown if card.needs_stations else totals) for name, card in CARDS.items()
+    }
 
 
 def as_tiles(answers: Mapping[str, DataFrame]) -> DataFrame:
     """All cards in one table: a row per card row, with the whole row as JSON in `detail`."""
-    tiles = [
-        answer.selectExpr(
-            f"'{name}' AS card",
-            f"{_AXES[name][0]} AS label",
-            f"double({_AXES[name][1]}) AS value",
-            "to_json(struct(*), map('ignoreNullFields', 'false')) AS detail",
-        )
-        for name, answer in answers.items()
-    ]
-    return reduce(DataFrame.union, tiles)
+    detail = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    tiles = []
+    for name, answer in answers.items():
+        label, value = CARDS[name].label or F.lit(""), F.col(CARDS[name].value).cast("double")
+        tiles.append(answer.select(F.lit(name), label, value, detail))
+    return reduce(DataFrame.union, tiles).toDF(*TILES)

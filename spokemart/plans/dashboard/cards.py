@@ -1,17 +1,24 @@
-"""The thirteen cards, each a function of the mart.
+"""The thirteen cards. Two are functions of the mart's rows, the others of its network `totals`.
 
 Top tens break ties by their key, so a card looks the same on every refresh.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.numbers import DEPOT_BIKES, not_depot, percent, round_half_even
+from spokemart.functions.columns import or_zero, sums
+from spokemart.functions.numbers import (
+    DEPOT_BIKES,
+    not_depot,
+    percent,
+    round_half_even,
+    total_docks,
+)
+from spokemart.plans.mart.build import station_label
 
 TOP = 10
 # A station needs this many docks for its share of free bikes to say anything.
@@ -20,143 +27,122 @@ LARGE_STATION_SLOTS = 20
 BIKES_CAPTION, DOCKS_CAPTION = "Свободные велосипеды", "Свободные доки"
 
 
-def in_countries(mart: DataFrame, countries: Sequence[str] | None) -> DataFrame:
+def in_countries(rows: DataFrame, countries: Sequence[str] | None) -> DataFrame:
     """The dashboard's filter. Unset or empty, it keeps all rows, those without a country too."""
     if isinstance(countries, str):
         raise TypeError("countries must be a list of country codes.")
-    return mart.where(F.col("country").isin(list(countries))) if countries else mart
+    return rows.where(F.col("country").isin(list(countries))) if countries else rows
 
 
-def real_stations(mart: DataFrame) -> DataFrame:
-    """The mart without its marker rows."""
-    return mart.where("station_id IS NOT NULL")
+def share_without_stations() -> Column:
+    """Over network totals, the percentage of networks that have no station."""
+    return percent(F.count_if(F.col("stations") == 0), F.count("*"), decimals=1)
 
 
-def large_stocked_stations(stations: DataFrame) -> DataFrame:
-    """Large stations with at least one bike, with `total_slots` and the rounded `free_pct`."""
-    sized = stations.selectExpr("*", "bigint(free_bikes) + empty_slots AS total_slots")
-    large = sized.where(f"free_bikes >= 1 AND total_slots >= {LARGE_STATION_SLOTS}")
-    return large.selectExpr("*", f"{percent('free_bikes', 'total_slots', 1)} AS free_pct")
+def share_lacking(count: str) -> Column:
+    """Over network totals, the percentage of stations that the named count leaves out."""
+    return percent(F.sum("stations") - F.sum(count), F.sum("stations"), decimals=2)
 
 
-def total_networks(mart: DataFrame) -> DataFrame:
-    return mart.select("network_id").distinct().selectExpr("count(*) AS networks")
+def large_stocked_stations(mart: DataFrame) -> DataFrame:
+    """Large stations with at least one bike, with `total_slots` and the rounded `free_pct`."""
+    return (
+        mart.withColumn("total_slots", total_docks("free_bikes", "empty_slots"))
+        .where((F.col("free_bikes") >= 1) & (F.col("total_slots") >= LARGE_STATION_SLOTS))
+        .withColumn("free_pct", percent("free_bikes", "total_slots", decimals=1))
+    )
 
 
-def total_stations(mart: DataFrame) -> DataFrame:
-    return real_stations(mart).selectExpr("count(*) AS stations")
+def total_networks(totals: DataFrame) -> DataFrame:
+    """The listed networks, with or without stations."""
+    return totals.agg(F.count("*").alias("networks"))
 
 
-def pct_networks_without_stations(mart: DataFrame) -> DataFrame:
-    networks = mart.groupBy("network_id").agg(F.expr("count(station_id) AS stations"))
-    return networks.selectExpr(f"{percent('count_if(stations = 0)', 'count(*)', 1)} AS pct")
+def total_stations(totals: DataFrame) -> DataFrame:
+    """The stations of listed networks, depots included."""
+    return totals.agg(or_zero(F.sum("stations")).alias("stations"))
 
 
-def pct_unnamed_stations(mart: DataFrame) -> DataFrame:
-    return _share_of_stations(mart, "coalesce(station_name, '') = ''")
+def pct_networks_without_stations(totals: DataFrame) -> DataFrame:
+    """To one decimal; null if there are no networks."""
+    return totals.agg(share_without_stations().alias("pct"))
 
 
-def pct_stations_without_bike_data(mart: DataFrame) -> DataFrame:
-    return _share_of_stations(mart, "free_bikes IS NULL")
+def pct_unnamed_stations(totals: DataFrame) -> DataFrame:
+    """To two decimals. A name of nothing but spaces is no name."""
+    return totals.agg(share_lacking("with_name").alias("pct"))
 
 
-def bikes_and_docks(mart: DataFrame, depot_bikes: int = DEPOT_BIKES) -> DataFrame:
-    """Both totals leave out depots, which are known by their bike count alone."""
-    public = real_stations(mart).where(not_depot("free_bikes", depot_bikes))
-    totals = public.selectExpr("sum(free_bikes) AS bikes", "sum(empty_slots) AS docks")
-    return totals.selectExpr(
-        f"stack(2, '{BIKES_CAPTION}', bikes, '{DOCKS_CAPTION}', docks) AS (metric, value)"
-    )
+def pct_stations_without_bike_data(totals: DataFrame) -> DataFrame:
+    """To two decimals. Zero and negative counts are data."""
+    return totals.agg(share_lacking("with_bikes").alias("pct"))
 
 
-def station_grid(mart: DataFrame, depot_bikes: int = DEPOT_BIKES) -> DataFrame:
-    """A point needs a latitude, and on the equator a longitude other than zero."""
-    mapped = mart.where(not_depot("free_bikes", depot_bikes)).where(
-        "station_latitude IS NOT NULL AND (station_latitude <> 0 OR station_longitude <> 0)"
-    )
-    cell = [
-        f"{round_half_even(f'station_{axis}', 1)} AS {axis}" for axis in ("latitude", "longitude")
-    ]
-    return mapped.groupBy(*exprs(*cell, "country")).agg(
-        *exprs("count(*) AS stations", "sum(free_bikes) AS bikes")
+def bikes_and_docks(totals: DataFrame) -> DataFrame:
+    """Both sums leave out depots, which are known by their bike count alone."""
+    world = totals.agg(
+        F.sum("free_bikes").alias(BIKES_CAPTION), F.sum("empty_slots").alias(DOCKS_CAPTION)
     )
+    return world.unpivot([], [BIKES_CAPTION, DOCKS_CAPTION], "metric", "value")
 
 
-def ebikes_by_country(mart: DataFrame) -> DataFrame:
+def ebikes_by_country(totals: DataFrame) -> DataFrame:
     """`ebikes` is null for a country that reports none, and 0 for one that reports zeros."""
-    countries = mart.groupBy("country").agg(
-        *exprs("count_if(has_ebikes) AS stations_with_ebikes", "sum(ebikes) AS ebikes")
+    countries = totals.groupBy("country").agg(
+        F.sum("with_ebikes").alias("stations_with_ebikes"),
+        F.sum("ebikes_with_depots").alias("ebikes"),
     )
     return _top(countries, [F.desc("stations_with_ebikes")], "country")
 
 
-def payment_by_city(mart: DataFrame) -> DataFrame:
+def payment_by_city(totals: DataFrame) -> DataFrame:
     """Cities of the same name count as one, whatever their country."""
-    cities = mart.groupBy("city").agg(
-        *exprs(
-            "count_if(array_contains(payment, 'creditcard')) AS with_card",
-            "count_if(array_contains(payment, 'phone')) AS with_phone",
-        )
-    )
+    cities = totals.groupBy("city").agg(*sums("with_card", "with_phone"))
     return _top(cities, [F.desc("with_card")], "city")
 
 
-def top_networks(mart: DataFrame) -> DataFrame:
-    label = "coalesce(network_name, '') || ' — ' || coalesce(city, '') AS network"
-    networks = _count_stations(mart, "network_id", "network_name", "city")
-    largest = _top(networks, [F.desc("stations")], "network_id")
-    return largest.selectExpr("network_id", label, "stations")
+def top_networks(totals: DataFrame) -> DataFrame:
+    """Networks are labelled `name — city`, and keep the dash if a part is missing."""
+    label = F.concat_ws(" — ", *[F.coalesce(part, F.lit("")) for part in ("network_name", "city")])
+    largest = _top(totals, [F.desc("stations")], "network_id")
+    return largest.select("network_id", label.alias("network"), "stations")
 
 
-def top_countries(mart: DataFrame) -> DataFrame:
-    return _top(_count_stations(mart, "country"), [F.desc("stations")], "country")
+def top_countries(totals: DataFrame) -> DataFrame:
+    """Networks without a country form a group of their own."""
+    return _top(totals.groupBy("country").agg(*sums("stations")), [F.desc("stations")], "country")
 
 
-def busiest_stations(mart: DataFrame) -> DataFrame:
-    order = [F.asc("free_pct"), F.desc("total_slots")]
-    busiest = _top(large_stocked_stations(mart), order, "network_id", "station_id")
-    return busiest.select("network_station", "city", "free_bikes", "total_slots", "free_pct")
-
-
-def international_companies(mart: DataFrame) -> DataFrame:
-    """Lists are unnested per network, not per station, and counted without a distinct aggregate."""
-    networks = mart.select("network_id", "country", "company").distinct()
-    listings = networks.selectExpr("explode(array_distinct(company)) AS company", "country")
-    companies = (
-        listings.groupBy("company", "country")
-        .count()
-        .groupBy("company")
-        .agg(*exprs("sum(count) AS networks", "count(country) AS countries"))
+def international_companies(totals: DataFrame) -> DataFrame:
+    """A network that lists a company twice counts once for it."""
+    listings = totals.select(F.explode(F.array_distinct("company")).alias("company"), "country")
+    companies = listings.groupBy("company").agg(
+        F.count("*").alias("networks"), F.count_distinct("country").alias("countries")
     )
     return _top(companies, [F.desc("countries"), F.desc("networks")], "company")
 
 
-CARDS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    card.__name__: card
-    for card in (
-        total_networks,
-        total_stations,
-        pct_networks_without_stations,
-        pct_unnamed_stations,
-        pct_stations_without_bike_data,
-        bikes_and_docks,
-        station_grid,
-        ebikes_by_country,
-        payment_by_city,
-        top_networks,
-        top_countries,
-        busiest_stations,
-        international_companies,
+def busiest_stations(mart: DataFrame) -> DataFrame:
+    """Ranked by the share as it is shown, rounded, and then by size."""
+    order = [F.asc("free_pct"), F.desc("total_slots")]
+    return _top(large_stocked_stations(mart), order, "network_id", "station_id").select(
+        station_label().alias("network_station"), "city", "free_bikes", "total_slots", "free_pct"
     )
-}
-
-
-def _share_of_stations(mart: DataFrame, condition: str) -> DataFrame:
-    return real_stations(mart).selectExpr(f"{percent(f'count_if({condition})', 'count(*)', 2)} AS pct")
 
 
-def _count_stations(mart: DataFrame, *keys: str) -> DataFrame:
-    return mart.groupBy(*keys).agg(F.expr("count(station_id) AS stations"))
+def station_grid(mart: DataFrame, depot_bikes: int = DEPOT_BIKES) -> DataFrame:
+    """A point needs a latitude, and on the equator a longitude other than zero."""
+    latitude, longitude = F.col("station_latitude"), F.col("station_longitude")
+    on_map = latitude.isNotNull() & ((latitude != 0) | (longitude != 0))
+    return (
+        mart.where(on_map & not_depot("free_bikes", depot_bikes))
+        .groupBy(
+            round_half_even(latitude, 1).alias("latitude"),
+            round_half_even(longitude, 1).alias("longitude"),
+            "country",
+        )
+        .agg(F.count("*").alias("stations"), F.sum("free_bikes").alias("bikes"))
+    )
 
 
 def _top(rows: DataFrame, order: list[Column], *tie_keys: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Entry points for the dashboard, straight from the base tables.
 
-The mart is not stored here, so Spark reads and parses only the columns a card needs. `countries`
-is the dashboard's filter and applies before anything else.
+The mart is not stored here, so Spark reads and parses only the columns a card needs. For a stored
+mart, use `board.answer_cards`. Only listed networks count, never orphans. `countries` is the
+dashboard's filter: it chooses networks before any card adds them up or ranks them.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spokemart.plans.dashboard import board, cards, summaries
-from spokemart.plans.mart.build import mart_rows
+from spokemart.plans.dashboard.totals import totals_of_base_tables
+from spokemart.plans.mart.build import known_stations, mart_rows, rename_stations
 from spokemart.sources.tables import read_tables
-from spokemart.storage.scratch import materialize, output_folder
+from spokemart.storage.scratch import output_folder
 from spokemart.storage.tables import Table
 
 Countries = Sequence[str] | None
@@ -28,101 +30,109 @@ def dashboard_refresh(
     countries: Countries = HOME_COUNTRIES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Answer all thirteen cards from one mart, store their full rows, and return what they plot."""
-    mart = materialize(_mart(spark, data_dir, countries).select(*board.CARD_COLUMNS))
+    """Answer all thirteen cards from one mart, store their full rows, and return what they plot.
+
+    The cards are stored in one commit, so a viewer never sees some of them newer than others.
+    """
+    mart = mart_rows(*read_tables(spark, data_dir, "networks", "stations"))
     tiles = Table(spark, f"{output_folder(spark, output_dir)}/dashboard", board.TILES)
-    tiles.replace(board.as_tiles(board.answer_cards(mart)))
+    tiles.replace(board.as_tiles(board.answer_cards(mart, countries)))
     return tiles.read().drop("detail")
 
 
 def total_networks(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
     """The number of networks, with or without stations."""
-    return cards.total_networks(_mart(spark, data_dir, countries))
+    return cards.total_networks(_totals(spark, data_dir, countries))
 
 
 def total_stations(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
     """The number of stations of listed networks."""
-    return cards.total_stations(_mart(spark, data_dir, countries))
+    return cards.total_stations(_totals(spark, data_dir, countries))
 
 
 def pct_networks_without_stations(
     spark: SparkSession, data_dir: str, countries: Countries = None
 ) -> DataFrame:
     """The percentage of networks for which there is no station data."""
-    return cards.pct_networks_without_stations(_mart(spark, data_dir, countries))
+    return cards.pct_networks_without_stations(_totals(spark, data_dir, countries))
 
 
 def pct_unnamed_stations(
     spark: SparkSession, data_dir: str, countries: Countries = None
 ) -> DataFrame:
     """The percentage of stations whose name is missing or blank."""
-    return cards.pct_unnamed_stations(_mart(spark, data_dir, countries))
+    return cards.pct_unnamed_stations(_totals(spark, data_dir, countries))
 
 
 def pct_stations_without_bike_data(
     spark: SparkSession, data_dir: str, countries: Countries = None
 ) -> DataFrame:
     """The percentage of stations that report no bike count."""
-    return cards.pct_stations_without_bike_data(_mart(spark, data_dir, countries))
+    return cards.pct_stations_without_bike_data(_totals(spark, data_dir, countries))
 
 
 def bikes_and_docks(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
-    """Free bikes and free docks in total, without depots."""
-    return cards.bikes_and_docks(_mart(spark, data_dir, countries))
+    """Free bikes and free docks in total, without depots of 1,000 bikes or more."""
+    return cards.bikes_and_docks(_totals(spark, data_dir, countries))
 
 
 def station_grid(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
-    """Stations and free bikes per country and 0.1-degree map cell."""
-    return cards.station_grid(_mart(spark, data_dir, countries))
+    """Stations and free bikes per country and 0.1-degree map cell, without depots."""
+    return cards.station_grid(_stations(spark, data_dir, countries))
 
 
 def ebikes_by_country(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
     """The ten countries with the most e-bike stations, and their e-bikes."""
-    return cards.ebikes_by_country(_mart(spark, data_dir, countries))
+    return cards.ebikes_by_country(_totals(spark, data_dir, countries))
 
 
 def payment_by_city(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
     """The ten cities with the most stations that take cards, and how many take phones."""
-    return cards.payment_by_city(_mart(spark, data_dir, countries))
+    return cards.payment_by_city(_totals(spark, data_dir, countries))
 
 
 def top_networks(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
     """The ten networks with the most stations."""
-    return cards.top_networks(_mart(spark, data_dir, countries))
+    return cards.top_networks(_totals(spark, data_dir, countries))
 
 
 def top_countries(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
     """The ten countries with the most stations."""
-    return cards.top_countries(_mart(spark, data_dir, countries))
+    return cards.top_countries(_totals(spark, data_dir, countries))
 
 
 def busiest_stations(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
-    """The ten large stations with the lowest share of free bikes."""
-    return cards.busiest_stations(_mart(spark, data_dir, countries))
+    """The ten stations of 20 docks or more with the lowest share of free bikes, but not none."""
+    return cards.busiest_stations(_stations(spark, data_dir, countries))
 
 
 def international_companies(
     spark: SparkSession, data_dir: str, countries: Countries = None
 ) -> DataFrame:
     """The ten operators that are present in the most countries."""
-    return cards.international_companies(_mart(spark, data_dir, countries))
+    return cards.international_companies(_totals(spark, data_dir, countries))
 
 
 def country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline numbers for each country."""
-    return summaries.country_scorecard(_mart(spark, data_dir))
+    """The dashboard's headline numbers for each country, ready for any value of its filter."""
+    return summaries.country_scorecard(_totals(spark, data_dir))
 
 
 def availability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations, bikes and docks for the world and each country, city and network."""
-    return summaries.availability_rollup(_mart(spark, data_dir))
+    return summaries.availability_rollup(_totals(spark, data_dir))
 
 
 def busiest_stations_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's ten large stations with the lowest share of free bikes."""
-    return summaries.busiest_stations_per_network(_mart(spark, data_dir))
+    return summaries.busiest_stations_per_network(_stations(spark, data_dir))
 
 
-def _mart(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
-    mart = mart_rows(*read_tables(spark, data_dir, "networks", "stations"))
-    return cards.in_countries(mart, countries)
+def _totals(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
+    networks, stations = read_tables(spark, data_dir, "networks", "stations")
+    return cards.in_countries(totals_of_base_tables(networks, stations), countries)
+
+
+def _stations(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
+    networks, stations = read_tables(spark, data_dir, "networks", "stations")
+    return cards.in_countries(known_stations(networks, rename_stations(stations)), countries)

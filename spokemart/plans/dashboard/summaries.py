@@ -3,71 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.numbers import not_depot, percent
+from spokemart.functions.columns import or_zero, sums
 from spokemart.operators.ranking import top_per_key
-from spokemart.plans.dashboard.cards import TOP, large_stocked_stations
+from spokemart.plans.dashboard import cards
 
 
-def network_totals(mart: DataFrame) -> DataFrame:
-    """One row per network. The sums leave out depots; the station counts do not."""
-    sums = [
-        f"sum({name}) FILTER (WHERE {not_depot('free_bikes')}) AS {name}"
-        for name in ("free_bikes", "empty_slots", "ebikes")
-    ]
-    return mart.groupBy("country", "city", "network_id").agg(
-        *exprs(
-            "count(station_id) AS stations",
-            "count_if(station_name <> '') AS named",
-            "count(free_bikes) AS with_bikes",
-            *sums,
-        )
-    )
-
-
-def country_scorecard(mart: DataFrame) -> DataFrame:
+def country_scorecard(totals: DataFrame) -> DataFrame:
     """The single-number cards as they read under each value of the country filter."""
-    numbers = exprs(
-        "count(*) AS networks",
-        "sum(stations) AS stations",
-        f"{percent('count_if(stations = 0)', 'count(*)', 1)} AS pct_without_stations",
-        f"{percent('sum(stations - named)', 'sum(stations)', 2)} AS pct_unnamed",
-        f"{percent('sum(stations - with_bikes)', 'sum(stations)', 2)} AS pct_without_bikes",
-        "sum(free_bikes) AS free_bikes",
-        "sum(empty_slots) AS free_docks",
+    return totals.groupBy("country").agg(
+        F.count("*").alias("networks"),
+        F.sum("stations").alias("stations"),
+        cards.share_without_stations().alias("pct_without_stations"),
+        cards.share_lacking("with_name").alias("pct_unnamed"),
+        cards.share_lacking("with_bikes").alias("pct_without_bikes"),
+        F.sum("free_bikes").alias("free_bikes"),
+        F.sum("empty_slots").alias("free_docks"),
     )
-    return network_totals(mart).groupBy("country").agg(*numbers)
 
 
-def availability_rollup(mart: DataFrame) -> DataFrame:
+def availability_rollup(totals: DataFrame) -> DataFrame:
     """Totals by network, city, country and world. `grain` tells a subtotal from a null place."""
-    # A rollup of no rows has no world total. One all-null row supplies it and adds to nothing.
-    blank = mart.sparkSession.range(1).select()
-    totals = exprs(
-        """CASE
-            WHEN grouping(country) = 1 THEN 'world'
-            WHEN grouping(city) = 1 THEN 'country'
-            WHEN grouping(network_id) = 1 THEN 'city'
-            ELSE 'network'
-        END AS grain""",
-        "count(stations) AS networks",
-        "coalesce(sum(stations), 0) AS stations",
-        *[f"sum({name}) AS {name}" for name in ("free_bikes", "empty_slots", "ebikes")],
+    places, counters = ("country", "city", "network_id"), ("free_bikes", "empty_slots", "ebikes")
+    grain = (
+        F.when(F.grouping("country") == 1, "world")
+        .when(F.grouping("city") == 1, "country")
+        .when(F.grouping("network_id") == 1, "city")
+        .otherwise("network")
     )
+    # A rollup of no rows has no world total. One all-null row supplies it and adds to nothing.
+    blank = totals.sparkSession.range(1).select()
     return (
-        network_totals(mart)
-        .unionByName(blank, allowMissingColumns=True)
-        .rollup("country", "city", "network_id")
-        .agg(*totals)
-        .where("networks > 0 OR grain = 'world'")
-        .selectExpr("grain", "* EXCEPT (grain)")
+        totals.unionByName(blank, allowMissingColumns=True)
+        .rollup(*places)
+        .agg(
+            grain.alias("grain"),
+            F.count("stations").alias("networks"),
+            or_zero(F.sum("stations")).alias("stations"),
+            *sums(*counters),
+        )
+        .where((F.col("networks") > 0) | (F.col("grain") == "world"))
+        .select("grain", *places, "networks", "stations", *counters)
     )
 
 
-def busiest_stations_per_network(mart: DataFrame, count: int = TOP) -> DataFrame:
+def busiest_stations_per_network(mart: DataFrame, count: int = cards.TOP) -> DataFrame:
     """The busiest-stations card for each network on its own."""
-    order = "free_pct, total_slots DESC, station_id"
-    return top_per_key(large_stocked_stations(mart), ["network_id"], order, count).select(
+    order = ["free_pct", F.desc("total_slots"), "station_id"]
+    return top_per_key(cards.large_stocked_stations(mart), ["network_id"], order, count).select(
         "network_id", "place", "station_id", "station_name", "free_bikes", "total_slots", "free_pct"
     )

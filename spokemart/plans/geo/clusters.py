@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.geo import EARTH_RADIUS_M, cartesian, located
+from spokemart.functions.geo import AXES, POSITION, cartesian, located
 from spokemart.operators.graphs import label_components
 from spokemart.operators.joins import lookup
 from spokemart.operators.kmeans import TASK_POINTS, kmeans_per_group
-from spokemart.operators.proximity import CELL_LIMIT, within_radius
+from spokemart.operators.proximity import CELL_LIMIT, Neighbours, within_radius
 from spokemart.schemas import STATION_KEY
 from spokemart.storage.scratch import materialize
 
-_SPOT = ["latitude", "longitude"]
-
 
 def density_clusters(
     stations: DataFrame, radius_m: float = 400, neighbours: int = 3, cell_limit: int = CELL_LIMIT
@@ -26,43 +23,27 @@ def density_clusters(
     lowest core station, and a border station joins the lowest cluster beside it. Stations on one
     spot share their fate, so the work is done on weighted sites.
     """
-    placed = stations.where(located()).select(*STATION_KEY, *_SPOT)
+    placed = stations.where(located()).select(*STATION_KEY, *POSITION)
     sites = materialize(
-        placed.groupBy(*_SPOT)
-        .agg(*exprs("count(*) AS weight", "min(struct(network_id, station_id)) AS lowest"))
-        .selectExpr("*", "monotonically_increasing_id() AS id")
-    )
-    points = sites.selectExpr("id", "weight", "0 AS scope", "0 AS owner", *cartesian(EARTH_RADIUS_M))
-    points = materialize(
-        within_radius(points, points, radius_m, cell_limit=cell_limit)
-        .links.groupBy("probe")
-        .agg(F.expr(f"sum(weight) > {neighbours:d} AS core"))
-        .select("probe.*", "core")
+        placed.groupBy(*POSITION)
+        .agg(F.count("*").alias("weight"), F.min(F.struct(*STATION_KEY)).alias("lowest"))
+        .select("*", F.monotonically_increasing_id().alias("id"), *cartesian())
     )
-    near_core = within_radius(points, points.where("core"), radius_m, cell_limit=cell_limit)
-
-    core_sites = sites.join(points.where("core"), "id", "left_semi")
-    linked = materialize(label_components(core_sites, near_core.edges("probe.core AND probe.id > node")))
-    names = linked.groupBy("component").agg(F.expr("min(lowest) AS label"))
-    cores = lookup(linked, names, ["component"]).select("id", "weight", "label")
+    points = sites.select("id", "weight", *AXES)
+    crowds = within_radius(points, points, radius_m, cell_limit=cell_limit).links
+    judged = crowds.groupBy("id").agg((F.sum("other_weight") > neighbours).alias("core"))
+    sites = materialize(sites.join(judged, "id"))
 
-    # A border site has fewer neighbours than a core needs, so its boxes are safe to unpack.
-    beside = lookup(near_core.links.where("NOT probe.core"), near_core.members, ["node"], "left")
-    borders = (
-        lookup(beside.selectExpr("probe", "coalesce(id, node) AS id"), cores, ["id"])
-        .groupBy("probe.id", "probe.weight")
-        .agg(F.expr("min(label) AS label"))
-    )
-    members = materialize(
-        cores.selectExpr("*", "'core' AS role").union(borders.selectExpr("*", "'border'"))
-    )
-    sizes = members.groupBy("label").agg(F.expr("sum(weight) AS cluster_size"))
-    clustered = lookup(members, sizes, ["label"]).join(sites.select("id", *_SPOT), "id")
-    return lookup(placed, clustered, _SPOT, "left").selectExpr(
+    points = sites.select("id", "core", *AXES)
+    near_core = within_radius(points, points.where("core"), radius_m, cell_limit=cell_limit)
+    members = materialize(sites.join(_cluster_labels(sites, near_core), "id"))
+    sizes = members.groupBy("label").agg(F.sum("weight").alias("cluster_size"))
+    role = F.when(F.col("core"), "core").when(~F.col("core"), "border").otherwise("noise")
+    return lookup(placed, lookup(members, sizes, ["label"]), POSITION, "left").select(
         *STATION_KEY,
-        "coalesce(role, 'noise') AS role",
-        "label.network_id AS cluster_network_id",
-        "label.station_id AS cluster_station_id",
+        role.alias("role"),
+        F.col("label.network_id").alias("cluster_network_id"),
+        F.col("label.station_id").alias("cluster_station_id"),
         "cluster_size",
     )
 
@@ -75,7 +56,25 @@ def service_zones(
     task_points: int = TASK_POINTS,
 ) -> DataFrame:
     """Divide each network's located stations into compact zones by k-means on the unit sphere."""
-    points = stations.where(located()).selectExpr(*STATION_KEY, *cartesian(1))
-    zones = f"least(ceil(size / {zone_size:d}), {max_zones:d})"
-    zoned = kmeans_per_group(points, "network_id", "station_id", zones, iterations, task_points)
-    return zoned.selectExpr(*STATION_KEY, "cluster AS zone", "cluster_size AS zone_stations")
+
+    def zones_for(size: Column) -> Column:
+        return F.least(F.ceil(size / zone_size), F.lit(max_zones))
+
+    points = stations.where(located()).select(*STATION_KEY, *cartesian(radius=1))
+    zoned = kmeans_per_group(points, "network_id", "station_id", zones_for, iterations, task_points)
+    return zoned.drop(*AXES).toDF(*STATION_KEY, "zone", "zone_stations")
+
+
+def _cluster_labels(sites: DataFrame, near_core: Neighbours) -> DataFrame:
+    """The cluster `label` of each core and border site, by `id`."""
+    between_cores = near_core.edges(F.col("core") & (F.col("id") > F.col("node")))
+    core_sites = sites.where("core").select("id", "lowest")
+    linked = materialize(label_components(core_sites, between_cores))
+    names = linked.groupBy("component").agg(F.min("lowest").alias("label"))
+    cores = lookup(linked, names, ["component"]).select("id", "label")
+
+    # A border site has fewer neighbours than a core needs, so its boxes are safe to unpack.
+    beside = lookup(near_core.links.where(~F.col("core")), near_core.members, ["node"], "left")
+    unpacked = beside.select("id", F.coalesce("other_id", "node").alias("other_id"))
+    labelled = lookup(unpacked, cores.toDF("other_id", "label"), ["other_id"])
+    return cores.unionByName(labelled.groupBy("id").agg(F.min("label").alias("label")))

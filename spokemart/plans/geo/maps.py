@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.geo import located
+from spokemart.functions.geo import POSITION, located
 from spokemart.functions.numbers import not_depot
 from spokemart.operators.joins import lookup
 from spokemart.operators.ranking import top_per_key
@@ -17,7 +17,7 @@ from spokemart.schemas import STATION_KEY
 
 def mappable_stations(networks: DataFrame, stations: DataFrame) -> DataFrame:
     """The located stations of listed networks, without depots."""
-    return known_stations(networks, stations.where(f"{located()} AND {not_depot('bikes')}"))
+    return known_stations(networks, stations.where(located() & not_depot("bikes")))
 
 
 def grid_pyramid(stations: DataFrame, levels: Sequence[int] = (0, 1, 2)) -> DataFrame:
@@ -25,24 +25,18 @@ def grid_pyramid(stations: DataFrame, levels: Sequence[int] = (0, 1, 2)) -> Data
 
     Every level rounds the original coordinates, since rounding twice would move some stations.
     """
-    cells = ", ".join(
-        f"{level:d}, int(rint(latitude * 1e{level})), int(rint(longitude * 1e{level}))"
-        for level in levels
-    )
     cell = ("decimals", "lat_cell", "lon_cell")
-    networks = (
-        stations.selectExpr(
-            "network_id", "bikes", f"stack({len(levels)}, {cells}) AS ({', '.join(cell)})"
-        )
+    largest = F.min(F.struct(-F.col("stations"), "network_id"))
+    return (
+        stations.select("network_id", "bikes", F.inline(F.array(*map(_cell, levels))))
         .groupBy(*cell, "network_id")
-        .agg(*exprs("count(*) AS own_stations", "sum(bikes) AS bikes"))
-    )
-    return networks.groupBy(*cell).agg(
-        *exprs(
-            "sum(own_stations) AS stations",
-            "count(*) AS networks",
-            "sum(bikes) AS bikes",
-            "min(struct(-own_stations, network_id)).network_id AS top_network",
+        .agg(F.count("*").alias("stations"), F.sum("bikes").alias("bikes"))
+        .groupBy(*cell)
+        .agg(
+            F.sum("stations").alias("stations"),
+            F.count("*").alias("networks"),
+            F.sum("bikes").alias("bikes"),
+            largest["network_id"].alias("top_network"),
         )
     )
 
@@ -53,13 +47,15 @@ def sample_by_country(stations: DataFrame, size: int = 100, seed: int = 0) -> Da
     Those with the lowest hash of their key are drawn. That gives all the same chance, ignores the
     order of rows, and keeps most points in place when stations come and go.
     """
-    draw = f"xxhash64({seed:d}, network_id, station_id), network_id, station_id"
-    drawn = top_per_key(stations, ["country"], draw, size)
-    return lookup(drawn, stations.groupBy("country").count(), ["country"]).selectExpr(
-        *STATION_KEY,
-        "country",
-        "latitude",
-        "longitude",
-        "bikes",
-        f"count / least(count, {size:d}) AS weight",
+    lot = F.xxhash64(F.lit(seed), *STATION_KEY)
+    drawn = top_per_key(stations, ["country"], [lot, *STATION_KEY], size)
+    weight = F.col("count") / F.least("count", F.lit(size))
+    return lookup(drawn, stations.groupBy("country").count(), ["country"]).select(
+        *STATION_KEY, "country", *POSITION, "bikes", weight.alias("weight")
     )
+
+
+def _cell(decimals: int) -> Column:
+    north, east = (F.rint(F.col(degrees) * 10.0**decimals).cast("int") for degrees in POSITION)
+    level = F.lit(decimals).alias("decimals")
+    return F.struct(level, north.alias("lat_cell"), east.alias("lon_cell"))

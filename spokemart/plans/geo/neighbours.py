@@ -3,58 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.geo import EARTH_RADIUS_M, cartesian, located
+from spokemart.functions.geo import POSITION, cartesian, located
 from spokemart.functions.numbers import DEPOT_BIKES
 from spokemart.operators.proximity import CELL_LIMIT, nearest_candidates, within_radius
 from spokemart.operators.ranking import top_per_key
 from spokemart.schemas import STATION_KEY
 from spokemart.storage.scratch import materialize
 
-_IN_METRES = cartesian(EARTH_RADIUS_M)
-
 
 def nearest_stocked(
     stations: DataFrame, radius_m: float = 2_000, count: int = 3, cell_limit: int = CELL_LIMIT
 ) -> DataFrame:
     """For each empty station, the nearest ones of its network with bikes; `place` 0 if none."""
-    placed = stations.where(located())
-    empty = placed.where("bikes = 0")
+    placed, bikes = stations.where(located()), F.col("bikes")
+    empty, stocked = placed.where(bikes == 0), placed.where(bikes.between(1, DEPOT_BIKES - 1))
     # Of many stations on one spot, only those with the lowest ids can ever be chosen.
-    stocked = top_per_key(
-        placed.where(f"bikes > 0 AND bikes < {DEPOT_BIKES}"),
-        ["network_id", "latitude", "longitude"],
-        "station_id",
-        count,
-    )
-    point = ("network_id AS scope", "station_id", *_IN_METRES)
-    candidates = nearest_candidates(
-        empty.selectExpr(*point),
-        materialize(stocked.selectExpr(*point, "bikes", "0 AS owner", "1 AS weight")),
-        radius_m,
-        count,
-        cell_limit=cell_limit,
-    ).selectExpr(
-        "probe.scope AS network_id",
-        "probe.station_id",
-        "target.station_id AS other_station_id",
-        "target.bikes AS other_bikes",
-        "distance_m",
-    )
+    eligible = top_per_key(stocked, [*POSITION, "network_id"], ["station_id"], count)
+
+    point = [*STATION_KEY, F.col("network_id").alias("scope"), *cartesian()]
+    probes, targets = empty.select(*point), materialize(eligible.select(*point, bikes))
+    candidates = nearest_candidates(probes, targets, radius_m, count, cell_limit=cell_limit)
+
     # Every empty station also gets a blank candidate, which comes first only if it is alone.
-    ranked = top_per_key(
-        candidates.unionByName(empty.select(*STATION_KEY), allowMissingColumns=True),
-        STATION_KEY,
-        "rint(distance_m * 1000) NULLS LAST, other_station_id",
-        count,
-    )
-    return ranked.where("distance_m IS NOT NULL OR place = 1").selectExpr(
-        *STATION_KEY,
-        "IF(distance_m IS NULL, 0, place) AS place",
-        "other_station_id",
-        "other_bikes",
-        "distance_m",
+    with_blanks = candidates.unionByName(empty.select(*STATION_KEY), allowMissingColumns=True)
+    order = [F.rint(F.col("distance_m") * 1000).asc_nulls_last(), "other_station_id"]
+    is_blank, place = F.isnull("distance_m"), F.col("place")
+    return (
+        top_per_key(with_blanks, STATION_KEY, order, count)
+        .where(~is_blank | (place == 1))
+        .withColumn("place", F.when(is_blank, 0).otherwise(place))
+        .select(*STATION_KEY, "place", "other_station_id", "other_bikes", "distance_m")
     )
 
 
@@ -65,34 +45,32 @@ def overlapping_networks(
 
     Close pairs are counted, not listed: a network's stations on one spot act as one weighted site.
     """
-    spots = stations.where(located()).groupBy("network_id", "latitude", "longitude").count()
     sites = materialize(
-        spots.selectExpr(
-            "monotonically_increasing_id() AS id",
-            "0 AS scope",
-            "network_id AS owner",
-            "count AS weight",
-            *_IN_METRES,
-        )
+        stations.where(located())
+        .groupBy(F.col("network_id").alias("owner"), *POSITION)
+        .agg(F.count("*").alias("weight"))
+        .select(F.monotonically_increasing_id().alias("id"), "owner", "weight", *cartesian())
     )
     close = within_radius(sites, sites, radius_m, rivals=True, cell_limit=cell_limit)
-    links = close.links.select("probe", "owner", "weight", "distance_m")
+    links = close.links
     if close.has_boxes:
         # A box that was counted whole has no distance yet.
         nearest = nearest_candidates(sites, sites, radius_m, 1, rivals=True, cell_limit=cell_limit)
-        links = links.union(nearest.selectExpr("probe", "target.owner", "0", "distance_m"))
+        links = links.unionByName(nearest.drop("other_weight"), allowMissingColumns=True)
 
-    # Each close pair is found from both of its ends.
-    per_site = links.groupBy(
-        *exprs("probe.id", "probe.owner AS network", "probe.weight AS stations", "owner AS rival")
-    ).agg(*exprs("sum(weight) AS partners", "min(distance_m) AS distance_m"))
-    return per_site.groupBy(
-        *exprs("least(network, rival) AS network_a", "greatest(network, rival) AS network_b")
-    ).agg(
-        *exprs(
-            "sum(stations * partners) FILTER (WHERE network < rival) AS pairs",
-            "sum(stations) FILTER (WHERE network < rival) AS stations_a",
-            "sum(stations) FILTER (WHERE network > rival) AS stations_b",
-            "min(distance_m) AS min_distance_m",
+    # Each close pair is found from both of its ends, and counted from that of the first network.
+    network, rival, own_stations = F.col("owner"), F.col("other_owner"), F.col("weight")
+    return (
+        links.groupBy("id", network, rival, own_stations)
+        .agg(F.sum("other_weight").alias("partners"), F.min("distance_m").alias("distance_m"))
+        .groupBy(
+            F.least(network, rival).alias("network_a"),
+            F.greatest(network, rival).alias("network_b"),
+        )
+        .agg(
+            F.sum(F.when(network < rival, own_stations * F.col("partners"))).alias("pairs"),
+            F.sum(F.when(network < rival, own_stations)).alias("stations_a"),
+            F.sum(F.when(network > rival, own_stations)).alias("stations_b"),
+            F.min("distance_m").alias("min_distance_m"),
         )
     )

@@ -1,4 +1,8 @@
-"""Entry points for the geographic queries."""
+"""Entry points for the geographic queries.
+
+They use the stations whose coordinates are in range and not (0, 0). Distances run along great
+circles, so neighbours across the date line or a pole count like any others.
+"""
 
 from __future__ import annotations
 
@@ -29,17 +33,24 @@ def overlapping_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walkable clusters of stations across networks, and the isolated stations outside them."""
+    """Walkable clusters of stations across networks, and the isolated stations outside them.
+
+    A station with three others within 400 m is a core of a cluster, and those beside a core are its
+    border. The rest is noise.
+    """
     return clusters.density_clusters(read_table(spark, data_dir, "stations"))
 
 
 def service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to eight compact zones per network, for maps and service crews."""
+    """Compact zones for maps and service crews: one per 25 stations, at most eight per network."""
     return clusters.service_zones(read_table(spark, data_dir, "stations"))
 
 
 def ride_reach_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of 1 km rides from each network's largest station to its others."""
+    """The fewest rides of up to 1 km from each network's largest station to each of its others.
+
+    `hops` is null for a station that cannot be reached, which shows the parts that are cut off.
+    """
     return reach.hops_from_hub(read_table(spark, data_dir, "stations"))
 
 

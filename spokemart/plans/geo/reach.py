@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.functions.geo import EARTH_RADIUS_M, cartesian, located
-from spokemart.functions.numbers import not_depot
+from spokemart.functions.geo import POSITION, cartesian, located
+from spokemart.functions.numbers import floor_div, not_depot, total_docks
 from spokemart.operators.graphs import shortest_distances
 from spokemart.operators.joins import lookup
 from spokemart.operators.proximity import CELL_LIMIT, within_radius
@@ -16,13 +16,9 @@ from spokemart.storage.scratch import materialize
 
 BLOCK_SITES = 10_000
 
-_SITE = ["network_id", "latitude", "longitude"]
-# Ever finer tiles, so that sites which follow each other in this order lie close together.
-_TILE_ORDER = [
-    *(f"floor({axis} * {2**zoom})" for zoom in (0, 2, 4, 6) for axis in ("latitude", "longitude")),
-    "latitude",
-    "longitude",
-]
+_SITE = [*POSITION, "network_id"]
+# Tiles per degree. Sites that are near in the order of ever finer tiles lie close together.
+_TILE_SCALES = (1, 4, 16, 64)
 
 
 def hops_from_hub(
@@ -36,41 +32,39 @@ def hops_from_hub(
     Depots take no part. Stations on one spot are one site, and a large network is cut into compact
     blocks of `block_sites`, so that no task has to hold all of it.
     """
-    size = "bigint(bikes) + free"
-    placed = stations.where(f"{located()} AND {not_depot('bikes')}").selectExpr(
-        *_SITE,
-        "station_id",
-        f"struct({size} IS NULL AS unknown, -({size}) AS smallness, station_id) AS hub_rank",
-    )
-    spots = placed.groupBy(*_SITE).agg(F.expr("min(hub_rank) AS hub_rank"))
-    sites = materialize(
-        number_rows(spots, ["network_id"], _TILE_ORDER).selectExpr(
-            *_SITE,
-            "hub_rank",
-            "row_id AS id",
-            f"xxhash64(network_id, position DIV {block_sites:d}) AS block",
-        )
-    )
-    hubs = sites.groupBy("network_id").agg(F.expr("min(struct(hub_rank, id, block)) AS hub"))
-    distances = shortest_distances(
-        _rides(sites, hop_m, cell_limit), hubs.selectExpr("hub.id AS node", "hub.block")
-    )
+    docks = total_docks("bikes", "free")
+    hub_rank = F.struct(docks.isNull().alias("unknown"), (-docks).alias("smallness"), "station_id")
+    placed = stations.where(located() & not_depot("bikes"))
+    spots = placed.groupBy(*_SITE).agg(F.min(hub_rank).alias("rank"))
+    sites = materialize(_in_blocks(spots, block_sites))
 
-    reached = lookup(sites.selectExpr(*_SITE, "id AS node"), distances, ["node"])
-    routed = lookup(lookup(placed, reached, _SITE, "left"), hubs, ["network_id"])
-    return routed.selectExpr(
-        *STATION_KEY,
-        "hub.hub_rank.station_id AS hub_station_id",
-        # Another station on the hub's own spot is still one ride away.
-        "int(IF(distance = 0 AND station_id <> hub.hub_rank.station_id, 1, distance)) AS hops",
+    hubs = sites.groupBy("network_id").agg(F.min(F.struct("rank", "node", "block")).alias("hub"))
+    distances = shortest_distances(_rides(sites, hop_m, cell_limit), hubs.select("hub.*"))
+    reached = sites.select(*_SITE, "node").join(distances, "node")
+
+    hub_id, distance = F.col("hub.rank.station_id"), F.col("distance")
+    # Another station on the hub's own spot is still one ride away.
+    hops = F.when((distance == 0) & (F.col("station_id") != hub_id), 1).otherwise(distance)
+    return lookup(lookup(placed, reached, _SITE, "left"), hubs, ["network_id"]).select(
+        *STATION_KEY, hub_id.alias("hub_station_id"), hops.cast("int").alias("hops")
     )
 
 
+def _in_blocks(spots: DataFrame, block_sites: int) -> DataFrame:
+    """Give each spot a `node` number, and a `block` that it shares with nearby ones."""
+    tiles = [F.floor(F.col(degrees) * scale) for scale in _TILE_SCALES for degrees in POSITION]
+    block = F.xxhash64("network_id", floor_div(F.col("position"), block_sites))
+    numbered = number_rows(spots, ["network_id"], [*tiles, *POSITION])
+    return numbered.select(*spots.columns, F.col("row_id").alias("node"), block.alias("block"))
+
+
 def _rides(sites: DataFrame, hop_m: float, cell_limit: int) -> DataFrame:
     """A ride costs 1. It may end at a box of sites, whose members then cost nothing more."""
-    points = sites.selectExpr(
-        "id", "block", "network_id AS scope", "0 AS owner", "1 AS weight", *cartesian(EARTH_RADIUS_M)
+    points = sites.select(
+        F.col("node").alias("id"), "block", F.col("network_id").alias("scope"), *cartesian()
     )
     near = within_radius(points, points, hop_m, cell_limit=cell_limit)
-    rides = near.links.selectExpr("probe.block", "probe.id AS src", "node AS dst", "1 AS cost")
-    return rides.union(near.members.join(sites, "id").selectExpr("block", "node", "id", "0"))
+    rides = near.links.select("block", "id", "node", F.lit(1))
+    members = near.members.toDF("node", "id").join(points, "id")
+    into_boxes = members.select("block", "node", "id", F.lit(0))
+    return rides.union(into_boxes).toDF("block", "src", "dst", "cost")

@@ -5,12 +5,13 @@ Copies are dropped before any window, so a station's window holds at most one ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
+from spokemart.functions.columns import changed_fields
 from spokemart.functions.numbers import percent
-from spokemart.functions.text import changed_fields
 from spokemart.functions.times import instant
 from spokemart.operators.joins import differences
 from spokemart.plans.ingest.records import kept_networks, kept_stations
@@ -28,55 +29,57 @@ CHANGE_FEED = {
 }
 
 _STATION_VALUES = [name for name in STATIONS if name not in STATION_KEY]
-_BY_LOAD = "OVER (PARTITION BY network_id, station_id ORDER BY load_date)"
 
 
-def newest_load(records: DataFrame) -> F.Column:
-    """The greatest `load_date` as a literal, so that filters on it reach the scan."""
-    return F.lit(records.agg(F.max("load_date")).first()[0]).cast("date")
+def newest_load(records: DataFrame) -> date | None:
+    """The greatest `load_date`, fetched first so that a filter on it reaches the scan."""
+    return records.agg(F.max("load_date")).first()[0]
 
 
 def directory_diff(networks: DataFrame, records: DataFrame) -> DataFrame:
     """The networks that the newest load adds, lacks or describes differently."""
     delivered = kept_networks(records.where(F.col("load_date") == newest_load(records)))
-    columns = changed_fields("old", "new", NETWORKS)
-    return differences(networks.select(*NETWORKS), delivered, ["id"]).selectExpr(
+    old, new = F.col("old"), F.col("new")
+    difference = F.when(old.isNull(), "added").when(new.isNull(), "missing").otherwise("changed")
+    columns = F.when(old.isNull() | new.isNull(), "").otherwise(changed_fields(old, new, NETWORKS))
+    return differences(networks.select(*NETWORKS), delivered, ["id"]).select(
         "id",
-        """CASE
-            WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'missing' ELSE 'changed'
-        END AS difference""",
-        f"IF(old IS NULL OR new IS NULL, '', {columns}) AS changed_columns",
-        "old.name AS old_name",
-        "new.name AS new_name",
+        difference.alias("difference"),
+        columns.alias("changed_columns"),
+        old["name"].alias("old_name"),
+        new["name"].alias("new_name"),
     )
 
 
-def overwrites(stations: DataFrame, records: DataFrame, columns: list[str]) -> DataFrame:
-    """Each kept record's `columns` as struct `new`, and those of the row it replaces as `old`."""
-    rows = kept_stations(records).unionByName(stations, allowMissingColumns=True)
-    values = f"struct({', '.join(columns)})"
+def overwrites(stations: DataFrame, records: DataFrame, value: Column) -> DataFrame:
+    """Each kept record's `value` as `new`, and that of the row it replaces, if any, as `old`."""
     # Stored rows have no load date and so come first.
-    paired = rows.selectExpr(
-        "load_date", *STATION_KEY, "record_id", f"lag({values}) {_BY_LOAD} AS old", f"{values} AS new"
+    return (
+        kept_stations(records)
+        .unionByName(stations, allowMissingColumns=True)
+        .select("load_date", *STATION_KEY, "record_id", value.alias("new"))
+        .withColumn("old", F.lag("new").over(_by_load(*STATION_KEY)))
+        .where(F.isnotnull("load_date"))
     )
-    return paired.where("load_date IS NOT NULL")
 
 
 def station_changes(stations: DataFrame, records: DataFrame) -> DataFrame:
     """The inserts and updates that the loads amount to. Absence from a load deletes nothing."""
-    columns = changed_fields("old", "new", _STATION_VALUES)
-    changed = overwrites(stations, records, _STATION_VALUES).where("NOT old <=> new")
-    return changed.selectExpr(
+    old, new = F.col("old"), F.col("new")
+    columns = F.when(old.isNull(), "").otherwise(changed_fields(old, new, _STATION_VALUES))
+    paired = overwrites(stations, records, F.struct(*_STATION_VALUES))
+    return paired.where(~old.eqNullSafe(new)).select(
         "load_date",
         *STATION_KEY,
-        "IF(old IS NULL, 'insert', 'update') AS action",
-        f"IF(old IS NULL, '', {columns}) AS changed_columns",
-        "old.bikes AS old_bikes",
-        "new.bikes AS new_bikes",
+        F.when(old.isNull(), "insert").otherwise("update").alias("action"),
+        columns.alias("changed_columns"),
+        old["bikes"].alias("old_bikes"),
+        new["bikes"].alias("new_bikes"),
     )
 
 
 def change_feed_table(spark: SparkSession, path: str) -> Table:
+    """The stored changes, in one folder per load."""
     return Table(spark, path, CHANGE_FEED, part_by="load_date")
 
 
@@ -87,38 +90,40 @@ def write_change_feed(feed: Table, stations: DataFrame, records: DataFrame) -> N
 
 def stale_overwrites(stations: DataFrame, records: DataFrame) -> DataFrame:
     """The kept records that are older, as instants, than the row they replace."""
-    timed = overwrites(stations, records, [f"{instant('timestamp')} AS time"])
-    return timed.where("new.time < old.time").selectExpr(
-        "load_date", *STATION_KEY, "record_id", "old.time AS old_time", "new.time AS new_time"
+    old, new = F.col("old"), F.col("new")
+    older = overwrites(stations, records, instant("timestamp")).where(new < old)
+    return older.select(
+        "load_date", *STATION_KEY, "record_id", old.alias("old_time"), new.alias("new_time")
     )
 
 
 def network_growth(records: DataFrame) -> DataFrame:
     """Per network and delivery, its stations and those opened and closed since the one before."""
-    seen = kept_stations(records).selectExpr(
-        "network_id", "load_date", f"lag(load_date) {_BY_LOAD} AS last_seen"
-    )
     # Only the stations seen most recently before a delivery can have been in the previous one.
+    most_recent = F.max(F.struct("last_seen", "count"))
     deliveries = (
-        seen.groupBy(*seen.columns)
+        kept_stations(records)
+        .withColumn("last_seen", F.lag("load_date").over(_by_load(*STATION_KEY)))
+        .groupBy("network_id", "load_date", "last_seen")
         .count()
         .groupBy("network_id", "load_date")
-        .agg(*exprs("sum(count) AS stations", "max(struct(last_seen, count)) AS recent"))
-    )
-    order = "OVER (PARTITION BY network_id ORDER BY load_date)"
-    compared = deliveries.selectExpr(
-        "*", f"lag(load_date) {order} AS previous_date", f"lag(stations) {order} AS before"
+        .agg(F.sum("count").alias("stations"), most_recent.alias("recent"))
+        .withColumn("previous_date", F.lag("load_date").over(_by_load("network_id")))
+        .withColumn("before", F.lag("stations").over(_by_load("network_id")))
     )
-    stayed = """CASE
-        WHEN recent.last_seen = previous_date THEN recent.count
-        WHEN previous_date IS NOT NULL THEN 0
-    END"""
-    return compared.selectExpr(
+    now, before, previous_date = F.col("stations"), F.col("before"), F.col("previous_date")
+    any_stayed = F.col("recent.last_seen") == previous_date
+    stayed = F.when(any_stayed, F.col("recent.count")).when(previous_date.isNotNull(), 0)
+    return deliveries.select(
         "network_id",
         "load_date",
         "stations",
         "previous_date",
-        f"stations - {stayed} AS opened",
-        f"before - {stayed} AS closed",
-        f"{percent('stations - before', 'before')} AS growth_pct",
+        (now - stayed).alias("opened"),
+        (before - stayed).alias("closed"),
+        percent(now - before, before).alias("growth_pct"),
     )
+
+
+def _by_load(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("load_date")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.geo import EARTH_RADIUS_M, cartesian, located
+from spokemart.functions.geo import POSITION, cartesian, located
 from spokemart.operators.graphs import label_components
 from spokemart.operators.joins import lookup
 from spokemart.operators.proximity import CELL_LIMIT, within_radius
@@ -13,7 +13,7 @@ from spokemart.plans.ingest.records import accepted_stations
 from spokemart.schemas import STATION_KEY
 from spokemart.storage.scratch import materialize
 
-_SITE = ["closing", "scope", "latitude", "longitude"]
+_SITE = [*POSITION, "closing", "scope"]
 
 
 def identity_chains(
@@ -24,56 +24,70 @@ def identity_chains(
     A key succeeds one of its network that vanished up to `max_gap_days` before it appeared, if it
     stands on the same spot (renamed) or has the same name and stands within `moved_m` (moved).
     """
-    sighting = "struct(load_date, trim(name) AS name, latitude, longitude)"
-    keys = materialize(
-        accepted_stations(records.where("id IS NULL"))
-        .groupBy(*STATION_KEY)
-        .agg(
-            *exprs(
-                f"min_by({sighting}, struct(load_date, record_id)) AS first_seen",
-                f"min_by({sighting}, struct(-unix_date(load_date), record_id)) AS last_seen",
-            )
-        )
-        .selectExpr("*", "2 * monotonically_increasing_id() AS id")
+    keys = materialize(_hashed_keys(records))
+    handovers = materialize(_possible_handovers(keys, max_gap_days))
+    dated = keys.select(
+        "id",
+        *STATION_KEY,
+        F.col("first_seen.load_date").alias("first_load"),
+        F.col("last_seen.load_date").alias("last_load"),
     )
-    dated = keys.selectExpr(
-        "id", *STATION_KEY, "first_seen.load_date AS first_load", "last_seen.load_date AS last_load"
-    )
-    chained = label_components(dated, _successions(keys, max_gap_days, moved_m, cell_limit))
+    chained = label_components(dated, _successions(handovers, moved_m, cell_limit))
     chains = chained.groupBy("component").agg(
-        *exprs("min(struct(first_load, station_id)).station_id AS origin_id", "count(*) AS chain_keys")
+        F.min(F.struct("first_load", "station_id"))["station_id"].alias("origin_id"),
+        F.count("*").alias("chain_keys"),
     )
     return lookup(chained, chains, ["component"]).drop("id", "component")
 
 
-def _successions(keys: DataFrame, max_gap_days: int, moved_m: float, cell_limit: int) -> DataFrame:
-    """Edges that connect the same keys as all pairs of predecessor and successor would.
+def _hashed_keys(records: DataFrame) -> DataFrame:
+    """Each hashed key with its first and last kept record, and an even `id` for the graph."""
+    sighting = F.struct("load_date", F.trim("name").alias("name"), *POSITION)
+    return (
+        accepted_stations(records.where(F.isnull("id")))
+        .groupBy(*STATION_KEY)
+        .agg(
+            F.min_by(sighting, F.struct("load_date", "record_id")).alias("first_seen"),
+            F.min_by(sighting, F.struct(-F.unix_date("load_date"), "record_id")).alias("last_seen"),
+        )
+        .withColumn("id", 2 * F.monotonically_increasing_id())
+    )
 
-    Keys that close, or open, alike form one site. Sites are linked to each other, and a key is
-    linked only to its site, so a thousand keys renamed on one spot take two thousand edges.
+
+def _possible_handovers(keys: DataFrame, max_gap_days: int) -> DataFrame:
+    """The closings and openings of keys that share their `scope` with one of the other kind.
+
+    A scope is a network, the day of an opening and a clue: either the spot or the name. A closing
+    is repeated for each day on which a successor may open.
     """
-    gaps = f"explode(sequence(1, {max_gap_days:d})) AS days"
-    closings = keys.selectExpr("id AS key", "network_id", "true AS closing", "last_seen.*", gaps)
-    openings = keys.selectExpr("id", "network_id", "false", "first_seen.*", "0")
-    spot, name = "concat_ws(' ', 'spot', latitude + 0D, longitude + 0D)", "'name ' || nullif(name, '')"
+    gap_days = F.explode(F.sequence(F.lit(1), F.lit(max_gap_days)))
+    closings = keys.select("id", "network_id", "last_seen.*", gap_days.alias("gap_days"))
+    openings = keys.select("id", "network_id", "first_seen.*", F.lit(0).alias("gap_days"))
+    spot = F.concat_ws(" ", F.lit("spot"), *[F.col(degrees) + 0.0 for degrees in POSITION])
+    name = F.concat(F.lit("name "), F.nullif("name", F.lit("")))
+    scope = F.struct("network_id", F.date_add("load_date", "gap_days").alias("day"), "clue")
     ends = (
-        closings.union(openings)
+        closings.unionByName(openings)
         .where(located())
-        .selectExpr("*", f"explode(array_compact(array({spot}, {name}))) AS clue")
-        .selectExpr("*", "struct(network_id, date_add(load_date, days) AS day, clue) AS scope")
+        .withColumn("clue", F.explode(F.array_compact(F.array(spot, name))))
+        .withColumns({"key": F.col("id"), "closing": F.col("gap_days") > 0, "scope": scope})
+        .select("key", *_SITE)
     )
-    # Few scopes see both a closing and an opening. Sites get odd ids, as keys have the even ones.
-    handovers = ends.groupBy("scope").agg(*exprs("min(closing) < max(closing) AS both"))
-    ends = materialize(lookup(ends, handovers.where("both"), ["scope"], "left_semi"))
-    sites = materialize(
-        ends.select(*_SITE)
-        .distinct()
-        .selectExpr("*", "2 * monotonically_increasing_id() + 1 AS id", "0 AS owner", "1 AS weight")
-        .selectExpr("*", *cartesian(EARTH_RADIUS_M))
-    )
-    between_sites = within_radius(
-        sites.where("closing"), sites.where("NOT closing"), moved_m, cell_limit=cell_limit
-    ).edges()
-    linked = between_sites.selectExpr("explode(array(src, dst)) AS id").distinct()
-    to_sites = lookup(ends, sites.join(linked, "id", "left_semi"), _SITE)
+    scopes = ends.groupBy("scope").agg((F.min("closing") != F.max("closing")).alias("has_both"))
+    return lookup(ends, scopes.where("has_both"), ["scope"], "left_semi")
+
+
+def _successions(handovers: DataFrame, moved_m: float, cell_limit: int) -> DataFrame:
+    """Edges that connect the same keys as all pairs of predecessor and successor would.
+
+    Keys that close, or open, alike form one site, with an odd id. Sites are linked to each other,
+    and a key is linked only to its site, so a thousand keys renamed on one spot take two thousand
+    edges rather than a million.
+    """
+    odd_id = (2 * F.monotonically_increasing_id() + 1).alias("id")
+    sites = materialize(handovers.select(*_SITE).distinct().select("*", odd_id, *cartesian()))
+    closing, opening = sites.where(F.col("closing")), sites.where(~F.col("closing"))
+    between_sites = within_radius(closing, opening, moved_m, cell_limit=cell_limit).edges()
+    linked = between_sites.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    to_sites = lookup(handovers, sites.join(linked, "id", "left_semi"), _SITE)
     return between_sites.union(to_sites.select("key", "id"))

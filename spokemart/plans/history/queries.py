@@ -3,44 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokemart.plans.history import changes, identity, retirement, versions
 from spokemart.plans.ingest.records import apply_station_loads
+from spokemart.schemas import DATED_STATIONS, STATION_KEY
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.scratch import output_folder
 from spokemart.storage.tables import Table
 
 
 def directory_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Networks added, missing or changed in the newest delivered directory."""
+    """Networks added, missing or changed in the newest delivered directory, against the stored one.
+
+    Upserts never delete, so this is the only place where a vanished network shows.
+    """
     return changes.directory_diff(*read_tables(spark, data_dir, "networks", "network_records"))
 
 
 def station_change_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the daily station loads as a feed of inserts and updates, by load date."""
+    """Store the full daily station loads as a feed of inserts and updates for downstream tables.
+
+    There is a row per load and station that is new or differs from the row it replaces.
+    """
     feed = changes.change_feed_table(spark, f"{output_folder(spark, output_dir)}/station_changes")
     changes.write_change_feed(feed, *read_tables(spark, data_dir, "stations", "station_records"))
     return feed.read()
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads that replace a station with older data than it had."""
+    """Loads that replace a station with older data than it had, which upserts do not prevent."""
     return changes.stale_overwrites(*read_tables(spark, data_dir, "stations", "station_records"))
 
 
 def network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's station count from load to load, with openings and closures."""
+    """Each network's station count from delivery to delivery, with openings and closures."""
     return changes.network_growth(read_table(spark, data_dir, "station_records"))
 
 
-def station_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the station history from the earlier loads, then merge in the newest one."""
+def station_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the history that upserts overwrite: periods of equal name, position and capacity.
+
+    The history is backfilled from the earlier loads in one pass, and then the newest is merged in.
+    """
     records = read_table(spark, data_dir, "station_records")
+    earlier = records.where(records["load_date"] < changes.newest_load(records))
     history = versions.history_table(spark, f"{output_folder(spark, output_dir)}/station_versions")
-    versions.merge_loads(history, records.where(F.col("load_date") < changes.newest_load(records)))
+    versions.merge_loads(history, earlier)
     versions.merge_loads(history, records)
     return history.read()
 
@@ -48,16 +60,22 @@ def station_versions(spark: SparkSession, data_dir: str, output_dir: str | None
 def retire_vanished_stations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the backlog, move vanished stations to an archive table, and return that archive."""
+    """Apply the backlog, move vanished stations to an archive table, and return that archive.
+
+    A station has vanished if it is in none of its network's latest three deliveries.
+    """
     output = output_folder(spark, output_dir)
     stored, records = read_tables(spark, data_dir, "stations", "station_records")
-    stations = Table(spark, f"{output}/merged_stations", retirement.DATED_STATIONS)
-    archive = Table(spark, f"{output}/retired_stations", retirement.DATED_STATIONS)
-    stations.create_if_absent(apply_station_loads(stored, records))
+    stations = Table(spark, f"{output}/active_stations", DATED_STATIONS)
+    archive = Table(spark, f"{output}/retired_stations", DATED_STATIONS)
+    stations.replace(apply_station_loads(stored, records))
     retirement.retire_stations(stations, archive, records)
-    return archive.read().select("network_id", "station_id", "name", "bikes", "last_load")
+    return archive.read().select(*STATION_KEY, "name", "bikes", "last_load")
 
 
 def station_identity_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One lasting identity for stations without an id that were renamed or moved."""
+    """One lasting identity for stations without an id that were renamed or moved.
+
+    Either gives such a station a new hashed key. `origin_id` is the earliest key of the chain.
+    """
     return identity.identity_chains(read_table(spark, data_dir, "station_records"))

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokemart.operators.joins import lookup
 from spokemart.operators.ranking import top_per_key, upsert
 from spokemart.plans.ingest.records import accepted_stations
-from spokemart.schemas import STATION_KEY, STATIONS
+from spokemart.schemas import STATION_KEY
 from spokemart.storage.scratch import materialize
 from spokemart.storage.tables import Table
 
-DATED_STATIONS = {**STATIONS, "last_load": "date"}
-
 # A feed may drop a station for a delivery or two by mistake.
 MISSED_DELIVERIES = 3
 
@@ -22,16 +21,15 @@ def retire_stations(
 ) -> None:
     """Archive the stations that are in none of their network's latest `missed` deliveries.
 
-    `stations` must have `records` applied. The archive is committed first, so a stop in between
-    leaves rows in both tables, never in neither, and the next run completes the move.
+    Both tables have a `last_load`, and `stations` must have `records` applied. The archive is
+    committed first, so a stop in between leaves rows in both tables, never in neither, and the next
+    run completes the move.
     """
     deliveries = accepted_stations(records).select("network_id", "load_date").distinct()
-    latest = top_per_key(deliveries, ["network_id"], "load_date DESC", missed)
-    cutoffs = materialize(
-        latest.where(f"place = {missed:d}").selectExpr("network_id", "load_date AS cutoff")
-    )
-    vanished = "last_load IS NULL OR last_load < cutoff"
+    latest = top_per_key(deliveries, ["network_id"], [F.desc("load_date")], missed)
+    cutoffs = materialize(latest.where(F.col("place") == missed))
+    vanished = F.isnull("last_load") | (F.col("last_load") < F.col("load_date"))
 
     retired = lookup(stations.read(), cutoffs, ["network_id"], "left_semi", vanished)
-    archive.update(lambda stored: upsert(stored, retired, STATION_KEY, "last_load DESC"))
+    archive.update(lambda stored: upsert(stored, retired, STATION_KEY))
     stations.update(lambda stored: lookup(stored, cutoffs, ["network_id"], "left_anti", vanished))

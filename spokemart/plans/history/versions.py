@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.plans.ingest.records import kept_stations
-from spokemart.plans.mart.build import flatten_extra
+from spokemart.plans.history.changes import newest_load
+from spokemart.plans.ingest.records import accepted_stations, first_in_load
+from spokemart.plans.mart.build import with_extra
 from spokemart.schemas import STATION_KEY
 from spokemart.storage.tables import Table
 
@@ -28,41 +30,39 @@ _TRACKED = ("name", "latitude", "longitude", "slots")
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
+    """The stored history. `valid_to` is exclusive, and null for a station's current version."""
     return Table(spark, path, VERSIONS)
 
 
+def tracked_values(records: DataFrame) -> DataFrame:
+    """Each kept record's trimmed name, position and capacity, by station and `load_date`."""
+    # Reading `slots` first keeps the rest of the JSON out of the shuffle.
+    typed = with_extra(accepted_stations(records), "slots").withColumn("name", F.trim("name"))
+    return first_in_load(typed).select(*STATION_KEY, "load_date", *_TRACKED)
+
+
 def extend_history(history: DataFrame, records: DataFrame) -> DataFrame:
     """The history after further, later loads. Closed versions pass through without a shuffle."""
-    arrivals = flatten_extra(kept_stations(records)).selectExpr(
-        *STATION_KEY,
-        "load_date AS valid_from",
-        "trim(name) AS name",
-        "latitude",
-        "longitude",
-        "slots",
-        "1L AS loads",
-    )
-    rows = history.where("valid_to IS NULL").unionByName(arrivals, allowMissingColumns=True)
-    order = "OVER (PARTITION BY network_id, station_id ORDER BY valid_from)"
-    values = f"struct({', '.join(_TRACKED)})"
-    numbered = rows.selectExpr("*", f"lag({values}) {order} <> {values} AS changed").selectExpr(
-        "* EXCEPT (version)",
-        f"int(coalesce(first(version) {order}, 1) + count_if(changed) {order}) AS version",
-    )
+    arrivals = tracked_values(records).withColumnRenamed("load_date", "valid_from")
+    in_order = Window.partitionBy(*STATION_KEY).orderBy("valid_from")
+    values = F.struct(*_TRACKED)
+    first_version = F.coalesce(F.first("version").over(in_order), F.lit(1))
     versions = (
-        numbered.groupBy(*STATION_KEY, "version", *_TRACKED)
-        .agg(*exprs("min(valid_from) AS valid_from", "sum(loads) AS loads"))
-        .selectExpr("*", f"lead(valid_from) {order} AS valid_to")
+        history.where(F.isnull("valid_to"))
+        .unionByName(arrivals.withColumn("loads", F.lit(1)), allowMissingColumns=True)
+        .withColumn("changed", F.lag(values).over(in_order) != values)
+        .withColumn("version", (first_version + F.count_if("changed").over(in_order)).cast("int"))
+        .groupBy(*STATION_KEY, "version", *_TRACKED)
+        .agg(F.min("valid_from").alias("valid_from"), F.sum("loads").alias("loads"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
     )
-    return history.where("valid_to IS NOT NULL").unionByName(versions)
+    return history.where(F.isnotnull("valid_to")).unionByName(versions)
 
 
 def merge_loads(history: Table, records: DataFrame) -> None:
     """Add the loads that are newer than all the table has seen, so that a rerun adds nothing."""
-    merged_through = history.note().get("merged_through")
-    if merged_through:
-        records = records.where(F.col("load_date") > F.lit(merged_through).cast("date"))
-    newest = records.agg(F.max("load_date")).first()[0]
-    if newest:
+    if merged_through := history.note().get("merged_through"):
+        records = records.where(F.col("load_date") > date.fromisoformat(merged_through))
+    if newest := newest_load(records):
         note = {"merged_through": str(newest)}
         history.update(lambda stored: extend_history(stored, records), note=note)

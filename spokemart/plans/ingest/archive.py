@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from spokemart.session import side_by_side
 from spokemart.sources.snapshots import DIRECTORY_FOLDER, STATIONS_FOLDER, restore_archive
 from spokemart.sources.tables import read_table
 from spokemart.storage.scratch import scratch_folder
@@ -16,6 +19,9 @@ def restore_snapshots(
 ) -> str:
     """Unpack `network_files`, `station_files` or both into snapshot folders; return their root."""
     root = root or scratch_folder(spark, "snapshots").path
-    for table in tables:
-        restore_archive(read_table(spark, data_dir, table), root, _FOLDERS[table])
+    unpacking = [
+        partial(restore_archive, read_table(spark, data_dir, table), root, _FOLDERS[table])
+        for table in tables
+    ]
+    side_by_side(spark, *unpacking)
     return root

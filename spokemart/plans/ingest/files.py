@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokemart.functions import json_text
+from spokemart.functions.columns import or_zero
 from spokemart.functions.keys import network_of_file
 from spokemart.operators.joins import lookup
-from spokemart.operators.ranking import first_per_key
-from spokemart.plans.ingest.records import conform_stations
+from spokemart.plans.ingest.records import COUNTER_ALIASES, conform_stations
 from spokemart.schemas import JSON_COLUMNS, NETWORKS, RAW_STATION, Schema, ddl
 from spokemart.storage.scratch import materialize
 
-FILE_ORDER = "file_name, pos"
-DAMAGED = "status IN ('corrupt', 'wrong_shape')"
+FILE = ("snapshot_date", "file_name")
+FILE_ORDER = ("file_name", "pos")
+DAMAGED = ("corrupt", "wrong_shape")
 
 # The text fields that feeds sometimes send as numbers.
 _KEPT_AS_TEXT = ("id", "name", "timestamp")
@@ -31,50 +32,71 @@ def open_envelopes(files: DataFrame, member: str, json_names_only: bool = True)
     `wrong_shape` (JSON of another form), `empty` (the array is empty, null or absent) or `ok`.
     `records` holds the elements' JSON text, with null for each that is not an object.
     """
-    wanted = "endswith(file_name, '.json')" if json_names_only else "true"
-    checked = files.selectExpr("*", f"{wanted} AND {json_text.is_json('body')} AS readable")
-    opened = checked.selectExpr(
-        "*", f"IF(readable, {json_text.array_member('body', member)}, NULL) AS elements"
+    body, readable, elements = F.col("body"), F.col("readable"), F.col("elements")
+    wanted = F.col("file_name").endswith(".json") if json_names_only else F.lit(True)
+    object_without_member = body.rlike(r"^\s*+\{") & json_text.member_text(body, member).isNull()
+    status = (
+        F.when(~wanted, "ignored")
+        .when(~readable, "corrupt")
+        .when(F.array_size(elements) > 0, "ok")
+        .when(elements.isNotNull() | object_without_member, "empty")
+        .otherwise("wrong_shape")
     )
-    return opened.selectExpr(
-        "snapshot_date",
-        "file_name",
-        rf"""CASE
-            WHEN NOT {wanted} THEN 'ignored'
-            WHEN NOT readable THEN 'corrupt'
-            WHEN elements IS NOT NULL THEN IF(size(elements) > 0, 'ok', 'empty')
-            WHEN body RLIKE r'^\s*+\{{' AND NOT {json_text.has_member("body", member)} THEN 'empty'
-            ELSE 'wrong_shape'
-        END AS status""",
-        f"{json_text.only_objects('elements', 'body', member)} AS records",
+    records = json_text.only_objects(elements, body, member)
+    return (
+        files.withColumn("readable", wanted & json_text.is_json(body))
+        .withColumn("elements", F.when(readable, json_text.array_member(body, member)))
+        .select(*FILE, status.alias("status"), records.alias("records"))
     )
 
 
 def triage_station_files(files: DataFrame) -> DataFrame:
     """One row per file: its network, its status, and how many usable and other elements it has."""
-    return open_envelopes(files, "stations").selectExpr(
-        "snapshot_date",
-        "file_name",
-        f"{network_of_file('file_name')} AS network_id",
+    elements = or_zero(F.array_size("records")).cast("bigint")
+    objects = or_zero(F.array_size(F.array_compact("records"))).cast("bigint")
+    return open_envelopes(files, "stations").select(
+        *FILE,
+        network_of_file("file_name").alias("network_id"),
         "status",
-        "bigint(coalesce(array_size(array_compact(records)), 0)) AS records",
-        "bigint(coalesce(array_size(filter(records, r -> r IS NULL)), 0)) AS bad_elements",
+        objects.alias("records"),
+        (elements - objects).alias("bad_elements"),
     )
 
 
 def unwrap_stations(files: DataFrame) -> DataFrame:
     """One conformed row per array element, and one at `pos` -1 per file without any.
 
-    An element's `fate` is `accepted`, `rejected` or `not_object`; a file's is its status.
+    An element's `fate` is `accepted`, `rejected` or `not_object`; a file's is its status. The
+    network is the file's, whatever a record says.
     """
-    raw = _elements(open_envelopes(files, "stations"), RAW_STATION)
-    named = raw.selectExpr("*", f"{network_of_file('file_name')} AS network_id")
-    fate = """CASE
-        WHEN status <> 'ok' THEN status
-        WHEN record IS NULL THEN 'not_object'
-        ELSE IF(accepted, 'accepted', 'rejected')
-    END AS fate"""
-    return conform_stations(named).selectExpr("* EXCEPT (record)", fate)
+    fate = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.isnull("record"), "not_object")
+        .when(F.col("accepted"), "accepted")
+        .otherwise("rejected")
+    )
+    envelopes = open_envelopes(files, "stations")
+    raw = _elements(envelopes.withColumn("network_id", network_of_file("file_name")), RAW_STATION)
+    return conform_stations(raw).withColumn("fate", fate).drop("status", "record", "accepted")
+
+
+def list_station_records(files: DataFrame) -> DataFrame:
+    """Every record of the readable files. One that is not `accepted` shows no counters."""
+    accepted = F.col("fate") == "accepted"
+    records = unwrap_stations(files).where(F.col("fate").isin("accepted", "rejected"))
+    return records.select(
+        *FILE,
+        "pos",
+        "network_id",
+        "id",
+        "name",
+        "latitude",
+        "longitude",
+        "timestamp",
+        *[F.when(accepted, F.col(name)).alias(name) for name in COUNTER_ALIASES],
+        accepted.alias("accepted"),
+        "extra",
+    )
 
 
 def unwrap_networks(files: DataFrame) -> DataFrame:
@@ -83,39 +105,52 @@ def unwrap_networks(files: DataFrame) -> DataFrame:
     An element's `fate` is `accepted`, `no_id` or `not_object`. A file's is `empty` if its array is,
     and otherwise `bad_file`: unlike a station feed, the directory must be there.
     """
+    fate = (
+        F.when(~F.col("has_array"), "bad_file")
+        .when(F.col("pos") < 0, "empty")
+        .when(F.isnull("record"), "not_object")
+        .when(F.isnull("id"), "no_id")
+        .otherwise("accepted")
+    )
     pages = open_envelopes(files, "networks", json_names_only=False)
-    fate = """CASE
-        WHEN NOT has_array THEN 'bad_file'
-        WHEN pos < 0 THEN 'empty'
-        WHEN record IS NULL THEN 'not_object'
-        ELSE IF(id IS NULL, 'no_id', 'accepted')
-    END AS fate"""
-    elements = _elements(pages.selectExpr("*", "records IS NOT NULL AS has_array"), NETWORKS)
-    return elements.selectExpr("snapshot_date", "file_name", "pos", fate, *NETWORKS)
+    elements = _elements(pages.withColumn("has_array", F.isnotnull("records")), NETWORKS)
+    return elements.select(*FILE, "pos", fate.alias("fate"), *NETWORKS)
 
 
 def list_directory_records(files: DataFrame) -> DataFrame:
     """Directory elements and bad files, with accepted records told into `kept` and `duplicate`."""
-    fields = ("id", "name", "system", "ebikes", "scooters")
-    place = ("snapshot_date", "file_name", "pos")
-    listed = materialize(unwrap_networks(files).where("fate <> 'empty'").select(*place, "fate", *fields))
-    key = ["snapshot_date", "id"]
-    firsts = first_per_key(listed.where("fate = 'accepted'"), key, FILE_ORDER)
-    fate = """CASE
-        WHEN fate <> 'accepted' THEN fate
-        ELSE IF(struct(file_name, pos) = first_place, 'kept', 'duplicate')
-    END AS fate"""
-    return lookup(
-        listed, firsts.selectExpr(*key, "struct(file_name, pos) AS first_place"), key, "left"
-    ).selectExpr(*place, fate, *fields)
+    shown = (*FILE, "pos", "fate", "id", "name", "system", "ebikes", "scooters")
+    fate, place, key = F.col("fate"), F.struct(*FILE_ORDER), ["id", "snapshot_date"]
+    listed = materialize(unwrap_networks(files).where(fate != "empty").select(*shown))
+    firsts = listed.where(fate == "accepted").groupBy(*key).agg(F.min(place).alias("first_place"))
+    told_apart = (
+        F.when(fate != "accepted", fate)
+        .when(place == F.col("first_place"), "kept")
+        .otherwise("duplicate")
+    )
+    return lookup(listed, firsts, key, "left").withColumn("fate", told_apart).select(*shown)
 
 
 def _elements(envelopes: DataFrame, schema: Schema) -> DataFrame:
+    """A row per element with its `pos`, its `record` text and its fields.
+
+    Most of the work is per record, so records are dealt out evenly first. That splits the file of a
+    huge network among tasks, and keeps thousands of tiny files from becoming as many tiny outputs.
+    """
+    record = F.col("record")
     # Spark pushes no filter below an outer generator, so nothing is parsed a second time for one.
-    elements = envelopes.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (i, record)")
-    fields = f"inline_outer(array({json_text.parse_valid_json('record', ddl(schema))}))"
-    parsed = elements.selectExpr("* EXCEPT (i)", "coalesce(i, -1) AS pos", fields)
-    as_sent = {name: json_text.digits_if_number(name, "record") for name in _KEPT_AS_TEXT} | {
-        name: json_text.quoted_if_string(name, "record", name) for name in JSON_COLUMNS
-    }
-    return parsed.withColumns({name: F.expr(as_sent[name]) for name in schema if name in as_sent})
+    fields = F.inline_outer(F.array(json_text.parse_valid_json(record, ddl(schema))))
+    parsed = (
+        envelopes.select("*", F.posexplode_outer("records").alias("pos", "record"))
+        .drop("records")
+        .fillna({"pos": -1})
+        .hint("rebalance")
+        .select("*", fields)
+    )
+    as_sent = {}
+    for name in schema:
+        if name in _KEPT_AS_TEXT:
+            as_sent[name] = json_text.digits_if_number(F.col(name), record)
+        elif name in JSON_COLUMNS:
+            as_sent[name] = json_text.quoted_if_string(F.col(name), record, name)
+    return parsed.withColumns(as_sent)

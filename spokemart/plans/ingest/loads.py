@@ -7,13 +7,14 @@ with its fate. The upsert and the load's report both read from there.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
 from spokemart.operators.ranking import upsert
-from spokemart.plans.ingest.files import FILE_ORDER, unwrap_networks, unwrap_stations
+from spokemart.plans.ingest.files import DAMAGED, FILE_ORDER, unwrap_networks, unwrap_stations
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import STATION_KEY
 from spokemart.sources.snapshots import Snapshot, read_directory_files, read_station_files
@@ -23,7 +24,7 @@ from spokemart.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 _NETWORK_FATES = ("accepted", "no_id", "not_object", "empty", "bad_file")
-_STATION_FATES = ("accepted", "rejected", "not_object", "empty", "corrupt", "wrong_shape", "ignored")
+_STATION_FATES = ("accepted", "rejected", "not_object", "empty", *DAMAGED, "ignored")
 
 
 class BadSnapshot(ValueError):
@@ -39,11 +40,12 @@ class LoadReport:
     path: str
 
     def accepted(self) -> DataFrame:
-        return self.landed.where("fate = 'accepted'")
+        """The usable records, repeated ones included."""
+        return self.landed.where(F.col("fate") == "accepted")
 
     def skipped(self) -> DataFrame:
         """The skipped records by file and position, and the skipped or empty files by name."""
-        return self.landed.where("fate <> 'accepted'").select("file_name", "pos", "fate")
+        return self.landed.where(F.col("fate") != "accepted").select(*FILE_ORDER, "fate")
 
 
 def load_networks(warehouse: Warehouse, snapshot: Snapshot) -> LoadReport:
@@ -72,12 +74,10 @@ def load_stations(warehouse: Warehouse, snapshot: Snapshot) -> LoadReport:
     return report
 
 
-def _land(
-    records: DataFrame, warehouse: Warehouse, label: str, fates: tuple[str, ...]
-) -> LoadReport:
+def _land(records: DataFrame, warehouse: Warehouse, label: str, fates: Sequence[str]) -> LoadReport:
     folder = Folder(warehouse.spark, warehouse.landing_dir).new_subfolder(label)
     counts = Observation()
-    counted = records.observe(counts, *exprs(*[f"count_if(fate = '{f}') AS {f}" for f in fates]))
-    landed = materialize(counted, folder)
+    by_fate = [F.count_if(F.col("fate") == fate).alias(fate) for fate in fates]
+    landed = materialize(records.observe(counts, *by_fate), folder)
     log.info("%s: %s, listed in %s", label, counts.get, folder.path)
     return LoadReport(counts.get, landed, folder.path)

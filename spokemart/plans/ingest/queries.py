@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokemart.plans.ingest import files, loads, records
 from spokemart.plans.ingest.archive import restore_snapshots
-from spokemart.plans.mart.build import EXTRA_COLUMNS, flatten_extra
+from spokemart.plans.mart.build import with_extra
 from spokemart.plans.warehouse import Warehouse
-from spokemart.schemas import NETWORKS, STATIONS
+from spokemart.schemas import DATED_NETWORKS, DATED_STATIONS, NETWORKS, STATION_KEY
+from spokemart.session import side_by_side
 from spokemart.sources.snapshots import find_snapshots, read_directory_files, read_station_files
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.reports import write_report
@@ -22,33 +23,44 @@ log = logging.getLogger(__name__)
 
 
 def scan_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every element of the archived directory files, and whether a load would keep it."""
+    """Every element of the archived directory files, and whether a load would keep it.
+
+    `fate` is `kept` for a day's first record of an id, else `duplicate`, `no_id` or `not_object`.
+    A malformed file gives one row, `bad_file`. This is where to look for a network that is missing.
+    """
     snapshots = find_snapshots(spark, restore_snapshots(spark, data_dir, "network_files"))
     return files.list_directory_records(read_directory_files(spark, snapshots))
 
 
 def scan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the archived station files, typed, with its file and position."""
+    """Every record of the archived station files, typed, with its file and position.
+
+    Damaged files give no rows, and nothing is deduplicated, so any value can be traced to its file.
+    """
     snapshots = find_snapshots(spark, restore_snapshots(spark, data_dir, "station_files"))
-    elements = files.unwrap_stations(read_station_files(spark, snapshots))
-    return elements.where("fate IN ('accepted', 'rejected')").select(
-        *("snapshot_date", "file_name", "pos", "network_id", "id", "name", "latitude", "longitude"),
-        *("timestamp", "bikes", "free", "accepted", "extra"),
-    )
+    return files.list_station_records(read_station_files(spark, snapshots))
 
 
 def triage_station_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Classify every archived station file, and write the list of damaged ones."""
+    """Classify every archived station file before loading, and write the list of damaged ones.
+
+    `status` is `ok`, `empty`, `corrupt`, `wrong_shape` or `ignored`; see `files.open_envelopes`.
+    """
     snapshots = find_snapshots(spark, restore_snapshots(spark, data_dir, "station_files"))
     judged = materialize(files.triage_station_files(read_station_files(spark, snapshots)))
-    write_report(judged.where(files.DAMAGED), output_folder(spark, output_dir), "damaged_files")
+    damaged = judged.where(judged["status"].isin(*files.DAMAGED))
+    write_report(damaged, output_folder(spark, output_dir), "damaged_files")
     return judged
 
 
 def load_networks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored directory after loading each archived day in turn. A bad day changes nothing."""
+    """The stored directory after loading each archived day in turn.
+
+    A day's first record of a network replaces the stored row whole, and nothing is deleted. A day
+    with a missing or malformed directory is reported and changes nothing.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.networks.create_if_absent(read_table(spark, data_dir, "networks"))
     _load_each(loads.load_networks, warehouse, restore_snapshots(spark, data_dir, "network_files"))
@@ -56,7 +68,11 @@ def load_networks(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def load_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored stations after loading each archived day in turn."""
+    """The stored stations after loading each archived day in turn.
+
+    A day's first accepted record of a station replaces the stored row whole, even with an older
+    timestamp, and nothing is deleted. Damaged files and records are skipped and reported.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.stations.create_if_absent(read_table(spark, data_dir, "stations"))
     _load_each(loads.load_stations, warehouse, restore_snapshots(spark, data_dir, "station_files"))
@@ -64,49 +80,84 @@ def load_stations(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def station_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key of every raw station record, and whether it had to be hashed."""
+    """The key of every raw station record: its own id, or a hash of network, name and position.
+
+    Many feeds send no id. The hash lets tomorrow's record find today's row all the same.
+    """
     keyed = records.conform_stations(read_table(spark, data_dir, "station_records"))
-    return keyed.selectExpr(
-        "record_id", "network_id", "station_id", "id IS NULL AS hashed", "latitude", "longitude"
-    )
+    hashed = keyed["id"].isNull().alias("hashed")
+    return keyed.select("record_id", *STATION_KEY, hashed, "latitude", "longitude")
+
+
+def dedup_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first directory record per network and load, with its number of copies.
+
+    `conflicting` marks networks whose copies differ in any column, where the order of reading
+    decided what is stored.
+    """
+    usable = records.identified_networks(read_table(spark, data_dir, "network_records"))
+    values = [name for name in NETWORKS if name != "id"]
+    return records.count_copies(usable, ["load_date", "id"], shown=values, compared=values)
 
 
 def dedup_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The first record per station and load, with its copies counted. Reports rejected records."""
+    """The first accepted record per station and load, with its number of copies.
+
+    `conflicting` marks stations whose copies disagree on a counter. Rejected records are reported.
+    """
     raw = read_table(spark, data_dir, "station_records")
     write_report(records.rejected_stations(raw), output_folder(spark, output_dir), "rejected")
-    return records.count_copies(raw)
+    return records.count_copies(
+        records.accepted_stations(raw),
+        ["load_date", *STATION_KEY],
+        shown=["name", "latitude", "longitude", "timestamp", "bikes", "free"],
+        compared=["bikes", "free"],
+    )
 
 
 def upsert_networks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the directory with the whole backlog applied. Reports records without an id."""
+    """Store the directory with a whole backlog of loads applied in one pass.
+
+    `last_load` is the load that supplied a row, null if none did. Records without id are reported.
+    """
     output = output_folder(spark, output_dir)
     networks, raw = read_tables(spark, data_dir, "networks", "network_records")
-    write_report(raw.where("id IS NULL"), output, "without_id")
-    table = Table(spark, f"{output}/merged_networks", {**NETWORKS, "last_load": "date"})
-    table.replace(records.apply_network_loads(networks, raw))
+    table = Table(spark, f"{output}/merged_networks", DATED_NETWORKS)
+    side_by_side(
+        spark,
+        lambda: table.replace(records.apply_network_loads(networks, raw)),
+        lambda: write_report(raw.where(raw["id"].isNull()), output, "without_id"),
+    )
     return table.read()
 
 
 def upsert_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the stations with the whole backlog applied. Reports rejected records."""
+    """Store the stations with a whole backlog of loads applied in one pass.
+
+    `last_load` is the load that supplied a row, null if none did. Rejected records are reported.
+    """
     output = output_folder(spark, output_dir)
     stations, raw = read_tables(spark, data_dir, "stations", "station_records")
-    write_report(records.rejected_stations(raw), output, "rejected")
-    table = Table(spark, f"{output}/merged_stations", {**STATIONS, "last_load": "date"})
-    table.replace(records.apply_station_loads(stations, raw))
+    table = Table(spark, f"{output}/merged_stations", DATED_STATIONS)
+    side_by_side(
+        spark,
+        lambda: table.replace(records.apply_station_loads(stations, raw)),
+        lambda: write_report(records.rejected_stations(raw), output, "rejected"),
+    )
     return table.read()
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of every raw station record as a UTC instant, with the form it came in."""
+    """The time of every raw station record as a UTC instant, with the form it came in.
+
+    `form` is `iso`, `day_first`, `epoch_s` or `epoch_ms`, or else `missing` or `unreadable`.
+    """
     return records.read_times(read_table(spark, data_dir, "station_records"))
 
 
 def flatten_station_extra(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The free-form JSON of every raw station record as ten typed columns."""
-    raw = read_table(spark, data_dir, "station_records")
-    return flatten_extra(raw).select("record_id", *EXTRA_COLUMNS)
+    """The free-form JSON of every raw station record as the mart's ten typed columns."""
+    return with_extra(read_table(spark, data_dir, "station_records").select("record_id", "extra"))
 
 
 def _load_each(load: Callable, warehouse: Warehouse, snapshots_dir: str) -> None:

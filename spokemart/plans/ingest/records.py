@@ -6,98 +6,117 @@ loads the latest load wins, whatever the records' own timestamps say.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
 from spokemart.functions.keys import station_key
 from spokemart.functions.numbers import counter, finite_number
 from spokemart.functions.times import DOUBLED_ZONE, instant, time_form
 from spokemart.operators.ranking import first_per_key, upsert
-from spokemart.schemas import NETWORKS, STATION_KEY, STATIONS
+from spokemart.schemas import NETWORKS, STATION_KEY, STATIONS, Schema
 
-# Feeds name the counters in one of two ways. The second name counts only if the first is null.
-_BIKES, _FREE = "coalesce(bikes, free_bikes)", "coalesce(free, empty_slots)"
-_ACCEPTED = " AND ".join(f"({raw} IS NULL OR {counter(raw)} IS NOT NULL)" for raw in (_BIKES, _FREE))
+# Feeds name each counter in one of two ways. The second name counts only if the first is null.
+COUNTER_ALIASES = {"bikes": "free_bikes", "free": "empty_slots"}
 
-_PRECEDENCE = "load_date DESC, record_id"
+STATION_IN_LOAD = (*STATION_KEY, "load_date")
 
 
 def conform_stations(records: DataFrame) -> DataFrame:
     """Type the coordinates and counters of raw records, and add `station_id` and `accepted`.
 
-    A record is not accepted if a counter is present but unreadable; both counters are then null.
+    A record is not accepted if a counter is present but unreadable. An unreadable coordinate only
+    becomes null.
     """
-    judged = records.selectExpr("*", f"{_ACCEPTED} AS accepted")
-    typed = judged.selectExpr(
-        "* EXCEPT (latitude, longitude, bikes, free, free_bikes, empty_slots)",
-        f"{finite_number('latitude')} AS latitude",
-        f"{finite_number('longitude')} AS longitude",
-        f"IF(accepted, {counter(_BIKES)}, NULL) AS bikes",
-        f"IF(accepted, {counter(_FREE)}, NULL) AS free",
+    typed = (
+        _judge_counters(records)
+        .drop(*COUNTER_ALIASES, *COUNTER_ALIASES.values())
+        .withColumnsRenamed({f"typed_{name}": name for name in COUNTER_ALIASES})
+        .withColumns({name: finite_number(name) for name in ("latitude", "longitude")})
     )
     key = station_key("network_id", "id", "name", "latitude", "longitude")
-    return typed.selectExpr("*", f"{key} AS station_id")
+    return typed.withColumn("station_id", key)
 
 
 def accepted_stations(records: DataFrame) -> DataFrame:
+    """The records that a load may use, conformed."""
     return conform_stations(records).where("accepted").drop("accepted")
 
 
 def rejected_stations(records: DataFrame) -> DataFrame:
     """The records with an unreadable counter, as they came."""
-    return records.where(f"NOT ({_ACCEPTED})")
+    return _judge_counters(records).where(~F.col("accepted")).select(*records.columns)
+
+
+def first_in_load(accepted: DataFrame) -> DataFrame:
+    """The first of each station's accepted records in each load."""
+    return first_per_key(accepted, STATION_IN_LOAD, ["record_id"])
 
 
 def kept_stations(records: DataFrame) -> DataFrame:
-    """The first accepted record of each station in each load, conformed."""
-    return first_per_key(accepted_stations(records), ["load_date", *STATION_KEY], "record_id")
+    """The one record of each station that each load applies, conformed."""
+    return first_in_load(accepted_stations(records))
+
+
+def identified_networks(records: DataFrame) -> DataFrame:
+    """The directory records that a load may use. An empty id is an id; a null one is not."""
+    return records.where(F.isnotnull("id"))
 
 
 def kept_networks(records: DataFrame) -> DataFrame:
-    """The first record of each network in each load."""
-    return first_per_key(records.where("id IS NOT NULL"), ["load_date", "id"], "record_id")
-
-
-def count_copies(records: DataFrame) -> DataFrame:
-    """The kept station records, each with its number of copies and whether their counters differ."""
-    values = "struct(record_id, name, latitude, longitude, timestamp, bikes, free)"
-    return (
-        accepted_stations(records)
-        .groupBy("load_date", *STATION_KEY)
-        .agg(
-            *exprs(
-                f"min_by({values}, record_id) AS kept",
-                "count(*) AS copies",
-                "min(struct(bikes, free)) <> max(struct(bikes, free)) AS conflicting",
-            )
-        )
-        .select("load_date", *STATION_KEY, "kept.*", "copies", "conflicting")
+    """The one record of each network that each load applies."""
+    return first_per_key(identified_networks(records), ["id", "load_date"], ["record_id"])
+
+
+def count_copies(
+    records: DataFrame, keys: Sequence[str], shown: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """Each key's first record, its number of `copies`, and whether they are `conflicting`.
+
+    Copies conflict if they differ in the `compared` columns. Their least and greatest values tell
+    that, and unlike a distinct count they reduce a million copies to one row before the shuffle.
+    """
+    values = F.struct(*compared)
+    grouped = records.groupBy(*keys).agg(
+        F.min_by(F.struct("record_id", *shown), "record_id").alias("kept"),
+        F.count("*").alias("copies"),
+        (F.min(values) != F.max(values)).alias("conflicting"),
     )
+    return grouped.select(*keys, "kept.*", "copies", "conflicting")
 
 
 def apply_network_loads(networks: DataFrame, records: DataFrame) -> DataFrame:
     """The directory after a backlog of loads, with the `last_load` that touched each row."""
-    merged = upsert(networks, records.where("id IS NOT NULL"), ["id"], _PRECEDENCE)
-    return merged.selectExpr(*NETWORKS, _last_load(networks))
+    return _apply_loads(networks, identified_networks(records), ["id"], NETWORKS)
 
 
 def apply_station_loads(stations: DataFrame, records: DataFrame) -> DataFrame:
     """The stations after a backlog of loads, with the `last_load` that touched each row."""
-    merged = upsert(stations, accepted_stations(records), STATION_KEY, _PRECEDENCE)
-    return merged.selectExpr(*STATIONS, _last_load(stations))
+    return _apply_loads(stations, accepted_stations(records), STATION_KEY, STATIONS)
 
 
 def read_times(records: DataFrame) -> DataFrame:
     """Each record's time as an instant, the form it had, and whether its zone needed repair."""
-    parsed = records.selectExpr("record_id", "timestamp", f"{instant('timestamp')} AS instant")
-    return parsed.selectExpr(
+    return records.withColumn("instant", instant("timestamp")).select(
         "record_id",
         "instant",
-        f"{time_form('timestamp', 'instant')} AS form",
-        f"endswith(trim(timestamp), '{DOUBLED_ZONE}') IS TRUE AS repaired",
+        time_form("timestamp", "instant").alias("form"),
+        F.trim("timestamp").endswith(DOUBLED_ZONE).eqNullSafe(True).alias("repaired"),
     )
 
 
-def _last_load(stored: DataFrame) -> str:
-    earlier = "last_load" if "last_load" in stored.columns else "NULL"
-    return f"coalesce(load_date, {earlier}) AS last_load"
+def _judge_counters(records: DataFrame) -> DataFrame:
+    """Add `typed_bikes`, `typed_free` and whether typing lost neither: `accepted`."""
+    sent = {f"typed_{name}": F.coalesce(name, alias) for name, alias in COUNTER_ALIASES.items()}
+    bikes_read, free_read = (F.isnull(name) == text.isNull() for name, text in sent.items())
+    typed = records.withColumns({name: counter(text) for name, text in sent.items()})
+    return typed.withColumn("accepted", bikes_read & free_read)
+
+
+def _apply_loads(
+    stored: DataFrame, usable: DataFrame, keys: Sequence[str], schema: Schema
+) -> DataFrame:
+    merged = upsert(stored, usable, keys, [F.desc("load_date"), "record_id"])
+    earlier = "last_load" if "last_load" in stored.columns else F.lit(None)
+    return merged.select(*schema, F.coalesce("load_date", earlier).alias("last_load"))

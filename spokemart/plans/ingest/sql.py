@@ -63,6 +63,17 @@ STATION_KEYS = t.statement(
     "SELECT record_id, network_id, station_id, id IS NULL AS hashed, latitude, longitude FROM records",
 )
 
+DEDUP_NETWORKS = t.statement(
+    t.KEPT_NETWORKS,
+    f"""variants AS (
+        SELECT load_date, {t.NETWORK_COLUMNS}, count(*) AS size FROM network_records GROUP BY ALL)""",
+    """counted AS (
+        SELECT load_date, id, sum(size)::BIGINT AS copies, count(*) > 1 AS conflicting
+        FROM variants GROUP BY ALL)""",
+    """SELECT load_date, id, record_id, k.* EXCLUDE (load_date, id, record_id), copies, conflicting
+    FROM kept_networks k JOIN counted USING (load_date, id)""",
+)
+
 DEDUP_STATIONS = t.statement(
     t.KEPT_STATIONS,
     """SELECT load_date, network_id, station_id, k.record_id, k.name, k.latitude, k.longitude,

@@ -7,74 +7,79 @@ but never corrected: null means "not reported", and negative or huge counters re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spokemart.functions.json_text import parse_json
 from spokemart.functions.text import flag, trimmed_list
 from spokemart.functions.times import instant
 from spokemart.operators.joins import join_children, lookup
-from spokemart.schemas import EXTRA, LOCATION, MART, ddl, struct_type
-
-# How each mart column is derived from the parsed `extra` JSON.
-EXTRA_COLUMNS = {
-    "renting": flag("parsed.renting"),
-    "returning": flag("parsed.returning"),
-    "last_updated": instant("parsed.last_updated"),
-    "slots": "parsed.slots",
-    "ebikes": "parsed.ebikes",
-    "has_ebikes": "parsed.has_ebikes",
-    "payment": trimmed_list("parsed.payment"),
-    "payment_terminal": "parsed.`payment-terminal`",
-    "address": "trim(parsed.address)",
-    "post_code": "trim(parsed.post_code)",
+from spokemart.schemas import EXTRA, LOCATION, MART, struct_type
+from spokemart.storage.tables import Table
+
+# The keys of `extra` whose values need more than their JSON type to be fit for the mart.
+EXTRA_CLEANERS = {
+    "renting": flag,
+    "returning": flag,
+    "last_updated": instant,
+    "payment": trimmed_list,
+    "address": F.trim,
+    "post_code": F.trim,
 }
 
-_AFTER_JOIN = {
-    "payment": "coalesce(payment, array())",
-    "network_station": "concat_ws('/', network_name, station_name)",
-    "companies_count": "size(company)",
+_STATION_NAMES = {
+    "name": "station_name",
+    "latitude": "station_latitude",
+    "longitude": "station_longitude",
+    "bikes": "free_bikes",
+    "free": "empty_slots",
 }
 
 
-def flatten_extra(rows: DataFrame) -> DataFrame:
-    """Add the ten typed columns of `extra`. A value of the wrong type is null and harms no other."""
-    parsed = rows.selectExpr("*", f"{parse_json('extra', struct_type(EXTRA))} AS parsed")
-    typed = [f"{value} AS {name}" for name, value in EXTRA_COLUMNS.items()]
-    return parsed.selectExpr("* EXCEPT (parsed)", *typed)
+def parse_extra(*keys: str) -> Column:
+    """A struct of the named keys of `extra`. A mistyped value is null and harms no other."""
+    return parse_json("extra", struct_type({key: EXTRA[key] for key in keys}))
+
+
+def with_extra(rows: DataFrame, *keys: str) -> DataFrame:
+    """Replace `extra` by the mart's column for each named key, by default for all ten.
+
+    Asking for few keys halves the time spent parsing.
+    """
+    keys, parsed, columns = keys or tuple(EXTRA), F.col("extra"), {}
+    for key in keys:
+        clean = EXTRA_CLEANERS.get(key)
+        columns[key.replace("-", "_")] = clean(parsed[key]) if clean else parsed[key]
+    return rows.withColumn("extra", parse_extra(*keys)).withColumns(columns).drop("extra")
 
 
 def describe_networks(networks: DataFrame) -> DataFrame:
     """The mart's network columns, parsed once per network rather than once per station."""
-    return networks.selectExpr("*", f"{parse_json('location', struct_type(LOCATION))} AS place").selectExpr(
-        "id AS network_id",
-        "trim(name) AS network_name",
-        "place.latitude AS network_latitude",
-        "place.longitude AS network_longitude",
-        "trim(place.city) AS city",
-        "trim(place.country) AS country",
-        f"{trimmed_list(parse_json('company', 'array<string>'))} AS company",
-        "trim(system) AS system",
+    return networks.withColumn("location", parse_json("location", struct_type(LOCATION))).select(
+        F.col("id").alias("network_id"),
+        F.trim("name").alias("network_name"),
+        F.col("location.latitude").alias("network_latitude"),
+        F.col("location.longitude").alias("network_longitude"),
+        F.trim("location.city").alias("city"),
+        F.trim("location.country").alias("country"),
+        trimmed_list(parse_json("company", "array<string>")).alias("company"),
+        F.trim("system").alias("system"),
     )
 
 
 def network_countries(networks: DataFrame) -> DataFrame:
+    """Each `network_id` with its `country`."""
     return describe_networks(networks).select("network_id", "country")
 
 
+def rename_stations(stations: DataFrame) -> DataFrame:
+    """Stations under the mart's column names, with `timestamp` and `extra` still as text."""
+    return stations.withColumn("name", F.trim("name")).withColumnsRenamed(_STATION_NAMES)
+
+
 def describe_stations(stations: DataFrame) -> DataFrame:
     """The mart's station columns, for orphans too."""
-    renamed = stations.selectExpr(
-        "network_id",
-        "station_id",
-        "trim(name) AS station_name",
-        "latitude AS station_latitude",
-        "longitude AS station_longitude",
-        f"{instant('timestamp')} AS timestamp",
-        "bikes AS free_bikes",
-        "free AS empty_slots",
-        "extra",
-    )
-    return flatten_extra(renamed).drop("extra")
+    return with_extra(rename_stations(stations).withColumn("timestamp", instant("timestamp")))
 
 
 def known_stations(networks: DataFrame, stations: DataFrame) -> DataFrame:
@@ -82,17 +87,22 @@ def known_stations(networks: DataFrame, stations: DataFrame) -> DataFrame:
     return lookup(stations, describe_networks(networks), ["network_id"])
 
 
-def mart_rows(networks: DataFrame, stations: DataFrame) -> DataFrame:
-    """The 27-column mart."""
-    joined = join_children(describe_networks(networks), describe_stations(stations), ["network_id"])
-    return joined.selectExpr(*[f"{_AFTER_JOIN.get(name, name)} AS {name}" for name in MART])
+def station_label() -> Column:
+    """`network/station` by name. A missing name is left out together with its slash."""
+    return F.concat_ws("/", "network_name", "station_name")
 
 
-def write_mart(networks: DataFrame, stations: DataFrame, folder: str) -> DataFrame:
-    """Build the mart as plain Parquet files, replacing an earlier build, and read it back."""
-    mart_rows(networks, stations).write.mode("overwrite").parquet(folder)
-    return read_mart(networks.sparkSession, folder)
+def mart_rows(networks: DataFrame, stations: DataFrame) -> DataFrame:
+    """The 27-column mart. Parsing comes before the join, where tasks are still of equal size."""
+    joined = join_children(describe_networks(networks), describe_stations(stations), ["network_id"])
+    derived = {
+        "payment": F.coalesce("payment", F.array()),
+        "network_station": station_label(),
+        "companies_count": F.size("company"),
+    }
+    return joined.withColumns(derived).select(*MART)
 
 
-def read_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(ddl(MART)).parquet(folder)
+def write_mart(networks: DataFrame, stations: DataFrame, files: Table) -> DataFrame:
+    """Write the mart as Parquet in place of the earlier build, and read it back."""
+    return files.read(version=files.replace(mart_rows(networks, stations)))

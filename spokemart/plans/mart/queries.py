@@ -7,24 +7,28 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
 from spokemart.plans.ingest.records import apply_network_loads, apply_station_loads
 from spokemart.plans.mart import updates
 from spokemart.plans.mart.build import mart_rows, write_mart
 from spokemart.plans.quality.gate import GateFailed, enforce, reconcile
 from spokemart.plans.warehouse import Warehouse
+from spokemart.schemas import STATION_KEY
+from spokemart.session import side_by_side
 from spokemart.sources.database import Database, read_networks, read_stations
-from spokemart.sources.tables import read_table, read_tables
+from spokemart.sources.tables import read_tables
 from spokemart.storage.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 
 def build_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Denormalise the base tables into the mart's Parquet files, and return their rows."""
+    """Denormalise the base tables into the mart's Parquet files, and return their rows.
+
+    The mart has 27 typed columns, a row per station of a listed network, and a marker row with null
+    `station_id` per network without stations. A new build replaces the one before.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    networks, stations = read_tables(spark, data_dir, "networks", "stations")
-    return write_mart(networks, stations, warehouse.mart_files_dir)
+    return write_mart(*read_tables(spark, data_dir, "networks", "stations"), warehouse.mart_files)
 
 
 def build_mart_from_database(
@@ -32,32 +36,42 @@ def build_mart_from_database(
 ) -> DataFrame:
     """Like `build_mart`, for base tables that are held in a relational database."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    networks, stations = read_networks(spark, database), read_stations(spark, database)
     # The build reads each table twice. Copying first spares the database and gives it one state.
-    return write_mart(materialize(networks), materialize(stations), warehouse.mart_files_dir)
+    networks, stations = side_by_side(
+        spark,
+        lambda: materialize(read_networks(spark, database)),
+        lambda: materialize(read_stations(spark, database)),
+    )
+    return write_mart(networks, stations, warehouse.mart_files)
 
 
 def stage_candidate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the mart's files as the candidate, and count what it holds of each network."""
+    """Stage the mart's files as the candidate, and count what it holds of each network.
+
+    The candidate is sorted by network and replaces any earlier one. The live mart is not touched.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     version = warehouse.mart.stage(build_mart(spark, data_dir, warehouse.path))
-    counts = exprs(
-        "count(*) AS mart_rows",
-        "count(station_id) AS stations",
-        "count(free_bikes) AS with_bikes",
-        "count(renting) AS with_renting",
-        "count(timestamp) AS with_timestamp",
+    networks = warehouse.mart.candidate(version).groupBy("network_id")
+    return networks.agg(
+        F.count("*").alias("mart_rows"),
+        F.count("station_id").alias("stations"),
+        F.count("free_bikes").alias("with_bikes"),
+        F.count("renting").alias("with_renting"),
+        F.count("timestamp").alias("with_timestamp"),
     )
-    return warehouse.mart.candidate(version).groupBy("network_id").agg(*counts)
 
 
 def publish_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the mart, publish it if it passes the gate, and count the live and previous version."""
+    """Stage the mart, publish it if it passes the gate, and count the live and previous version.
+
+    The swap is asked for twice, as by a scheduler's retry, and the counts show that it held.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     mart = warehouse.mart
     mart.create_if_absent()
     networks, stations = read_tables(spark, data_dir, "networks", "stations")
-    files = write_mart(networks, stations, warehouse.mart_files_dir)
+    files = write_mart(networks, stations, warehouse.mart_files)
     version = mart.stage(files)
     try:
         enforce(reconcile(networks, stations, files, mart.candidate(version)))
@@ -65,20 +79,23 @@ def publish_mart(spark: SparkSession, data_dir: str, output_dir: str | None = No
         log.error("%s", failure)
     else:
         mart.publish(version)
-        # A scheduler's retry. The counts below show that it swaps nothing back.
         mart.publish(version)
     return _totals(mart.live(), "live").union(_totals(mart.previous(), "previous"))
 
 
 def rollback_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the mart before and after the backlog, undo the latter, and show both live states."""
-    mart = Warehouse(spark, output_folder(spark, output_dir)).mart
+    """Rehearse undoing a publication, and show the live mart per network before and after.
+
+    The mart is published without checks, first from the base tables and then with the backlog
+    applied. The rollback is asked for twice, and must go back one version only.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    mart = warehouse.mart
     stored = read_tables(spark, data_dir, "networks", "stations")
-    for base_tables in (stored, _after_backlog(spark, data_dir, *stored)):
-        mart.publish(mart.stage(materialize(mart_rows(*base_tables))))
+    for networks, stations in (stored, _after_backlog(spark, data_dir)):
+        mart.publish(mart.stage(write_mart(networks, stations, warehouse.mart_files)))
     published = _per_network(mart.live(), "published")
     mart.roll_back()
-    # A retry of the rollback, which must not go back a further version.
     mart.roll_back()
     return published.union(_per_network(mart.live(), "rolled_back"))
 
@@ -86,71 +103,85 @@ def rollback_mart(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def incremental_mart_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the backlog to a stored mart, rebuilding changed networks only; list the changes."""
+    """Apply the backlog to a stored mart, rebuilding changed networks only, and list the changes.
+
+    The stored mart ends up equal to a full rebuild. A changed row shows its new values, or its old
+    ones if it was deleted, as a marker is when its network gets a first station.
+    """
     old_networks, old_stations = read_tables(spark, data_dir, "networks", "stations")
+    new_networks, new_stations = _after_backlog(spark, data_dir)
     mart = updates.mart_by_network(spark, f"{output_folder(spark, output_dir)}/mart_by_network")
-    mart.create_if_absent(mart_rows(old_networks, old_stations))
-
-    networks, stations = map(materialize, _after_backlog(spark, data_dir, old_networks, old_stations))
+    _, networks, stations = side_by_side(
+        spark,
+        lambda: mart.create_if_absent(mart_rows(old_networks, old_stations)),
+        lambda: materialize(new_networks),
+        lambda: materialize(new_stations),
+    )
     stale = updates.networks_with_changed_entry(old_networks, networks).union(
         updates.networks_with_changed_stations(old_stations, stations)
     )
-    shown = ("network_station", "country", "free_bikes")
-    return updates.rebuild_networks(mart, stale, networks, stations).selectExpr(
-        "network_id",
-        "station_id",
-        "action",
-        *[f"IF(action = 'delete', old.{name}, new.{name}) AS {name}" for name in shown],
-    )
+    deleted, old, new = F.col("action") == "delete", F.col("old"), F.col("new")
+    shown = [
+        F.when(deleted, old[name]).otherwise(new[name]).alias(name)
+        for name in ("network_station", "country", "free_bikes")
+    ]
+    changes = updates.rebuild_networks(mart, stale, networks, stations)
+    return changes.select(*STATION_KEY, "action", *shown)
 
 
 def mart_country_folders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the mart by country, apply the directory backlog, and say which folders it rewrote."""
-    old_networks, stations = read_tables(spark, data_dir, "networks", "stations")
-    mart = updates.mart_by_country(spark, f"{output_folder(spark, output_dir)}/mart_by_country")
-    mart.create_if_absent(mart_rows(old_networks, stations))
-    before = mart.folders()
+    """Store the mart by country, apply the directory backlog, and say which folders it rewrote.
 
-    networks = materialize(
-        apply_network_loads(old_networks, read_table(spark, data_dir, "network_records"))
+    With a folder per country, a filtered card reads only its own; see `updates.read_countries`.
+    """
+    old_networks, stations, backlog = read_tables(
+        spark, data_dir, "networks", "stations", "network_records"
     )
+    mart = updates.mart_by_country(spark, f"{output_folder(spark, output_dir)}/mart_by_country")
+    _, networks = side_by_side(
+        spark,
+        lambda: mart.create_if_absent(mart_rows(old_networks, stations)),
+        lambda: materialize(apply_network_loads(old_networks, backlog)),
+    )
+    before = mart.folders()
     stale = updates.networks_with_changed_entry(old_networks, networks)
     updates.rebuild_networks(mart, stale, networks, stations)
     mart.prune()
 
     rewritten = [part for part, folder in mart.folders().items() if folder != before.get(part)]
-    counts = exprs(
-        "count(DISTINCT network_id) AS networks",
-        "count(station_id) AS stations",
-        "count(*) AS mart_rows",
+    return (
+        mart.read()
+        .groupBy("country")
+        .agg(
+            F.count_distinct("network_id").alias("networks"),
+            F.count("station_id").alias("stations"),
+            F.count("*").alias("mart_rows"),
+        )
+        .withColumn("rewritten", F.expr(updates.COUNTRY_FOLDER).isin(rewritten))
     )
-    countries = updates.with_country_folder(mart.read().groupBy("country").agg(*counts))
-    return countries.withColumn("rewritten", F.col("part").isin(rewritten)).drop("part")
 
 
-def _after_backlog(
-    spark: SparkSession, data_dir: str, networks: DataFrame, stations: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _after_backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
-        apply_network_loads(networks, read_table(spark, data_dir, "network_records")),
-        apply_station_loads(stations, read_table(spark, data_dir, "station_records")),
+        apply_network_loads(*read_tables(spark, data_dir, "networks", "network_records")),
+        apply_station_loads(*read_tables(spark, data_dir, "stations", "station_records")),
     )
 
 
 def _totals(mart: DataFrame, role: str) -> DataFrame:
-    return mart.selectExpr(
-        f"'{role}' AS role",
-        "count(*) AS mart_rows",
-        "count(DISTINCT network_id) AS networks",
-        "count(station_id) AS stations",
-        "count_if(station_id IS NULL) AS markers",
-        "sum(free_bikes) AS free_bikes",
+    return mart.agg(
+        F.lit(role).alias("role"),
+        F.count("*").alias("mart_rows"),
+        F.count_distinct("network_id").alias("networks"),
+        F.count("station_id").alias("stations"),
+        F.count_if(F.isnull("station_id")).alias("markers"),
+        F.sum("free_bikes").alias("free_bikes"),
     )
 
 
 def _per_network(mart: DataFrame, stage: str) -> DataFrame:
-    totals = exprs("count(station_id) AS stations", "sum(free_bikes) AS free_bikes")
-    networks = mart.groupBy("network_id", "network_name").agg(*totals)
-    return networks.selectExpr(f"'{stage}' AS stage", "*")
+    return mart.groupBy(F.lit(stage).alias("stage"), "network_id", "network_name").agg(
+        F.count("station_id").alias("stations"), F.sum("free_bikes").alias("free_bikes")
+    )

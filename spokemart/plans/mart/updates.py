@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokemart.functions.keys import bucket_of
 from spokemart.operators.joins import differences, lookup
 from spokemart.plans.mart.build import describe_networks, mart_rows
 from spokemart.schemas import MART, STATION_KEY, STATIONS
@@ -18,19 +17,19 @@ from spokemart.storage.scratch import materialize
 from spokemart.storage.tables import Table
 
 # Readable, yet distinct for null, for '' and for letter cases, on any file system.
-_COUNTRY_FOLDER = (
+COUNTRY_FOLDER = (
     "coalesce(left(regexp_replace(country, '[^A-Za-z0-9]', ''), 16) || '-' || md5(country), 'none')"
 )
 
 
-def mart_by_network(spark: SparkSession, path: str, buckets: int = 8) -> Table:
+def mart_by_network(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     """A mart in folders by network hash. More buckets mean less rewriting for a small change."""
-    return Table(spark, path, MART, part_by=bucket_of("network_id", buckets))
+    return Table.bucketed(spark, path, MART, "network_id", buckets)
 
 
 def mart_by_country(spark: SparkSession, path: str) -> Table:
     """A mart in one folder per country."""
-    return Table(spark, path, MART, part_by=_COUNTRY_FOLDER)
+    return Table(spark, path, MART, part_by=COUNTRY_FOLDER)
 
 
 def read_countries(mart: Table, countries: Sequence[str]) -> DataFrame:
@@ -39,11 +38,6 @@ def read_countries(mart: Table, countries: Sequence[str]) -> DataFrame:
     return mart.read(mart.parts_of(mart.spark.range(1).select(F.explode(names).alias("country"))))
 
 
-def with_country_folder(rows: DataFrame) -> DataFrame:
-    """Add the `part` of a `mart_by_country` that holds each row's country."""
-    return rows.selectExpr("*", f"{_COUNTRY_FOLDER} AS part")
-
-
 def networks_with_changed_entry(old: DataFrame, new: DataFrame) -> DataFrame:
     """The networks that two directories describe differently, as far as the mart shows."""
     changed = differences(describe_networks(old), describe_networks(new), ["network_id"])
@@ -51,6 +45,7 @@ def networks_with_changed_entry(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def networks_with_changed_stations(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The network of every station that two station tables do not hold alike."""
     changed = differences(old.select(*STATIONS), new.select(*STATIONS), STATION_KEY)
     return changed.select("network_id")
 
@@ -69,16 +64,13 @@ def rebuild_networks(
         lookup(stations, stale, ["network_id"], "left_semi"),
     )
     stored = lookup(mart.read(), stale, ["network_id"], "left_semi")
-    action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
-    changes = materialize(
-        differences(stored, rebuilt, STATION_KEY).selectExpr("*", f"{action} AS action")
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    changes = materialize(differences(stored, rebuilt, STATION_KEY).withColumn("action", action))
+
+    before = changes.where(F.col("action") != "insert").select("old.*")
+    after = changes.where(F.col("action") != "delete").select("new.*")
+    mart.update(
+        lambda rows: lookup(rows, before, STATION_KEY, "left_anti").unionByName(after),
+        mart.parts_of(before.unionByName(after)),
     )
-
-    def apply_changes(rows: DataFrame) -> DataFrame:
-        unchanged = lookup(rows, changes.select(*STATION_KEY), STATION_KEY, "left_anti")
-        return unchanged.unionByName(changes.where("action <> 'delete'").select("new.*"))
-
-    before = changes.where("action <> 'insert'").select("old.*")
-    after = changes.where("action <> 'delete'").select("new.*")
-    mart.update(apply_changes, mart.parts_of(before.unionByName(after)))
     return changes

@@ -2,67 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
+from spokemart.functions.columns import or_zero
 from spokemart.functions.numbers import DEPOT_BIKES
 from spokemart.operators.joins import lookup
-from spokemart.plans.mart.build import flatten_extra
+from spokemart.plans.mart.build import with_extra
 from spokemart.plans.usage.readings import readings
 from spokemart.schemas import STATION_KEY
 
 # Words for an operator's own premises, in English and other languages common in feeds.
 DEPOT_WORDS = (
-    *("depot", "maintenance", "repair", "shed", "storage", "store yard", "warehouse", "workshop"),
-    *("almacén", "atelier", "depósito", "dépôt", "magazzino", "officina", "taller", "werkstatt"),
-    *("депо", "мастерская", "склад"),
+    "depot|maintenance|repair|shed|storage|store yard|warehouse|workshop"
+    "|almacén|atelier|depósito|dépôt|magazzino|officina|taller|werkstatt"
+    "|депо|мастерская|склад"
 )
 
-# Each sign of a depot with its points. `stock` is the station's lasting number of bikes.
-SIGNS = {
-    "huge_stock": (3, f"stock >= {DEPOT_BIKES}"),
-    "name": (2, rf"name RLIKE r'(?iU)\b({'|'.join(DEPOT_WORDS)})\b'"),
-    "dwarfs_network": (2, "stock >= 100 AND stock >= 10 * network_stock"),
-    "beyond_capacity": (1, "stock >= 50 AND slots > 0 AND stock >= 3 * bigint(slots)"),
-    "no_free_docks": (1, "coalesce(free, 0) <= 0 AND NOT coalesce(bikes <= slots, false)"),
-    "stock_stands_still": (1, "readings >= 24 AND live[1] >= 50 AND live[2] <= 1.1 * live[0]"),
-    "never_renting": (1, "readings >= 24 AND NOT ever_renting"),
-}
-
-# More than any single sign but the first is worth: "Old Depot Road" is an ordinary station.
+# More than any single sign but a huge stock is worth: "Old Depot Road" is an ordinary station.
 DEPOT_POINTS = 3
 
+_QUANTILE_ACCURACY = 1_000
+
 
 def detect_depots(stations: DataFrame, polls: DataFrame) -> DataFrame:
     """Every stored station with the `signs` it shows, their `points`, and the verdict `is_depot`.
 
     There are no labels to learn from, so independent signs are added up, and listed for whoever
-    checks a verdict. The live median stands in for the stored count where there is one, because a
-    single reading can spike.
+    checks a verdict. The `stock` is the live median where there is one and else the stored count,
+    because a single reading can spike.
     """
-    behaviour = (
-        readings(polls)
-        .groupBy(*STATION_KEY)
-        .agg(
-            *exprs(
-                "count(free_bikes) AS readings",
-                "percentile_approx(free_bikes, array(0.1D, 0.5D, 0.9D), 1000) AS live",
-                "max(renting) AS ever_renting",
-            )
-        )
-    )
-    norms = stations.groupBy("network_id").agg(
-        *exprs("percentile_approx(bikes, 0.5D, 1000) FILTER (WHERE bikes > 0) AS network_stock")
-    )
-    stored = flatten_extra(stations).select(*STATION_KEY, "name", "bikes", "free", "slots")
-    facts = lookup(stored, norms, ["network_id"]).join(behaviour, list(STATION_KEY), "left")
-    signs = ", ".join(f"IF({test}, '{sign}', NULL)" for sign, (_, test) in SIGNS.items())
-    points = " + ".join(
-        f"IF(array_contains(signs, '{sign}'), {worth}, 0)" for sign, (worth, _) in SIGNS.items()
-    )
+    bikes = F.col("bikes")
+    usual_stock = F.percentile_approx(F.when(bikes > 0, bikes), 0.5, _QUANTILE_ACCURACY)
+    norms = stations.groupBy("network_id").agg(usual_stock.alias("network_stock"))
+    signs = _signs()
+    shown = F.concat_ws(",", *[F.when(holds, sign) for sign, (_, holds) in signs.items()])
+    points = sum(F.when(holds, worth).otherwise(0) for worth, holds in signs.values())
     return (
-        facts.selectExpr("*", "IF(readings >= 3, live[1], bikes) AS stock")
-        .selectExpr(*STATION_KEY, "name", "bikes", "stock", f"array_compact(array({signs})) AS signs")
-        .selectExpr("* EXCEPT (signs)", "array_join(signs, ',') AS signs", f"{points} AS points")
-        .selectExpr("*", f"points >= {DEPOT_POINTS} AS is_depot")
+        lookup(with_extra(stations, "slots"), norms, ["network_id"])
+        .join(_behaviour(polls), list(STATION_KEY), "left")
+        .withColumn("stock", F.when(F.col("readings") >= 3, F.col("median")).otherwise(bikes))
+        .select(*STATION_KEY, "name", bikes, "stock", shown.alias("signs"), points.alias("points"))
+        .withColumn("is_depot", F.col("points") >= DEPOT_POINTS)
+    )
+
+
+def _signs() -> dict[str, tuple[int, Column]]:
+    """Each sign of a depot, with its points and its test."""
+    stock, slots = F.col("stock"), F.col("slots")
+    fits_its_docks = (F.col("bikes") <= slots).eqNullSafe(True)
+    watched_for_a_day = F.col("readings") >= 24
+    barely_moves = F.col("high") <= 1.1 * F.col("low")
+    return {
+        "huge_stock": (3, stock >= DEPOT_BIKES),
+        "name": (2, F.col("name").rlike(rf"(?iU)\b({DEPOT_WORDS})\b")),
+        "dwarfs_network": (2, (stock >= 100) & (stock / 10 >= F.col("network_stock"))),
+        "beyond_capacity": (1, (stock >= 50) & (slots > 0) & (stock / 3 >= slots)),
+        "no_free_docks": (1, (or_zero("free") <= 0) & ~fits_its_docks),
+        "stock_stands_still": (1, watched_for_a_day & (stock >= 50) & barely_moves),
+        "never_renting": (1, watched_for_a_day & ~F.col("ever_renting")),
+    }
+
+
+def _behaviour(polls: DataFrame) -> DataFrame:
+    """Per polled station, its usual range of bikes and whether it was ever open for hire."""
+    spread = F.percentile_approx("free_bikes", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
+    by_station = readings(polls).groupBy(*STATION_KEY)
+    return by_station.agg(
+        F.count("free_bikes").alias("readings"),
+        *[spread[index].alias(name) for index, name in enumerate(("low", "median", "high"))],
+        F.bool_or("renting").alias("ever_renting"),
     )

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
+from spokemart.functions.columns import sums
 from spokemart.operators.joins import lookup
-from spokemart.plans.mart.build import flatten_extra
+from spokemart.plans.mart.build import with_extra
 from spokemart.schemas import STATION_KEY
 from spokemart.storage.scratch import materialize
 
 # What makes stations alike, from the most telling trait to the least. Each has at most six values.
-_TRAITS = ["has_count", "advertised", "seen_in_network", "stock"]
+_TRAITS = ("has_count", "advertised", "seen_in_network", "stock")
+_LABEL_COUNTS = ("positive", "labelled")
 # How many labelled stations the estimate from one trait fewer counts for.
 _PRIOR_WEIGHT = 20
 
@@ -23,45 +25,45 @@ def infer_ebike_flag(networks: DataFrame, stations: DataFrame) -> DataFrame:
     coarser likeness where those are few. Leaving a network out is a subtraction of its own counts
     from the totals, so every network is scored by a model that never saw it, in one pass.
     """
-    described = flatten_extra(stations).selectExpr(
-        *STATION_KEY,
-        "has_ebikes",
-        "ebikes > 0 AS has_count",
-        # No e-bike among twenty bikes says more than none among one.
-        "width_bucket(log2(bigint(bikes) + 1), 1, 4, 3) AS stock",
-    )
-    directory = networks.selectExpr("id AS network_id", "ebikes AS advertised")
-    known = materialize(lookup(described, directory, ["network_id"]))
-
+    known = materialize(_described(networks, stations))
     kind = ["network_id", "has_count", "advertised", "stock"]
+    seen_in_network = F.bool_or("has_count").over(Window.partitionBy("network_id"))
     kinds = (
         known.groupBy(*kind)
-        .agg(*exprs("count(has_ebikes) AS labelled", "count_if(has_ebikes) AS positive"))
-        .selectExpr("*", "max(has_count) OVER (PARTITION BY network_id) AS seen_in_network")
-    )
-    overall = kinds.groupBy(*_TRAITS).agg(
-        *exprs("sum(labelled) AS labelled", "sum(positive) AS positive")
+        .agg(F.count_if("has_ebikes").alias("positive"), F.count("has_ebikes").alias("labelled"))
+        .withColumn("seen_in_network", seen_in_network)
     )
+    everywhere = kinds.groupBy(*_TRAITS).agg(*sums(*_LABEL_COUNTS))
     counted = lookup(
-        kinds.selectExpr("network_id", *_TRAITS, _counts_by_likeness("own", "network_id")),
-        overall.selectExpr(*_TRAITS, _counts_by_likeness("total")),
+        kinds.withColumn("own", _counts_by_likeness("network_id")),
+        everywhere.select(*_TRAITS, _counts_by_likeness().alias("total")),
         _TRAITS,
     )
-    probability = "0.5D"
+
+    probability = F.lit(0.5)
     for depth in range(len(_TRAITS)):
-        positive, labelled = (
-            f"(total[{depth}].{name} - own[{depth}].{name})" for name in ("positive", "labelled")
-        )
-        probability = f"({positive} + {_PRIOR_WEIGHT} * {probability}) / ({labelled} + {_PRIOR_WEIGHT})"
-    scored = counted.selectExpr(*kind, f"{probability} AS probability")
+        total, own = F.col("total")[depth], F.col("own")[depth]
+        positive, labelled = (total[name] - own[name] for name in _LABEL_COUNTS)
+        probability = (positive + _PRIOR_WEIGHT * probability) / (labelled + _PRIOR_WEIGHT)
+    scored = counted.select(*kind, probability.alias("probability"))
     return lookup(known, scored, kind).select(*STATION_KEY, "has_ebikes", "probability")
 
 
-def _counts_by_likeness(name: str, *within: str) -> str:
-    """An array of the label counts among rows that share the first trait, the first two, and so on."""
-    windows = [
-        f"OVER (PARTITION BY {', '.join([*within, *_TRAITS[: depth + 1]])})"
-        for depth in range(len(_TRAITS))
-    ]
-    counts = (f"struct(sum(positive) {w} AS positive, sum(labelled) {w} AS labelled)" for w in windows)
-    return f"array({', '.join(counts)}) AS {name}"
+def _described(networks: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each known station's label and its own traits."""
+    # No e-bike among twenty bikes says more than none among one.
+    stock = F.width_bucket(F.log2(F.col("bikes") + 1.0), F.lit(1), F.lit(4), 3)
+    described = with_extra(stations, "has_ebikes", "ebikes").select(
+        *STATION_KEY, "has_ebikes", (F.col("ebikes") > 0).alias("has_count"), stock.alias("stock")
+    )
+    directory = networks.select("id", "ebikes").toDF("network_id", "advertised")
+    return lookup(described, directory, ["network_id"])
+
+
+def _counts_by_likeness(*within: str) -> Column:
+    """An array of the label counts among rows that share the first trait, the first two, and on."""
+    levels = []
+    for depth in range(1, len(_TRAITS) + 1):
+        alike = Window.partitionBy(*within, *_TRAITS[:depth])
+        levels.append(F.struct(*[F.sum(name).over(alike).alias(name) for name in _LABEL_COUNTS]))
+    return F.array(*levels)

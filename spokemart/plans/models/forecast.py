@@ -9,11 +9,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
+from spokemart.functions.columns import or_zero
 from spokemart.functions.numbers import plausible
 from spokemart.functions.times import HOUR_S, period_number
 from spokemart.operators.joins import lookup
@@ -25,7 +26,8 @@ from spokemart.storage.scratch import materialize
 FORECAST_FROM = datetime(2026, 3, 11, tzinfo=timezone.utc)
 HORIZON_HOURS = 3
 
-_SHOWN = (*STATION_KEY, f"timestamp_seconds(hour * {HOUR_S}) AS hour_start", "earlier")
+# A count weighs this much in its own hour of the day, and 1 in the two hours beside it.
+_OWN_WEIGHT = 2
 
 
 def forecast_bikes(
@@ -36,11 +38,11 @@ def forecast_bikes(
     score = _fit(
         LinearRegression(solver="normal", regParam=1e-3),
         hours,
-        label="actual",
-        features=["earlier", "usual", "usual_earlier", "level"],
-        untrained="double(earlier)",
+        label=F.col("actual"),
+        features=[F.col(name) for name in ("earlier", "usual", "usual_earlier", "level")],
+        untrained=F.col("earlier"),
     )
-    return hours.where("forecast").selectExpr(*_SHOWN, "actual", f"greatest({score}, 0D) AS predicted")
+    return _forecasts(hours, F.col("actual"), F.greatest(score, F.lit(0.0)).alias("predicted"))
 
 
 def stockout_risk(
@@ -48,94 +50,103 @@ def stockout_risk(
 ) -> DataFrame:
     """Per station and hour from `start` on, whether it `was_empty` and the predicted `risk`."""
     hours = hourly_features(polls, start, horizon)
+    was_empty = F.col("actual") == 0
     log_odds = _fit(
         LogisticRegression(regParam=1e-4, tol=1e-4),
         hours,
-        label="actual = 0",
-        features=["log1p(earlier)", "log1p(usual)", "log1p(level)", "usually_empty"],
-        untrained="-2 * log1p(earlier)",
-    )
-    return hours.where("forecast").selectExpr(
-        *_SHOWN, "actual = 0 AS was_empty", f"1 / (1 + exp(-({log_odds}))) AS risk"
+        label=was_empty,
+        features=[F.log1p("earlier"), F.log1p("usual"), F.log1p("level"), F.col("usually_empty")],
+        untrained=-2 * F.log1p("earlier"),
     )
+    risk = 1 / (1 + F.exp(-log_odds))
+    return _forecasts(hours, was_empty.alias("was_empty"), risk.alias("risk"))
 
 
 def hourly_features(polls: DataFrame, start: datetime, horizon: int) -> DataFrame:
     """A row per station and hour that has a count, `actual`, and one `horizon` hours `earlier`.
 
     Training ends `horizon` hours before `start`, since the first forecast may not know anything
-    later. A training row's own count is taken out of its features, or the model would trust them
-    more than it can on new hours. A station without a past is assumed to stay as it is.
+    later. A station without a past is assumed to stay as it is.
     """
     first_hour = int(start.timestamp()) // HOUR_S
+    hour, actual, earlier, level = map(F.col, ("hour", "actual", "earlier", "level"))
     hourly = materialize(
         readings(polls)
         .where(plausible("free_bikes"))
-        .groupBy(*STATION_KEY, *exprs(f"{period_number('reported_at', HOUR_S)} AS hour"))
-        .agg(*exprs("max_by(free_bikes, reported_at) AS actual"))
-        .selectExpr("*", f"hour <= {first_hour - horizon} AS training")
-    )
-    before = hourly.selectExpr(*STATION_KEY, f"hour + {horizon:d} AS hour", "actual AS earlier")
-    paired = hourly.join(before, [*STATION_KEY, "hour"])
-    known = lookup(paired, _daily_rhythms(hourly.where("training")), STATION_KEY, "left").selectExpr(
-        "* EXCEPT (level, rhythm)",
-        "coalesce(level, earlier) AS level",
-        "rhythm[pmod(hour, 24)] AS now",
-        f"rhythm[pmod(hour - {horizon:d}, 24)] AS then",
+        .groupBy(*STATION_KEY, period_number("reported_at", HOUR_S).alias("hour"))
+        .agg(F.max_by("free_bikes", "reported_at").alias("actual"))
+        .withColumns({"training": hour <= first_hour - horizon, "forecast": hour >= first_hour})
     )
-
-    def typical(slot: str, total: str, own: str, prior: str) -> str:
-        own_weight = "IF(training, 2, 0)"
-        return f"""(coalesce({slot}.{total}, 0) - {own_weight} * {own} + {prior})
-            / (coalesce({slot}.weight, 0) - {own_weight} + 1)"""
-
+    before = hourly.select(*STATION_KEY, (hour + horizon).alias("hour"), actual.alias("earlier"))
+    paired = hourly.join(before, ["hour", *STATION_KEY])
+
+    now, then = (F.col("rhythm")[F.pmod(hour - back, 24)] for back in (0, horizon))
+    features = {
+        "usual": _typical(now, "bikes", own=actual, prior=level),
+        "usual_earlier": _typical(then, "bikes", own=earlier, prior=level),
+        "usually_empty": _typical(now, "empty", own=(actual == 0).cast("int"), prior=F.lit(0)),
+    }
     return materialize(
-        known.selectExpr(
-            "* EXCEPT (now, then)",
-            f"hour >= {first_hour} AS forecast",
-            f"{typical('now', 'bikes', 'actual', 'level')} AS usual",
-            f"{typical('then', 'bikes', 'earlier', 'level')} AS usual_earlier",
-            f"{typical('now', 'empty', 'int(actual = 0)', '0')} AS usually_empty",
-        )
+        lookup(paired, _daily_rhythms(hourly.where("training")), STATION_KEY, "left")
+        .withColumn("level", F.coalesce(level, earlier))
+        .withColumns(features)
+        .drop("rhythm")
     )
 
 
 def _daily_rhythms(hourly: DataFrame) -> DataFrame:
-    """Per station, its mean `level` and weighted sums for each of the 24 hours of the day.
+    """Per station, its mean `level` and a `rhythm` of weighted sums by hour of the day.
 
-    A count weighs 2 in its own hour and 1 in the two beside it, which steadies short histories.
+    Spreading each count over three hours steadies short histories.
     """
-    spread = hourly.selectExpr("*", "stack(3, -1, 1, 0, 2, 1, 1) AS (shift, weight)")
-    slots = spread.groupBy(*STATION_KEY, *exprs("pmod(hour + shift, 24) AS slot")).agg(
-        *exprs(
-            "sum(weight) AS weight",
-            "sum(weight * actual) AS bikes",
-            "sum(IF(actual = 0, weight, 0)) AS empty",
-        )
-    )
-    return slots.groupBy(*STATION_KEY).agg(
-        *exprs(
-            "sum(bikes) / sum(weight) AS level",
-            "map_from_entries(collect_list(struct(slot, struct(weight, bikes, empty)))) AS rhythm",
+    shift, actual = F.col("shift"), F.col("actual")
+    weight = F.when(shift == 0, _OWN_WEIGHT).otherwise(1)
+    slots = F.collect_list(F.struct("slot", F.struct("weight", "bikes", "empty")))
+    level = F.sum("bikes") / F.sum("weight")
+    return (
+        hourly.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*STATION_KEY, F.pmod(F.col("hour") + shift, 24).alias("slot"))
+        .agg(
+            F.sum(weight).alias("weight"),
+            F.sum(weight * actual).alias("bikes"),
+            F.sum(F.when(actual == 0, weight)).alias("empty"),
         )
+        .groupBy(*STATION_KEY)
+        .agg(level.alias("level"), F.map_from_entries(slots).alias("rhythm"))
     )
 
 
+def _typical(slot: Column, total: str, own: Column, prior: Column) -> Column:
+    """The weighted mean of an hour of the day, in which `prior` counts once.
+
+    A training row's `own` value is taken out, or the model would trust the mean more than it can on
+    new hours.
+    """
+    own_weight = F.when(F.col("training"), _OWN_WEIGHT).otherwise(0)
+    others = or_zero(slot[total]) - own_weight * own
+    return (others + prior) / (or_zero(slot["weight"]) - own_weight + 1)
+
+
 def _fit(
     estimator: LinearRegression | LogisticRegression,
     hours: DataFrame,
-    label: str,
-    features: list[str],
-    untrained: str,
-) -> str:
-    """SQL for the fitted model's linear score, or `untrained` if there is nothing to learn from.
+    label: Column,
+    features: list[Column],
+    untrained: Column,
+) -> Column:
+    """The fitted model's linear score, or `untrained` if there is nothing to learn from.
 
     Weights are rounded, so that the order in which tasks happen to finish cannot show in a result.
     """
-    names = [f"feature_{number}" for number in range(len(features))]
-    training = hours.where("training").selectExpr(f"double({label})", *features).toDF("label", *names)
+    training = hours.where("training")
     if training.isEmpty():
         return untrained
-    model = estimator.fit(VectorAssembler(inputCols=names, outputCol="features").transform(training))
-    terms = zip([model.intercept, *model.coefficients], ["1", *features])
-    return " + ".join(f"double('{weight:.6f}') * {feature}" for weight, feature in terms)
+    examples = training.select(label.cast("double"), array_to_vector(F.array(*features)))
+    model = estimator.fit(examples.toDF("label", "features"))
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    return intercept + sum(weight * feature for weight, feature in zip(weights, features))
+
+
+def _forecasts(hours: DataFrame, truth: Column, prediction: Column) -> DataFrame:
+    hour_start = F.timestamp_seconds(F.col("hour") * HOUR_S).alias("hour_start")
+    return hours.where("forecast").select(*STATION_KEY, hour_start, "earlier", truth, prediction)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
 from spokemart.functions.geo import located
 from spokemart.functions.times import HOUR_S, period_number
 from spokemart.operators.joins import lookup
@@ -14,7 +14,8 @@ from spokemart.plans.usage.readings import fill_readings
 from spokemart.schemas import STATION_KEY
 from spokemart.storage.scratch import materialize
 
-PERIODS = 8
+PERIOD_HOURS = 3
+PERIODS = 24 // PERIOD_HOURS
 
 
 def daily_profiles(polls: DataFrame, stations: DataFrame) -> DataFrame:
@@ -24,22 +25,25 @@ def daily_profiles(polls: DataFrame, stations: DataFrame) -> DataFrame:
     leaves the rhythm, whether a station is mostly full or mostly empty. A station needs readings in
     all periods.
     """
-    zones = stations.where(located()).selectExpr(*STATION_KEY, "floor(longitude / 15 + 0.5D) AS zone")
-    local_hour = f"pmod({period_number('reported_at', HOUR_S)} + zone, 24)"
-    fills = lookup(fill_readings(polls), zones, STATION_KEY).selectExpr(
-        *STATION_KEY, f"{local_hour} DIV {24 // PERIODS} AS period", "free_bikes / docks AS fill"
-    )
-    means = ", ".join(f"avg(fill) FILTER (WHERE period = {period})" for period in range(PERIODS))
-    overall = f"aggregate(means, 0D, (total, mean) -> total + mean) / {PERIODS}"
+    hours_east = F.floor(F.col("longitude") / 15 + 0.5).alias("hours_east")
+    zones = stations.where(located()).select(*STATION_KEY, hours_east)
+    local_hour = F.pmod(period_number("reported_at", HOUR_S) + F.col("hours_east"), 24)
+    fill = F.col("free_bikes") / F.col("docks")
+    by_period = [F.avg(F.when(F.col("period") == period, fill)) for period in range(PERIODS)]
+
+    means = F.col("means")
+    overall = sum(means[period] for period in range(PERIODS)) / PERIODS
     return (
-        fills.groupBy(*STATION_KEY)
-        .agg(*exprs("count(*) AS readings", f"array_compact(array({means})) AS means"))
-        .where(f"size(means) = {PERIODS}")
-        .selectExpr(
+        lookup(fill_readings(polls), zones, STATION_KEY)
+        .withColumn("period", F.floor(local_hour / PERIOD_HOURS))
+        .groupBy(*STATION_KEY)
+        .agg(F.count("*").alias("readings"), F.array(*by_period).alias("means"))
+        .where(overall.isNotNull())
+        .select(
             *STATION_KEY,
             "readings",
-            "array_max(means) - array_min(means) AS swing",
-            f"transform(means, mean -> mean - {overall}) AS profile",
+            (F.array_max(means) - F.array_min(means)).alias("swing"),
+            F.transform(means, lambda mean: mean - overall).alias("profile"),
         )
     )
 
@@ -48,7 +52,7 @@ def usage_clusters(polls: DataFrame, stations: DataFrame, clusters: int = 4) ->
     """Each profiled station with its `cluster`, learned by k-means."""
     profiles = materialize(daily_profiles(polls, stations))
     if profiles.isEmpty():
-        return profiles.selectExpr("* EXCEPT (profile)", "0 AS cluster")
-    vectors = profiles.withColumn("profile", array_to_vector(profiles.profile))
+        return profiles.withColumn("cluster", F.lit(0)).drop("profile")
+    vectors = profiles.withColumn("profile", array_to_vector(F.col("profile")))
     kmeans = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=1)
     return kmeans.fit(vectors).transform(vectors).drop("profile")

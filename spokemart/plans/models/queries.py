@@ -1,33 +1,52 @@
-"""Entry points for the models."""
+"""Entry points for the models. Where the truth is known, it is returned beside the estimate."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokemart.plans.models import depots, ebikes, forecast, patterns
 from spokemart.sources.tables import read_table, read_tables
 
 
-def forecast_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's bikes three hours ahead, beside what it really had."""
-    return forecast.forecast_bikes(read_table(spark, data_dir, "station_polls"))
+def forecast_bikes(
+    spark: SparkSession, data_dir: str, start: datetime = forecast.FORECAST_FROM
+) -> DataFrame:
+    """Each station's bikes three hours ahead, beside what it really had.
+
+    The model learns from the hours before `start` and forecasts those from then on. An hour's value
+    is the station's last plausible count in it.
+    """
+    return forecast.forecast_bikes(read_table(spark, data_dir, "station_polls"), start)
+
 
+def stockout_risk(
+    spark: SparkSession, data_dir: str, start: datetime = forecast.FORECAST_FROM
+) -> DataFrame:
+    """The chance that a station has no bikes three hours ahead, beside what happened.
 
-def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a station has no bikes three hours ahead, beside what happened."""
-    return forecast.stockout_risk(read_table(spark, data_dir, "station_polls"))
+    Like `forecast_bikes`, it learns from the hours before `start` and scores those from then on.
+    """
+    return forecast.stockout_risk(read_table(spark, data_dir, "station_polls"), start)
 
 
 def infer_ebike_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each station offers e-bikes, learned from other networks' flags."""
+    """The chance that each station offers e-bikes, learned from other networks' flags.
+
+    Whole countries never report the flag, and the e-bike card shows them as having none.
+    """
     return ebikes.infer_ebike_flag(*read_tables(spark, data_dir, "networks", "stations"))
 
 
 def usage_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four kinds of station, by the daily rhythm of their fill."""
+    """Four kinds of station, such as home, work and evening, by the daily rhythm of their fill."""
     return patterns.usage_clusters(*read_tables(spark, data_dir, "station_polls", "stations"))
 
 
 def detect_depots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each station is really a depot, going by its name, counters and behaviour."""
+    """Whether each station is really a depot, going by its name, counters and behaviour.
+
+    The cards know a depot only by its 1,000 bikes or more. This finds the smaller ones too.
+    """
     return depots.detect_depots(*read_tables(spark, data_dir, "stations", "station_polls"))

@@ -2,52 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.json_text import parse_json
+from spokemart.functions.columns import named, or_zero, sums
+from spokemart.functions.json_text import member_text
 from spokemart.functions.text import flag
 from spokemart.functions.times import instant
 from spokemart.operators.joins import lookup
-from spokemart.operators.ranking import first_per_key, upsert
-from spokemart.plans.ingest.records import accepted_stations, conform_stations
+from spokemart.operators.ranking import first_per_key
+from spokemart.plans.ingest import records
 from spokemart.plans.quality.gate import presence_by_network
 from spokemart.schemas import STATION_KEY
 
-_RAW_RENTING = f"{parse_json('extra', 'struct<renting: string>')}.renting AS renting"
-_GATED = {
-    "renting_present": "renting IS NOT NULL",
-    "renting_parsed": f"{flag('renting')} IS NOT NULL",
-    "timestamp_present": "timestamp IS NOT NULL",
-    "timestamp_parsed": f"{instant('timestamp')} IS NOT NULL",
-}
+# The fields that can be present yet unreadable, and so fail the gate, with their readers.
+_GATED = {"renting": flag, "timestamp": instant}
+_COUNTS = ("stations", "renting_present", "renting_parsed", "timestamp_present", "timestamp_parsed")
 
 
 def row_funnel(network_records: DataFrame, station_records: DataFrame) -> DataFrame:
     """For each load on its own: raw - rejected - duplicates - orphans + markers = mart rows."""
+    raw, accepted, kept, listed = map(F.col, ("raw", "accepted", "kept", "listed"))
     delivered = (
-        conform_stations(station_records)
-        .groupBy("load_date", *STATION_KEY)
-        .agg(*exprs("count(*) AS raw", "count_if(accepted) AS accepted"))
-        .groupBy("load_date", "network_id")
-        .agg(*exprs("sum(raw) AS raw", "sum(accepted) AS accepted", "count_if(accepted > 0) AS kept"))
+        records.conform_stations(station_records)
+        .groupBy(*records.STATION_IN_LOAD)
+        .agg(F.count("*").alias("raw"), F.count_if(accepted).alias("accepted"))
+        .groupBy("network_id", "load_date")
+        .agg(*sums("raw", "accepted"), F.count_if(accepted > 0).alias("kept"))
     )
-    directory = network_records.selectExpr(
-        "load_date", "id AS network_id", "id IS NOT NULL AS listed"
-    ).distinct()
-    networks = delivered.join(directory, ["load_date", "network_id"], "full").fillna(
-        {"raw": 0, "accepted": 0, "kept": 0, "listed": False}
+    # Records without an id list no network, but they keep their load in the result.
+    directory = network_records.select(
+        F.col("id").alias("network_id"), "load_date", F.isnotnull("id").alias("listed")
     )
-    return networks.groupBy("load_date").agg(
-        *exprs(
-            "sum(raw) AS raw_records",
-            "sum(raw - accepted) AS rejected",
-            "sum(accepted - kept) AS duplicates",
-            "count_if(listed) AS networks",
-            "sum(IF(listed, 0, kept)) AS orphans",
-            "count_if(listed AND kept = 0) AS markers",
-            "sum(IF(listed, greatest(kept, 1), 0)) AS mart_rows",
+    return (
+        delivered.join(directory.distinct(), ["network_id", "load_date"], "full")
+        .fillna({"raw": 0, "accepted": 0, "kept": 0, "listed": False})
+        .groupBy("load_date")
+        .agg(
+            F.sum(raw).alias("raw_records"),
+            F.sum(raw - accepted).alias("rejected"),
+            F.sum(accepted - kept).alias("duplicates"),
+            F.count_if(listed).alias("networks"),
+            F.sum(F.when(listed, 0).otherwise(kept)).alias("orphans"),
+            F.count_if(listed & (kept == 0)).alias("markers"),
+            F.sum(F.when(listed, F.greatest(kept, F.lit(1))).otherwise(0)).alias("mart_rows"),
         )
     )
 
@@ -56,37 +56,31 @@ def orphan_networks(
     networks: DataFrame, stations: DataFrame, network_records: DataFrame
 ) -> DataFrame:
     """The networks that have stations but no entry, what the mart loses, and when they get one."""
-    listed = networks.selectExpr("id AS network_id")
-    coming = network_records.groupBy(F.expr("id AS network_id")).agg(
-        F.expr("min(load_date) AS first_listed")
+    network_id = F.col("id").alias("network_id")
+    coming = network_records.groupBy(network_id).agg(F.min("load_date").alias("first_listed"))
+    return (
+        presence_by_network(stations)
+        .join(networks.select(network_id), "network_id", "left_anti")
+        .join(coming, "network_id", "left")
     )
-    unlisted = presence_by_network(stations).join(listed, "network_id", "left_anti")
-    return unlisted.join(coming, "network_id", "left")
 
 
 def gate_offenders(
     networks: DataFrame, stations: DataFrame, network_records: DataFrame, station_records: DataFrame
 ) -> DataFrame:
     """The raw values that would block publication once the whole backlog is applied."""
-    latest = upsert(
-        stations.selectExpr(*STATION_KEY, "timestamp", _RAW_RENTING),
-        accepted_stations(station_records).selectExpr(
-            *STATION_KEY, "timestamp", _RAW_RENTING, "load_date", "record_id"
-        ),
-        STATION_KEY,
-        "load_date DESC, record_id",
+    newest_first = [F.desc_nulls_last("load_date"), "record_id"]
+    latest = first_per_key(_gated_values(stations, station_records), STATION_KEY, newest_first)
+    unreadable = {name: F.when(read(name).isNull(), F.col(name)) for name, read in _GATED.items()}
+    offenders = (
+        latest.withColumns(unreadable)
+        .unpivot([*STATION_KEY, "load_date"], list(_GATED), "field", "raw_value")
+        .where(F.isnotnull("raw_value"))
+        .select(*STATION_KEY, "field", "raw_value", "load_date")
     )
-    values = latest.selectExpr(
-        *STATION_KEY,
-        f"""stack(
-            2,
-            'renting', IF({_GATED["renting_parsed"]}, NULL, renting),
-            'timestamp', IF({_GATED["timestamp_parsed"]}, NULL, timestamp)
-        ) AS (field, raw_value)""",
-        "load_date",
+    return lookup(offenders, _listed_since(networks, network_records), ["network_id"]).select(
+        *offenders.columns
     )
-    listed = _listed_since(networks, network_records).select("network_id")
-    return lookup(values.where("raw_value IS NOT NULL"), listed, ["network_id"], "left_semi")
 
 
 def gate_by_load(
@@ -98,65 +92,72 @@ def gate_by_load(
     it overwrites, and the differences are summed up over the days. A null date means "stored".
     """
     listed = _listed_since(networks, network_records)
-    counts = ["stations", *_GATED]
     steps = lookup(_station_steps(stations, station_records), listed, ["network_id"], "left")
-    # A step counts among all stations from its load, and among the known from their listing on.
-    known = ", ".join(f"IF(listed, {name}, 0)" for name in counts)
-    station_changes = steps.selectExpr(
-        f"""stack(
-            2,
-            load_date, stations, {", ".join("0L" for _ in counts)},
-            greatest(load_date, since), 0L, {known}
-        ) AS (load_date, stored, {", ".join(counts)})"""
+    changes = [
+        _dated_effects(steps),
+        listed.select(F.col("since").alias("load_date"), F.lit(1).alias("networks")),
+        # A load that changes nothing still gets its row.
+        network_records.select("load_date"),
+        station_records.select("load_date"),
+    ]
+    measures = ("networks", "orphans", *_COUNTS)
+    # The window has no partitions, but it sees only one row per day.
+    so_far = Window.orderBy("load_date")
+    renting_holds, timestamp_holds = (
+        F.col(f"{name}_present") == F.col(f"{name}_parsed") for name in _GATED
     )
-    changes = station_changes.unionByName(
-        listed.selectExpr("since AS load_date", "1L AS networks"), allowMissingColumns=True
-    ).unionByName(
-        network_records.select("load_date").union(station_records.select("load_date")),
-        allowMissingColumns=True,
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes)
+        .groupBy("load_date")
+        .agg(*sums(*measures))
+        .withColumns({name: or_zero(F.sum(name).over(so_far)) for name in measures})
+        .where(F.isnotnull("load_date"))
+        .withColumn("passed", renting_holds & timestamp_holds)
     )
-    # One row per day is left for the running sums.
-    running = [
-        f"coalesce(sum(sum({name})) OVER (ORDER BY load_date), 0) AS {name}"
-        for name in ("networks", "stored", *counts)
-    ]
-    days = changes.groupBy("load_date").agg(*exprs(*running)).where("load_date IS NOT NULL")
-    return days.selectExpr(
-        "load_date",
-        "networks",
-        "stored - stations AS orphans",
-        *counts,
-        "renting_present = renting_parsed AND timestamp_present = timestamp_parsed AS passed",
+
+
+def _gated_values(stations: DataFrame, station_records: DataFrame) -> DataFrame:
+    """The text of the gated fields in all stored rows, which have no date, and accepted records."""
+    accepted = records.accepted_stations(station_records)
+    return accepted.unionByName(stations, allowMissingColumns=True).select(
+        *records.STATION_IN_LOAD,
+        "record_id",
+        member_text("extra", "renting").alias("renting"),
+        "timestamp",
     )
 
 
 def _listed_since(networks: DataFrame, network_records: DataFrame) -> DataFrame:
-    """Every network that the backlog leaves listed; `since` is null if it was listed before."""
-    entries = networks.selectExpr("id", "CAST(NULL AS DATE) AS load_date").union(
-        network_records.where("id IS NOT NULL").select("id", "load_date")
-    )
-    return entries.groupBy(F.expr("id AS network_id")).agg(
-        *exprs("IF(every(load_date IS NOT NULL), min(load_date), NULL) AS since", "true AS listed")
+    """Every network that the backlog leaves `listed`; `since` is null if it was listed before."""
+    delivered = records.identified_networks(network_records).select("id", "load_date")
+    since = F.when(F.every(F.isnotnull("load_date")), F.min("load_date"))
+    return (
+        delivered.unionByName(networks.select("id"), allowMissingColumns=True)
+        .groupBy(F.col("id").alias("network_id"))
+        .agg(since.alias("since"), F.lit(True).alias("listed"))
     )
 
 
 def _station_steps(stations: DataFrame, station_records: DataFrame) -> DataFrame:
     """Per network and load, by how much the load moves each of the gate's station counts."""
-    rows = accepted_stations(station_records).unionByName(stations, allowMissingColumns=True)
-    flags = rows.selectExpr("*", _RAW_RENTING).selectExpr(
-        *STATION_KEY,
-        "load_date",
-        "record_id",
-        "1 AS stations",
-        *[f"int({condition}) AS {name}" for name, condition in _GATED.items()],
-    )
-    counts = ["stations", *_GATED]
-    history = "OVER (PARTITION BY network_id, station_id ORDER BY load_date)"
-    steps = first_per_key(flags, ["load_date", *STATION_KEY], "record_id").selectExpr(
-        "network_id",
-        "load_date",
-        *[f"{name} - lag({name}, 1, 0) {history} AS {name}" for name in counts],
-    )
-    return steps.groupBy("network_id", "load_date").agg(
-        *exprs(*[f"sum({name}) AS {name}" for name in counts])
+    adds = {"stations": F.lit(1)}
+    for name, read in _GATED.items():
+        adds[f"{name}_present"] = F.isnotnull(name).cast("int")
+        adds[f"{name}_parsed"] = read(name).isNotNull().cast("int")
+    counted = _gated_values(stations, station_records).withColumns(adds)
+    history = Window.partitionBy(*STATION_KEY).orderBy("load_date")
+    return (
+        records.first_in_load(counted)
+        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(history) for name in _COUNTS})
+        .groupBy("network_id", "load_date")
+        .agg(*sums(*_COUNTS))
     )
+
+
+def _dated_effects(steps: DataFrame) -> DataFrame:
+    """A step adds orphans on its day, and makes them known stations once the network is listed."""
+    on_loading = {"load_date": F.col("load_date"), "orphans": F.col("stations")}
+    on_listing = {"load_date": F.greatest("load_date", "since"), "orphans": -F.col("stations")}
+    loaded = F.struct(*named(on_loading | dict.fromkeys(_COUNTS, F.lit(0))))
+    known = F.when(F.col("listed"), F.struct(*named(on_listing), *_COUNTS))
+    return steps.select(F.inline(F.array(loaded, known)))

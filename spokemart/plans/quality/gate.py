@@ -8,11 +8,13 @@ instead of quietly turning into nulls.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.json_text import has_member
+from spokemart.functions.columns import named, or_zero
+from spokemart.functions.json_text import member_text
 
 log = logging.getLogger(__name__)
 
@@ -37,43 +39,48 @@ class GateFailed(RuntimeError):
 def presence_by_network(stations: DataFrame) -> DataFrame:
     """Per network, its stations and how many of them have each checked value, readable or not."""
     return stations.groupBy("network_id").agg(
-        *exprs(
-            "count(*) AS stations",
-            "count(bikes) AS with_bikes",
-            f"count_if({has_member('extra', 'renting')}) AS with_renting",
-            "count(timestamp) AS with_timestamp",
-        )
+        F.count("*").alias("stations"),
+        F.count("bikes").alias("with_bikes"),
+        F.count(member_text("extra", "renting")).alias("with_renting"),
+        F.count("timestamp").alias("with_timestamp"),
     )
 
 
 def source_metrics(networks: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per check, the count `expected` of the mart and what `orphans` hold beyond it. One scan each."""
-    directory = networks.selectExpr("id AS network_id", "true AS listed")
+    """Per check, the count `expected` of the mart and what `orphans` hold beyond it."""
+    directory = networks.select(F.col("id").alias("network_id"), F.lit(True).alias("listed"))
     counted = presence_by_network(stations).join(directory, "network_id", "full")
-    counts = {"networks": "count(listed) AS expected, 0L AS orphans"} | {
-        check: f"""coalesce(sum({source}) FILTER (WHERE listed), 0) AS expected,
-            coalesce(sum({source}) FILTER (WHERE listed IS NULL), 0) AS orphans"""
-        for check, (source, _) in _STATION_CHECKS.items()
-    }
+    listed = F.isnotnull("listed")
+    counts = {"networks": {"expected": F.count_if(listed), "orphans": F.lit(0)}}
+    for check, (present, _) in _STATION_CHECKS.items():
+        counts[check] = {
+            "expected": or_zero(F.sum(F.when(listed, F.col(present)))),
+            "orphans": or_zero(F.sum(F.when(~listed, F.col(present)))),
+        }
     return _row_per_check(counted, counts)
 
 
 def mart_metrics(candidate: DataFrame) -> DataFrame:
-    """Per check, the `actual` count in the candidate, from one scan."""
-    counts = {"networks": "count(DISTINCT network_id) AS actual", "rows": "count(*) AS actual"} | {
-        check: f"count({column}) AS actual" for check, (_, column) in _STATION_CHECKS.items()
-    }
-    return _row_per_check(candidate, counts)
+    """Per check, the `actual` count in the candidate."""
+    counts = {"networks": F.count_distinct("network_id"), "rows": F.count("*")}
+    counts |= {check: F.count(column) for check, (_, column) in _STATION_CHECKS.items()}
+    return _row_per_check(candidate, {check: {"actual": count} for check, count in counts.items()})
 
 
 def reconcile(
     networks: DataFrame, stations: DataFrame, mart_files: DataFrame, candidate: DataFrame
 ) -> DataFrame:
-    """The six checks: `check_name`, `expected`, `actual`, `passed` and `orphans`."""
-    in_files = _row_per_check(mart_files, {"rows": "count(*) AS expected, 0L AS orphans"})
-    expected = source_metrics(networks, stations).union(in_files)
-    return expected.join(mart_metrics(candidate), "check_name").selectExpr(
-        "check_name", "expected", "actual", "expected = actual AS passed", "orphans"
+    """The six checks, from one scan of each input.
+
+    Each row has `check_name`, `expected`, `actual`, `passed` and `orphans`.
+    """
+    in_files = _row_per_check(mart_files, {"rows": {"expected": F.count("*"), "orphans": F.lit(0)}})
+    passed = F.col("expected") == F.col("actual")
+    return (
+        source_metrics(networks, stations)
+        .union(in_files)
+        .join(mart_metrics(candidate), "check_name")
+        .select("check_name", "expected", "actual", passed.alias("passed"), "orphans")
     )
 
 
@@ -87,6 +94,10 @@ def enforce(checks: DataFrame) -> None:
         raise GateFailed(failed)
 
 
-def _row_per_check(rows: DataFrame, counts: dict[str, str]) -> DataFrame:
-    checks = ", ".join(f"struct('{check}' AS check_name, {sql})" for check, sql in counts.items())
-    return rows.selectExpr(f"array({checks}) AS checks").selectExpr("inline(checks)")
+def _row_per_check(rows: DataFrame, counts: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Compute the aggregates of all checks in one pass, and lay them out as a row per check."""
+    checks = [
+        F.struct(F.lit(check).alias("check_name"), *named(aggregates))
+        for check, aggregates in counts.items()
+    ]
+    return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))

@@ -7,14 +7,16 @@ handful of rows and only distinct shapes are ever taken apart.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.json_text import is_json, shape_members, shape_of
+from spokemart.functions.columns import named, sums
+from spokemart.functions.json_shapes import shape_members, shape_of
+from spokemart.functions.json_text import is_json
 from spokemart.operators.joins import lookup
 from spokemart.plans.ingest.files import DAMAGED, open_envelopes
 from spokemart.storage.scratch import materialize
@@ -44,115 +46,111 @@ def profile_files(directory_files: DataFrame, station_files: DataFrame) -> FileP
 
     An explicit null counts as having the field; an absent key does not.
     """
-    records = _record_shapes(directory_files, "networks").union(
-        _record_shapes(station_files, "stations")
-    )
-    counted = materialize(records.groupBy(*records.columns).count())
-    shapes = counted.where("shape IS NOT NULL")
     key = ["snapshot_date", "dataset"]
-    names = ", ".join(f"'{json_name}', '{name}'" for json_name, name in _PYTHON_TYPES.items())
+    records = _records(directory_files, "networks").union(_records(station_files, "stations"))
+    # Dealing the records out first keeps one huge file from being shaped in one task.
+    counted = materialize(
+        records.hint("rebalance")
+        .groupBy(*key, "file_name", shape_of("record").alias("shape"))
+        .count()
+    )
+    shapes = counted.where(F.isnotnull("shape"))
     fields = (
-        shapes.selectExpr(*key, "count", f"inline({shape_members('shape')})")
+        shapes.select(*key, "count", F.inline(shape_members("shape")))
+        .replace(_PYTHON_TYPES, subset="json_type")
         .groupBy(*key, "field")
-        .agg(*exprs("sum(count) AS records", f"collect_set(map({names})[json_type]) AS types"))
+        .agg(F.sum("count").alias("records"), _listed("json_type", ", ").alias("types"))
     )
-    totals = shapes.groupBy(*key).agg(F.expr("sum(count) AS total"))
-    profile = lookup(fields, totals, key).selectExpr(
-        *key,
-        "field",
-        "records",
-        "total",
-        "records / total * 100 AS pct",
-        "array_join(array_sort(types), ', ') AS types",
+    totals = shapes.groupBy(*key).agg(F.sum("count").alias("total"))
+    share = F.col("records") / F.col("total") * 100
+    profile = lookup(fields, totals, key).select(
+        *key, "field", "records", "total", share.alias("pct"), "types"
     )
-    return FileProfile(profile, counted.where("file_name IS NOT NULL").select(*key, "file_name"))
+    return FileProfile(profile, counted.where(F.isnotnull("file_name")).select(*key, "file_name"))
 
 
 def profile_paths(stations: DataFrame) -> DataFrame:
     """Every path and type in the stations' `extra`, at any depth, and how widely it is used."""
-    shaped = stations.where(r"extra RLIKE r'^\s*+\{'").selectExpr(
-        "network_id", f"{shape_of('extra')} AS shape"
-    )
-    counted = materialize(shaped.groupBy("network_id", "shape").count())
-    walked = (
-        counted.select("shape")
-        .distinct()
-        .withColumn("paths", _paths_of(F.expr(f"IF({is_json('shape')}, shape, '{{}}')")))
-    )
-    networks = (
+    objects = stations.where(F.col("extra").rlike(r"^\s*+\{"))
+    counted = materialize(objects.groupBy("network_id", shape_of("extra").alias("shape")).count())
+    well_formed = F.when(is_json("shape"), F.col("shape")).otherwise("{}")
+    walked = counted.select("shape").distinct().withColumn("paths", _paths_of(well_formed))
+    return (
         lookup(counted, walked, ["shape"])
-        .selectExpr("network_id", "count", "inline_outer(paths)")
-        .where("path IS NOT NULL")
+        # An inner generator would add a filter of its own, and that would walk each shape again.
+        .select("network_id", "count", F.inline_outer("paths"))
+        .where(F.isnotnull("path"))
         .groupBy("path", "json_type", "network_id")
-        .agg(*exprs("sum(count * times) AS occurrences", "sum(count) AS stations"))
-    )
-    return networks.groupBy("path", "json_type").agg(
-        *exprs("sum(occurrences) AS occurrences", "sum(stations) AS stations", "count(*) AS networks")
+        .agg(
+            F.sum(F.col("count") * F.col("times")).alias("occurrences"),
+            F.sum("count").alias("stations"),
+        )
+        .groupBy("path", "json_type")
+        .agg(*sums("occurrences", "stations"), F.count("*").alias("networks"))
     )
 
 
 def schema_drift(station_records: DataFrame) -> DataFrame:
-    """The keys of `extra` that a network's feed added, removed or retyped since its previous load."""
-    load = ["network_id", "load_date"]
-    shapes = materialize(
-        station_records.selectExpr(*load, f"{shape_of('extra')} AS shape").distinct()
-    )
-    order = "OVER (PARTITION BY network_id ORDER BY load_date)"
-    neighbours = (
-        shapes.select(*load)
-        .distinct()
-        .selectExpr("*", f"lag(load_date) {order} AS before", f"lead(load_date) {order} AS after")
-    )
-    members = shapes.selectExpr(*load, f"inline({shape_members('shape')})")
+    """The keys of `extra` that a network's feed added, removed or retyped since its last load."""
+    delivery = ["network_id", "load_date"]
+    shaped = station_records.select(*delivery, shape_of("extra").alias("shape"))
+    shapes = materialize(shaped.distinct())
+    members = shapes.select("shape").distinct().withColumn("members", shape_members("shape"))
+    typed = lookup(shapes, members, ["shape"]).select(*delivery, F.inline_outer("members"))
+
+    in_order = Window.partitionBy("network_id").orderBy("load_date")
+    around = {"before": F.lag("load_date"), "after": F.lead("load_date")}
+    deliveries = shapes.select(*delivery).distinct()
+    deliveries = deliveries.withColumns({name: day.over(in_order) for name, day in around.items()})
+
     # A load is the new side of one comparison and the old side of the next.
-    sides = lookup(members.where("json_type <> 'null'"), neighbours, load).selectExpr(
-        "network_id",
-        "field",
-        """stack(
-            2,
-            before, load_date, NULL, json_type,
-            load_date, after, json_type, NULL
-        ) AS (previous_date, load_date, old_type, new_type)""",
-    )
-    types = [
-        f"nullif(array_join(array_sort(collect_set({side}_type)), ','), '') AS {side}_types"
-        for side in ("old", "new")
-    ]
-    compared = (
-        sides.where("previous_date IS NOT NULL AND load_date IS NOT NULL")
-        .groupBy(*load, "field", "previous_date")
-        .agg(*exprs(*types))
+    sides = F.array(_side("before", "load_date", True), _side("load_date", "after", False))
+    json_type, is_new = F.col("json_type"), F.col("is_new")
+    drift = (
+        F.when(F.isnull("old_types"), "added")
+        .when(F.isnull("new_types"), "removed")
+        .otherwise("retyped")
     )
-    return compared.where("NOT old_types <=> new_types").selectExpr(
-        *load,
-        "field",
-        "previous_date",
-        """CASE
-            WHEN old_types IS NULL THEN 'added'
-            WHEN new_types IS NULL THEN 'removed'
-            ELSE 'retyped'
-        END AS drift""",
-        "old_types",
-        "new_types",
+    return (
+        lookup(typed.where(json_type != "null").distinct(), deliveries, delivery)
+        .select("network_id", "field", json_type, F.inline(sides))
+        .dropna(subset=["previous_date", "load_date"])
+        .groupBy(*delivery, "field", "previous_date")
+        .agg(
+            _listed(F.when(~is_new, json_type), ",").alias("old_types"),
+            _listed(F.when(is_new, json_type), ",").alias("new_types"),
+        )
+        .where(~F.equal_null("old_types", "new_types"))
+        .select(*delivery, "field", "previous_date", drift.alias("drift"), "old_types", "new_types")
     )
 
 
-def _record_shapes(files: DataFrame, dataset: str) -> DataFrame:
-    """A row with a `shape` per record, and a row with a `file_name` per damaged file."""
-    records = open_envelopes(files, dataset).selectExpr("*", "explode_outer(records) AS record")
-    return records.selectExpr(
+def _records(files: DataFrame, dataset: str) -> DataFrame:
+    """A row with the text of each `record`, and a row with the `file_name` of each damaged file."""
+    return open_envelopes(files, dataset).select(
         "snapshot_date",
-        f"'{dataset}' AS dataset",
-        f"IF({DAMAGED}, file_name, NULL) AS file_name",
-        f"{shape_of('record')} AS shape",
+        F.lit(dataset).alias("dataset"),
+        F.when(F.col("status").isin(*DAMAGED), F.col("file_name")).alias("file_name"),
+        F.explode_outer("records").alias("record"),
     )
 
 
-def _paths_of(shapes: F.Column) -> F.Column:
+def _side(previous_date: str, load_date: str, is_new: bool) -> Column:
+    dates = {"previous_date": F.col(previous_date), "load_date": F.col(load_date)}
+    return F.struct(*named(dates), F.lit(is_new).alias("is_new"))
+
+
+def _listed(json_type: Column | str, separator: str) -> Column:
+    """A group's distinct types, at most seven, as sorted text; null if it has none."""
+    types = F.sort_array(F.collect_set(json_type))
+    return F.when(F.size(types) > 0, F.array_join(types, separator))
+
+
+def _paths_of(shapes: Column) -> Column:
     """The paths in each shape. No built-in function descends to an unknown depth."""
 
     def walk(shape: str) -> list[dict]:
-        found: dict[tuple[str, str], int] = {}
+        found = Counter()
         pending = [(f"$.{key}", value) for key, value in json.loads(shape).items()]
         while pending:
             path, value = pending.pop()
@@ -166,12 +164,11 @@ def _paths_of(shapes: F.Column) -> F.Column:
                 kind = {"": "string", "0": "integer"}.get(value, "float")
             else:
                 kind = "null" if value is None else "boolean"
-            found[path, kind] = found.get((path, kind), 0) + 1
+            found[path, kind] += 1
         return [{"path": path, "json_type": kind, "times": n} for (path, kind), n in found.items()]
 
+    @F.pandas_udf("array<struct<path: string, json_type: string, times: bigint>>")
     def walk_all(column: pd.Series) -> pd.Series:
         return column.map(walk)
 
-    return F.pandas_udf(walk_all, "array<struct<path: string, json_type: string, times: bigint>>")(
-        shapes
-    )
+    return walk_all(shapes)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokemart.plans.ingest.archive import restore_snapshots
-from spokemart.plans.mart.build import mart_rows, write_mart
-from spokemart.plans.quality import backlog, gate, profiles, values
+from spokemart.plans.mart.build import write_mart
+from spokemart.plans.quality import backlog, feeds, gate, profiles, values
 from spokemart.plans.warehouse import Warehouse
 from spokemart.sources.snapshots import find_snapshots, read_directory_files, read_station_files
 from spokemart.sources.tables import read_table, read_tables
@@ -17,38 +17,66 @@ _BASE_AND_BACKLOG = ("networks", "stations", "network_records", "station_records
 
 
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the mart and return the six checks on which its publication depends."""
+    """Stage the mart and return the six checks on which its publication depends.
+
+    Each compares a count `expected` from the sources with the `actual` one in the candidate:
+    networks, stations, rows, and the stations with a bike count, a renting flag and a timestamp.
+    All six are returned whether they pass or not; `gate.enforce` is what stops a publication.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     networks, stations = read_tables(spark, data_dir, "networks", "stations")
-    files = write_mart(networks, stations, warehouse.mart_files_dir)
+    files = write_mart(networks, stations, warehouse.mart_files)
     candidate = warehouse.mart.candidate(warehouse.mart.stage(files))
     return gate.reconcile(networks, stations, files, candidate).drop("orphans")
 
 
+def source_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the gate will expect of the next mart, and how much the orphans hold beyond that.
+
+    It takes one scan of the base tables, so it can be watched without building a mart.
+    """
+    return gate.source_metrics(*read_tables(spark, data_dir, "networks", "stations"))
+
+
 def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of each load, from raw rows to mart rows."""
+    """Account for every record of each load, from raw rows to mart rows.
+
+    Each load is taken alone: raw - rejected - duplicates - orphans + markers = mart rows.
+    """
     return backlog.row_funnel(*read_tables(spark, data_dir, "network_records", "station_records"))
 
 
 def orphan_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Networks with stored stations but no directory entry."""
+    """Networks with stored stations but no directory entry, and what the mart loses by that.
+
+    `first_listed` is the first load of the backlog that brings the entry, null if none does.
+    """
     return backlog.orphan_networks(
         *read_tables(spark, data_dir, "networks", "stations", "network_records")
     )
 
 
 def gate_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which days of the backlog would have passed the gate."""
+    """The gate's counts after each load of the backlog, and which days would have published.
+
+    An unreadable value fails every day from its network's listing until it is overwritten.
+    """
     return backlog.gate_by_load(*read_tables(spark, data_dir, *_BASE_AND_BACKLOG))
 
 
 def gate_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations and raw values that block publication after the backlog."""
+    """The stations and raw values that block publication once the backlog is applied.
+
+    There is a row per unreadable `renting` or `timestamp`, with the load that brought it.
+    """
     return backlog.gate_offenders(*read_tables(spark, data_dir, *_BASE_AND_BACKLOG))
 
 
 def profile_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Frequency and types of each top-level field in the archived files. Reports damaged ones."""
+    """How often each top-level field occurs in the archived files, and with which value types.
+
+    Records are taken as sent, before any renaming or deduplication. Damaged files are reported.
+    """
     root = restore_snapshots(spark, data_dir, "network_files", "station_files")
     snapshots = find_snapshots(spark, root)
     profile = profiles.profile_files(
@@ -59,35 +87,52 @@ def profile_fields(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def profile_extra_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full nested structure of the stations' free-form JSON."""
+    """The full nested structure of the stations' free-form JSON, to choose new mart columns from.
+
+    There is a row per path, such as `$.vehicles[].kind`, and type, with how widely it is used.
+    """
     return profiles.profile_paths(read_table(spark, data_dir, "stations"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON fields that a network's feed added, dropped or retyped between loads."""
+    """JSON fields that a network's feed added, dropped or retyped from one delivery to the next."""
     return profiles.schema_drift(read_table(spark, data_dir, "station_records"))
 
 
 def extra_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per network, the JSON values that typing silently turns into nulls."""
+    """Per network and field, the JSON values that typing silently turns into nulls.
+
+    The gate watches `renting` alone; this covers seven more fields.
+    """
     return values.parse_losses(read_table(spark, data_dir, "stations"))
 
 
 def field_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which mart fields the operators of each country report."""
-    return values.field_coverage(mart_rows(*read_tables(spark, data_dir, "networks", "stations")))
+    """Which mart fields each country's operators report, so that a gap is not taken for a zero."""
+    return values.field_coverage(*read_tables(spark, data_dir, "networks", "stations"))
 
 
 def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Depots and physically impossible counters."""
+    """Depots and physically impossible counters: a row per station and rule that it breaks."""
     return values.counter_anomalies(read_table(spark, data_dir, "stations"))
 
 
 def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations whose coordinates would spoil the map."""
+    """Stations whose coordinates would spoil the map.
+
+    They are missing, zero, swapped, out of range, or more than 100 km from the network's centre.
+    """
     return values.misplaced_stations(*read_tables(spark, data_dir, "networks", "stations"))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each network's data was at each load."""
-    return values.feed_freshness(read_table(spark, data_dir, "station_records"))
+    """How old each network's data was at each load: median and greatest age, and stale records."""
+    return feeds.feed_freshness(read_table(spark, data_dir, "station_records"))
+
+
+def frozen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries in which a network only sent its previous delivery again.
+
+    Such a feed passes every check of the gate while its numbers on the dashboard grow old.
+    """
+    return feeds.frozen_feeds(read_table(spark, data_dir, "station_records"))

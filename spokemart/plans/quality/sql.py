@@ -16,6 +16,18 @@ CHECKS = f"""known AS (SELECT * FROM stations WHERE network_id IN (SELECT id FRO
 
 QUALITY_GATE = t.statement(t.MART, CHECKS, "SELECT *, expected = actual AS passed FROM checks")
 
+SOURCE_METRICS = t.statement(
+    "known AS (SELECT * FROM stations WHERE network_id IN (SELECT id FROM networks))",
+    "unknown AS (SELECT * FROM stations WHERE network_id NOT IN (SELECT id FROM networks))",
+    f"""SELECT * FROM (VALUES
+        ('networks', (SELECT count(*) FROM networks), 0),
+        ('stations', (SELECT count(*) FROM known), (SELECT count(*) FROM unknown)),
+        ('free_bikes', (SELECT count(bikes) FROM known), (SELECT count(bikes) FROM unknown)),
+        ('renting', (SELECT count({_RENTING}) FROM known), (SELECT count({_RENTING}) FROM unknown)),
+        ('timestamp', (SELECT count(timestamp) FROM known), (SELECT count(timestamp) FROM unknown))
+    ) metrics (check_name, expected, orphans)""",
+)
+
 _LOAD_DATES = """days AS (
     SELECT load_date AS day FROM network_records UNION SELECT load_date FROM station_records)"""
 
@@ -239,3 +251,19 @@ FEED_FRESHNESS = t.statement(
         max(age) AS max_age_s
     FROM aged GROUP BY ALL""",
 )
+
+FROZEN_FEEDS = t.statement(
+    t.KEPT_STATIONS,
+    f"""deliveries AS (
+        SELECT network_id, load_date, count(*) AS stations,
+            list(struct_pack({t.STATION_COLUMNS}) ORDER BY station_id) AS content
+        FROM kept_stations GROUP BY network_id, load_date)""",
+    """SELECT b.network_id, b.load_date, b.stations, min(a.load_date) AS fresh_on,
+        count(*)::INTEGER AS repeats
+    FROM deliveries a JOIN deliveries b ON a.network_id = b.network_id AND a.load_date < b.load_date
+    WHERE NOT EXISTS (
+        SELECT 1 FROM deliveries c
+        WHERE c.network_id = b.network_id AND c.load_date BETWEEN a.load_date AND b.load_date
+            AND c.content IS DISTINCT FROM b.content)
+    GROUP BY ALL""",
+)

@@ -1,141 +1,112 @@
-"""Reports on dirty and missing values. They name problems and change nothing."""
+"""Reports on dirty and missing values in stored stations. They name problems and change nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
-from spokemart.functions.geo import distance_m, located
+from spokemart.functions.columns import named, names_that_hold, sums
+from spokemart.functions.geo import POSITION, Point, distance_m, located
 from spokemart.functions.json_text import parse_json
-from spokemart.functions.numbers import DEPOT_BIKES, percent
-from spokemart.functions.times import DAY_S, DAY_US, instant
-from spokemart.operators.ranking import number_rows
-from spokemart.plans.dashboard.cards import real_stations
-from spokemart.plans.ingest.records import kept_stations
-from spokemart.plans.mart.build import EXTRA_COLUMNS, flatten_extra, known_stations
-from spokemart.schemas import EXTRA, STATION_KEY, struct_type
+from spokemart.functions.numbers import DEPOT_BIKES, percent, total_docks
+from spokemart.operators.joins import lookup
+from spokemart.plans.mart import build
+from spokemart.schemas import STATION_KEY, struct_type
 
 # A station further than this from its network's centre is unlikely to belong there.
 NEAR_CENTRE_M = 100_000
 
-_COUNTER_RULES = {
-    "depot": f"bikes >= {DEPOT_BIKES}",
-    "negative_bikes": "bikes < 0",
-    "negative_docks": "free < 0",
-    "over_capacity": "bigint(bikes) + free > slots",
-    "ebikes_over_bikes": "ebikes > bikes",
-}
-
-_NULLABLE_FIELDS = (
-    *("free_bikes", "empty_slots", "timestamp", "renting"),
-    *("last_updated", "slots", "ebikes", "has_ebikes"),
+# The mart's fields that operators are free to leave out, besides the list `payment`.
+_OPTIONAL_FIELDS = (
+    "free_bikes",
+    "empty_slots",
+    "timestamp",
+    "renting",
+    "last_updated",
+    "slots",
+    "ebikes",
+    "has_ebikes",
 )
-_REPORTED = {field: f"{field} IS NOT NULL" for field in _NULLABLE_FIELDS} | {
-    "payment": "size(payment) > 0"
-}
 
-# The keys of `extra` that typing can lose, with their typed value. Text fields take anything.
-_TYPED = {
-    key: EXTRA_COLUMNS[key]
-    for key in ("renting", "returning", "last_updated", "slots", "ebikes", "has_ebikes")
-} | {"payment": "parsed.payment", "payment-terminal": EXTRA_COLUMNS["payment_terminal"]}
+# The keys of `extra` whose values can be lost: as unreadable text, or for their JSON type.
+_READ_FROM_TEXT = ("renting", "returning", "last_updated")
+_LOSABLE = (*_READ_FROM_TEXT, "slots", "ebikes", "has_ebikes", "payment", "payment-terminal")
 
 
 def parse_losses(stations: DataFrame) -> DataFrame:
     """Per network and key of `extra`, the values that are present but become null in the mart."""
-    both = stations.selectExpr(
-        "network_id",
-        f"{parse_json('extra', struct_type(EXTRA))} AS parsed",
-        f"{parse_json('extra', struct_type(dict.fromkeys(_TYPED, 'string')))} AS raw",
+    as_text = parse_json("extra", struct_type(dict.fromkeys(_LOSABLE, "string")))
+    fields = []
+    for key in _LOSABLE:
+        present, typed = F.count(F.col("sent")[key]), F.col("typed")[key]
+        kept = F.count(build.EXTRA_CLEANERS[key](typed) if key in _READ_FROM_TEXT else typed)
+        counts = {"field": F.lit(key), "present": present, "lost": present - kept}
+        fields.append(F.struct(*named(counts)))
+    return (
+        stations.withColumns({"sent": as_text, "typed": build.parse_extra(*_LOSABLE)})
+        .groupBy("network_id")
+        .agg(F.array(*fields).alias("fields"))
+        .select("network_id", F.inline("fields"))
+        .where(F.col("lost") > 0)
     )
-    fields = ", ".join(
-        f"""struct(
-            '{key}' AS field,
-            count(raw.`{key}`) AS present,
-            count(raw.`{key}`) - count({typed}) AS lost)"""
-        for key, typed in _TYPED.items()
-    )
-    networks = both.groupBy("network_id").agg(*exprs(f"array({fields}) AS fields"))
-    return networks.selectExpr("network_id", "inline(fields)").where("lost > 0")
 
 
-def field_coverage(mart: DataFrame) -> DataFrame:
+def field_coverage(networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Per country and mart field, the stations and networks that report it. Zero is a report."""
-    fields = ", ".join(
-        f"struct('{field}' AS field, count_if({reported}) AS reported)"
-        for field, reported in _REPORTED.items()
-    )
-    networks = (
-        real_stations(mart)
-        .groupBy("country", "network_id")
-        .agg(*exprs("count(*) AS stations", f"array({fields}) AS fields"))
-        .selectExpr("country", "stations", "inline(fields)")
-    )
-    return networks.groupBy("country", "field").agg(
-        *exprs(
-            "sum(stations) AS stations",
-            "sum(reported) AS reported",
-            "count_if(reported > 0) AS networks_reporting",
-            f"{percent('sum(reported)', 'sum(stations)')} AS pct",
+    reports = {field: F.count(field) for field in _OPTIONAL_FIELDS}
+    reports["payment"] = F.count_if(F.size("payment") > 0)
+    by_network = build.describe_stations(stations).groupBy("network_id")
+    counted = by_network.agg(F.count("*").alias("stations"), *named(reports))
+    return (
+        lookup(counted, build.network_countries(networks), ["network_id"])
+        .unpivot(["country", "stations"], list(reports), "field", "reported")
+        .groupBy("country", "field")
+        .agg(
+            *sums("stations", "reported"),
+            F.count_if(F.col("reported") > 0).alias("networks_reporting"),
         )
+        .withColumn("pct", percent("reported", "stations"))
     )
 
 
 def counter_anomalies(stations: DataFrame) -> DataFrame:
     """A row per station and broken counter rule. A rule with an unreported operand holds."""
-    broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in _COUNTER_RULES.items())
-    rules = f"explode(array_compact(array({broken}))) AS rule"
-    return flatten_extra(stations).selectExpr(*STATION_KEY, rules, "bikes", "free", "slots", "ebikes")
+    bikes, free, slots, ebikes = map(F.col, ("bikes", "free", "slots", "ebikes"))
+    broken = {
+        "depot": bikes >= DEPOT_BIKES,
+        "negative_bikes": bikes < 0,
+        "negative_docks": free < 0,
+        "over_capacity": total_docks(bikes, free) > slots,
+        "ebikes_over_bikes": ebikes > bikes,
+    }
+    return build.with_extra(stations, "slots", "ebikes").select(
+        *STATION_KEY, F.explode(names_that_hold(broken)).alias("rule"), bikes, free, slots, ebikes
+    )
 
 
-def misplaced_stations(networks: DataFrame, stations: DataFrame) -> DataFrame:
+def misplaced_stations(
+    networks: DataFrame, stations: DataFrame, near_m: float = NEAR_CENTRE_M
+) -> DataFrame:
     """The stations whose position is `missing`, `zero`, `swapped`, `out_of_range` or `far`."""
+    latitude, longitude = map(F.col, POSITION)
     centre = ("network_latitude", "network_longitude")
-
-    def near(*point: str) -> str:
-        return f"""({located(*centre)} AND {located(*point)}
-            AND {distance_m(*centre, *point)} <= {NEAR_CENTRE_M})"""
-
-    problem = f"""CASE
-        WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
-        WHEN latitude = 0 AND longitude = 0 THEN 'zero'
-        WHEN {near("latitude", "longitude")} THEN NULL
-        WHEN {near("longitude", "latitude")} THEN 'swapped'
-        WHEN NOT {located()} THEN 'out_of_range'
-        WHEN {located(*centre)} THEN 'far'
-    END AS problem"""
-    judged = known_stations(networks, stations).selectExpr("*", problem)
-    return judged.where("problem IS NOT NULL").selectExpr(
-        *STATION_KEY,
-        "problem",
-        "latitude",
-        "longitude",
-        f"IF(problem = 'far', {distance_m(*centre, 'latitude', 'longitude')}, NULL) AS distance_m",
+    has_centre = located(centre)
+
+    def near(point: Point) -> Column:
+        return has_centre & located(point) & (distance_m(centre, point) <= near_m)
+
+    problem = (
+        F.when(latitude.isNull() | longitude.isNull(), "missing")
+        .when((latitude == 0) & (longitude == 0), "zero")
+        .when(near((latitude, longitude)), None)
+        .when(near((longitude, latitude)), "swapped")
+        .when(~located(), "out_of_range")
+        .when(has_centre, "far")
     )
-
-
-def feed_freshness(station_records: DataFrame, stale_after_s: int = DAY_S) -> DataFrame:
-    """Per load and network, how old the records were at 00:00 UTC, when the daily run starts.
-
-    The median is exact. Spark's own would hold a network's ages in one task's memory, so the
-    records are numbered across tasks instead and the middle ones picked.
-    """
-    age_us = f"unix_date(load_date) * {DAY_US} - unix_micros({instant('timestamp')})"
-    aged = kept_stations(station_records).selectExpr(
-        "load_date", "network_id", "record_id", f"({age_us}) / 1e6 AS age_s"
-    )
-    numbered = number_rows(
-        aged.selectExpr("*", "age_s IS NULL AS untimed"),
-        ["load_date", "network_id", "untimed"],
-        ["age_s", "record_id"],
-    )
-    middle = "position IN ((group_size - 1) DIV 2, group_size DIV 2)"
-    return numbered.groupBy("load_date", "network_id").agg(
-        *exprs(
-            "count(*) AS stations",
-            "count_if(untimed) AS untimed",
-            f"count_if(age_s > {stale_after_s:d}) AS stale",
-            f"avg(age_s) FILTER (WHERE {middle}) AS median_age_s",
-            "max(age_s) AS max_age_s",
-        )
+    how_far = F.when(F.col("problem") == "far", distance_m(centre, POSITION))
+    return (
+        build.known_stations(networks, stations)
+        .withColumn("problem", problem)
+        .where(F.isnotnull("problem"))
+        .select(*STATION_KEY, "problem", *POSITION, how_far.alias("distance_m"))
     )

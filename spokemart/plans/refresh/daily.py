@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -17,13 +16,15 @@ from threading import Lock
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokemart.operators.ranking import first_per_key
 from spokemart.plans.ingest.loads import BadSnapshot, load_networks, load_stations
-from spokemart.plans.mart.build import read_mart, write_mart
+from spokemart.plans.mart.build import write_mart
 from spokemart.plans.quality.gate import GateFailed, enforce, reconcile
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import ddl
+from spokemart.session import side_by_side
 from spokemart.sources.snapshots import Snapshot, find_snapshots
 from spokemart.storage.commits import CommitLog
 from spokemart.storage.lease import Lease
@@ -71,8 +72,8 @@ def read_run_log(warehouse: Warehouse) -> DataFrame:
     if not run_log.last_number():
         return no_rows(warehouse.spark, RUN_LOG)
     entries = warehouse.spark.read.schema(ddl(RUN_LOG)).json(run_log.path)
-    numbered = entries.selectExpr("*", "_metadata.file_name AS entry")
-    return first_per_key(numbered, ["snapshot_date"], "entry DESC").drop("entry")
+    numbered = entries.withColumn("entry", F.col("_metadata.file_name"))
+    return first_per_key(numbered, ["snapshot_date"], [F.desc("entry")]).drop("entry")
 
 
 class DailyRun:
@@ -127,21 +128,21 @@ class DailyRun:
         def run_load(load: Callable) -> dict:
             return self._task(load.__name__, lambda: load(self._warehouse, self._snapshot).counts)
 
-        with ThreadPoolExecutor(2) as pool:
-            outcomes = list(pool.map(run_load, (load_networks, load_stations)))
+        loads = [partial(run_load, load) for load in (load_networks, load_stations)]
+        outcomes = side_by_side(self._warehouse.spark, *loads)
         return not any("error" in outcome for outcome in outcomes)
 
     def _build(self) -> dict:
-        write_mart(*self._base_tables(), self._warehouse.mart_files_dir)
+        write_mart(*self._base_tables(), self._warehouse.mart_files)
         return {}
 
     def _stage(self) -> dict:
-        return {"version": self._warehouse.mart.stage(self._mart_files())}
+        return {"version": self._warehouse.mart.stage(self._warehouse.mart_files.read())}
 
     def _check(self, version: int) -> dict:
         candidate = self._warehouse.mart.candidate(version)
         try:
-            enforce(reconcile(*self._base_tables(), self._mart_files(), candidate))
+            enforce(reconcile(*self._base_tables(), self._warehouse.mart_files.read(), candidate))
         except GateFailed as failure:
             log.error("%s: %s", self._snapshot.day, failure)
             return {"failed_checks": failure.checks}
@@ -151,9 +152,8 @@ class DailyRun:
         return {"rows": self._warehouse.mart.publish(version, str(self._snapshot.day))}
 
     def _log(self, status: str, failed_checks: list[str]) -> dict:
-        with ThreadPoolExecutor(3) as pool:
-            tables = (*self._base_tables(), self._warehouse.mart.live())
-            networks, stations, live = pool.map(lambda table: table.count(), tables)
+        counts = [table.count for table in (*self._base_tables(), self._warehouse.mart.live())]
+        networks, stations, live = side_by_side(self._warehouse.spark, *counts)
         entry = {
             "snapshot_date": str(self._snapshot.day),
             "status": status,
@@ -196,9 +196,6 @@ class DailyRun:
     def _base_tables(self) -> tuple[DataFrame, DataFrame]:
         return self._warehouse.networks.read(), self._warehouse.stations.read()
 
-    def _mart_files(self) -> DataFrame:
-        return read_mart(self._warehouse.spark, self._warehouse.mart_files_dir)
-
 
 def _run_log(warehouse: Warehouse) -> CommitLog:
     return CommitLog(warehouse.spark, f"{warehouse.path}/run_log")

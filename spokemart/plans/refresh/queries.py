@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokemart.plans.ingest.archive import restore_snapshots
 from spokemart.plans.refresh.daily import DailyRun, RunSettings, read_run_log, refresh
 from spokemart.plans.warehouse import Warehouse
+from spokemart.session import side_by_side
 from spokemart.sources.snapshots import find_snapshots
 from spokemart.sources.tables import read_table
 from spokemart.storage.scratch import output_folder
@@ -17,16 +18,24 @@ from spokemart.storage.scratch import output_folder
 _REPLAY = RunSettings(retry_delay=timedelta(0))
 
 
-def refresh_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Do the daily run for each archived day, and return the live mart at the end."""
+def refresh_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Do the daily run for each archived day, and return the live mart at the end.
+
+    A run loads both base tables, builds and stages the mart, and publishes it only if all six
+    checks pass. So the result is the mart of the last good day, and empty if there was none.
+    """
     snapshots_dir, output = _prepare(spark, data_dir, output_dir)
     return refresh(spark, snapshots_dir, output, _REPLAY)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Do each day in three separate sittings, as a scheduler's tasks would, and return the run log.
+    """Do each archived day in three separate sittings, and return the run log.
 
-    The sittings end after the loads and after the swap, and share nothing but the stored state.
+    The sittings end after the loads and after the swap, as a scheduler's tasks would, and share
+    nothing but the stored state. The log has one row per day: how it ended, which checks failed,
+    the sizes of the base tables, and which day's mart was live afterwards.
     """
     snapshots_dir, output = _prepare(spark, data_dir, output_dir)
     for snapshot in find_snapshots(spark, snapshots_dir):
@@ -36,7 +45,12 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[str, str]:
+    """The folder of the unpacked snapshots, and that of a warehouse holding the base tables."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    warehouse.networks.create_if_absent(read_table(spark, data_dir, "networks"))
-    warehouse.stations.create_if_absent(read_table(spark, data_dir, "stations"))
-    return restore_snapshots(spark, data_dir, "network_files", "station_files"), warehouse.path
+    snapshots_dir, *_ = side_by_side(
+        spark,
+        lambda: restore_snapshots(spark, data_dir, "network_files", "station_files"),
+        lambda: warehouse.networks.create_if_absent(read_table(spark, data_dir, "networks")),
+        lambda: warehouse.stations.create_if_absent(read_table(spark, data_dir, "stations")),
+    )
+    return snapshots_dir, warehouse.path

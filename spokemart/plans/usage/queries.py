@@ -1,4 +1,8 @@
-"""Entry points for the queries on usage over time."""
+"""Entry points for the queries on usage over time.
+
+Most work on *readings*: one poll per station and report time, so that neither repeated deliveries
+nor the order of arrival matter. Days and hours are UTC.
+"""
 
 from __future__ import annotations
 
@@ -10,19 +14,29 @@ from spokemart.storage.scratch import output_folder
 
 
 def polls_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with the station's name and capacity as the daily loads knew them then."""
+    """Each reading with the station's name and capacity as the daily loads knew them then.
+
+    Later loads never count, and a reading that no load precedes stays, with nulls.
+    """
     return timelines.readings_as_of_load(
         *read_tables(spark, data_dir, "station_polls", "station_records")
     )
 
 
 def daily_station_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily demand per station, estimated from the rises and falls of its bike count."""
+    """Daily demand per station, estimated from the rises and falls of its bike count.
+
+    Feeds report no trips, so falls count as bikes `taken` and rises as bikes `returned`. Steps over
+    a gap of more than three hours are left out, and so are negative and depot-sized counts.
+    """
     return timelines.daily_turnover(read_table(spark, data_dir, "station_polls"))
 
 
 def network_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each network's stations stood empty or full each day."""
+    """How long each network's stations stood empty or full each day.
+
+    A reading holds until the station's next one, but no longer than two hours.
+    """
     return timelines.service_levels(read_table(spark, data_dir, "station_polls"))
 
 
@@ -32,14 +46,20 @@ def hourly_status_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bike counts that jump by more than 50 from the station's median of the last 24 hours."""
+    """Bike counts that jump by more than 50 from the station's median of the last 24 hours.
+
+    This finds glitches below the fixed depot cut, and leaves a steady depot alone.
+    """
     return timelines.counter_spikes(read_table(spark, data_dir, "station_polls"))
 
 
 def approx_active_stations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per country and load, and estimate distinct stations from those alone."""
+    """Store a sketch per country and load, and estimate distinct stations from those alone.
+
+    Sketches merge, so any range of loads can be answered later; see `sketches.stations_between`.
+    """
     table = sketches.sketch_table(spark, f"{output_folder(spark, output_dir)}/station_sketches")
     sketches.write_station_sketches(
         table, *read_tables(spark, data_dir, "station_records", "networks")
@@ -48,10 +68,10 @@ def approx_active_stations(
 
 
 def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of station fill per country and day."""
+    """The estimated spread of station fill, in percent of docks, per country and day."""
     return sketches.fill_quantiles(*read_tables(spark, data_dir, "station_polls", "networks"))
 
 
 def approx_heavy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks with at least 2% of a day's live traffic."""
+    """The networks with at least 2% of a day's live traffic, and their message counts."""
     return sketches.heavy_networks(read_table(spark, data_dir, "station_polls"))

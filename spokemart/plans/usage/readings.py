@@ -3,22 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokemart.functions.numbers import plausible
-from spokemart.operators.ranking import first_per_key
+from spokemart.functions.numbers import plausible, total_docks
 from spokemart.schemas import STATION_KEY
 
+READING_KEY = (*STATION_KEY, "reported_at")
+
 
 def readings(polls: DataFrame) -> DataFrame:
     """One poll per station and report time: the one with the lowest `poll_id`.
 
     This drops repeated deliveries, and the repeats of a frozen feed even if their counters differ.
+    Rows with one `poll_id` are equal, so each column can be chosen on its own. That needs no sort,
+    and lets Spark skip the columns that a query does not use.
     """
-    timed = polls.where("reported_at IS NOT NULL")
-    return first_per_key(timed, [*STATION_KEY, "reported_at"], "poll_id")
+    values = [name for name in polls.columns if name not in READING_KEY]
+    return (
+        polls.where(F.isnotnull("reported_at"))
+        .groupBy(*READING_KEY)
+        .agg(*[F.min_by(name, "poll_id").alias(name) for name in values])
+    )
 
 
 def fill_readings(polls: DataFrame) -> DataFrame:
     """The readings that tell how full a station is, with its number of `docks`, used or not."""
-    sized = readings(polls).selectExpr("*", "bigint(free_bikes) + empty_slots AS docks")
-    return sized.where(f"{plausible('free_bikes')} AND empty_slots >= 0 AND docks > 0")
+    return (
+        readings(polls)
+        .withColumn("docks", total_docks("free_bikes", "empty_slots"))
+        .where(plausible("free_bikes") & (F.col("empty_slots") >= 0) & (F.col("docks") > 0))
+    )

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
 from spokemart.functions.numbers import percent
 from spokemart.functions.times import utc_day
 from spokemart.operators.joins import lookup
@@ -15,9 +14,11 @@ from spokemart.operators.ranking import top_per_key
 from spokemart.plans.ingest.records import conform_stations
 from spokemart.plans.mart.build import network_countries
 from spokemart.plans.usage.readings import fill_readings
+from spokemart.schemas import STATION_KEY
 from spokemart.storage.tables import Table
 
-STATION_SKETCHES = {"country": "string", "load_date": "date", "records": "bigint", "sketch": "binary"}
+SKETCHES = {"country": "string", "load_date": "date", "records": "bigint", "sketch": "binary"}
+QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -26,51 +27,49 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def sketch_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, STATION_SKETCHES, part_by="load_date")
+    """The stored sketches, in one folder per load."""
+    return Table(spark, path, SKETCHES, part_by="load_date")
 
 
 def write_station_sketches(table: Table, station_records: DataFrame, networks: DataFrame) -> None:
     """Store a sketch of the distinct stations per country for each load, replacing earlier ones."""
-    hashed = conform_stations(station_records).selectExpr(
-        "network_id", "load_date", "xxhash64(network_id, station_id) AS station"
-    )
+    hashed = conform_stations(station_records).withColumn("station", F.xxhash64(*STATION_KEY))
+    sketch = F.hll_sketch_agg("station", _SKETCH_BITS)
     sketches = (
         lookup(hashed, network_countries(networks), ["network_id"])
         .groupBy("country", "load_date")
-        .agg(*exprs("count(*) AS records", f"hll_sketch_agg(station, {_SKETCH_BITS}) AS sketch"))
+        .agg(F.count("*").alias("records"), sketch.alias("sketch"))
     )
     table.replace(sketches, table.parts_of(station_records))
 
 
 def active_stations(sketches: DataFrame) -> DataFrame:
     """Estimated distinct stations per country in each load, and in all loads up to it."""
-    so_far = "hll_union_agg(sketch) OVER (PARTITION BY country ORDER BY load_date)"
-    return sketches.selectExpr(
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("country").orderBy("load_date"))
+    return sketches.select(
         "country",
         "load_date",
         "records",
-        "hll_sketch_estimate(sketch) AS stations",
-        f"hll_sketch_estimate({so_far}) AS stations_to_date",
+        _estimate(F.col("sketch")).alias("stations"),
+        _estimate(so_far).alias("stations_to_date"),
     )
 
 
 def stations_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """Estimated distinct stations per country over a range of loads, both ends included."""
     countries = sketches.where(F.col("load_date").between(first, last)).groupBy("country")
-    return countries.agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS stations"))
+    return countries.agg(_estimate(F.hll_union_agg("sketch")).alias("stations"))
 
 
 def fill_quantiles(polls: DataFrame, networks: DataFrame) -> DataFrame:
     """Estimated 10th, 50th and 90th percentile of station fill, per country and UTC day."""
-    fills = fill_readings(polls).selectExpr(
-        "network_id", f"{utc_day('reported_at')} AS day", f"{percent('free_bikes', 'docks')} AS fill"
-    )
-    quantiles = f"percentile_approx(fill, array(0.1D, 0.5D, 0.9D), {_QUANTILE_ACCURACY}) AS p"
+    fill = percent("free_bikes", "docks")
+    estimates = F.percentile_approx(fill, list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
     return (
-        lookup(fills, network_countries(networks), ["network_id"])
-        .groupBy("country", "day")
-        .agg(*exprs("count(*) AS readings", quantiles))
-        .selectExpr("country", "day", "readings", "p[0] AS p10", "p[1] AS p50", "p[2] AS p90")
+        lookup(fill_readings(polls), network_countries(networks), ["network_id"])
+        .groupBy("country", utc_day("reported_at").alias("day"))
+        .agg(F.count("*").alias("readings"), *quantiles)
     )
 
 
@@ -78,17 +77,25 @@ def heavy_networks(polls: DataFrame, min_percent: int = 2) -> DataFrame:
     """The networks that sent at least `min_percent` of a UTC day's messages, repeats included.
 
     Counts add up within each task before the shuffle, so exact ones cost no more than a sketch.
-    Each day's total is counted in the same pass, as the subtotal of a rollup.
+    Each day's total is counted in the same pass, as a subtotal with a null network.
     """
-    days = polls.selectExpr(f"{utc_day('received_at')} AS day", "network_id")
-    networks = days.groupBy("day", "network_id").count()
-    counts = networks.groupingSets([["day", "network_id"], ["day"]], "day", "network_id").agg(
-        *exprs("sum(count) AS messages", "grouping(network_id) = 1 AS is_total")
+    counts = (
+        polls.groupBy(utc_day("received_at").alias("day"), "network_id")
+        .count()
+        .groupingSets([["day", "network_id"], ["day"]], "day", "network_id")
+        .agg(F.sum("count").alias("messages"))
     )
     # No more than 100 / min_percent networks can qualify, and the total ranks above them all.
-    leaders = top_per_key(counts, ["day"], "messages DESC, network_id", 100 // min_percent + 1)
+    places = 100 // min_percent + 1
+    is_heavy = F.col("messages") * 100 >= F.col("day_messages") * min_percent
     return (
-        leaders.selectExpr("*", "max(messages) OVER (PARTITION BY day) AS day_messages")
-        .where(f"NOT is_total AND messages * 100 >= day_messages * {min_percent:d}")
-        .select("day", "network_id", "messages", "day_messages")
+        top_per_key(counts, ["day"], [F.desc("messages"), "network_id"], places)
+        .withColumn("day_messages", F.max("messages").over(Window.partitionBy("day")))
+        .where(F.isnotnull("network_id") & is_heavy)
+        .drop("place")
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged also goes by the order of its input, so it is merged first."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -6,123 +6,129 @@ overlap. Neither a long history nor one very talkative station ends up in a sing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from spokemart.functions import exprs
-from spokemart.functions.numbers import percent, plausible
-from spokemart.functions.times import DAY_S, DAY_US, HOUR_S, HOUR_US, SECOND_US, utc_day
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokemart.functions.numbers import floor_div, percent, plausible
+from spokemart.functions.times import (
+    DAY_S,
+    DAY_US,
+    HOUR_S,
+    HOUR_US,
+    SECOND_US,
+    date_of_day,
+    seconds_between,
+    utc_day,
+)
 from spokemart.operators.joins import lookup
 from spokemart.operators.series import over_slice, sliced, trailing_median
-from spokemart.plans.ingest.records import kept_stations
-from spokemart.plans.mart.build import flatten_extra
+from spokemart.plans.history.versions import tracked_values
 from spokemart.plans.usage.readings import readings
 from spokemart.schemas import STATION_KEY
 
-_IN_ORDER = over_slice(STATION_KEY, "reported_at")
-
 
 def daily_turnover(polls: DataFrame, max_gap_s: int = 3 * HOUR_S) -> DataFrame:
     """Bikes taken and returned per station and UTC day, from the steps between close readings."""
-    counted = readings(polls).where(plausible("free_bikes"))
-    gap_us = f"unix_micros(reported_at) - unix_micros(lag(reported_at) {_IN_ORDER})"
-    step = f"IF({gap_us} <= {max_gap_s * SECOND_US}, free_bikes - lag(free_bikes) {_IN_ORDER}, 0)"
-    steps = sliced(counted, "reported_at", back_s=max_gap_s).selectExpr("*", f"{step} AS step")
-    totals = exprs(
-        "date_from_unix_date(int(slice)) AS day",
-        "count(*) AS readings",
-        "sum(greatest(-step, 0)) AS taken",
-        "sum(greatest(step, 0)) AS returned",
-        "min(free_bikes) AS min_bikes",
-        "max(free_bikes) AS max_bikes",
+    in_order = over_slice(STATION_KEY, "reported_at")
+    gap_s = seconds_between(F.lag("reported_at").over(in_order), "reported_at")
+    step = F.when(gap_s <= max_gap_s, F.col("free_bikes") - F.lag("free_bikes").over(in_order))
+    return (
+        sliced(readings(polls).where(plausible("free_bikes")), "reported_at", back_s=max_gap_s)
+        .withColumn("step", step)
+        .where("own")
+        .groupBy(*STATION_KEY, "slice")
+        .agg(
+            date_of_day(F.col("slice")).alias("day"),
+            F.count("*").alias("readings"),
+            F.sum(F.greatest(-F.col("step"), F.lit(0))).alias("taken"),
+            F.sum(F.greatest("step", F.lit(0))).alias("returned"),
+            F.min("free_bikes").alias("min_bikes"),
+            F.max("free_bikes").alias("max_bikes"),
+        )
+        .drop("slice")
     )
-    return steps.where("own").groupBy(*STATION_KEY, "slice").agg(*totals).drop("slice")
 
 
 def service_levels(polls: DataFrame, hold_s: int = 2 * HOUR_S) -> DataFrame:
     """Per network and UTC day, the seconds its stations were observed, empty and full."""
-    periods = _held(readings(polls).where(plausible("free_bikes")), hold_s)
-    days = periods.selectExpr(
-        "*", f"explode(sequence(slice, {_floor_div('end_us - 1', DAY_US)})) AS day_number"
-    )
-    held_us = f"least(end_us, (day_number + 1) * {DAY_US}) - greatest(start_us, day_number * {DAY_US})"
-    pieces = days.selectExpr(
-        "*", "date_from_unix_date(int(day_number)) AS day", f"({held_us}) / 1e6 AS held_s"
-    )
-    return pieces.groupBy("network_id", "day").agg(
-        *exprs(
-            "sum(held_s) AS covered_s",
-            "sum(IF(free_bikes = 0, held_s, 0)) AS empty_s",
-            "sum(IF(empty_slots = 0, held_s, 0)) AS full_s",
-            "sum(free_bikes * held_s) / sum(held_s) AS mean_bikes",
+    day, held_s = F.col("day"), F.col("held_s")
+    held_us = F.least("end_us", (day + 1) * DAY_US) - F.greatest("start_us", day * DAY_US)
+    return (
+        _held(readings(polls).where(plausible("free_bikes")), hold_s)
+        .withColumn("day", F.explode(F.sequence("slice", floor_div(F.col("end_us") - 1, DAY_US))))
+        .withColumn("held_s", held_us / SECOND_US)
+        .groupBy("network_id", date_of_day(day).alias("day"))
+        .agg(
+            F.sum(held_s).alias("covered_s"),
+            F.sum(F.when(F.col("free_bikes") == 0, held_s).otherwise(0)).alias("empty_s"),
+            F.sum(F.when(F.col("empty_slots") == 0, held_s).otherwise(0)).alias("full_s"),
+            (F.sum(F.col("free_bikes") * held_s) / F.sum(held_s)).alias("mean_bikes"),
         )
     )
 
 
 def hourly_status(polls: DataFrame, hold_s: int = 6 * HOUR_S) -> DataFrame:
-    """Each station's status at every full UTC hour for which it has a reading under `hold_s` old."""
-    periods = _held(readings(polls).where("free_bikes IS NOT NULL"), hold_s)
-    first, last = f"{_floor_div('start_us - 1', HOUR_US)} + 1", _floor_div("end_us - 1", HOUR_US)
-    hours = periods.where(f"{first} <= {last}").selectExpr(
-        "*", f"explode(sequence({first}, {last})) AS hour"
-    )
-    return hours.selectExpr(
-        *STATION_KEY,
-        f"timestamp_micros(hour * {HOUR_US}) AS hour_start",
-        "reported_at",
-        "free_bikes",
-        "empty_slots",
-        f"hour * {HOUR_US} - start_us >= {HOUR_US} AS carried",
+    """Each station's status at every full UTC hour for which a reading is under `hold_s` old."""
+    first_hour = floor_div(F.col("start_us") - 1, HOUR_US) + 1
+    last_hour = floor_div(F.col("end_us") - 1, HOUR_US)
+    hour_us = F.col("hour") * HOUR_US
+    return (
+        _held(readings(polls).where(F.isnotnull("free_bikes")), hold_s)
+        .where(first_hour <= last_hour)
+        .withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+        .select(
+            *STATION_KEY,
+            F.timestamp_micros(hour_us).alias("hour_start"),
+            "reported_at",
+            "free_bikes",
+            "empty_slots",
+            (hour_us - F.col("start_us") >= HOUR_US).alias("carried"),
+        )
     )
 
 
 def counter_spikes(
     polls: DataFrame, jump: int = 50, span_s: int = DAY_S, min_history: int = 6
 ) -> DataFrame:
-    """The readings that differ by more than `jump` from the station's median over the span before."""
-    counted = readings(polls).where("free_bikes IS NOT NULL")
+    """The readings more than `jump` away from the station's median over the span before."""
     columns = ("poll_id", *STATION_KEY, "reported_at", "free_bikes")
-    slices = sliced(counted.select(*columns), "reported_at", back_s=span_s)
+    counted = readings(polls).where(F.isnotnull("free_bikes")).select(*columns)
     # A median lies between the extremes, so calm slices, nearly all of them, need none.
-    whole = "OVER (PARTITION BY network_id, station_id, slice)"
-    spread = f"bigint(max(free_bikes) {whole}) - min(free_bikes) {whole} AS spread"
-    restless = slices.selectExpr("*", spread).where(f"spread > {jump:d}")
+    bikes, whole_slice = F.col("free_bikes"), Window.partitionBy(*STATION_KEY, "slice")
+    spread = F.max(bikes).over(whole_slice).cast("bigint") - F.min(bikes).over(whole_slice)
+    restless = (
+        sliced(counted, "reported_at", back_s=span_s)
+        .withColumn("spread", spread)
+        .where(F.col("spread") > jump)
+    )
     return (
         trailing_median(restless, STATION_KEY, "reported_at", "free_bikes", span_s)
-        .where(f"history >= {min_history:d} AND abs(free_bikes - median) > {jump:d}")
-        .selectExpr(*columns, "history", "median AS median_bikes")
+        .where((F.col("history") >= min_history) & (F.abs(bikes - F.col("median")) > jump))
+        .select(*columns, "history", F.col("median").alias("median_bikes"))
     )
 
 
 def readings_as_of_load(polls: DataFrame, station_records: DataFrame) -> DataFrame:
     """Each reading with the name and capacity from the station's latest load up to its UTC day."""
-    loads = flatten_extra(kept_stations(station_records)).selectExpr(
-        *STATION_KEY,
-        "load_date",
-        "lead(load_date) OVER (PARTITION BY network_id, station_id ORDER BY load_date) AS next_load",
-        "trim(name) AS station_name",
-        "slots",
-    )
-    dated = readings(polls).selectExpr("*", f"{utc_day('reported_at')} AS day")
-    in_force = "load_date <= day AND (next_load IS NULL OR day < next_load)"
-    return lookup(dated, loads, STATION_KEY, "left", in_force).selectExpr(
+    by_load = Window.partitionBy(*STATION_KEY).orderBy("load_date")
+    loads = tracked_values(station_records).withColumn("until", F.lead("load_date").over(by_load))
+    dated = readings(polls).withColumn("day", utc_day("reported_at"))
+    day, until = F.col("day"), F.col("until")
+    in_force = (F.col("load_date") <= day) & (until.isNull() | (day < until))
+    return lookup(dated, loads, STATION_KEY, "left", in_force).select(
         "poll_id",
         *STATION_KEY,
         "free_bikes",
         "load_date",
-        "station_name",
+        F.col("name").alias("station_name"),
         "slots",
-        f"IF(slots > 0, {percent('free_bikes', 'slots')}, NULL) AS fill_pct",
+        F.when(F.col("slots") > 0, percent("free_bikes", "slots")).alias("fill_pct"),
     )
 
 
 def _held(chosen: DataFrame, hold_s: int) -> DataFrame:
-    """Add the period, `start_us` to `end_us`, for which a reading stands: until the next, if soon."""
-    start, following = "unix_micros(reported_at)", f"unix_micros(lead(reported_at) {_IN_ORDER})"
-    periods = sliced(chosen, "reported_at", ahead_s=hold_s).selectExpr(
-        "*", f"{start} AS start_us", f"least({following}, {start} + {hold_s * SECOND_US}) AS end_us"
-    )
-    return periods.where("own")
-
-
-def _floor_div(number: str, divisor: int) -> str:
-    return f"(({number}) - pmod({number}, {divisor})) DIV {divisor}"
+    """Add the period, `start_us` to `end_us`, for which a reading stands: at most `hold_s`."""
+    start_us = F.unix_micros("reported_at")
+    next_us = F.lead(start_us).over(over_slice(STATION_KEY, "reported_at"))
+    period = {"start_us": start_us, "end_us": F.least(next_us, start_us + hold_s * SECOND_US)}
+    return sliced(chosen, "reported_at", ahead_s=hold_s).withColumns(period).where("own")

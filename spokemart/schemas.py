@@ -37,6 +37,10 @@ STATIONS: Schema = {
     "extra": "string",
 }
 
+# The base tables with the date of the load that last supplied each row.
+DATED_NETWORKS: Schema = {**NETWORKS, "last_load": "date"}
+DATED_STATIONS: Schema = {**STATIONS, "last_load": "date"}
+
 # A station as feeds deliver it. Everything is text, because numbers may arrive quoted.
 RAW_STATION: Schema = {
     "id": "string",

@@ -37,7 +37,7 @@ def write_files(root: str, folder: str, batches: Batches) -> Batches:
 
 
 def read_unlisted_files(places: list[str], batches: Batches) -> Batches:
-    """Path and content of the empty and hidden files at each place whose index is in the input."""
+    """Path and content of the empty and hidden files at each place whose index is given."""
     for index in (index for batch in batches for index in batch["id"].to_pylist()):
         place = places[index]
         files, path = _open(place)
@@ -55,9 +55,9 @@ def read_unlisted_files(places: list[str], batches: Batches) -> Batches:
 
 
 def _hidden(name: str) -> bool:
-    """Whether Spark's file sources skip a file of this name."""
+    """Whether Spark's file sources skip a file of this name, or cannot open it."""
     underscored = name.startswith("_") and "=" not in name
-    return underscored or name.startswith(".") or name.endswith("._COPYING_")
+    return underscored or name.startswith(".") or name.endswith("._COPYING_") or ":" in name
 
 
 def _open(hadoop_path: str) -> tuple[fs.FileSystem, str]:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokemart.schemas import SNAPSHOT_FILES
@@ -48,10 +48,12 @@ def find_snapshots(spark: SparkSession, root: str) -> list[Snapshot]:
 
 
 def read_directory_files(spark: SparkSession, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The network directory of each snapshot, whether it came as one file or in pages."""
     return _read_files(spark, snapshots, [DIRECTORY_FILE, DIRECTORY_FOLDER])
 
 
 def read_station_files(spark: SparkSession, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """Every file in each snapshot's station folder, but not in folders below it."""
     return _read_files(spark, snapshots, [STATIONS_FOLDER])
 
 
@@ -63,12 +65,12 @@ def stream_station_files(spark: SparkSession, root: str, files_per_batch: int) -
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     # By default the source would ignore a late file whose modification time is a week old.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    files = reader.load(f"{root}/????-??-??/{STATIONS_FOLDER}")
-    return _as_text(files, F.expr("try_cast(element_at(split(path, '/'), -3) AS DATE)"))
+    files = _openable(reader.load(f"{root}/????-??-??/{STATIONS_FOLDER}"))
+    return _as_text(files, F.element_at(F.split("path", "/"), -3).try_cast("date"))
 
 
 def unlisted_station_files(spark: SparkSession, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The station files that Spark's sources pass over: empty ones and those named `_*` or `.*`."""
+    """The station files that Spark's sources miss: empty ones, and `_*`, `.*` and `*:*`."""
     return _read_files(spark, snapshots, [STATIONS_FOLDER], listed=False)
 
 
@@ -79,7 +81,11 @@ def restore_archive(files: DataFrame, root: str, folder: str) -> None:
     this brings them back for a replay. The executors write, and a repeated task does no harm.
     """
     target = Folder(files.sparkSession, root).path
-    named = files.selectExpr("string(snapshot_date) AS day", "file_name", "binary(body) AS content")
+    named = files.select(
+        F.col("snapshot_date").cast("string").alias("day"),
+        "file_name",
+        F.col("body").cast("binary").alias("content"),
+    )
     writing = named.mapInArrow(partial(file_tasks.write_files, target, folder), "files bigint")
     writing.write.format("noop").mode("append").save()
 
@@ -99,13 +105,20 @@ def _read_files(
         partial(file_tasks.read_unlisted_files, places), "path string, content binary"
     )
     if listed:
-        files = spark.read.format("binaryFile").load(places).select("path", "content").union(files)
+        files = _openable(spark.read.format("binaryFile").load(places)).union(files)
     day_of = F.create_map(*[F.lit(str(item)) for entry in days.items() for item in entry])
-    day = F.coalesce(day_of[F.expr("regexp_replace(path, '/[^/]*$', '')")], day_of[F.col("path")])
+    day = F.coalesce(day_of[F.regexp_replace("path", "/[^/]*$", "")], day_of[F.col("path")])
     return _as_text(files, day.cast("date"))
 
 
-def _as_text(files: DataFrame, day: F.Column) -> DataFrame:
-    return files.withColumn("snapshot_date", day).selectExpr(
-        "snapshot_date", "substring_index(path, '/', -1) AS file_name", "string(content) AS body"
+def _openable(files: DataFrame) -> DataFrame:
+    """Hadoop takes a colon in a file name for the end of a URI scheme, and fails on it."""
+    return files.where(~F.col("_metadata.file_path").rlike(":[^/]*$")).select("path", "content")
+
+
+def _as_text(files: DataFrame, day: Column) -> DataFrame:
+    return files.select(
+        day.alias("snapshot_date"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").cast("string").alias("body"),
     )

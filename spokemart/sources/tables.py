@@ -8,10 +8,12 @@ from spokemart.schemas import INPUT_TABLES, ddl
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table under its declared schema."""
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

@@ -9,23 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokemart.schemas import Schema, ddl
+from spokemart.schemas import Schema, ddl, struct_type
 from spokemart.storage.commits import CommitLog
 from spokemart.storage.folders import Folder, OwnFolder
 
 # A commit lists every part, so their number has to stay that of a folder listing.
 MAX_PARTS = 50_000
 
+_COMMITS = "_commits"
+
 Change = Callable[[DataFrame], DataFrame]
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    """An empty DataFrame with the given columns."""
-    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
-    return spark.range(1).selectExpr(*nulls).where("false")
+    """A DataFrame with the given columns that the optimiser knows to be empty."""
+    blank = spark.range(1).select(F.lit(None).cast(struct_type(schema)).alias("row"))
+    return blank.select("row.*").where(F.lit(False))
 
 
 class Table:
@@ -42,9 +44,22 @@ class Table:
         self.schema = schema
         self._part_by = part_by
         self._folder = Folder(spark, path)
-        self._log = CommitLog(spark, f"{path}/_commits")
+        self._log = CommitLog(spark, f"{path}/{_COMMITS}")
         self._written: dict[str, tuple[OwnFolder, str]] = {}
 
+    @classmethod
+    def bucketed(
+        cls, spark: SparkSession, path: str, schema: Schema, key: str, buckets: int | None = None
+    ) -> Table:
+        """A table divided by the hash of column `key`, so that a small change rewrites little.
+
+        An existing table keeps its buckets. Unless told otherwise, a new one gets as many as the
+        session has shuffle partitions, a number that is set to suit the size of the data.
+        """
+        _, commit = CommitLog(spark, f"{path}/{_COMMITS}").latest()
+        buckets = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
+        return cls(spark, path, schema, commit.get("part_by", f"pmod(xxhash64({key}), {buckets})"))
+
     def version(self) -> int:
         """The number of commits so far."""
         return self._log.last_number()
@@ -80,7 +95,7 @@ class Table:
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts to which the rows belong."""
-        found = rows.selectExpr(f"string({self._part_by})").distinct().take(MAX_PARTS + 1)
+        found = rows.select(self._part()).distinct().take(MAX_PARTS + 1)
         if len(found) > MAX_PARTS:
             raise ValueError(f"{self._part_by} divides the rows into more than {MAX_PARTS} parts.")
         return {part for (part,) in found}
@@ -113,19 +128,22 @@ class Table:
 
         What other runs wrote is never removed; `unused_folders` lists it.
         """
-        for path in self._written.keys() - self._recent_folders(keep):
+        for path in self._written.keys() - self._used_folders(keep):
             folder, name = self._written.pop(path)
             folder.remove(name)
 
-    def unused_folders(self, keep: int = 1) -> list[str]:
-        """The data folders that a retention job may remove while nobody is writing."""
+    def unused_folders(self, keep: int = 1, pinned: Collection[int] = ()) -> list[str]:
+        """The data folders that neither the last `keep` versions nor the `pinned` ones use.
+
+        A retention job may remove them while nobody is writing.
+        """
         stored = {
             f"{self._folder.path}/{write}/{name}"
             for write in self._folder.subfolders()
             if write.startswith("data-")
             for name in self._part_folders(write)
         }
-        return sorted(stored - self._recent_folders(keep))
+        return sorted(stored - self._used_folders(keep, pinned))
 
     def _write(
         self, rows: DataFrame, parts: Collection[str] | None, version: int, note: dict
@@ -137,7 +155,7 @@ class Table:
         if self._part_by is None:
             rows.write.parquet(target.path)
         else:
-            rows = rows.selectExpr("*", f"string({self._part_by}) AS part")
+            rows = rows.withColumn("part", self._part())
             if parts is not None:
                 rows = rows.where(F.col("part").isin(sorted(parts)))
             # Rebalancing gathers small parts in one file each and splits large ones among tasks.
@@ -157,9 +175,12 @@ class Table:
             raise ValueError(f"{self._folder.path} is divided by {commit['part_by']}.")
         return commit
 
+    def _part(self) -> Column:
+        return F.expr(self._part_by).cast("string")
+
     def _part_folders(self, write: str) -> list[str]:
         return [""] if self._part_by is None else self._folder.subfolders(write)
 
-    def _recent_folders(self, keep: int) -> set[str]:
-        versions = range(self.version(), 0, -1)[: max(keep, 1)]
-        return {path for version in versions for path in self.folders(version).values()}
+    def _used_folders(self, keep: int, pinned: Collection[int] = ()) -> set[str]:
+        recent = range(self.version(), 0, -1)[: max(keep, 1)]
+        return {path for version in {*recent, *pinned} for path in self.folders(version).values()}

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokemart.functions.times import instant, period_number, seconds_between
 from spokemart.operators.joins import lookup
 from spokemart.operators.series import sliced
 from spokemart.plans.ingest.records import accepted_stations
 from spokemart.schemas import STATION_KEY
-from spokemart.streaming.jobs import StreamJob, day_part, nearby_days
+from spokemart.session import side_by_side
+from spokemart.streaming.jobs import StreamJob, day_part, each_once, nearby_days
 from spokemart.streaming.polls import poll_columns
 
 # A record and a message are of the same moment if they are at most this far apart.
@@ -30,10 +32,8 @@ _PAIRS = {
 
 def both_sides(station_records: DataFrame, polls: DataFrame) -> DataFrame:
     """Two streams as the one that `SnapshotCrosscheck` follows, under a single checkpoint."""
-    records = accepted_stations(station_records).selectExpr(
-        "record_id", *STATION_KEY, f"{instant('timestamp')} AS recorded_at", "bikes"
-    )
-    return records.unionByName(polls.select(*_MESSAGES), allowMissingColumns=True)
+    records = accepted_stations(station_records).withColumn("recorded_at", instant("timestamp"))
+    return records.select(*_RECORDS).unionByName(polls.select(*_MESSAGES), allowMissingColumns=True)
 
 
 class SnapshotCrosscheck(StreamJob):
@@ -48,10 +48,12 @@ class SnapshotCrosscheck(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        record_days, message_days = (
-            table.merge(batch.where(f"{time} IS NOT NULL"), lambda rows: rows.distinct())
-            for table, time in ((self._records, "recorded_at"), (self._messages, "reported_at"))
-        )
+        with self._landed(batch) as arrived:
+            record_days, message_days = side_by_side(
+                self.spark,
+                lambda: self._records.merge(arrived.where(F.isnotnull("recorded_at")), each_once),
+                lambda: self._messages.merge(arrived.where(F.isnotnull("reported_at")), each_once),
+            )
         # A pair can straddle midnight.
         days = record_days | nearby_days(message_days, -1, 1)
         pairs = _match(self._records.read(days), self._messages.read(nearby_days(days, -1, 1)))
@@ -62,12 +64,13 @@ class SnapshotCrosscheck(StreamJob):
 
 
 def _match(records: DataFrame, messages: DataFrame) -> DataFrame:
-    """Join on station and time slice, so a record meets about twice the messages that it matches."""
-    length = 2 * SAME_MOMENT_S
-    reaching = sliced(records, "recorded_at", SAME_MOMENT_S, SAME_MOMENT_S, length)
-    placed = messages.selectExpr("*", f"{period_number('reported_at', length)} AS slice")
-    gap = seconds_between("recorded_at", "reported_at")
-    close = f"abs({gap}) <= {SAME_MOMENT_S}"
-    return lookup(placed, reaching, [*STATION_KEY, "slice"], condition=close).selectExpr(
-        "*", f"{gap} AS gap_s", "bikes AS snapshot_bikes", "free_bikes AS live_bikes"
+    """Join on station and time slice, so a record meets about twice the messages it matches."""
+    length_s = 2 * SAME_MOMENT_S
+    reaching = sliced(records, "recorded_at", SAME_MOMENT_S, SAME_MOMENT_S, length_s)
+    placed = messages.withColumn("slice", period_number("reported_at", length_s))
+    gap_s = seconds_between("recorded_at", "reported_at")
+    return (
+        lookup(placed, reaching, ["slice", *STATION_KEY], condition=F.abs(gap_s) <= SAME_MOMENT_S)
+        .withColumn("gap_s", gap_s)
+        .withColumnsRenamed({"bikes": "snapshot_bikes", "free_bikes": "live_bikes"})
     )

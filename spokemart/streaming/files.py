@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokemart.functions.keys import bucket_of
 from spokemart.functions.times import instant
 from spokemart.operators.ranking import first_per_key
-from spokemart.plans.ingest.files import DAMAGED, FILE_ORDER, unwrap_stations
+from spokemart.plans.ingest.files import DAMAGED, FILE, FILE_ORDER, unwrap_stations
 from spokemart.schemas import STATION_KEY
+from spokemart.session import side_by_side
 from spokemart.sources.snapshots import find_snapshots, stream_station_files, unlisted_station_files
-from spokemart.storage.scratch import materialize, scratch_folder
-from spokemart.streaming.jobs import StreamJob
+from spokemart.storage.tables import Table
+from spokemart.streaming.jobs import StreamJob, each_once
 
 _CURRENT = {
     "network_id": "string",
@@ -24,7 +25,8 @@ _CURRENT = {
     "bikes": "int",
     "free": "int",
 }
-_FILE = {"snapshot_date": "date", "file_name": "string"}
+_STORED = {**_CURRENT, "file_name": "string", "pos": "int"}
+_QUARANTINE = {"snapshot_date": "date", "file_name": "string", "fate": "string"}
 
 
 class CurrentStations(StreamJob):
@@ -34,32 +36,39 @@ class CurrentStations(StreamJob):
     time. A batch rewrites only the buckets of its own networks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, snapshots_dir: str, buckets: int = 8) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, snapshots_dir: str, buckets: int | None = None
+    ) -> None:
         super().__init__(spark, path)
         self._snapshots_dir = snapshots_dir
-        self._stations = self._table(
-            "stations", {**_CURRENT, **_FILE, "pos": "int"}, bucket_of("network_id", buckets)
-        )
-        self.quarantine = self._table("quarantine", {**_FILE, "status": "string"}, "snapshot_date")
+        self._stations = Table.bucketed(spark, f"{path}/stations", _STORED, "network_id", buckets)
+        self._tables.append(self._stations)
+        self.quarantine = self._table("quarantine", _QUARANTINE, "snapshot_date")
 
     def watch(self, files_per_batch: int = 100_000) -> DataFrame:
         """The stream of files that this job follows."""
         return stream_station_files(self.spark, self._snapshots_dir, files_per_batch)
 
     def apply(self, batch: DataFrame) -> None:
-        unlisted = unlisted_station_files(self.spark, find_snapshots(self.spark, self._snapshots_dir))
-        files = unlisted.join(self.quarantine.read(), list(_FILE), "left_anti").union(batch)
-        elements = unwrap_stations(files).selectExpr(
-            "* EXCEPT (timestamp, extra)", f"{instant('timestamp')} AS timestamp"
-        )
-        landing = scratch_folder(self.spark, "batch")
-        landed = materialize(elements, landing)
-        self.quarantine.merge(landed.where(DAMAGED), lambda rows: rows.distinct())
-        self._stations.merge(
-            landed.where("fate = 'accepted'"),
-            lambda rows: first_per_key(rows, STATION_KEY, f"snapshot_date DESC, {FILE_ORDER}"),
-        )
-        landing.remove()
+        elements = unwrap_stations(self._overlooked_files().union(batch))
+        timed = elements.withColumn("timestamp", instant("timestamp")).select(*_STORED, "fate")
+        fate = F.col("fate")
+        with self._landed(timed) as landed:
+            side_by_side(
+                self.spark,
+                lambda: self.quarantine.merge(landed.where(fate.isin(*DAMAGED)), each_once),
+                lambda: self._stations.merge(landed.where(fate == "accepted"), _newest),
+            )
 
     def result(self) -> DataFrame:
         return self._stations.read().select(*_CURRENT)
+
+    def _overlooked_files(self) -> DataFrame:
+        """The files that a stream never delivers, unless they are in quarantine already."""
+        snapshots = find_snapshots(self.spark, self._snapshots_dir)
+        unlisted = unlisted_station_files(self.spark, snapshots)
+        return unlisted.join(self.quarantine.read(), list(FILE), "left_anti")
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, STATION_KEY, [F.desc("snapshot_date"), *FILE_ORDER])

@@ -2,8 +2,8 @@
 
 Polls arrive days late and some clocks are years off, yet none may be dropped. That rules out
 watermarks, and without them Spark's state store would keep every reading for ever. So these jobs
-keep their state in tables divided by day. A batch reads and rewrites only the days it has rows for,
-and the rest of the history costs nothing.
+keep their messages in tables divided by day, of which a batch reads and rewrites only the days that
+it has rows for.
 
 Every merge gives the same table however often a row is added, and in whatever order. Spark replays
 a batch that was cut short, so together with its checkpoint no row is lost or counted twice.
@@ -12,13 +12,15 @@ a batch that was cut short, so together with its checkpoint no row is lost or co
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spokemart.functions.times import DAY_S, period_number
+from spokemart.functions.times import DAY_S
 from spokemart.schemas import Schema
+from spokemart.storage.scratch import materialize, scratch_folder
 from spokemart.storage.tables import Table
 
 # Days this far apart share a part, which bounds the number of parts however wrong the clocks are.
@@ -29,7 +31,7 @@ _VERSIONS_KEPT = 10
 
 def day_part(timestamp: str) -> str:
     """SQL for the table part that holds a timestamp's UTC day."""
-    return f"pmod({period_number(timestamp, DAY_S)}, {_DAY_PARTS})"
+    return f"pmod(floor(unix_seconds({timestamp}) / {DAY_S}), {_DAY_PARTS})"
 
 
 def nearby_days(parts: Collection[str], *shifts: int) -> set[str]:
@@ -37,6 +39,11 @@ def nearby_days(parts: Collection[str], *shifts: int) -> set[str]:
     return {str((int(part) + shift) % _DAY_PARTS) for part in parts for shift in (0, *shifts)}
 
 
+def each_once(rows: DataFrame) -> DataFrame:
+    """The merge rule for rows that are the same only if they are equal."""
+    return rows.distinct()
+
+
 class StreamJob(ABC):
     """Tables under one folder, and how a batch changes them. A new job on the folder resumes."""
 
@@ -78,6 +85,15 @@ class StreamJob(ABC):
         self._tables.append(Table(self.spark, f"{self._path}/{name}", schema, part_by))
         return self._tables[-1]
 
+    @contextmanager
+    def _landed(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Rows that are costly to compute, as a working table that lasts for the block."""
+        folder = scratch_folder(self.spark, "batch")
+        try:
+            yield materialize(rows, folder)
+        finally:
+            folder.remove()
+
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
         self.apply(batch)
         for table in self._tables:

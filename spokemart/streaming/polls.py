@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokemart.functions import exprs
+from spokemart.functions.columns import sums
 from spokemart.functions.numbers import not_depot
 from spokemart.functions.times import HOUR_S, seconds_between, utc_hour
 from spokemart.operators.joins import lookup
@@ -12,13 +13,15 @@ from spokemart.operators.ranking import first_per_key, upsert
 from spokemart.plans.mart.build import network_countries
 from spokemart.plans.usage.readings import readings
 from spokemart.schemas import POLLS, STATION_KEY, Schema
-from spokemart.streaming.jobs import StreamJob, day_part, nearby_days
+from spokemart.session import side_by_side
+from spokemart.streaming.jobs import StreamJob, day_part, each_once, nearby_days
 
 # A message is late if it arrives more than this long after the time it reports.
 LATE_AFTER_S = HOUR_S
 
 
 def poll_columns(*names: str) -> Schema:
+    """The named columns of a poll, with their types."""
     return {name: POLLS[name] for name in names}
 
 
@@ -31,8 +34,12 @@ class CleanReadings(StreamJob):
         self.quarantine = self._table("quarantine", POLLS, day_part("received_at"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.quarantine.merge(batch.where("reported_at IS NULL"), lambda polls: polls.distinct())
-        self._readings.merge(batch.where("reported_at IS NOT NULL"), readings)
+        untimed = F.isnull("reported_at")
+        side_by_side(
+            self.spark,
+            lambda: self._readings.merge(batch.where(~untimed), readings),
+            lambda: self.quarantine.merge(batch.where(untimed), each_once),
+        )
 
     def result(self) -> DataFrame:
         return self._readings.read()
@@ -44,25 +51,28 @@ class LatestStatus(StreamJob):
     This state is one row per station and does not grow with time, so Spark's state store holds it.
     """
 
-    _STATUS = poll_columns("poll_id", "reported_at", "free_bikes", "empty_slots", "ebikes", "renting")
+    _STATUS = ("poll_id", "reported_at", "free_bikes", "empty_slots", "ebikes", "renting")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        columns = {**poll_columns(*STATION_KEY), **self._STATUS, "last_received_at": "timestamp"}
+        columns = {**poll_columns(*STATION_KEY, *self._STATUS), "last_received_at": "timestamp"}
         self._status = self._table("status", columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Inverting the bits reverses the order of ids, so the lowest wins among equal times.
-        newest = f"max_by(struct({', '.join(self._STATUS)}), struct(reported_at, ~poll_id))"
+        recency = F.struct("reported_at", F.bitwise_not("poll_id"))
         return (
-            stream.where("reported_at IS NOT NULL")
+            stream.where(F.isnotnull("reported_at"))
             .groupBy(*STATION_KEY)
-            .agg(*exprs(f"{newest} AS newest", "max(received_at) AS last_received_at"))
+            .agg(
+                F.max_by(F.struct(*self._STATUS), recency).alias("newest"),
+                F.max("received_at").alias("last_received_at"),
+            )
             .select(*STATION_KEY, "newest.*", "last_received_at")
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self._status.update(lambda stored: upsert(stored, batch, STATION_KEY, "poll_id"))
+        self._status.update(lambda stored: upsert(stored, batch, STATION_KEY))
 
     def result(self) -> DataFrame:
         return self._status.read()
@@ -72,39 +82,35 @@ class CountryAvailability(StreamJob):
     """Bikes and docks per country and UTC hour, from each station's last reading in that hour."""
 
     _LAST = poll_columns("poll_id", *STATION_KEY, "reported_at", "free_bikes", "empty_slots")
-    _TOTALS = {
-        "hour_start": "timestamp",
-        "country": "string",
-        **dict.fromkeys(("stations", "empty_stations", "free_bikes", "empty_slots"), "bigint"),
-    }
+    _TOTALS = ("stations", "empty_stations", "free_bikes", "empty_slots")
+    _HOURS = {"hour_start": "timestamp", "country": "string", **dict.fromkeys(_TOTALS, "bigint")}
 
     def __init__(self, spark: SparkSession, path: str, networks: DataFrame) -> None:
         super().__init__(spark, path)
         self._countries = network_countries(networks)
         self._station_hours = self._table("station_hours", self._LAST, day_part("reported_at"))
-        self._country_hours = self._table("country_hours", self._TOTALS, day_part("hour_start"))
+        self._country_hours = self._table("country_hours", self._HOURS, day_part("hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("reported_at IS NOT NULL").select(*self._LAST)
+        return stream.where(F.isnotnull("reported_at")).select(*self._LAST)
 
     def apply(self, batch: DataFrame) -> None:
-        hour = utc_hour("reported_at")
+        hour, last_first = utc_hour("reported_at"), [F.desc("reported_at"), "poll_id"]
         days = self._station_hours.merge(
-            batch, lambda polls: first_per_key(polls, [*STATION_KEY, hour], "reported_at DESC, poll_id")
+            batch, lambda polls: first_per_key(polls, [hour, *STATION_KEY], last_first)
         )
-        public = self._station_hours.read(days).where(not_depot("free_bikes"))
-        totals = (
-            lookup(public, self._countries, ["network_id"])
-            .groupBy(*exprs(f"{hour} AS hour_start", "country"))
+        network_hours = (
+            self._station_hours.read(days)
+            .where(not_depot("free_bikes"))
+            .groupBy("network_id", hour.alias("hour_start"))
             .agg(
-                *exprs(
-                    "count(*) AS stations",
-                    "count_if(free_bikes = 0) AS empty_stations",
-                    "sum(free_bikes) AS free_bikes",
-                    "sum(empty_slots) AS empty_slots",
-                )
+                F.count("*").alias("stations"),
+                F.count_if(F.col("free_bikes") == 0).alias("empty_stations"),
+                *sums("free_bikes", "empty_slots"),
             )
         )
+        placed = lookup(network_hours, self._countries, ["network_id"])
+        totals = placed.groupBy("hour_start", "country").agg(*sums(*self._TOTALS))
         self._country_hours.replace(totals, days)
 
     def result(self) -> DataFrame:
@@ -133,24 +139,22 @@ class FeedHealth(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         # The last windows of a day reach into the next.
-        days = nearby_days(self._messages.merge(batch, lambda polls: polls.distinct()), -1)
-        delay = seconds_between("reported_at", "received_at")
-        hours = (
+        days = nearby_days(self._messages.merge(batch, each_once), -1)
+        delay_s = seconds_between("reported_at", "received_at")
+        # Counting by hour first means that hours, not messages, are repeated for their windows.
+        windows = (
             self._messages.read(nearby_days(days, 1))
-            .groupBy(*exprs("network_id", f"{utc_hour('received_at')} AS hour"))
+            .groupBy("network_id", utc_hour("received_at").alias("hour"))
             .agg(
-                *exprs(
-                    "count(*) AS messages",
-                    "count_if(reported_at IS NULL) AS untimed",
-                    "count_if(free_bikes IS NULL) AS without_bikes",
-                    f"count_if({delay} > {LATE_AFTER_S}) AS late",
-                    f"max({delay}) AS max_delay_s",
-                )
+                F.count("*").alias("messages"),
+                F.count_if(F.isnull("reported_at")).alias("untimed"),
+                F.count_if(F.isnull("free_bikes")).alias("without_bikes"),
+                F.count_if(delay_s > LATE_AFTER_S).alias("late"),
+                F.max(delay_s).alias("max_delay_s"),
             )
-        )
-        sums = [f"sum({name}) AS {name}" for name in self._COUNTS]
-        windows = hours.groupBy(*exprs("network_id", "window(hour, '3 hours', '1 hour')")).agg(
-            *exprs("window.start AS window_start", *sums, "max(max_delay_s) AS max_delay_s")
+            .groupBy("network_id", F.window("hour", "3 hours", "1 hour"))
+            .agg(*sums(*self._COUNTS), F.max("max_delay_s").alias("max_delay_s"))
+            .withColumn("window_start", F.col("window.start"))
         )
         self._windows.replace(windows, days)
 

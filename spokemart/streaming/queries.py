@@ -1,6 +1,8 @@
 """Entry points that run a streaming job until it has caught up, and return its table.
 
-Called again with the same `output_dir`, a job resumes and reads only what is new.
+Called again with the same `output_dir`, a job resumes and reads only what is new. No row is dropped
+for being late, and neither arrival order, batch borders nor restarts show in a result. To keep a
+job running, create it yourself and call its `start`.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ from spokemart.streaming.runs import EmptySpells, ReportingSessions
 def stream_station_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The current stations, from the archived station files landing in a watched folder."""
+    """The current stations, from the archived station files landing in a watched folder.
+
+    A late file of an older snapshot never overwrites a newer one. Damaged files are quarantined.
+    """
     output = output_folder(spark, output_dir)
     watched = restore_snapshots(spark, data_dir, "station_files", root=f"{output}/snapshots")
     job = CurrentStations(spark, f"{output}/current_stations", watched)
@@ -29,7 +34,10 @@ def stream_station_files(
 def stream_dedup_polls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The live feed without repeated deliveries and frozen repeats."""
+    """The live feed without repeats: per station and report time, the poll with the lowest id.
+
+    Polls without a report time are quarantined.
+    """
     job = CleanReadings(spark, f"{output_folder(spark, output_dir)}/clean_readings")
     return job.catch_up(_polls(spark, data_dir))
 
@@ -37,7 +45,7 @@ def stream_dedup_polls(
 def stream_latest_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each station's newest status."""
+    """Each station's newest status by report time, and when the station was last heard from."""
     job = LatestStatus(spark, f"{output_folder(spark, output_dir)}/latest_status")
     return job.catch_up(_polls(spark, data_dir))
 
@@ -45,7 +53,10 @@ def stream_latest_status(
 def stream_country_availability(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Hourly totals of bikes and docks per country."""
+    """The bikes-and-docks card, live: hourly totals per country, without depots.
+
+    Each station counts once per hour, with its last reading. Late rows correct their own hour.
+    """
     path = f"{output_folder(spark, output_dir)}/country_availability"
     job = CountryAvailability(spark, path, read_table(spark, data_dir, "networks"))
     return job.catch_up(_polls(spark, data_dir))
@@ -54,7 +65,7 @@ def stream_country_availability(
 def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Missing values and late arrivals in each network's feed, over sliding windows."""
+    """Missing values and late arrivals in each network's feed, over sliding three-hour windows."""
     job = FeedHealth(spark, f"{output_folder(spark, output_dir)}/feed_health")
     return job.catch_up(_polls(spark, data_dir))
 
@@ -62,7 +73,7 @@ def stream_feed_health(
 def stream_empty_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The spells during which each station had no bikes."""
+    """When each station ran out of bikes and when it was refilled; open spells have no end yet."""
     job = EmptySpells(spark, f"{output_folder(spark, output_dir)}/empty_spells")
     return job.catch_up(_polls(spark, data_dir))
 
@@ -70,7 +81,7 @@ def stream_empty_spells(
 def stream_reporting_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each station's unbroken sessions of reporting."""
+    """Each station's sessions of reporting. A silence of over three hours, an outage, ends one."""
     job = ReportingSessions(spark, f"{output_folder(spark, output_dir)}/reporting_sessions")
     return job.catch_up(_polls(spark, data_dir))
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from spokemart.functions.times import HOUR_S, seconds_between, utc_day
 from spokemart.operators.joins import lookup
@@ -24,15 +25,20 @@ from spokemart.streaming.polls import poll_columns
 SESSION_GAP_S = 3 * HOUR_S
 
 _STATION = poll_columns(*STATION_KEY)
+_STATION_DAY = (*STATION_KEY, "day")
 _FRAGMENT = {**_STATION, "first_at": "timestamp", "last_at": "timestamp", "readings": "bigint"}
-_STATION_DAY = [*STATION_KEY, "day"]
+_SESSION = {**_STATION, "first_at": "timestamp", "last_at": "timestamp", "reports": "bigint"}
+_SPELL = {**_STATION, "started_at": "timestamp", "ended_at": "timestamp", "readings": "bigint"}
 
 
 class _RunsJob(StreamJob):
+    """Keeps the readings with the named `values`, their fragments, and the finished runs."""
+
     def __init__(
         self, spark: SparkSession, path: str, values: Sequence[str], fragment: Schema, run: Schema
     ) -> None:
         super().__init__(spark, path)
+        self._values = values
         reading = poll_columns("poll_id", *STATION_KEY, "reported_at", *values)
         self._readings = self._table("readings", reading, day_part("reported_at"))
         self._fragments = self._table("fragments", fragment, day_part("first_at"))
@@ -47,21 +53,23 @@ class _RunsJob(StreamJob):
         """Finished runs from all the fragments of some stations."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("reported_at IS NOT NULL").select(*self._readings.schema)
+        return stream.where(F.isnotnull("reported_at")).select(*self._readings.schema)
 
     def apply(self, batch: DataFrame) -> None:
         days = self._readings.merge(batch, readings)
-        singles = self._readings.read(days).selectExpr(
-            "* EXCEPT (poll_id, reported_at)",
-            f"{utc_day('reported_at')} AS day",
-            "reported_at AS first_at",
-            "reported_at AS last_at",
-            "1L AS readings",
+        singles = self._readings.read(days).select(
+            *STATION_KEY,
+            *self._values,
+            utc_day("reported_at").alias("day"),
+            F.col("reported_at").alias("first_at"),
+            F.col("reported_at").alias("last_at"),
+            F.lit(1).alias("readings"),
         )
         self._fragments.replace(self._condense(singles), days)
 
         stations = batch.select(*STATION_KEY).distinct()
-        runs = self._piece_together(lookup(self._fragments.read(), stations, STATION_KEY, "left_semi"))
+        fragments = lookup(self._fragments.read(), stations, STATION_KEY, "left_semi")
+        runs = self._piece_together(fragments)
         self._runs.update(
             lambda stored: lookup(stored, stations, STATION_KEY, "left_anti").unionByName(runs)
         )
@@ -73,17 +81,15 @@ class _RunsJob(StreamJob):
 class ReportingSessions(_RunsJob):
     """Each station's reports in sessions without long silences, so that outages show as gaps."""
 
-    _CONTINUES = f"{seconds_between('previous.last_at', 'first_at')} <= {SESSION_GAP_S}"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        session = {**_STATION, "first_at": "timestamp", "last_at": "timestamp", "reports": "bigint"}
-        super().__init__(spark, path, [], _FRAGMENT, session)
+        super().__init__(spark, path, [], _FRAGMENT, _SESSION)
+        self._continues = seconds_between("previous.last_at", "first_at") <= SESSION_GAP_S
 
     def _condense(self, singles: DataFrame) -> DataFrame:
-        return merge_runs(singles, _STATION_DAY, self._CONTINUES)
+        return merge_runs(singles, _STATION_DAY, self._continues)
 
     def _piece_together(self, fragments: DataFrame) -> DataFrame:
-        sessions = merge_runs(fragments, STATION_KEY, self._CONTINUES)
+        sessions = merge_runs(fragments, STATION_KEY, self._continues)
         return sessions.withColumnRenamed("readings", "reports")
 
 
@@ -95,32 +101,30 @@ class EmptySpells(_RunsJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         fragment = {**_FRAGMENT, "empty": "boolean", "ended_at": "timestamp", "at_edge": "boolean"}
-        spell = {**_STATION, "started_at": "timestamp", "ended_at": "timestamp", "readings": "bigint"}
-        super().__init__(spark, path, ["free_bikes"], fragment, spell)
+        super().__init__(spark, path, ["free_bikes"], fragment, _SPELL)
 
     def _condense(self, singles: DataFrame) -> DataFrame:
-        states = singles.where("free_bikes >= 0").selectExpr("*", "free_bikes = 0 AS empty")
-        runs = merge_runs(states, _STATION_DAY, "previous.empty = empty", "min(empty) AS empty")
-        order = "OVER (PARTITION BY network_id, station_id, day ORDER BY first_at)"
-        placed = runs.selectExpr(
-            "*",
-            f"lead(first_at) {order} AS ended_at",
-            f"lag(first_at) {order} IS NULL OR lead(first_at) {order} IS NULL AS at_edge",
+        """A day's spells, and its first and last run, empty or not, which are `at_edge`."""
+        bikes = F.col("free_bikes")
+        states = singles.where(bikes >= 0).withColumn("empty", bikes == 0).drop("free_bikes")
+        unchanged = F.col("previous.empty") == F.col("empty")
+        in_order = Window.partitionBy(*_STATION_DAY).orderBy("first_at")
+        return (
+            merge_runs(states, _STATION_DAY, unchanged, F.every("empty").alias("empty"))
+            .withColumn("ended_at", F.lead("first_at").over(in_order))
+            .withColumn("at_edge", F.lag("first_at").over(in_order).isNull() | F.isnull("ended_at"))
+            .where(F.col("empty") | F.col("at_edge"))
         )
-        return placed.where("empty OR at_edge")
 
     def _piece_together(self, fragments: DataFrame) -> DataFrame:
-        # Only a day's first and last run can go on in another day. Those between are finished.
-        joined = merge_runs(
-            fragments.where("at_edge"),
-            STATION_KEY,
-            "previous.empty = empty AND previous.ended_at IS NULL",
-            "min(empty) AS empty",
-            "max(ended_at) AS ended_at",
-        )
-        following = "lead(first_at) OVER (PARTITION BY network_id, station_id ORDER BY first_at)"
-        ended = joined.selectExpr("* EXCEPT (ended_at)", f"coalesce(ended_at, {following}) AS ended_at")
-        runs = ended.unionByName(fragments.where("NOT at_edge").drop("at_edge"))
-        return runs.where("empty").selectExpr(
-            *STATION_KEY, "first_at AS started_at", "ended_at", "readings"
+        """Only a day's first and last run can go on in another day. Those between are finished."""
+        goes_on = (F.col("previous.empty") == F.col("empty")) & F.isnull("previous.ended_at")
+        carried = F.every("empty").alias("empty"), F.max("ended_at").alias("ended_at")
+        next_run = F.lead("first_at").over(Window.partitionBy(*STATION_KEY).orderBy("first_at"))
+        return (
+            merge_runs(fragments.where("at_edge"), STATION_KEY, goes_on, *carried)
+            .withColumn("ended_at", F.coalesce("ended_at", next_run))
+            .unionByName(fragments.where(~F.col("at_edge")).drop("at_edge"))
+            .where("empty")
+            .select(*STATION_KEY, F.col("first_at").alias("started_at"), "ended_at", "readings")
         )

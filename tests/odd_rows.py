@@ -123,6 +123,12 @@ _STATION_LOADS = [
     (7, _record("alpha", None, "Too late", "0.0005", "0.00005")),
     (7, _record("alpha", None, "Moved on", "1.0005", "2")),
     (9, _record("beta", "1", bikes="Infinity")),
+    (2, _record("frozen", "1", bikes="1")),
+    (3, _record("frozen", "1", free="1")),
+    (5, _record("frozen", "1", empty_slots="1.0")),
+    (5, _record("frozen", "1", free="2")),
+    (7, _record("frozen", "1", free="1")),
+    (9, _record("frozen", "1", bikes="1")),
 ]
 
 _PAGE = {
@@ -166,6 +172,7 @@ _STATION_FILES = [
     (9, "alpha.json", json.dumps({"stations": [dict(id=2, name="Sorts first")]})),
     (9, "stations_stations_a+b %20é.json", json.dumps(_FEED)),
     (9, "_hidden.json", ' {"stations": [{}]}\n'),
+    (9, "stations_urn:city.json", json.dumps({"stations": [dict(id=1)]})),
     (9, "stations_.json", json.dumps({"stations": [dict(id="")]})),
     (9, "stations_zero.json", ""),
     (9, "stations_torn.json", '{"stations": [{"id": 1}, {"id'),
@@ -210,23 +217,25 @@ def _polls() -> list[tuple]:
         ("unknown", "1", at(1), 1, 1),
         ("unknown", "silent", None, 1, 1),
     ]
-    delays = [timedelta(hours=1), timedelta(hours=1) + tick, timedelta(seconds=-5), timedelta(days=2)]
-    polls = [
-        (i, network, station, time, max(time or start, start) + delays[i % 4], bikes, docks, None, True)
-        for i, (network, station, time, bikes, docks) in enumerate(reports)
-    ]
+    hour, polls = timedelta(hours=1), []
+    delays = [hour, hour + tick, timedelta(seconds=-5), timedelta(days=2)]
+    for i, (network, station, time, bikes, docks) in enumerate(reports):
+        received = max(time or start, start) + delays[i % 4]
+        polls.append((i, network, station, time, received, bikes, docks, None, True))
     return polls[::-1] + polls[::3] + polls[-1:]
 
 
+def _records(loads: list[tuple[int, dict]]) -> list[dict]:
+    """Numbered in the order given, but stored in the opposite one."""
+    rows = [dict(record_id=i, load_date=march(day), **row) for i, (day, row) in enumerate(loads)]
+    return rows[::-1]
+
+
 TABLES = {
     "networks": NETWORKS,
     "stations": STATIONS,
-    "network_records": [
-        dict(record_id=i, load_date=march(day), **row) for i, (day, row) in enumerate(_NETWORK_LOADS)
-    ][::-1],
-    "station_records": [
-        dict(record_id=i, load_date=march(day), **row) for i, (day, row) in enumerate(_STATION_LOADS)
-    ][::-1],
+    "network_records": _records(_NETWORK_LOADS),
+    "station_records": _records(_STATION_LOADS),
     "network_files": [(march(day), name, body) for day, name, body in _NETWORK_FILES],
     "station_files": [(march(day), name, body) for day, name, body in _STATION_FILES],
     "station_polls": _polls(),

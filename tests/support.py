@@ -61,14 +61,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with timestamps as zoneless UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    values = [[_plain(v) for v in table[name].to_pylist()] for name in columns or table.column_names]
+    values = [map(_plain, table[name].to_pylist()) for name in columns or table.column_names]
     return sorted(zip(*values), key=_sort_key)
 
 
@@ -93,11 +94,14 @@ def assert_matches_sql(
     assert_same_rows(*map(rows_of, tables))
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running the query."""
     result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 def _plain(value):

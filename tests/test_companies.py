@@ -20,17 +20,25 @@ def test_variants_merge_under_the_most_used_spelling_and_count_once(spark):
     usual = "Vélo & Sons"
     variants = ["VELO AND SONS", "Vélo-& Sons, Inc.", "Vélo & Sons S.A.", "velo&sons Co Ltd."]
     networks = directory(
-        spark, ("XA", [usual, f" {usual} ", variants[0]]), ("XA", [usual]), ("XB", variants[1:]), (None, [usual])
+        spark,
+        ("XA", [usual, f" {usual} ", variants[0]]),
+        ("XA", [usual]),
+        ("XB", variants[1:]),
+        (None, [usual]),
     )
     resolved = resolve_names(networks)
-    assert rows_of(resolved, "company", "spellings", "networks", "countries") == [(usual, 5, 4, 2)] * 5
-    assert dict(rows_of(resolved, "spelling", "spelling_networks")) == {usual: 3} | dict.fromkeys(variants, 1)
+    companies = rows_of(resolved, "company", "spellings", "networks", "countries")
+    assert companies == [(usual, 5, 4, 2)] * 5
+    uses = dict(rows_of(resolved, "spelling", "spelling_networks"))
+    assert uses == {usual: 3} | dict.fromkeys(variants, 1)
 
 
 def test_different_and_degenerate_names_stay_apart(spark):
-    names = ["Ride 1", "Ride 2", "Rida 1", "Ride Group", "Ltd", "Inc.", "???", "!!!", "クミマ", "グミマ"]
+    names = ["Ride 1", "Ride 2", "Rida 1", "Ride Group", "Ltd", "Inc.", "???", "!!!"]
+    names += ["クミマ", "グミマ"]
     networks = directory(spark, ("XA", [*names, "", " ", None]), ("XA", "Bare string"))
-    assert sorted(rows_of(resolve_names(networks), "spelling", "company")) == sorted(zip(names, names))
+    resolved = rows_of(resolve_names(networks), "spelling", "company")
+    assert sorted(resolved) == sorted(zip(names, names))
 
 
 def test_the_samples_respellings_are_undone(spark, sample_dir):

@@ -40,8 +40,12 @@ def live_bikes(warehouse):
     return [row.free_bikes for row in warehouse.mart.live().where("network_id = 'a'").collect()]
 
 
-def test_bad_days_keep_their_loads_and_leave_the_live_mart_alone(spark, tmp_path, warehouse, deliver):
-    deliver(1), deliver(2, renting="yes"), deliver(3, directory='{"networks": [')
+def test_bad_days_keep_their_loads_and_leave_the_live_mart_alone(
+    spark, tmp_path, warehouse, deliver
+):
+    deliver(1)
+    deliver(2, renting="yes")
+    deliver(3, directory='{"networks": [')
     refresh(spark, str(tmp_path / "snapshots"), warehouse.path, QUICK)
     assert live_bikes(warehouse) == [1]
     assert rows_of(warehouse.stations.read(), "bikes") == [(3,)]
@@ -60,7 +64,8 @@ def test_bad_days_keep_their_loads_and_leave_the_live_mart_alone(spark, tmp_path
 
     DailyRun(warehouse, deliver(3), QUICK).run(redo=True)
     assert live_bikes(warehouse) == [3]
-    assert rows_of(read_run_log(warehouse), "status") == [("blocked",), ("published",), ("published",)]
+    statuses = rows_of(read_run_log(warehouse), "status")
+    assert statuses == [("blocked",), ("published",), ("published",)]
 
 
 def test_a_kill_right_after_the_swap_repeats_no_work_and_swaps_nothing_back(

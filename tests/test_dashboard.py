@@ -5,6 +5,7 @@ import json
 import pytest
 
 from spokemart.plans.dashboard import board, cards, queries, summaries
+from spokemart.plans.dashboard.totals import totals_of_base_tables, totals_of_mart
 from spokemart.plans.mart.build import mart_rows
 from spokemart.schemas import MART
 from spokemart.sources.tables import read_tables
@@ -28,17 +29,25 @@ def mart(spark, sample_dir):
 
 
 def test_depots_are_cut_from_both_totals_by_their_bikes(mart_of):
-    mart = mart_of(*({"free_bikes": n, "empty_slots": 2000} for n in (999, 1000, 172_000, -3, None)))
-    assert dict(rows_of(cards.bikes_and_docks(mart))) == {
+    counts = (999, 1000, 172_000, -3, None)
+    mart = mart_of(*({"free_bikes": bikes, "empty_slots": 2000} for bikes in counts))
+    assert dict(rows_of(cards.bikes_and_docks(totals_of_mart(mart)))) == {
         cards.BIKES_CAPTION: 996,
         cards.DOCKS_CAPTION: 6000,
     }
-    assert dict(rows_of(cards.bikes_and_docks(mart, depot_bikes=500)))[cards.BIKES_CAPTION] == -3
+    stricter = cards.bikes_and_docks(totals_of_mart(mart, depot_bikes=500))
+    assert dict(rows_of(stricter))[cards.BIKES_CAPTION] == -3
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_totals_are_the_same_with_and_without_building_the_mart(spark, request, tables):
+    base = read_tables(spark, request.getfixturevalue(tables), "networks", "stations")
+    assert rows_of(totals_of_base_tables(*base)) == rows_of(totals_of_mart(mart_rows(*base)))
 
 
 def test_unreported_ebikes_are_not_zero(mart_of):
-    mart = mart_of({"country": "silent"}, {"country": "zero", "ebikes": 0})
-    assert rows_of(cards.ebikes_by_country(mart)) == [("silent", 0, None), ("zero", 0, 0)]
+    totals = totals_of_mart(mart_of({"country": "silent"}, {"country": "zero", "ebikes": 0}))
+    assert rows_of(cards.ebikes_by_country(totals)) == [("silent", 0, None), ("zero", 0, 0)]
 
 
 def test_the_map_drops_only_points_that_may_be_null_island(mart_of):
@@ -49,7 +58,8 @@ def test_the_map_drops_only_points_that_may_be_null_island(mart_of):
 
 def test_top_tens_are_ordered_and_break_ties_by_key(mart_of):
     mart = mart_of(*({"country": country} for country in [None, *"lkjihgfedcba", "z", "z"]))
-    assert [row.country for row in cards.top_countries(mart).collect()] == list("zabcdefghi")
+    top = cards.top_countries(totals_of_mart(mart))
+    assert [row.country for row in top.collect()] == list("zabcdefghi")
 
 
 def test_an_unset_filter_keeps_null_countries_and_a_set_one_never_does(mart_of):
@@ -71,13 +81,13 @@ def test_the_scorecard_equals_the_filtered_cards(mart):
     answers = board.answer_cards(mart, ["XB"])
     singles = [answer.first()[0] for answer in list(answers.values())[:5]]
     totals = [row.value for row in answers["bikes_and_docks"].collect()]
-    scorecard = summaries.country_scorecard(mart).where("country = 'XB'")
+    scorecard = summaries.country_scorecard(totals_of_mart(mart)).where("country = 'XB'")
     assert rows_of(scorecard) == [("XB", *singles, *totals)]
 
 
 def test_a_refresh_stores_each_cards_full_rows(spark, sample_dir, mart, tmp_path):
     queries.dashboard_refresh(spark, sample_dir, countries=None, output_dir=str(tmp_path))
     tiles = Table(spark, f"{tmp_path}/dashboard", board.TILES).read().collect()
-    assert {tile.card for tile in tiles} == set(cards.CARDS)
+    assert {tile.card for tile in tiles} == set(board.CARDS)
     stored = [tuple(json.loads(t.detail).values()) for t in tiles if t.card == "station_grid"]
     assert_same_rows(stored, rows_of(cards.station_grid(mart)))

@@ -33,7 +33,8 @@ def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
 
 def test_distinct_station_estimates_are_close(spark, data_dir):
     estimated = {row[:3]: row[3:] for row in rows_of(usage.approx_active_stations(spark, data_dir))}
-    exact = {row[:3]: row[3:] for row in rows_of(run_sql(data_dir, usage_sql.EXACT_ACTIVE_STATIONS))}
+    counted = run_sql(data_dir, usage_sql.EXACT_ACTIVE_STATIONS)
+    exact = {row[:3]: row[3:] for row in rows_of(counted)}
     assert estimated.keys() == exact.keys()
     for group, counts in exact.items():
         assert estimated[group] == pytest.approx(counts, rel=0.05, abs=2)
@@ -72,7 +73,8 @@ def test_forecasts_beat_the_last_known_count(spark, sample_dir):
     assert_matches_sql(result.drop("predicted"), sample_dir, models_sql.FORECAST_HOURS)
     rows = result.toPandas()
     assert rows.predicted.between(0, 2000).all()
-    assert (rows.predicted - rows.actual).abs().mean() <= 0.8 * (rows.earlier - rows.actual).abs().mean()
+    error, naive_error = (rows.predicted - rows.actual).abs(), (rows.earlier - rows.actual).abs()
+    assert error.mean() <= 0.8 * naive_error.mean()
 
 
 def test_forecasts_are_repeatable_and_blind_to_later_readings(spark, tiny_dir):
@@ -130,7 +132,8 @@ def test_ebike_probabilities_are_informative_without_the_networks_own_labels(spa
 
 
 def test_usage_clusters_explain_half_the_variance(spark, sample_dir):
-    result, exact = models.usage_pattern_clusters(spark, sample_dir), run_sql(sample_dir, models_sql.DAILY_PROFILES)
+    result = models.usage_pattern_clusters(spark, sample_dir)
+    exact = run_sql(sample_dir, models_sql.DAILY_PROFILES)
     assert_same_rows(rows_of(result.drop("cluster")), rows_of(exact.drop_columns("fills")))
     rows = result.toPandas().merge(exact.to_pandas(), on=KEY)
     fills = np.stack(rows.fills)
@@ -142,7 +145,8 @@ def test_usage_clusters_explain_half_the_variance(spark, sample_dir):
 
 def test_depots_are_found_with_their_names_held_out(spark, sample_dir):
     stations, polls = read_tables(spark, sample_dir, "stations", "station_polls")
-    named = {r[:2] for r in rows_of(stations, *KEY, "name") if re.search("depot|SHED|yard", r[2] or "")}
+    names = rows_of(stations, *KEY, "name")
+    named = {row[:2] for row in names if re.search("depot|SHED|yard", row[2] or "")}
     nameless = stations.withColumn("name", F.lit(""))
     with_names, without = (
         set(rows_of(depots.detect_depots(given, polls).where("is_depot"), *KEY))
@@ -154,12 +158,14 @@ def test_depots_are_found_with_their_names_held_out(spark, sample_dir):
 
 
 def test_one_weak_sign_does_not_make_a_depot(spark):
-    listed = [("Old Depot Road", 5, 9), ("Central", 150, 50), ("Spiking", 4, 9), ("Werkstatt 2", None, 0)]
-    listed += [("Hidden", 300, 0), (None, None, None), *((f"Plain {n}", 8, 8) for n in range(9))]
+    listed = [("Old Depot Road", 5, 9), ("Central", 150, 50), ("Spiking", 4, 9)]
+    listed += [("Werkstatt 2", None, 0), ("Hidden", 300, 0), (None, None, None)]
+    listed += [(f"Plain {n}", 8, 8) for n in range(9)]
     rows = [("n", str(name), name, None, None, None, bikes, free) for name, bikes, free in listed]
     times = [datetime(2026, 3, 2, hour) for hour in range(5)]
     polls = [(i, "n", "Spiking", t, t, 5000 if i == 2 else 4) for i, t in enumerate(times)]
-    judged = depots.detect_depots(frame(spark, "stations", rows), frame(spark, "station_polls", polls))
+    tables = frame(spark, "stations", rows), frame(spark, "station_polls", polls)
+    judged = depots.detect_depots(*tables)
     assert judged.count() == len(rows)
     assert rows_of(judged.where("is_depot"), "name", "signs") == [
         ("Hidden", "dwarfs_network,no_free_docks"),

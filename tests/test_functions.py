@@ -9,8 +9,9 @@ from datetime import datetime
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from spokemart.functions import geo, json_text, keys, numbers, text, times
+from spokemart.functions import geo, json_shapes, json_text, keys, numbers, text, times
 from tests.support import frame, rows_of
 
 
@@ -22,7 +23,7 @@ def evaluate(spark, configure, request):
     def run(expression, inputs, kind="string"):
         # The shuffle keeps Spark from folding the rows at planning time, so generated code runs.
         rows = frame(spark, {"i": "int", "v": kind}, enumerate(inputs)).repartition(1)
-        return [v for _, v in sorted(rows_of(rows.selectExpr("i", f"{expression} AS result")))]
+        return [v for _, v in sorted(rows_of(rows.select("i", expression.alias("result"))))]
 
     return run
 
@@ -63,23 +64,23 @@ def test_time_text(evaluate):
         "100000000000": datetime(1973, 3, 3, 9, 46, 40),
         "253402300799999": datetime(9999, 12, 31, 23, 59, 59, 999000),
     }
-    unreadable = [
-        *("", "not a date", "13:30", "NaN", "1e999", "1e-9999999", "1772323200\n", None),
-        *("2026-02-30T08:15:00Z", "2026-03-01T24:00:00", "31/13/2026 08:15:00", "1/4/2025 10:00:00"),
-        *("2026-03-01T08:15:00+02:00Z", "0000-12-31", "0001-01-01T00:00:00+01:00", "9" * 40),
-        *("9999-12-31T23:00:00-05:00", "253402300800000", "-62135596801", "1772323200000000"),
-    ]
+    unreadable = ["", "not a date", "13:30", "NaN", "1e999", "1e-9999999", "1772323200\n", None]
+    unreadable += ["2026-02-30T08:15:00Z", "2026-03-01T24:00:00", "31/13/2026 08:15:00"]
+    unreadable += ["1/4/2025 10:00:00", "2026-03-01T08:15:00+02:00Z"]
+    unreadable += ["0000-12-31", "0001-01-01T00:00:00+01:00", "9999-12-31T23:00:00-05:00"]
+    unreadable += ["9" * 40, "253402300800000", "-62135596801", "1772323200000000"]
     micros = {
         value: round((moment - datetime(1970, 1, 1)) // datetime.resolution)
         for value, moment in expected.items()
     }
-    check(evaluate, f"unix_micros({times.instant('v')})", micros | dict.fromkeys(unreadable))
+    check(evaluate, F.unix_micros(times.instant("v")), micros | dict.fromkeys(unreadable))
 
 
 def test_coordinates(evaluate):
     expected = {"1": 1.0, " -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "5e-05": 5e-05}
-    expected |= dict.fromkeys(["", "unknown", "NaN", "Infinity", "1d", "0x1p3", "1e999", "1,5", None])
-    check(evaluate, numbers.finite_number("v"), expected)
+    unreadable = ["", "unknown", "NaN", "Infinity", "1d", "0x1p3", "1e999", "-1e999", "1,5", None]
+    check(evaluate, numbers.finite_number("v"), expected | dict.fromkeys(unreadable))
+    assert repr(evaluate(numbers.finite_number("v"), ["-0.0", "0"])) == "[-0.0, 0.0]"
 
 
 def test_counters(evaluate):
@@ -89,6 +90,11 @@ def test_counters(evaluate):
     check(evaluate, numbers.counter("v"), expected)
 
 
+def test_division_rounds_down_beyond_the_precision_of_doubles(evaluate):
+    inputs = [0, 6, 7, -1, -7, -8, 7 * 2**55 - 1]
+    assert evaluate(numbers.floor_div(F.col("v"), 7), inputs, "bigint") == [n // 7 for n in inputs]
+
+
 def test_ties_go_to_even_and_zero_has_no_sign(evaluate):
     results = evaluate(numbers.round_half_even("v", 1), [0.25, 0.75, -0.25, -0.04], "double")
     assert list(map(repr, results)) == ["0.2", "0.8", "-0.2", "0.0"]
@@ -100,12 +106,12 @@ def test_station_key_hashes_coordinates_as_python_prints_them(evaluate):
     inputs += [round(chance.uniform(-180, 180), chance.randrange(16)) for _ in range(2000)]
     inputs += [chance.uniform(-1, 1) * 10 ** chance.randrange(-12, 14) for _ in range(2000)]
     expected = [hashlib.md5(f"net| Ä |{v}|None".encode()).hexdigest() for v in inputs]
-    key = keys.station_key("'net'", "NULL", "' Ä '", "v", "double(NULL)")
+    key = keys.station_key(F.lit("net"), F.lit(None), F.lit(" Ä "), "v", F.lit(None).cast("double"))
     assert evaluate(key, inputs, "double") == expected
 
 
 def test_own_id_is_the_station_key(evaluate):
-    key = keys.station_key("'net'", "v", "'A'", "1D", "2D")
+    key = keys.station_key(F.lit("net"), "v", F.lit("A"), F.lit(1.0), F.lit(2.0))
     check(evaluate, key, {"dock_42": "dock_42", "0": "0", "": ""})
 
 
@@ -124,17 +130,16 @@ def test_network_of_file(evaluate):
 
 def test_distance_across_the_date_line_and_the_globe(evaluate):
     degree = geo.EARTH_RADIUS_M * math.pi / 180
-    distances = evaluate(geo.distance_m("0D", "179.5D", "0D", "v"), [-179.5, -0.5, 179.5], "double")
+    along_equator = geo.distance_m((F.lit(0.0), F.lit(179.5)), (F.lit(0.0), "v"))
+    distances = evaluate(along_equator, [-179.5, -0.5, 179.5], "double")
     assert distances == pytest.approx([degree, 180 * degree, 0])
 
 
 def test_json_must_be_exactly_one_value(evaluate):
     # The broken documents are made up for the test.
-    broken = [
-        *("", " ", "{", '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', "{}{}", "{},{}", '{},"b":1', None),
-        *("{'a': 1}", '{"a": NaN}', '{"a": [1,]}', '{"a": "\t"}', '{"a": 01}', "﻿{}"),
-        '1,"complete":true}',
-    ]
+    broken = ["", " ", "{", '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', "{}{}", "{},{}", None]
+    broken += ["{'a': 1}", '{"a": NaN}', '{"a": [1,]}', '{"a": "\t"}', '{"a": 01}', "\ufeff{}"]
+    broken += ['{},"b":1', '1,"complete":true}']
     expected = dict.fromkeys([' {"a": [1, {}]}\n', "[]", "null", '"x"', "1"], True)
     check(evaluate, json_text.is_json("v"), expected | dict.fromkeys(broken, False))
 
@@ -153,6 +158,14 @@ def test_a_mistyped_json_field_harms_no_other(evaluate):
     check(evaluate, json_text.parse_json("v", "struct<n: int, s: string>"), expected)
 
 
+def test_a_json_field_is_stored_as_json_whatever_its_type(evaluate):
+    values = ["text", "", " padded", '{"a": 1}', "[1]", "7", 7, True, [], {"field": "inner"}, None]
+    record = F.col("v")
+    stored = json_text.quoted_if_string(json_text.member_text(record, "field"), record, "field")
+    results = evaluate(stored, [json.dumps({"field": value}) for value in values])
+    assert [json.loads(result or "null") for result in results] == values
+
+
 _TRICKY_TEXT = st.text(alphabet='"\\:,{}[] 01e.-aé🚲\n', max_size=6)
 _VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e300, 1e300) | _TRICKY_TEXT,
@@ -171,14 +184,17 @@ _TYPE_NAMES = {
 
 
 def _member_types(evaluate, texts):
-    found = evaluate(json_text.shape_members(json_text.shape_of("v")), texts)
+    found = evaluate(json_shapes.shape_members(json_shapes.shape_of("v")), texts)
     return [members and sorted(tuple(m.values()) for m in members) for members in found]
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.dictionaries(_TRICKY_TEXT, _VALUES, max_size=5), min_size=30, max_size=30))
 def test_shapes_keep_keys_and_types(evaluate, documents):
-    texts = [json.dumps(d, indent=i % 2 or None, ensure_ascii=i < 9) for i, d in enumerate(documents)]
+    texts = [
+        json.dumps(document, indent=i % 2 or None, ensure_ascii=i < 9)
+        for i, document in enumerate(documents)
+    ]
     expected = [sorted((key, _TYPE_NAMES[type(v)]) for key, v in d.items()) for d in documents]
     assert _member_types(evaluate, texts) == expected
 

@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from spokemart.functions.geo import EARTH_RADIUS_M, cartesian
+from spokemart.functions.geo import cartesian
 from spokemart.operators.proximity import nearest_candidates, within_radius
 from spokemart.plans.geo import clusters, maps, neighbours, reach, sql
+from spokemart.schemas import STATION_KEY
 from spokemart.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
@@ -31,7 +32,8 @@ def crowded_dir(tmp_path_factory):
                 "latitude": latitude + chance.uniform(-spread, spread),
                 "longitude": (longitude + chance.uniform(-spread, spread) + 180) % 360 - 180,
             }
-            counters = {"bikes": chance.choice([0, 0, 3, 8, None, 1000]), "free": chance.randrange(9)}
+            bikes = chance.choice([0, 0, 3, 8, None, 1000])
+            counters = {"bikes": bikes, "free": chance.randrange(9)}
             key = {"network_id": chance.choice("aaabc"), "station_id": str(chance.random())}
             stations.append(key | point | counters)
     return write_tables(tmp_path_factory.mktemp("crowded"), stations=stations)
@@ -57,8 +59,9 @@ def test_a_pile_of_points_is_not_compared_pair_by_pair(spark):
     pile = spark.range(size).selectExpr(
         "id", "50 + rand(1) / 1e4 AS latitude", "8 + rand(2) / 1e4 AS longitude"
     )
-    points = pile.selectExpr("id", "0 AS scope", "0 AS owner", "1 AS weight", *cartesian(EARTH_RADIUS_M))
-    links, covered = within_radius(points, points, 400).links.selectExpr("count(*)", "sum(weight)").first()
+    points = pile.select("id", *cartesian())
+    found = within_radius(points, points, 400)
+    links, covered = found.links.selectExpr("count(*)", "sum(weight)").first()
     assert covered == size**2
     assert links < size**2 / 50
     assert nearest_candidates(points, points, 400, 3).count() < size**2 / 20
@@ -72,7 +75,8 @@ def _zones_by_hand(stations):
         if (latitude, longitude) != (0, 0):
             north, east = math.radians(latitude), math.radians(longitude)
             flat = math.cos(north)
-            networks[network].append((station, (flat * math.cos(east), flat * math.sin(east), math.sin(north))))
+            point = flat * math.cos(east), flat * math.sin(east), math.sin(north)
+            networks[network].append((station, point))
 
     for network, members in networks.items():
         points = [point for _, point in members]
@@ -91,7 +95,7 @@ def _zones_by_hand(stations):
 )
 def test_service_zones_equal_plain_kmeans(spark, request, tables, task_points):
     stations = read_table(spark, request.getfixturevalue(tables), "stations")
-    expected = _zones_by_hand(rows_of(stations, "network_id", "station_id", "latitude", "longitude"))
+    expected = _zones_by_hand(rows_of(stations, *STATION_KEY, "latitude", "longitude"))
     assert_same_rows(rows_of(clusters.service_zones(stations, task_points=task_points)), expected)
 
 

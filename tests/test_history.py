@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokemart.plans.history import changes, retirement, sql, versions
 from spokemart.plans.ingest.records import apply_station_loads
+from spokemart.schemas import DATED_STATIONS
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.tables import Table
 from tests.odd_rows import march
@@ -24,7 +25,7 @@ def test_a_rerun_replaces_a_dates_changes_even_by_none(spark, tmp_path):
 
     def loads(*bikes_by_day):
         rows = [
-            {"record_id": day, "load_date": march(day), "network_id": "a", "id": "1", "bikes": bikes}
+            dict(record_id=day, load_date=march(day), network_id="a", id="1", bikes=bikes)
             for day, bikes in bikes_by_day
         ]
         return frame(spark, "station_records", rows)
@@ -39,7 +40,7 @@ def test_a_rerun_replaces_a_dates_changes_even_by_none(spark, tmp_path):
 
 def test_retirement_loses_no_row_when_stopped_half_way(spark, odd_dir, tmp_path, monkeypatch):
     stored, records = read_tables(spark, odd_dir, "stations", "station_records")
-    stations, archive = (Table(spark, f"{tmp_path}/{n}", retirement.DATED_STATIONS) for n in "ab")
+    stations, archive = (Table(spark, f"{tmp_path}/{n}", DATED_STATIONS) for n in "ab")
     stations.replace(apply_station_loads(stored, records))
     everything = rows_of(stations.read())
 

@@ -109,11 +109,12 @@ def test_json_that_only_lenient_readers_accept_is_corrupt(spark, snapshot):
 
 
 def test_archived_files_of_any_name_come_back_unchanged(spark, tmp_path):
-    names = ["a+b %2F.json", "_hidden.json", ".json", "_a=b", "[x]{y}*?.json", "é🚲.gz", "a:b.json"]
-    archive = [(DAY, name, f"body of {name}\n") for name in [*names, "_metadata", "x._COPYING_"]]
+    names = ["a+b %2F.json", "[x]{y}*?.json", "é🚲.gz", "a:b.json"]
+    names += ["_hidden.json", ".json", "_a=b", "_metadata", "x._COPYING_"]
+    archive = [(DAY, name, f"body of {name}\n") for name in names]
     archive += [(DAY, "empty", ""), (DAY, "_empty", ""), (date(2026, 3, 10), "empty", " ")]
-    root = str(tmp_path / "with space")
-    snapshots.restore_archive(frame(spark, "station_files", archive), root, snapshots.STATIONS_FOLDER)
+    root, files = str(tmp_path / "with space"), frame(spark, "station_files", archive)
+    snapshots.restore_archive(files, root, snapshots.STATIONS_FOLDER)
     restored = snapshots.read_station_files(spark, snapshots.find_snapshots(spark, root))
     assert sorted(rows_of(restored)) == sorted(archive)
 

@@ -10,6 +10,7 @@ from spokemart.plans.mart import queries, updates
 from spokemart.plans.mart.build import mart_rows, write_mart
 from spokemart.plans.mart.publishing import PublishedMart
 from spokemart.plans.quality.gate import GateFailed, enforce, reconcile
+from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import MART
 from spokemart.sources.tables import read_table, read_tables
 from tests.support import frame, rows_of, write_tables
@@ -24,7 +25,8 @@ def test_networks_without_stations_get_a_marker_and_orphans_drop_out(spark):
     stations = frame(spark, "stations", [station("a", "1", name=" One "), station("x", "1")])
     mart = mart_rows(networks, stations)
     assert mart.dtypes == list(MART.items())
-    assert rows_of(mart, "network_id", "station_id", "network_station", "payment", "companies_count") == [
+    shown = ("network_id", "station_id", "network_station", "payment", "companies_count")
+    assert rows_of(mart, *shown) == [
         ("a", "1", "A/One", [], 0),
         ("b", None, "B", [], 0),
         ("c", None, "", [], 0),
@@ -34,8 +36,9 @@ def test_networks_without_stations_get_a_marker_and_orphans_drop_out(spark):
 def test_a_second_build_replaces_the_first(spark, tmp_path):
     for network in ("first", "second"):
         networks = frame(spark, "networks", [(network,)])
-        written = write_mart(networks, frame(spark, "stations", []), str(tmp_path / "mart"))
-    assert rows_of(written, "network_id") == [("second",)]
+        files = Warehouse(spark, str(tmp_path)).mart_files
+        written = write_mart(networks, frame(spark, "stations", []), files)
+    assert rows_of(written, "network_id") == rows_of(files.read(), "network_id") == [("second",)]
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +113,31 @@ def test_publishing_and_rolling_back_are_safe_to_repeat(spark, tmp_path):
         mart.publish(second + 1)
 
 
+def test_a_catalog_view_follows_publications_and_rollbacks(spark, tmp_path):
+    mart = PublishedMart(spark, str(tmp_path / "a `quoted` folder"))
+
+    def exposed():
+        mart.expose("default.live_mart")
+        return rows_of(spark.sql("SELECT network_id FROM live_mart"))
+
+    with pytest.raises(ValueError, match="No version"):
+        exposed()
+    for network in ("one", "two"):
+        mart.publish(mart.stage(frame(spark, MART, [(network,)])))
+        assert exposed() == [(network,)]
+    mart.roll_back()
+    assert exposed() == [("one",)]
+
+
+def test_the_live_and_previous_mart_are_never_listed_as_unused(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    versions = [warehouse.mart.stage(frame(spark, MART, [(name,)])) for name in "abcde"]
+    for version in versions[:3]:
+        warehouse.mart.publish(version)
+    unused = spark.read.parquet(*warehouse.unused_folders())
+    assert rows_of(unused, "network_id") == [("a",), ("d",)]
+
+
 def test_the_candidate_is_stored_in_network_order(spark, sample_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = mart_rows(*read_tables(spark, sample_dir, "networks", "stations"))
@@ -136,7 +164,8 @@ def test_country_folders_are_read_alone_and_emptied_ones_removed(spark, odd_dir,
     queries.mart_country_folders(spark, odd_dir, str(tmp_path))
     mart = updates.mart_by_country(spark, f"{tmp_path}/mart_by_country")
     networks = apply_network_loads(*read_tables(spark, odd_dir, "networks", "network_records"))
-    assert rows_of(mart.read()) == rows_of(mart_rows(networks, read_table(spark, odd_dir, "stations")))
+    rebuilt = mart_rows(networks, read_table(spark, odd_dir, "stations"))
+    assert rows_of(mart.read()) == rows_of(rebuilt)
     assert not list(tmp_path.glob("**/part=XZ-*"))
 
     chosen = updates.read_countries(mart, ["xa", "", "no such country"])

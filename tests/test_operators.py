@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokemart.operators.graphs import label_components, shortest_distances
 from spokemart.operators.joins import differences, join_children, lookup
@@ -35,15 +36,16 @@ def test_differences_treat_null_as_a_value(spark):
     old = frame(spark, PAIRS, [("same", None), ("changed", None), ("gone", 1), (None, 1)])
     new = frame(spark, PAIRS, [("same", None), ("changed", 0), ("added", None), (None, 1)])
     found = differences(old, new, ["key"]).selectExpr("key", "old IS NULL", "new IS NULL")
-    assert rows_of(found) == [("added", True, False), ("changed", False, False), ("gone", False, True)]
+    expected = [("added", True, False), ("changed", False, False), ("gone", False, True)]
+    assert rows_of(found) == expected
 
 
 def test_upsert_replaces_whole_rows_and_is_idempotent(spark):
     stored = frame(spark, PAIRS, [("kept", 1), ("nulled", 2)])
     loaded = [("nulled", 9, 2), ("nulled", None, 1), ("new", 3, 3)]
     incoming = frame(spark, {**PAIRS, "pos": "int"}, loaded)
-    once = upsert(stored, incoming, ["key"], "pos").drop("pos")
-    twice = upsert(once, incoming.repartition(3), ["key"], "pos").drop("pos")
+    once = upsert(stored, incoming, ["key"], ["pos"]).drop("pos")
+    twice = upsert(once, incoming.repartition(3), ["key"], ["pos"]).drop("pos")
     assert rows_of(once) == rows_of(twice) == [("kept", 1), ("new", 3), ("nulled", None)]
 
 
@@ -51,7 +53,8 @@ def test_rows_are_numbered_across_the_tasks_that_share_a_hot_group(spark, config
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(2)
     rows = [(chance.choice(["hot", "hot", None, f"k{n % 9}"]), n) for n in range(900)]
-    numbered = number_rows(frame(spark, PAIRS, chance.sample(rows, 900)), ["key"], ["-value"])
+    shuffled = frame(spark, PAIRS, chance.sample(rows, 900))
+    numbered = number_rows(shuffled, ["key"], [F.desc("value")])
 
     sizes, seen, expected = Counter(key for key, _ in rows), Counter(), []
     for key, value in reversed(rows):
@@ -78,7 +81,8 @@ def test_trailing_median_of_a_dense_series(spark, configure, batch_rows):
     expected = []
     for key, at, _ in rows:
         history = [v for k, t, v in rows if k == key and at - span <= t < at]
-        expected.append((key, at, len(history), float(statistics.median(history)) if history else None))
+        median = float(statistics.median(history)) if history else None
+        expected.append((key, at, len(history), median))
     assert_same_rows(rows_of(found, "key", "at", "history", "median"), expected)
 
 

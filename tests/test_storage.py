@@ -60,7 +60,8 @@ def test_replacing_parts_leaves_the_others_and_earlier_readers_alone(open_table,
 def test_a_failed_write_changes_nothing(spark, open_table, rows):
     table = open_table()
     table.replace(rows((1, "a")))
-    failing = spark.range(8).selectExpr("int(id) AS day", "IF(id = 7, raise_error('x'), '') AS value")
+    value = "IF(id = 7, raise_error('x'), '') AS value"
+    failing = spark.range(8).selectExpr("int(id) AS day", value)
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert (table.version(), rows_of(table.read())) == (1, [(1, "a")])
@@ -82,6 +83,16 @@ def test_a_table_cannot_be_opened_with_other_parts(spark, tmp_path, open_table,
         Table(spark, str(tmp_path / "a table"), COLUMNS, part_by="day % 2").read()
 
 
+def test_a_bucketed_table_keeps_its_buckets_and_rewrites_only_those_it_must(spark, tmp_path, rows):
+    days = [(day, "old") for day in range(40)]
+    Table.bucketed(spark, str(tmp_path), COLUMNS, "day", buckets=3).replace(rows(*days))
+    table = Table.bucketed(spark, str(tmp_path), COLUMNS, "day")
+    before = set(table.folders().values())
+    table.merge(rows((7, "new")), lambda both: both)
+    assert len(before) == 3 and len(set(table.folders().values()) - before) == 1
+    assert sorted(rows_of(table.read())) == sorted([*days, (7, "new")])
+
+
 def test_pruning_removes_only_what_the_same_object_wrote(open_table, rows):
     open_table().replace(rows((1, "from an earlier run")))
     table = open_table()

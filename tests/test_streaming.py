@@ -22,8 +22,10 @@ STREAMED = ("station_polls", "station_records")
 def whole_dir(tiny_dir, odd_dir, tmp_path_factory):
     """The smallest sample together with the odd rows."""
     tables = {}
-    for name, key in (("networks", None), ("station_polls", "poll_id"), ("station_records", "record_id")):
-        sample, odd = (pq.read_table(f"{d}/{name}.parquet").to_pylist() for d in (tiny_dir, odd_dir))
+    keys = {"networks": None, "station_polls": "poll_id", "station_records": "record_id"}
+    for name, key in keys.items():
+        sample = pq.read_table(f"{tiny_dir}/{name}.parquet").to_pylist()
+        odd = pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()
         tables[name] = odd + [row | {key: row[key] + 1000} if key else row for row in sample]
     return write_tables(tmp_path_factory.mktemp("whole"), **tables)
 
@@ -70,7 +72,9 @@ def test_order_batches_and_crashes_do_not_matter(spark, whole_dir, tmp_path, mon
     assert_matches_sql(catch_up(), whole_dir, getattr(sql, name.upper()))
 
 
-def test_untimed_polls_are_quarantined_once_and_a_batch_touches_only_its_days(spark, odd_dir, tmp_path):
+def test_untimed_polls_are_quarantined_once_and_a_batch_touches_only_its_days(
+    spark, odd_dir, tmp_path
+):
     job = CleanReadings(spark, str(tmp_path))
     before = set(job.catch_up(stream_table(spark, odd_dir, "station_polls")).inputFiles())
     assert rows_of(job.quarantine.read(), "station_id") == [("1",), ("silent",)]
