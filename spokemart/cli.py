@@ -11,12 +11,13 @@ from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokemart.catalog import all_queries
 from spokemart.plans.dashboard.board import answer_cards
 from spokemart.plans.mart.queries import build_mart_from_database
 from spokemart.plans.quality.profiles import profile_files
-from spokemart.plans.refresh.daily import DailyRun, RunSettings
+from spokemart.plans.refresh.daily import DailyRun, RunSettings, read_run_log
 from spokemart.plans.warehouse import Warehouse
 from spokemart.session import build_session
 from spokemart.sources import snapshots
@@ -40,12 +41,27 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
         entry = DailyRun(warehouse, snapshot, settings).run(args.stop_after, args.redo)
         print(json.dumps(entry or {"snapshot_date": str(snapshot.day), "status": "paused"}))
         succeeded = entry is None or entry["status"] == "published"
+    _update_view(warehouse, args)
     return 0 if succeeded else 1
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     """Undo the latest publication."""
-    Warehouse(spark, args.warehouse).mart.roll_back()
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.mart.roll_back()
+    _update_view(warehouse, args)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how each day's run ended, newest first."""
+    run_log = read_run_log(Warehouse(spark, args.warehouse))
+    _deliver(run_log.sort(F.desc("snapshot_date")), "run_log", args)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of superseded table versions, for a retention job to remove."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
+        print(folder)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,8 +77,8 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     profile = profile_files(
         snapshots.read_directory_files(spark, days), snapshots.read_station_files(spark, days)
     )
-    fields = profile.fields
-    _deliver(fields.sort("snapshot_date", "dataset", fields.records.desc(), "field"), "fields", args)
+    fields = profile.fields.sort("snapshot_date", "dataset", F.desc("records"), "field")
+    _deliver(fields, "fields", args)
     _deliver(profile.damaged_files, "damaged_files", args)
 
 
@@ -80,6 +96,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.data, **options), args.name, args)
 
 
+def _update_view(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    if args.view:
+        warehouse.mart.expose(args.view)
+
+
 def _snapshots(spark: SparkSession, args: argparse.Namespace) -> list[snapshots.Snapshot]:
     if args.day:
         return [snapshots.Snapshot(args.day, args.snapshots)]
@@ -102,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("warehouse", help="folder of the base tables and the mart")
+    exposed = argparse.ArgumentParser(add_help=False)
+    exposed.add_argument("--view", help="catalog view to point at the live mart afterwards")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--save", help="write results as Parquet under this folder")
     showing.add_argument("--rows", type=int, default=40, help="rows to print if not saving")
@@ -114,18 +137,26 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    refresh = add("refresh", _refresh, reading, stored)
-    refresh.add_argument("--stop-after", choices=["load", "publish"])
+    refresh = add("refresh", _refresh, reading, stored, exposed)
+    refresh.add_argument("--stop-after", choices=["load", "publish"], help="pause the run there")
     refresh.add_argument("--redo", action="store_true", help="run finished days again")
     refresh.add_argument("--retry-delay", type=float, default=60, metavar="SECONDS")
-    add("rollback", _rollback, stored)
-    add("dashboard", _dashboard, stored, showing).add_argument("--country", action="append")
+
+    add("rollback", _rollback, stored, exposed)
+    add("history", _history, stored, showing)
     add("profile", _profile, reading, showing)
-    add("from-database", _from_database, stored).add_argument(
-        "connection", type=Path, help="JSON file with the fields of sources.database.Database"
-    )
+
+    unused = add("unused", _unused, stored)
+    unused.add_argument("--keep", type=int, default=1, help="versions to spare of each table")
+
+    dashboard = add("dashboard", _dashboard, stored, showing)
+    dashboard.add_argument("--country", action="append", help="repeat for several countries")
+
+    database = add("from-database", _from_database, stored)
+    database.add_argument("connection", type=Path, help="JSON file with the fields of a Database")
+
     query = add("query", _query, showing)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data", help="folder with the input tables")
     query.add_argument("--warehouse", help="keep the tables that the query stores in this folder")
     return parser

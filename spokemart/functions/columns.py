@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,25 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def remembered(rule: Callable[..., Column]) -> Callable[..., Column]:
+    """Have a long rule built only once per application for the same column names.
+
+    Each node of a column costs a round trip to the JVM, and the daily run needs hundreds every day.
+    """
+
+    @lru_cache(maxsize=64)
+    def built_in(_context: SparkContext, *names: str) -> Column:
+        return rule(*names)
+
+    @wraps(rule)
+    def column(*args: ColumnOrName, **kwargs: ColumnOrName) -> Column:
+        if kwargs or not all(isinstance(arg, str) for arg in args):
+            return rule(*args, **kwargs)
+        return built_in(SparkContext.getOrCreate(), *args)
+
+    return column
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key's name, for `select` and `agg`."""
     return [column.alias(name) for name, column in columns.items()]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokemart.functions.columns import ColumnOrName, as_column
+from spokemart.functions.columns import ColumnOrName, as_column, remembered
 from spokemart.functions.numbers import shortest_text
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,6 +19,7 @@ _QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
 _WITH_EXPONENT = r"^-?\d\.\d++E-?\d++\z"
 
 
+@remembered
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """JSON text as `data_type`: null if unreadable, and null in each field of the wrong type."""
     enclosed = _read_enclosed(text, f"value {data_type}, complete boolean")
@@ -36,6 +37,7 @@ def member_text(text: ColumnOrName, name: str) -> Column:
     return parse_json(text, f"struct<`{name}`: string>")[name]
 
 
+@remembered
 def is_json(text: ColumnOrName) -> Column:
     """True if the text is exactly one JSON value in UTF-8, with only white space around it.
 
@@ -51,6 +53,7 @@ def array_member(text: ColumnOrName, name: str) -> Column:
     return parse_valid_json(text, f"`{name}` array<string>")[name]
 
 
+@remembered
 def only_objects(elements: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     """The result of `array_member(text, name)` with null for each element that is no object.
 
@@ -65,22 +68,25 @@ def only_objects(elements: ColumnOrName, text: ColumnOrName, name: str) -> Colum
     )
 
 
-def digits_if_number(value: Column, text: Column) -> Column:
+@remembered
+def digits_if_number(value: ColumnOrName, text: ColumnOrName) -> Column:
     """A text field of the JSON `text`, undoing the exponent that Spark gives long fractions.
 
     The number 1772322110.25 would otherwise be stored as `1.77232211025E9`.
     """
-    quote = F.lit('"')
+    value, text, quote = as_column(value), as_column(text), F.lit('"')
     was_number = value.rlike(_WITH_EXPONENT) & ~text.contains(F.concat(quote, value, quote))
     return F.when(was_number, shortest_text(value.try_cast("double"))).otherwise(value)
 
 
-def quoted_if_string(value: Column, text: Column, name: str) -> Column:
+@remembered
+def quoted_if_string(value: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     """The text field `name` of the JSON `text` as JSON again, which for a string means quoted.
 
     Padding the strings under that key shows whether the value was one: nothing else can begin with
     a space.
     """
+    value, text = as_column(value), as_column(text)
     opening = rf'"{name}"\s*+:\s*+"'
     padded = parse_valid_json(F.regexp_replace(text, opening, "$0 "), f"`{name}` string")[name]
     quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokemart.functions.columns import ColumnOrName, as_column
+from spokemart.functions.columns import ColumnOrName, as_column, remembered
 from spokemart.functions.numbers import shortest_text
 
 
+@remembered
 def station_key(
     network_id: ColumnOrName,
     own_id: ColumnOrName,

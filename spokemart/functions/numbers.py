@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokemart.functions.columns import ColumnOrName, as_column
+from spokemart.functions.columns import ColumnOrName, as_column, remembered
 
 # From this many bikes on, a "station" is an operator's depot and would swamp any total.
 DEPOT_BIKES = 1000
@@ -13,6 +13,7 @@ DEPOT_BIKES = 1000
 DECIMAL_PATTERN = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 
 
+@remembered
 def finite_number(text: ColumnOrName) -> Column:
     """Decimal text, with optional padding and exponent, as a double; anything else is null."""
     number = _decimal_number(as_column(text))
@@ -20,6 +21,7 @@ def finite_number(text: ColumnOrName) -> Column:
     return F.nanvl(number + number * 0, F.lit(None))
 
 
+@remembered
 def counter(text: ColumnOrName) -> Column:
     """Decimal text rounded half away from zero; null if it is no number or exceeds 32 bits."""
     text = as_column(text)

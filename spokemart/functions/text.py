@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokemart.functions.columns import ColumnOrName, as_column
+from spokemart.functions.columns import ColumnOrName, as_column, remembered
 
 
+@remembered
 def flag(text: ColumnOrName) -> Column:
     """True for `1` and `true`, false for `0` and `false`, padded or not, in any case; else null.
 
@@ -18,6 +19,7 @@ def flag(text: ColumnOrName) -> Column:
     return F.when(is_true, True).when(is_false, False)
 
 
+@remembered
 def trimmed_list(items: ColumnOrName) -> Column:
     """The list with each element trimmed, keeping order, repeats and nulls; empty for null."""
     return F.transform(F.coalesce(items, F.array()), lambda item: F.trim(item))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokemart.functions.columns import ColumnOrName, first_match
+from spokemart.functions.columns import ColumnOrName, first_match, remembered
 from spokemart.functions.numbers import DECIMAL_PATTERN
 
 HOUR_S = 3_600
@@ -30,6 +30,7 @@ _OFFSET = r" ?([+-]\d\d(:?\d\d)?|UTC|GMT)"
 _DAY_FIRST = rf"(\d\d)/(\d\d)/({_YEAR}) ({_CLOCK})"
 
 
+@remembered
 def instant(text: ColumnOrName) -> Column:
     """ISO 8601, `dd/MM/yyyy HH:mm:ss` or epoch text as a timestamp, exact to the microsecond.
 

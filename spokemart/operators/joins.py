@@ -22,11 +22,7 @@ def lookup(
     as an aggregation by the same key. A null-safe comparison is partitioned differently from those,
     so it guarantees the split. It also means that null keys match each other.
     """
-    renamed = {key: f"_entry_{key}" for key in keys}
-    matches = [F.equal_null(key, entry_key) for key, entry_key in renamed.items()]
-    if condition is not None:
-        matches.append(condition)
-    return rows.join(entries.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return _join_null_safe(rows, entries, keys, how, condition).drop(*map(_right, keys))
 
 
 def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +40,19 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
     The struct is null on the side that lacks the key. Null equals null, in keys and values.
     """
-    key, row = F.struct(*keys).alias("key"), F.struct(*old.columns)
-    before, after = old.select(key, row.alias("old")), new.select(key, row.alias("new"))
-    paired = before.join(after, "key", "full")
-    return paired.where(~F.equal_null("old", "new")).select("key.*", "old", "new")
+    row = F.struct(*old.columns)
+    before, after = old.select(*keys, row.alias("old")), new.select(*keys, row.alias("new"))
+    changed = _join_null_safe(before, after, keys, "full").where(~F.equal_null("old", "new"))
+    return changed.select(*[F.coalesce(key, _right(key)).alias(key) for key in keys], "old", "new")
+
+
+def _join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
+) -> DataFrame:
+    matches = [F.equal_null(key, _right(key)) for key in keys]
+    renamed = right.withColumnsRenamed({key: _right(key) for key in keys})
+    return left.join(renamed, matches if also is None else [*matches, also], how)
+
+
+def _right(key: str) -> str:
+    return f"_right_{key}"

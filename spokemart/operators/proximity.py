@@ -165,7 +165,7 @@ class _Search:
             children = inside.select(*_target_columns(inside), parent, *map(_quarter, AXES))
             boxes = materialize(_boxes(children, _CHILD, level).withColumn("divisible", can_divide))
             placed = materialize(lookup(children, boxes.drop("other_weight"), _CHILD))
-            met = materialize(self._judge(visits.select(*self._probes.columns, parent), boxes))
+            met = materialize(self._sift(visits.select(*self._probes.columns, parent), boxes))
             self.placed.append(placed)
             self.accepted.append(met.where(whole))
             self._compare(met.where(~whole & ~divisible), placed.where(~divisible), ["box"])
@@ -173,7 +173,7 @@ class _Search:
             if visits.isEmpty():
                 return
 
-    def _judge(self, visits: DataFrame, boxes: DataFrame) -> DataFrame:
+    def _sift(self, visits: DataFrame, boxes: DataFrame) -> DataFrame:
         """The boxes that matter to each probe, with `whole` set for those entirely within reach."""
         sides = [(F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")) for axis in AXES]
         near = _length(F.greatest(low - at, at - high, F.lit(0.0)) for at, low, high in sides)

@@ -29,16 +29,17 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Columns, order: Columns = ()) -> DataFrame:
-    """Each key's first incoming row in `order`, or its stored row if nothing came for it.
+def upsert(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Columns = ()
+) -> DataFrame:
+    """The stored rows, with those of the incoming keys replaced whole and new keys added.
 
-    Rows are replaced whole, nulls included, and none is deleted. A column that one side lacks is
-    null there. Deduplicating and merging take one shuffle together.
+    `order` chooses among incoming rows of one key; without it, they must be unique. Only the
+    incoming keys meet the stored rows, so a small delivery does not shuffle the table.
     """
-    both = incoming.withColumn("_stored", F.lit(False)).unionByName(
-        stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True
-    )
-    return first_per_key(both, keys, ["_stored", *order]).drop("_stored")
+    kept = first_per_key(incoming, keys, order) if order else incoming
+    untouched = lookup(stored, incoming.select(*keys).distinct(), keys, "left_anti")
+    return untouched.union(kept.select(*stored.columns))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Columns) -> DataFrame:

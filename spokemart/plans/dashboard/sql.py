@@ -141,7 +141,8 @@ BUSIEST_STATIONS_PER_NETWORK = t.statement(
     t.MART,
     f"""SELECT network_id,
         row_number() OVER (
-            PARTITION BY network_id ORDER BY free_pct, total_slots DESC, station_id)::INTEGER AS place,
+            PARTITION BY network_id ORDER BY free_pct, total_slots DESC, station_id
+        )::INTEGER AS place,
         station_id, station_name, free_bikes, total_slots, free_pct
     FROM {_LARGE} QUALIFY place <= 10""",
 )

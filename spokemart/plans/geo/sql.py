@@ -2,7 +2,8 @@
 
 from spokemart.plans import sql_terms as t
 
-_PLACED = f"placed AS (SELECT *, (network_id, station_id) AS key FROM stations WHERE {t.is_located()})"
+_PLACED = f"""placed AS (
+    SELECT *, (network_id, station_id) AS key FROM stations WHERE {t.is_located()})"""
 
 MAP_GRID_PYRAMID = t.statement(
     _PLACED,
@@ -11,7 +12,8 @@ MAP_GRID_PYRAMID = t.statement(
             round_even(longitude * 10 ** decimals, 0)::INTEGER AS lon_cell,
             network_id, count(*) AS size, sum(bikes) AS stock
         FROM placed, (VALUES (0), (1), (2)) AS levels(decimals)
-        WHERE network_id IN (SELECT id FROM networks) AND coalesce(bikes, 0) < 1000 GROUP BY ALL)""",
+        WHERE network_id IN (SELECT id FROM networks) AND coalesce(bikes, 0) < 1000
+        GROUP BY ALL)""",
     """SELECT decimals, lat_cell, lon_cell, sum(size)::BIGINT AS stations, count(*) AS networks,
         sum(stock)::BIGINT AS bikes, first(network_id ORDER BY size DESC, network_id) AS top_network
     FROM shares GROUP BY ALL""",
@@ -22,7 +24,8 @@ NEAREST_STOCKED_STATIONS = t.statement(
     f"""ranked AS (
         SELECT a.key, b.station_id AS other_station_id, b.bikes AS other_bikes,
             {t.METRES_A_TO_B} AS distance_m,
-            row_number() OVER (PARTITION BY a.key ORDER BY round(distance_m, 3), b.station_id) AS rank
+            row_number() OVER (
+                PARTITION BY a.key ORDER BY round(distance_m, 3), b.station_id) AS rank
         FROM placed a JOIN placed b ON a.network_id = b.network_id AND {t.a_near_b(2000)}
         WHERE a.bikes = 0 AND b.bikes BETWEEN 1 AND 999 QUALIFY rank <= 3)""",
     """SELECT network_id, station_id, coalesce(rank, 0)::INTEGER AS place,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokemart.operators.joins import lookup
 from spokemart.plans.history import changes, identity, retirement, versions
 from spokemart.plans.ingest.records import apply_station_loads
 from spokemart.schemas import DATED_STATIONS, STATION_KEY
@@ -68,7 +69,9 @@ def retire_vanished_stations(
     stored, records = read_tables(spark, data_dir, "stations", "station_records")
     stations = Table(spark, f"{output}/active_stations", DATED_STATIONS)
     archive = Table(spark, f"{output}/retired_stations", DATED_STATIONS)
-    stations.replace(apply_station_loads(stored, records))
+    # Rows that an earlier run retired stay out, unless a load has brought them again since.
+    merged = apply_station_loads(stored, records)
+    stations.replace(lookup(merged, archive.read(), [*STATION_KEY, "last_load"], "left_anti"))
     retirement.retire_stations(stations, archive, records)
     return archive.read().select(*STATION_KEY, "name", "bikes", "last_load")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokemart.operators.joins import lookup
-from spokemart.operators.ranking import top_per_key, upsert
+from spokemart.operators.ranking import top_per_key
 from spokemart.plans.ingest.records import accepted_stations
 from spokemart.schemas import STATION_KEY
 from spokemart.storage.scratch import materialize
@@ -23,13 +23,14 @@ def retire_stations(
 
     Both tables have a `last_load`, and `stations` must have `records` applied. The archive is
     committed first, so a stop in between leaves rows in both tables, never in neither, and the next
-    run completes the move.
+    run completes the move. A station that is delivered again leaves the archive.
     """
     deliveries = accepted_stations(records).select("network_id", "load_date").distinct()
     latest = top_per_key(deliveries, ["network_id"], [F.desc("load_date")], missed)
     cutoffs = materialize(latest.where(F.col("place") == missed))
     vanished = F.isnull("last_load") | (F.col("last_load") < F.col("load_date"))
 
-    retired = lookup(stations.read(), cutoffs, ["network_id"], "left_semi", vanished)
-    archive.update(lambda stored: upsert(stored, retired, STATION_KEY))
+    current = stations.read()
+    retired = lookup(current, cutoffs, ["network_id"], "left_semi", vanished)
+    archive.update(lambda stored: lookup(stored, current, STATION_KEY, "left_anti").union(retired))
     stations.update(lambda stored: lookup(stored, cutoffs, ["network_id"], "left_anti", vanished))

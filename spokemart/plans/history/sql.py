@@ -6,7 +6,8 @@ _BY_LOAD = "OVER (PARTITION BY network_id, station_id ORDER BY load_date NULLS F
 
 
 def _differing(names: str) -> str:
-    cases = (f"CASE WHEN a.{n} IS DISTINCT FROM b.{n} THEN '{n}' END" for n in sorted(names.split()))
+    columns = sorted(names.split())
+    cases = (f"CASE WHEN a.{n} IS DISTINCT FROM b.{n} THEN '{n}' END" for n in columns)
     return f"concat_ws(',', {', '.join(cases)})"
 
 
@@ -59,7 +60,8 @@ NETWORK_GROWTH = t.statement(
         FROM kept_stations GROUP BY network_id, load_date
         WINDOW loads AS (PARTITION BY network_id ORDER BY load_date))""",
     f"""SELECT network_id, load_date, len(now) AS stations, previous_date,
-        CASE WHEN earlier IS NOT NULL THEN len(now) - len(list_intersect(now, earlier)) END AS opened,
+        CASE WHEN earlier IS NOT NULL
+            THEN len(now) - len(list_intersect(now, earlier)) END AS opened,
         len(earlier) - len(list_intersect(now, earlier)) AS closed,
         {t.share("opened - closed", "len(earlier)")} AS growth_pct
     FROM deliveries""",
@@ -78,7 +80,8 @@ STATION_VERSIONS = t.statement(
             IS DISTINCT FROM (name, latitude, longitude, slots))""",
     f"""SELECT network_id, station_id, (row_number() {_BY_LOAD})::INTEGER AS version,
         load_date AS valid_from, lead(load_date) {_BY_LOAD} AS valid_to,
-        name, latitude, longitude, slots, coalesce(lead(number) {_BY_LOAD}, total + 1) - number AS loads
+        name, latitude, longitude, slots,
+        coalesce(lead(number) {_BY_LOAD}, total + 1) - number AS loads
     FROM starts""",
 )
 
@@ -93,8 +96,10 @@ RETIRE_VANISHED_STATIONS = t.statement(
 STATION_IDENTITY_CHAINS = t.statement(
     t.KEPT_STATIONS,
     """sightings AS (
-        SELECT *, min(load_date) OVER station AS first_load, max(load_date) OVER station AS last_load
-        FROM kept_stations WHERE id IS NULL WINDOW station AS (PARTITION BY network_id, station_id))""",
+        SELECT *, min(load_date) OVER station AS first_load,
+            max(load_date) OVER station AS last_load
+        FROM kept_stations WHERE id IS NULL
+        WINDOW station AS (PARTITION BY network_id, station_id))""",
     f"""links AS (
         SELECT a.network_id, unnest([a.station_id, b.station_id]) AS station_id,
             unnest([b.station_id, a.station_id]) AS other_id
@@ -106,7 +111,8 @@ STATION_IDENTITY_CHAINS = t.statement(
             AND (a.latitude = b.latitude AND a.longitude = b.longitude
                 OR nullif({t.trimmed("a.name")}, '') = {t.trimmed("b.name")}
                     AND {t.METRES_A_TO_B} <= 100))""",
-    "station_keys AS (SELECT DISTINCT network_id, station_id, first_load, last_load FROM sightings)",
+    """station_keys AS (
+        SELECT DISTINCT network_id, station_id, first_load, last_load FROM sightings)""",
     """reach AS (
         SELECT network_id, station_id, first_load AS since, station_id AS relative FROM station_keys
         UNION

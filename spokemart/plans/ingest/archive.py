@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from spokemart.session import side_by_side
-from spokemart.sources.snapshots import DIRECTORY_FOLDER, STATIONS_FOLDER, restore_archive
+from spokemart.sources import snapshots
 from spokemart.sources.tables import read_table
 from spokemart.storage.scratch import scratch_folder
 
-_FOLDERS = {"network_files": DIRECTORY_FOLDER, "station_files": STATIONS_FOLDER}
+_FOLDERS = {"network_files": snapshots.DIRECTORY_FOLDER, "station_files": snapshots.STATIONS_FOLDER}
 
 
 def restore_snapshots(
@@ -20,8 +20,15 @@ def restore_snapshots(
     """Unpack `network_files`, `station_files` or both into snapshot folders; return their root."""
     root = root or scratch_folder(spark, "snapshots").path
     unpacking = [
-        partial(restore_archive, read_table(spark, data_dir, table), root, _FOLDERS[table])
-        for table in tables
+        partial(snapshots.restore_archive, read_table(spark, data_dir, name), root, _FOLDERS[name])
+        for name in tables
     ]
     side_by_side(spark, *unpacking)
     return root
+
+
+def archived_snapshots(
+    spark: SparkSession, data_dir: str, *tables: str
+) -> list[snapshots.Snapshot]:
+    """The days of the named archive tables, unpacked into a scratch folder, oldest first."""
+    return snapshots.find_snapshots(spark, restore_snapshots(spark, data_dir, *tables))

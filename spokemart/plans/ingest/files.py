@@ -1,4 +1,4 @@
-"""Judging snapshot files and unwrapping them into positioned records.
+"""Classifying snapshot files and unwrapping them into positioned records.
 
 Files are parsed in two steps, the envelope and then each record, so that one odd element costs that
 element alone. Array positions are kept because the first record of a key wins.
@@ -26,26 +26,27 @@ _KEPT_AS_TEXT = ("id", "name", "timestamp")
 
 
 def open_envelopes(files: DataFrame, member: str, json_names_only: bool = True) -> DataFrame:
-    """Judge files of the form `{member: [record, ...]}`.
+    """Classify files of the form `{member: [record, ...]}`.
 
     `status` is `ignored` (not named `*.json`), `corrupt` (not exactly one JSON value),
     `wrong_shape` (JSON of another form), `empty` (the array is empty, null or absent) or `ok`.
     `records` holds the elements' JSON text, with null for each that is not an object.
     """
-    body, readable, elements = F.col("body"), F.col("readable"), F.col("elements")
+    readable, elements = F.col("readable"), F.col("elements")
     wanted = F.col("file_name").endswith(".json") if json_names_only else F.lit(True)
-    object_without_member = body.rlike(r"^\s*+\{") & json_text.member_text(body, member).isNull()
+    is_object = F.col("body").rlike(r"^\s*+\{")
+    lacks_member = json_text.member_text("body", member).isNull()
     status = (
         F.when(~wanted, "ignored")
         .when(~readable, "corrupt")
         .when(F.array_size(elements) > 0, "ok")
-        .when(elements.isNotNull() | object_without_member, "empty")
+        .when(elements.isNotNull() | (is_object & lacks_member), "empty")
         .otherwise("wrong_shape")
     )
-    records = json_text.only_objects(elements, body, member)
+    records = json_text.only_objects("elements", "body", member)
     return (
-        files.withColumn("readable", wanted & json_text.is_json(body))
-        .withColumn("elements", F.when(readable, json_text.array_member(body, member)))
+        files.withColumn("readable", wanted & json_text.is_json("body"))
+        .withColumn("elements", F.when(readable, json_text.array_member("body", member)))
         .select(*FILE, status.alias("status"), records.alias("records"))
     )
 
@@ -137,9 +138,8 @@ def _elements(envelopes: DataFrame, schema: Schema) -> DataFrame:
     Most of the work is per record, so records are dealt out evenly first. That splits the file of a
     huge network among tasks, and keeps thousands of tiny files from becoming as many tiny outputs.
     """
-    record = F.col("record")
     # Spark pushes no filter below an outer generator, so nothing is parsed a second time for one.
-    fields = F.inline_outer(F.array(json_text.parse_valid_json(record, ddl(schema))))
+    fields = F.inline_outer(F.array(json_text.parse_valid_json("record", ddl(schema))))
     parsed = (
         envelopes.select("*", F.posexplode_outer("records").alias("pos", "record"))
         .drop("records")
@@ -150,7 +150,7 @@ def _elements(envelopes: DataFrame, schema: Schema) -> DataFrame:
     as_sent = {}
     for name in schema:
         if name in _KEPT_AS_TEXT:
-            as_sent[name] = json_text.digits_if_number(F.col(name), record)
+            as_sent[name] = json_text.digits_if_number(name, "record")
         elif name in JSON_COLUMNS:
-            as_sent[name] = json_text.quoted_if_string(F.col(name), record, name)
+            as_sent[name] = json_text.quoted_if_string(name, "record", name)
     return parsed.withColumns(as_sent)

@@ -1,4 +1,4 @@
-"""Loading one snapshot into the stored base tables.
+"""Loading snapshots into the stored base tables.
 
 A load parses its files once, into a landing table that lists every record and every skipped file
 with its fate. The upsert and the load's report both read from there.
@@ -7,8 +7,9 @@ with its fate. The upsert and the load's report both read from there.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from spokemart.operators.ranking import upsert
 from spokemart.plans.ingest.files import DAMAGED, FILE_ORDER, unwrap_networks, unwrap_stations
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import STATION_KEY
+from spokemart.session import side_by_side
 from spokemart.sources.snapshots import Snapshot, read_directory_files, read_station_files
 from spokemart.storage.folders import Folder
 from spokemart.storage.scratch import materialize
+from spokemart.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -48,36 +51,72 @@ class LoadReport:
         return self.landed.where(F.col("fate") != "accepted").select(*FILE_ORDER, "fate")
 
 
-def load_networks(warehouse: Warehouse, snapshot: Snapshot) -> LoadReport:
-    """Upsert the snapshot's directory. One malformed page fails the whole load."""
-    warehouse.networks.create_if_absent()
+@dataclass(frozen=True)
+class Load:
+    """A snapshot that has landed and is ready for its table, unless it has a `defect`."""
+
+    table: Table
+    keys: Sequence[str]
+    report: LoadReport
+    defect: str | None
+
+    def apply(self) -> LoadReport:
+        """Upsert each key's first record in one commit, or raise BadSnapshot."""
+        self.table.create_if_absent()
+        if self.defect:
+            raise BadSnapshot(self.defect)
+        self.table.update(lambda rows: upsert(rows, self.report.accepted(), self.keys, FILE_ORDER))
+        return self.report
+
+
+def land_networks(warehouse: Warehouse, snapshot: Snapshot) -> Load:
+    """Parse the snapshot's directory. One malformed page spoils the whole load."""
     records = unwrap_networks(read_directory_files(warehouse.spark, [snapshot]))
     report = _land(records, warehouse, f"{snapshot.day}-networks", _NETWORK_FATES)
+    defect = None
     if not any(report.counts.values()):
-        raise BadSnapshot(f"{snapshot.path} holds no network directory.")
-    if report.counts["bad_file"]:
-        raise BadSnapshot(f"{snapshot.path} has malformed directory files, see {report.path}.")
-    warehouse.networks.update(lambda stored: upsert(stored, report.accepted(), ["id"], FILE_ORDER))
-    return report
+        defect = f"{snapshot.path} holds no network directory."
+    elif report.counts["bad_file"]:
+        defect = f"{snapshot.path} has malformed directory files, see {report.path}."
+    return Load(warehouse.networks, ["id"], report, defect)
 
 
-def load_stations(warehouse: Warehouse, snapshot: Snapshot) -> LoadReport:
-    """Upsert the snapshot's stations. Damaged files and records are skipped and reported."""
-    warehouse.stations.create_if_absent()
+def land_stations(warehouse: Warehouse, snapshot: Snapshot) -> Load:
+    """Parse the snapshot's stations. Damaged files and records are skipped and reported."""
     records = unwrap_stations(read_station_files(warehouse.spark, [snapshot]))
     report = _land(records, warehouse, f"{snapshot.day}-stations", _STATION_FATES)
-    if sum(report.counts.values()) == report.counts["ignored"]:
-        raise BadSnapshot(f"{snapshot.path} holds no station file named *.json.")
-    warehouse.stations.update(
-        lambda stored: upsert(stored, report.accepted(), STATION_KEY, FILE_ORDER)
-    )
-    return report
+    has_feeds = sum(report.counts.values()) > report.counts["ignored"]
+    defect = None if has_feeds else f"{snapshot.path} holds no station file named *.json."
+    return Load(warehouse.stations, STATION_KEY, report, defect)
+
+
+def load_networks(warehouse: Warehouse, snapshot: Snapshot) -> LoadReport:
+    """Upsert one snapshot's directory into the networks table."""
+    return land_networks(warehouse, snapshot).apply()
+
+
+def load_stations(warehouse: Warehouse, snapshot: Snapshot) -> LoadReport:
+    """Upsert one snapshot's stations into the stations table."""
+    return land_stations(warehouse, snapshot).apply()
+
+
+def load_in_order(
+    land: Callable[[Warehouse, Snapshot], Load], warehouse: Warehouse, snapshots: Sequence[Snapshot]
+) -> None:
+    """Parse several snapshots side by side and apply them one by one, passing over bad ones."""
+    landings = [partial(land, warehouse, snapshot) for snapshot in snapshots]
+    for snapshot, load in zip(snapshots, side_by_side(warehouse.spark, *landings)):
+        try:
+            load.apply()
+        except BadSnapshot as error:
+            log.error("%s was not loaded: %s", snapshot.day, error)
 
 
 def _land(records: DataFrame, warehouse: Warehouse, label: str, fates: Sequence[str]) -> LoadReport:
     folder = Folder(warehouse.spark, warehouse.landing_dir).new_subfolder(label)
-    counts = Observation()
+    observed = Observation()
     by_fate = [F.count_if(F.col("fate") == fate).alias(fate) for fate in fates]
-    landed = materialize(records.observe(counts, *by_fate), folder)
-    log.info("%s: %s, listed in %s", label, counts.get, folder.path)
-    return LoadReport(counts.get, landed, folder.path)
+    landed = materialize(records.observe(observed, *by_fate), folder)
+    report = LoadReport(observed.get, landed, folder.path)
+    log.info("%s: %s, listed in %s", label, report.counts, report.path)
+    return report

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spokemart.plans.ingest import files, loads, records
-from spokemart.plans.ingest.archive import restore_snapshots
+from spokemart.plans.ingest.archive import archived_snapshots
 from spokemart.plans.mart.build import with_extra
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import DATED_NETWORKS, DATED_STATIONS, NETWORKS, STATION_KEY
 from spokemart.session import side_by_side
-from spokemart.sources.snapshots import find_snapshots, read_directory_files, read_station_files
+from spokemart.sources.snapshots import read_directory_files, read_station_files
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.reports import write_report
 from spokemart.storage.scratch import materialize, output_folder
 from spokemart.storage.tables import Table
 
-log = logging.getLogger(__name__)
-
 
 def scan_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the archived directory files, and whether a load would keep it.
@@ -28,7 +23,7 @@ def scan_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     `fate` is `kept` for a day's first record of an id, else `duplicate`, `no_id` or `not_object`.
     A malformed file gives one row, `bad_file`. This is where to look for a network that is missing.
     """
-    snapshots = find_snapshots(spark, restore_snapshots(spark, data_dir, "network_files"))
+    snapshots = archived_snapshots(spark, data_dir, "network_files")
     return files.list_directory_records(read_directory_files(spark, snapshots))
 
 
@@ -37,7 +32,7 @@ def scan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Damaged files give no rows, and nothing is deduplicated, so any value can be traced to its file.
     """
-    snapshots = find_snapshots(spark, restore_snapshots(spark, data_dir, "station_files"))
+    snapshots = archived_snapshots(spark, data_dir, "station_files")
     return files.list_station_records(read_station_files(spark, snapshots))
 
 
@@ -48,8 +43,9 @@ def triage_station_files(
 
     `status` is `ok`, `empty`, `corrupt`, `wrong_shape` or `ignored`; see `files.open_envelopes`.
     """
-    snapshots = find_snapshots(spark, restore_snapshots(spark, data_dir, "station_files"))
-    judged = materialize(files.triage_station_files(read_station_files(spark, snapshots)))
+    snapshots = archived_snapshots(spark, data_dir, "station_files")
+    verdicts = files.triage_station_files(read_station_files(spark, snapshots))
+    judged = materialize(verdicts.hint("rebalance"))
     damaged = judged.where(judged["status"].isin(*files.DAMAGED))
     write_report(damaged, output_folder(spark, output_dir), "damaged_files")
     return judged
@@ -63,7 +59,8 @@ def load_networks(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.networks.create_if_absent(read_table(spark, data_dir, "networks"))
-    _load_each(loads.load_networks, warehouse, restore_snapshots(spark, data_dir, "network_files"))
+    snapshots = archived_snapshots(spark, data_dir, "network_files")
+    loads.load_in_order(loads.land_networks, warehouse, snapshots)
     return warehouse.networks.read()
 
 
@@ -75,7 +72,8 @@ def load_stations(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.stations.create_if_absent(read_table(spark, data_dir, "stations"))
-    _load_each(loads.load_stations, warehouse, restore_snapshots(spark, data_dir, "station_files"))
+    snapshots = archived_snapshots(spark, data_dir, "station_files")
+    loads.load_in_order(loads.land_stations, warehouse, snapshots)
     return warehouse.stations.read()
 
 
@@ -158,11 +156,3 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_station_extra(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free-form JSON of every raw station record as the mart's ten typed columns."""
     return with_extra(read_table(spark, data_dir, "station_records").select("record_id", "extra"))
-
-
-def _load_each(load: Callable, warehouse: Warehouse, snapshots_dir: str) -> None:
-    for snapshot in find_snapshots(warehouse.spark, snapshots_dir):
-        try:
-            load(warehouse, snapshot)
-        except loads.BadSnapshot as error:
-            log.error("%s was not loaded: %s", snapshot.day, error)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spokemart.functions.keys import station_key
 from spokemart.functions.numbers import counter, finite_number
 from spokemart.functions.times import DOUBLED_ZONE, instant, time_form
-from spokemart.operators.ranking import first_per_key, upsert
+from spokemart.operators.ranking import first_per_key
 from spokemart.schemas import NETWORKS, STATION_KEY, STATIONS, Schema
 
 # Feeds name each counter in one of two ways. The second name counts only if the first is null.
@@ -30,7 +30,7 @@ def conform_stations(records: DataFrame) -> DataFrame:
     becomes null.
     """
     typed = (
-        _judge_counters(records)
+        _read_counters(records)
         .drop(*COUNTER_ALIASES, *COUNTER_ALIASES.values())
         .withColumnsRenamed({f"typed_{name}": name for name in COUNTER_ALIASES})
         .withColumns({name: finite_number(name) for name in ("latitude", "longitude")})
@@ -46,7 +46,7 @@ def accepted_stations(records: DataFrame) -> DataFrame:
 
 def rejected_stations(records: DataFrame) -> DataFrame:
     """The records with an unreadable counter, as they came."""
-    return _judge_counters(records).where(~F.col("accepted")).select(*records.columns)
+    return _read_counters(records).where(~F.col("accepted")).select(*records.columns)
 
 
 def first_in_load(accepted: DataFrame) -> DataFrame:
@@ -86,6 +86,14 @@ def count_copies(
     return grouped.select(*keys, "kept.*", "copies", "conflicting")
 
 
+def standing_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key's usable records and its stored row, which has no date, the one that stands.
+
+    However many loads there are, deduplicating and merging them take one shuffle together.
+    """
+    return first_per_key(rows, keys, [F.desc_nulls_last("load_date"), "record_id"])
+
+
 def apply_network_loads(networks: DataFrame, records: DataFrame) -> DataFrame:
     """The directory after a backlog of loads, with the `last_load` that touched each row."""
     return _apply_loads(networks, identified_networks(records), ["id"], NETWORKS)
@@ -106,17 +114,17 @@ def read_times(records: DataFrame) -> DataFrame:
     )
 
 
-def _judge_counters(records: DataFrame) -> DataFrame:
+def _read_counters(records: DataFrame) -> DataFrame:
     """Add `typed_bikes`, `typed_free` and whether typing lost neither: `accepted`."""
     sent = {f"typed_{name}": F.coalesce(name, alias) for name, alias in COUNTER_ALIASES.items()}
     bikes_read, free_read = (F.isnull(name) == text.isNull() for name, text in sent.items())
-    typed = records.withColumns({name: counter(text) for name, text in sent.items()})
+    typed = records.withColumns(sent).withColumns({name: counter(name) for name in sent})
     return typed.withColumn("accepted", bikes_read & free_read)
 
 
 def _apply_loads(
     stored: DataFrame, usable: DataFrame, keys: Sequence[str], schema: Schema
 ) -> DataFrame:
-    merged = upsert(stored, usable, keys, [F.desc("load_date"), "record_id"])
+    merged = standing_rows(usable.unionByName(stored, allowMissingColumns=True), keys)
     earlier = "last_load" if "last_load" in stored.columns else F.lit(None)
     return merged.select(*schema, F.coalesce("load_date", earlier).alias("last_load"))

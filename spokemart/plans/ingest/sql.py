@@ -60,13 +60,15 @@ LOAD_STATIONS = t.statement(
 
 STATION_KEYS = t.statement(
     t.RECORDS,
-    "SELECT record_id, network_id, station_id, id IS NULL AS hashed, latitude, longitude FROM records",
+    """SELECT record_id, network_id, station_id, id IS NULL AS hashed, latitude, longitude
+    FROM records""",
 )
 
 DEDUP_NETWORKS = t.statement(
     t.KEPT_NETWORKS,
     f"""variants AS (
-        SELECT load_date, {t.NETWORK_COLUMNS}, count(*) AS size FROM network_records GROUP BY ALL)""",
+        SELECT load_date, {t.NETWORK_COLUMNS}, count(*) AS size
+        FROM network_records GROUP BY ALL)""",
     """counted AS (
         SELECT load_date, id, sum(size)::BIGINT AS copies, count(*) > 1 AS conflicting
         FROM variants GROUP BY ALL)""",

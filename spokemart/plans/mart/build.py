@@ -46,23 +46,27 @@ def with_extra(rows: DataFrame, *keys: str) -> DataFrame:
 
     Asking for few keys halves the time spent parsing.
     """
-    keys, parsed, columns = keys or tuple(EXTRA), F.col("extra"), {}
-    for key in keys:
-        clean = EXTRA_CLEANERS.get(key)
-        columns[key.replace("-", "_")] = clean(parsed[key]) if clean else parsed[key]
+    keys = keys or tuple(EXTRA)
+    columns = {
+        key.replace("-", "_"): EXTRA_CLEANERS.get(key, F.col)(f"extra.`{key}`") for key in keys
+    }
     return rows.withColumn("extra", parse_extra(*keys)).withColumns(columns).drop("extra")
 
 
 def describe_networks(networks: DataFrame) -> DataFrame:
     """The mart's network columns, parsed once per network rather than once per station."""
-    return networks.withColumn("location", parse_json("location", struct_type(LOCATION))).select(
+    parsed = {
+        "location": parse_json("location", struct_type(LOCATION)),
+        "company": parse_json("company", "array<string>"),
+    }
+    return networks.withColumns(parsed).select(
         F.col("id").alias("network_id"),
         F.trim("name").alias("network_name"),
         F.col("location.latitude").alias("network_latitude"),
         F.col("location.longitude").alias("network_longitude"),
         F.trim("location.city").alias("city"),
         F.trim("location.country").alias("country"),
-        trimmed_list(parse_json("company", "array<string>")).alias("company"),
+        trimmed_list("company").alias("company"),
         F.trim("system").alias("system"),
     )
 

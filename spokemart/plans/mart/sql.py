@@ -45,7 +45,8 @@ INCREMENTAL_MART_UPDATE = t.statement(
         SELECT true AS is_new, * FROM (SELECT * FROM updated EXCEPT SELECT * FROM mart)
         UNION ALL SELECT false, * FROM (SELECT * FROM mart EXCEPT SELECT * FROM updated))""",
     """SELECT network_id, station_id,
-        CASE WHEN count(*) OVER station = 2 THEN 'update' WHEN is_new THEN 'insert' ELSE 'delete' END
+        CASE WHEN count(*) OVER station = 2 THEN 'update'
+            WHEN is_new THEN 'insert' ELSE 'delete' END
             AS action,
         network_station, country, free_bikes
     FROM changed WINDOW station AS (PARTITION BY network_id, station_id)

@@ -54,5 +54,6 @@ def usage_clusters(polls: DataFrame, stations: DataFrame, clusters: int = 4) ->
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0)).drop("profile")
     vectors = profiles.withColumn("profile", array_to_vector(F.col("profile")))
-    kmeans = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=1)
-    return kmeans.fit(vectors).transform(vectors).drop("profile")
+    # The default solver fails on fewer distinct profiles than clusters.
+    kmeans = KMeans(featuresCol="profile", predictionCol="cluster", solver="row", seed=1)
+    return kmeans.setK(clusters).fit(vectors).transform(vectors).drop("profile")

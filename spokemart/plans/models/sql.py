@@ -10,7 +10,8 @@ FORECAST_HOURS = t.statement(
         FROM readings WHERE free_bikes BETWEEN 0 AND 999 GROUP BY ALL)""",
     """SELECT network_id, station_id, b.hour_start, a.bikes AS earlier, b.bikes AS actual
     FROM hourly a JOIN hourly b USING (network_id, station_id)
-    WHERE b.hour_start = a.hour_start + INTERVAL 3 HOUR AND b.hour_start >= TIMESTAMP '2026-03-11'""",
+    WHERE b.hour_start = a.hour_start + INTERVAL 3 HOUR
+        AND b.hour_start >= TIMESTAMP '2026-03-11'""",
 )
 
 EBIKE_LABELS = t.statement(

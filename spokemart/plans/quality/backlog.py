@@ -12,7 +12,6 @@ from spokemart.functions.json_text import member_text
 from spokemart.functions.text import flag
 from spokemart.functions.times import instant
 from spokemart.operators.joins import lookup
-from spokemart.operators.ranking import first_per_key
 from spokemart.plans.ingest import records
 from spokemart.plans.quality.gate import presence_by_network
 from spokemart.schemas import STATION_KEY
@@ -69,8 +68,7 @@ def gate_offenders(
     networks: DataFrame, stations: DataFrame, network_records: DataFrame, station_records: DataFrame
 ) -> DataFrame:
     """The raw values that would block publication once the whole backlog is applied."""
-    newest_first = [F.desc_nulls_last("load_date"), "record_id"]
-    latest = first_per_key(_gated_values(stations, station_records), STATION_KEY, newest_first)
+    latest = records.standing_rows(_gated_values(stations, station_records), STATION_KEY)
     unreadable = {name: F.when(read(name).isNull(), F.col(name)) for name, read in _GATED.items()}
     offenders = (
         latest.withColumns(unreadable)
@@ -78,9 +76,8 @@ def gate_offenders(
         .where(F.isnotnull("raw_value"))
         .select(*STATION_KEY, "field", "raw_value", "load_date")
     )
-    return lookup(offenders, _listed_since(networks, network_records), ["network_id"]).select(
-        *offenders.columns
-    )
+    listed = _listed_since(networks, network_records).select("network_id")
+    return lookup(offenders, listed, ["network_id"])
 
 
 def gate_by_load(

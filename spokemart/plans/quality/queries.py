@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokemart.plans.ingest.archive import restore_snapshots
+from spokemart.plans.ingest.archive import archived_snapshots
 from spokemart.plans.mart.build import write_mart
 from spokemart.plans.quality import backlog, feeds, gate, profiles, values
 from spokemart.plans.warehouse import Warehouse
-from spokemart.sources.snapshots import find_snapshots, read_directory_files, read_station_files
+from spokemart.sources.snapshots import read_directory_files, read_station_files
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.reports import write_report
 from spokemart.storage.scratch import output_folder
@@ -77,8 +77,7 @@ def profile_fields(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Records are taken as sent, before any renaming or deduplication. Damaged files are reported.
     """
-    root = restore_snapshots(spark, data_dir, "network_files", "station_files")
-    snapshots = find_snapshots(spark, root)
+    snapshots = archived_snapshots(spark, data_dir, "network_files", "station_files")
     profile = profiles.profile_files(
         read_directory_files(spark, snapshots), read_station_files(spark, snapshots)
     )

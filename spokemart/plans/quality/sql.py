@@ -7,7 +7,8 @@ _RENTING = t.text_at("extra", "renting")
 # Needs `mart`.
 CHECKS = f"""known AS (SELECT * FROM stations WHERE network_id IN (SELECT id FROM networks)),
     checks (check_name, expected, actual) AS (VALUES
-        ('networks', (SELECT count(*) FROM networks), (SELECT count(DISTINCT network_id) FROM mart)),
+        ('networks', (SELECT count(*) FROM networks),
+            (SELECT count(DISTINCT network_id) FROM mart)),
         ('stations', (SELECT count(*) FROM known), (SELECT count(station_id) FROM mart)),
         ('free_bikes', (SELECT count(bikes) FROM known), (SELECT count(free_bikes) FROM mart)),
         ('rows', (SELECT count(*) FROM mart), (SELECT count(*) FROM mart)),
@@ -96,7 +97,8 @@ GATE_OFFENDERS = t.statement(
 
 def _type_name(kind: str, **names: str) -> str:
     cases = {**names, "UBIGINT": names["BIGINT"]}
-    return f"CASE {kind} " + " ".join(f"WHEN '{k}' THEN '{name}'" for k, name in cases.items()) + " END"
+    branches = " ".join(f"WHEN '{k}' THEN '{name}'" for k, name in cases.items())
+    return f"CASE {kind} {branches} END"
 
 
 _JSON_TYPE = _type_name(
@@ -161,7 +163,8 @@ FEED_SCHEMA_DRIFT = t.statement(
         QUALIFY previous_date IS NOT NULL)""",
     """earlier AS (
         SELECT l.*, field, types AS old_types
-        FROM loads l JOIN fields f ON f.network_id = l.network_id AND f.load_date = previous_date)""",
+        FROM loads l JOIN fields f
+            ON f.network_id = l.network_id AND f.load_date = previous_date)""",
     """later AS (
         SELECT l.*, field, types AS new_types
         FROM loads l JOIN fields USING (network_id, load_date))""",
@@ -195,7 +198,8 @@ _COVERED = "free_bikes empty_slots timestamp renting last_updated slots ebikes h
 FIELD_COVERAGE_BY_COUNTRY = t.statement(
     t.MART,
     """real AS (
-        SELECT * REPLACE (nullif(len(payment), 0) AS payment) FROM mart WHERE station_id IS NOT NULL)""",
+        SELECT * REPLACE (nullif(len(payment), 0) AS payment)
+        FROM mart WHERE station_id IS NOT NULL)""",
     "\nUNION ALL ".join(
         f"""SELECT country, '{field}' AS field, count(*) AS stations, count({field}) AS reported,
             count(DISTINCT network_id) FILTER (WHERE {field} IS NOT NULL) AS networks_reporting,

@@ -106,7 +106,8 @@ def misplaced_stations(
     how_far = F.when(F.col("problem") == "far", distance_m(centre, POSITION))
     return (
         build.known_stations(networks, stations)
-        .withColumn("problem", problem)
+        # Behind a generator, the long expression is not copied into the filter and the join.
+        .withColumn("problem", F.explode_outer(F.array(problem)))
         .where(F.isnotnull("problem"))
         .select(*STATION_KEY, "problem", *POSITION, how_far.alias("distance_m"))
     )

@@ -180,7 +180,7 @@ class DailyRun:
         return self._finished[name]
 
     def _attempt(self, name: str, work: Callable[[], dict]) -> dict:
-        """Retry any failure. If it lasts, bad input is the task's outcome and all else is raised."""
+        """Retry any failure. If it lasts, bad input is the task's outcome; all else is raised."""
         for _ in range(self._settings.retries):
             try:
                 return work()

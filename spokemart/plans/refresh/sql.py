@@ -8,7 +8,8 @@ _RUNS = (
     t.LOADABLE_NETWORKS,
     t.LOADABLE_STATIONS,
     """days AS (
-        SELECT snapshot_date AS day FROM network_files UNION SELECT snapshot_date FROM station_files)""",
+        SELECT snapshot_date AS day FROM network_files
+        UNION SELECT snapshot_date FROM station_files)""",
     f"""daily_networks AS (
         SELECT * FROM days JOIN loadable_networks ON coalesce(snapshot_date, day) <= day
         QUALIFY row_number() OVER (PARTITION BY day, id {t.FILE_PRECEDENCE}) = 1)""",
@@ -44,7 +45,9 @@ _LIVE_DAY = "day = (SELECT max(day) FROM runs WHERE status = 'published')"
 REFRESH_SNAPSHOT = t.statement(
     *_RUNS,
     t.mart_of(
-        "live", f"(FROM daily_networks WHERE {_LIVE_DAY})", f"(FROM daily_stations WHERE {_LIVE_DAY})"
+        "live",
+        f"(FROM daily_networks WHERE {_LIVE_DAY})",
+        f"(FROM daily_stations WHERE {_LIVE_DAY})",
     ),
     "SELECT * FROM live",
 )

@@ -190,7 +190,8 @@ RECORDS = conformed("records", "station_records")
 
 KEPT_STATIONS = f"""{RECORDS}, kept_stations AS (
     SELECT * FROM records WHERE accepted
-    QUALIFY row_number() OVER (PARTITION BY load_date, network_id, station_id ORDER BY record_id) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY load_date, network_id, station_id ORDER BY record_id) = 1)"""
 
 KEPT_NETWORKS = """kept_networks AS (
     SELECT * FROM network_records WHERE id IS NOT NULL
@@ -222,7 +223,8 @@ POLLS = """polls AS (
 
 READINGS = f"""{POLLS}, readings AS (
     SELECT * FROM polls WHERE reported_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY network_id, station_id, reported_at ORDER BY poll_id) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY network_id, station_id, reported_at ORDER BY poll_id) = 1)"""
 
 IN_REPORT_ORDER = "OVER (PARTITION BY network_id, station_id ORDER BY reported_at)"
 

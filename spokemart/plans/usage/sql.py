@@ -29,7 +29,8 @@ DAILY_STATION_TURNOVER = t.statement(
 NETWORK_SERVICE_LEVELS = t.statement(
     t.READINGS,
     f"""periods AS (
-        SELECT *, least(lead(reported_at) {t.IN_REPORT_ORDER}, reported_at + INTERVAL 2 HOUR) AS ends
+        SELECT *,
+            least(lead(reported_at) {t.IN_REPORT_ORDER}, reported_at + INTERVAL 2 HOUR) AS ends
         FROM readings WHERE free_bikes BETWEEN 0 AND 999)""",
     """pieces AS (
         SELECT *, reported_at::DATE + later AS day,
@@ -51,7 +52,8 @@ HOURLY_STATUS_FILL = t.statement(
     """SELECT network_id, station_id, hour_start, reported_at, free_bikes, empty_slots,
         hour_start >= reported_at + INTERVAL 1 HOUR AS carried
     FROM offers WHERE hour_start >= reported_at AND hour_start < reported_at + INTERVAL 6 HOUR
-    QUALIFY reported_at = max(reported_at) OVER (PARTITION BY network_id, station_id, hour_start)""",
+    QUALIFY reported_at = max(reported_at) OVER (
+        PARTITION BY network_id, station_id, hour_start)""",
 )
 
 COUNTER_SPIKES = t.statement(
@@ -91,6 +93,7 @@ SORTED_FILLS = t.statement(
     f"""SELECT country, reported_at::DATE AS day,
         list_sort(list({t.share("free_bikes", "free_bikes::BIGINT + empty_slots")})) AS fills
     FROM readings JOIN countries USING (network_id)
-    WHERE free_bikes BETWEEN 0 AND 999 AND empty_slots >= 0 AND greatest(free_bikes, empty_slots) > 0
+    WHERE free_bikes BETWEEN 0 AND 999 AND empty_slots >= 0
+        AND greatest(free_bikes, empty_slots) > 0
     GROUP BY ALL""",
 )

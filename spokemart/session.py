@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
 Results never depend on them: the library takes any session, in any time zone, with or without
-ANSI mode, and changes none of its SQL settings.
+ANSI mode.
 """
 
 from __future__ import annotations
@@ -21,10 +21,16 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One daily run generates more classes than the default 100, which the next would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark writes out a query's plan again after every stage, and the long form takes its time.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ACTIONS_AT_ONCE = 6
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +46,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     All run to their end before the results are returned, in order, or the first error is raised.
     They stay in the caller's job group, so cancelling that cancels them too.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

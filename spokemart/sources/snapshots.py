@@ -29,6 +29,7 @@ DIRECTORY_FOLDER = "networks"
 STATIONS_FOLDER = "stations_output"
 
 _DAY = r"\d{4}-\d\d-\d\d"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -62,6 +63,9 @@ def stream_station_files(spark: SparkSession, root: str, files_per_batch: int) -
 
     Files must be moved into place whole. Those that `unlisted_station_files` finds are left out.
     """
+    # Spark looks a batch's files up with a task for each, which takes longer than reading them.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     # By default the source would ignore a late file whose modification time is a week old.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -18,6 +18,7 @@ from spokemart.streaming.polls import poll_columns
 SAME_MOMENT_S = 30 * 60
 
 _STATION = poll_columns(*STATION_KEY)
+_RECORD_TEXT = ("record_id", *STATION_KEY, "timestamp", "bikes")
 _RECORDS = {"record_id": "bigint", **_STATION, "recorded_at": "timestamp", "bikes": "int"}
 _MESSAGES = poll_columns("poll_id", *STATION_KEY, "reported_at", "free_bikes")
 _PAIRS = {
@@ -32,8 +33,8 @@ _PAIRS = {
 
 def both_sides(station_records: DataFrame, polls: DataFrame) -> DataFrame:
     """Two streams as the one that `SnapshotCrosscheck` follows, under a single checkpoint."""
-    records = accepted_stations(station_records).withColumn("recorded_at", instant("timestamp"))
-    return records.select(*_RECORDS).unionByName(polls.select(*_MESSAGES), allowMissingColumns=True)
+    records = accepted_stations(station_records).select(*_RECORD_TEXT)
+    return records.unionByName(polls.select(*_MESSAGES), allowMissingColumns=True)
 
 
 class SnapshotCrosscheck(StreamJob):
@@ -48,11 +49,12 @@ class SnapshotCrosscheck(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        with self._landed(batch) as arrived:
+        with self._landed(batch) as landed:
+            timed = landed.withColumn("recorded_at", instant("timestamp"))
             record_days, message_days = side_by_side(
                 self.spark,
-                lambda: self._records.merge(arrived.where(F.isnotnull("recorded_at")), each_once),
-                lambda: self._messages.merge(arrived.where(F.isnotnull("reported_at")), each_once),
+                lambda: self._records.merge(timed.where(F.isnotnull("recorded_at")), each_once),
+                lambda: self._messages.merge(timed.where(F.isnotnull("reported_at")), each_once),
             )
         # A pair can straddle midnight.
         days = record_days | nearby_days(message_days, -1, 1)

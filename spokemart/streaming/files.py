@@ -51,13 +51,14 @@ class CurrentStations(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         elements = unwrap_stations(self._overlooked_files().union(batch))
-        timed = elements.withColumn("timestamp", instant("timestamp")).select(*_STORED, "fate")
-        fate = F.col("fate")
-        with self._landed(timed) as landed:
+        with self._landed(elements.select(*_STORED, "fate")) as landed:
+            damaged = landed.where(F.col("fate").isin(*DAMAGED))
+            accepted = landed.where(F.col("fate") == "accepted")
+            timed = accepted.withColumn("timestamp", instant("timestamp"))
             side_by_side(
                 self.spark,
-                lambda: self.quarantine.merge(landed.where(fate.isin(*DAMAGED)), each_once),
-                lambda: self._stations.merge(landed.where(fate == "accepted"), _newest),
+                lambda: self.quarantine.merge(damaged, each_once),
+                lambda: self._stations.merge(timed, _newest),
             )
 
     def result(self) -> DataFrame:

@@ -72,7 +72,8 @@ class LatestStatus(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self._status.update(lambda stored: upsert(stored, batch, STATION_KEY))
+        with self._landed(batch) as changed:
+            self._status.update(lambda stored: upsert(stored, changed, STATION_KEY))
 
     def result(self) -> DataFrame:
         return self._status.read()

@@ -14,7 +14,8 @@ STREAM_DEDUP_POLLS = t.statement(t.READINGS, "SELECT * FROM readings")
 
 STREAM_LATEST_STATUS = t.statement(
     t.POLLS,
-    """SELECT network_id, station_id, poll_id, reported_at, free_bikes, empty_slots, ebikes, renting,
+    """SELECT network_id, station_id, poll_id, reported_at,
+        free_bikes, empty_slots, ebikes, renting,
         max(received_at) OVER (PARTITION BY network_id, station_id) AS last_received_at
     FROM polls WHERE reported_at IS NOT NULL
     QUALIFY row_number() OVER (
@@ -36,7 +37,8 @@ STREAM_COUNTRY_AVAILABILITY = t.statement(
 
 STREAM_FEED_HEALTH = t.statement(
     t.POLLS,
-    "delays AS (SELECT *, (epoch_us(received_at) - epoch_us(reported_at)) / 1e6 AS delay FROM polls)",
+    """delays AS (
+        SELECT *, (epoch_us(received_at) - epoch_us(reported_at)) / 1e6 AS delay FROM polls)""",
     """SELECT network_id, date_trunc('hour', received_at) - to_hours(back) AS window_start,
         count(*) AS messages, count(*) - count(reported_at) AS untimed,
         count(*) - count(free_bikes) AS without_bikes,
@@ -69,7 +71,8 @@ STREAM_REPORTING_SESSIONS = t.statement(
 STREAM_SNAPSHOT_CROSSCHECK = t.statement(
     t.RECORDS,
     t.POLLS,
-    f"timed AS MATERIALIZED (SELECT *, {t.time_of('timestamp')} AS moment FROM records WHERE accepted)",
+    f"""timed AS MATERIALIZED (
+        SELECT *, {t.time_of("timestamp")} AS moment FROM records WHERE accepted)""",
     """SELECT record_id, poll_id, network_id, station_id,
         (epoch_us(reported_at) - epoch_us(moment)) / 1e6 AS gap_s,
         bikes AS snapshot_bikes, polls.free_bikes AS live_bikes

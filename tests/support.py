@@ -129,7 +129,11 @@ def _type_name(kind: pa.DataType) -> str:
 
 def _with_canonical_json(table: pa.Table, name: str) -> pa.Table:
     def canonical(text: str | None) -> str | None:
-        return text and json.dumps(json.loads(text), sort_keys=True)
+        try:
+            return text and json.dumps(json.loads(text), sort_keys=True)
+        except json.JSONDecodeError:
+            # Stored text that is no JSON has to come through exactly as it was.
+            return text
 
     column = pa.array([canonical(text) for text in table[name].to_pylist()], pa.string())
     return table.set_column(table.column_names.index(name), name, column)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -123,8 +124,11 @@ def test_the_command_line_from_snapshot_to_dashboard(spark, tmp_path, warehouse,
     run("dashboard", warehouse.path, "--save", str(tmp_path / "cards"))
     assert rows_of(spark.read.parquet(f"{tmp_path}/cards/total_networks")) == [(2,)]
     assert "bikes" in run("profile", str(tmp_path / "snapshots"))[1]
-    run("rollback", warehouse.path)
-    assert live_bikes(warehouse) == []
+    assert "blocked" in run("history", warehouse.path)[1]
+    superseded = [Path(line).parent.name for line in run("unused", warehouse.path)[1].split()]
+    assert superseded == ["networks", "stations", "mart_files"]
+    run("rollback", warehouse.path, "--view", "mart_for_tools")
+    assert live_bikes(warehouse) == spark.table("mart_for_tools").collect() == []
 
 
 def test_the_command_line_runs_a_query_by_name(spark, odd_dir, capsys):

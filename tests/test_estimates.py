@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spokemart.plans.models import depots, ebikes, forecast
+from spokemart.plans.models import depots, ebikes, forecast, patterns
 from spokemart.plans.models import queries as models
 from spokemart.plans.models import sql as models_sql
 from spokemart.plans.usage import queries as usage
@@ -143,6 +143,20 @@ def test_usage_clusters_explain_half_the_variance(spark, sample_dir):
     assert within <= ((profiles - profiles.mean()) ** 2).sum().sum() / 2
 
 
+@pytest.mark.parametrize("rhythms", [[0], [0, 0], [0, 3, 3, 6]])
+def test_fewer_rhythms_than_clusters_get_one_each(spark, rhythms):
+    stations = [("n", str(number), None, 1.0, 1.0) for number in range(len(rhythms))]
+    polls = [
+        (24 * number + hour, "n", str(number), time, time, 9 * (hour == peak), 1)
+        for number, peak in enumerate(rhythms)
+        for hour in range(24)
+        for time in [datetime(2026, 3, 2, hour)]
+    ]
+    tables = frame(spark, "station_polls", polls), frame(spark, "stations", stations)
+    clusters = dict(rows_of(patterns.usage_clusters(*tables), "station_id", "cluster")).values()
+    assert len(set(clusters)) == len(set(rhythms)) == len(set(zip(rhythms, clusters, strict=True)))
+
+
 def test_depots_are_found_with_their_names_held_out(spark, sample_dir):
     stations, polls = read_tables(spark, sample_dir, "stations", "station_polls")
     names = rows_of(stations, *KEY, "name")

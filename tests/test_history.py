@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokemart.plans.history import changes, retirement, sql, versions
+from spokemart.plans.history import changes, queries, retirement, sql, versions
 from spokemart.plans.ingest.records import apply_station_loads
 from spokemart.schemas import DATED_STATIONS
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.tables import Table
 from tests.odd_rows import march
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, write_tables
 
 
 def test_history_built_load_by_load_equals_all_at_once(spark, odd_dir, tmp_path):
@@ -57,3 +57,15 @@ def test_retirement_loses_no_row_when_stopped_half_way(spark, odd_dir, tmp_path,
         retirement.retire_stations(stations, archive, records)
         assert rows_of(archive.read()) == retired
         assert rows_of(stations.read().union(archive.read())) == everything
+
+
+def test_a_retired_station_that_is_delivered_again_leaves_the_archive(spark, tmp_path):
+    def archive_after(*deliveries):
+        rows = [(day, march(day), "a", station) for day, station in enumerate(deliveries, start=1)]
+        data_dir = write_tables(tmp_path / str(len(rows)), station_records=rows)
+        archive = queries.retire_vanished_stations(spark, data_dir, str(tmp_path / "output"))
+        return rows_of(archive, "station_id")
+
+    for _ in range(2):
+        assert archive_after("seasonal", "steady", "steady", "steady") == [("seasonal",)]
+    assert archive_after("seasonal", "steady", "steady", "steady", "seasonal") == []

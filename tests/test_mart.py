@@ -120,8 +120,8 @@ def test_a_catalog_view_follows_publications_and_rollbacks(spark, tmp_path):
         mart.expose("default.live_mart")
         return rows_of(spark.sql("SELECT network_id FROM live_mart"))
 
-    with pytest.raises(ValueError, match="No version"):
-        exposed()
+    assert exposed() == []
+    assert spark.table("live_mart").dtypes == list(MART.items())
     for network in ("one", "two"):
         mart.publish(mart.stage(frame(spark, MART, [(network,)])))
         assert exposed() == [(network,)]

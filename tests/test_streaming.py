@@ -35,8 +35,9 @@ def deliver(whole_dir: str, landing: Path, batch: int) -> None:
     for name in STREAMED:
         table = pq.read_table(f"{whole_dir}/{name}.parquet")
         order = random.Random(7).sample(range(len(table)), len(table))
-        (landing / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table.take(order[batch::3]), landing / f"{name}.parquet" / f"{batch}.parquet")
+        folder = landing / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table.take(order[batch::3]), folder / f"{batch}.parquet")
     pq.write_table(pq.read_table(f"{whole_dir}/networks.parquet"), landing / "networks.parquet")
 
 
