@@ -34,6 +34,13 @@ def distance_m(start: Point, end: Point) -> Column:
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
+def tile_order(point: Point = POSITION) -> list[Column]:
+    """Sort keys under which most points follow a near one: ever finer tiles, to 1/64 degree."""
+    position = list(map(as_column, point))
+    tiles = [F.floor(degrees * per_degree) for per_degree in (1, 4, 16, 64) for degrees in position]
+    return tiles + position
+
+
 def cartesian(radius: float = EARTH_RADIUS_M, point: Point = POSITION) -> list[Column]:
     """Columns x, y and z of the point on a sphere. In space there is no date line and no pole."""
     north, east = map(F.radians, point)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokemart.plans.geo import clusters, maps, neighbours, reach
+from spokemart.plans.geo import clusters, maps, neighbours, reach, rebalancing
 from spokemart.sources.tables import read_table, read_tables
 
 
@@ -54,5 +54,13 @@ def ride_reach_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.hops_from_hub(read_table(spark, data_dir, "stations"))
 
 
+def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes a van should take from which station to which, to even out their fill.
+
+    Each network is balanced within tours of up to 30 neighbouring stations.
+    """
+    return rebalancing.plan_moves(read_table(spark, data_dir, "stations"))
+
+
 def _mappable(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.mappable_stations(*read_tables(spark, data_dir, "networks", "stations"))

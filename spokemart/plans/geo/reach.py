@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.functions.geo import POSITION, cartesian, located
+from spokemart.functions.geo import POSITION, cartesian, located, tile_order
 from spokemart.functions.numbers import floor_div, not_depot, total_docks
 from spokemart.operators.graphs import shortest_distances
 from spokemart.operators.joins import lookup
@@ -17,8 +17,6 @@ from spokemart.storage.scratch import materialize
 BLOCK_SITES = 10_000
 
 _SITE = [*POSITION, "network_id"]
-# Tiles per degree. Sites that are near in the order of ever finer tiles lie close together.
-_TILE_SCALES = (1, 4, 16, 64)
 
 
 def hops_from_hub(
@@ -52,9 +50,8 @@ def hops_from_hub(
 
 def _in_blocks(spots: DataFrame, block_sites: int) -> DataFrame:
     """Give each spot a `node` number, and a `block` that it shares with nearby ones."""
-    tiles = [F.floor(F.col(degrees) * scale) for scale in _TILE_SCALES for degrees in POSITION]
     block = F.xxhash64("network_id", floor_div(F.col("position"), block_sites))
-    numbered = number_rows(spots, ["network_id"], [*tiles, *POSITION])
+    numbered = number_rows(spots, ["network_id"], tile_order())
     return numbered.select(*spots.columns, F.col("row_id").alias("node"), block.alias("block"))
 
 

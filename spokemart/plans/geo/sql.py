@@ -80,3 +80,27 @@ RIDE_REACH_FROM_HUB = t.statement(
         ANTI JOIN recurring.reach seen ON seen.key = onward)""",
     "SELECT network_id, station_id, hub_station_id, hops FROM public LEFT JOIN reach USING (key)",
 )
+
+_TILES = ", ".join(f"floor(latitude * {n}), floor(longitude * {n})" for n in (16, 64))
+
+REBALANCING_MOVES = t.statement(
+    _PLACED,
+    f"""toured AS (
+        SELECT *, (network_id, floor(latitude * 4)::INT, floor(longitude * 4)::INT) AS area,
+            (row_number() OVER (
+                PARTITION BY area ORDER BY {_TILES}, latitude, longitude, station_id) - 1) AS number
+        FROM placed
+        WHERE bikes BETWEEN 0 AND 999 AND free BETWEEN 0 AND 999 AND greatest(bikes, free) > 0)""",
+    """weighed AS (
+        SELECT *, number // 30 AS tour, trunc(
+            bikes - (bikes + free) * sum(bikes) OVER tour / sum(bikes + free) OVER tour
+        )::INT AS spare
+        FROM toured WINDOW tour AS (PARTITION BY area, number // 30))""",
+    """single_bikes AS (
+        SELECT *, row_number() OVER (PARTITION BY area, tour, spare > 0 ORDER BY number) AS bike
+        FROM (SELECT *, unnest(range(abs(spare))) FROM weighed))""",
+    f"""SELECT a.network_id, a.station_id AS from_station_id, b.station_id AS to_station_id,
+        count(*) AS bikes, min({t.METRES_A_TO_B}) AS distance_m
+    FROM single_bikes a JOIN single_bikes b USING (area, tour, bike)
+    WHERE a.spare > 0 AND b.spare < 0 GROUP BY ALL""",
+)

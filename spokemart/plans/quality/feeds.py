@@ -1,14 +1,18 @@
-"""Reports on feeds that deliver, but deliver old data."""
+"""Reports on feeds that are late, frozen, silent or incomplete, none of which fails the gate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokemart.functions.times import DAY_S, DAY_US, SECOND_US, instant
+from spokemart.functions.numbers import percent
+from spokemart.functions.times import DAY_S, HOUR_S, instant, seconds_between, utc_hour
 from spokemart.operators.ranking import number_rows
 from spokemart.plans.ingest.records import kept_stations
-from spokemart.schemas import STATIONS
+from spokemart.schemas import STATION_KEY, STATIONS
+
+# Stations report about hourly, so a network that is silent for longer than this is down.
+OUTAGE_HOURS = 3
 
 _DELIVERY = ("network_id", "load_date")
 
@@ -19,10 +23,11 @@ def feed_freshness(station_records: DataFrame, stale_after_s: int = DAY_S) -> Da
     The median is exact. Spark's own would hold a network's ages in one task's memory, so the
     records are numbered across tasks instead and the middle ones picked.
     """
-    age_us = F.unix_date("load_date") * DAY_US - F.unix_micros(instant("timestamp"))
+    midnight = F.timestamp_seconds(F.unix_date("load_date").cast("bigint") * DAY_S)
+    age_s = seconds_between(instant("timestamp"), midnight)
     aged = (
         kept_stations(station_records)
-        .select(*_DELIVERY, "record_id", (age_us / SECOND_US).alias("age_s"))
+        .select(*_DELIVERY, "record_id", age_s.alias("age_s"))
         .withColumn("untimed", F.isnull("age_s"))
     )
     age = F.col("age_s")
@@ -63,3 +68,38 @@ def frozen_feeds(station_records: DataFrame) -> DataFrame:
             (F.col("number") - F.col("last_fresh.number")).alias("repeats"),
         )
     )
+
+
+def network_outages(polls: DataFrame, min_hours: int = OUTAGE_HOURS) -> DataFrame:
+    """The silences of more than `min_hours` between the messages received from each network.
+
+    One that lasts up to the newest message of any network has a null `silent_until`. Only the first
+    and last message of each hour can border a silence, so the window sees one row per hour.
+    """
+    newest = polls.agg(F.max("received_at")).scalar()
+    in_order = Window.partitionBy("network_id").orderBy("silent_from")
+    silent_s = seconds_between("silent_from", F.coalesce("silent_until", newest))
+    return (
+        polls.groupBy("network_id", utc_hour("received_at"))
+        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("silent_from"))
+        .withColumn("silent_until", F.lead("first_at").over(in_order))
+        .select("network_id", "silent_from", "silent_until", (silent_s / HOUR_S).alias("hours"))
+        .where(F.col("hours") > min_hours)
+    )
+
+
+def live_coverage(stations: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per network, its `stored` stations, how many of them are `polled`, and the `unknown` ones."""
+    heard = polls.groupBy(*STATION_KEY).agg(F.max("received_at").alias("received_at"))
+    stored = stations.select(*STATION_KEY, F.lit(True).alias("is_stored"))
+    return (
+        stored.join(heard, list(STATION_KEY), "full")
+        .groupBy("network_id")
+        .agg(
+            F.count("is_stored").alias("stored"),
+            F.count_if(F.col("is_stored") & F.isnotnull("received_at")).alias("polled"),
+            F.count_if(F.isnull("is_stored")).alias("unknown"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .withColumn("polled_pct", percent("polled", "stored"))
+    )

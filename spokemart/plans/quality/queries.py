@@ -135,3 +135,19 @@ def frozen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a feed passes every check of the gate while its numbers on the dashboard grow old.
     """
     return feeds.frozen_feeds(read_table(spark, data_dir, "station_records"))
+
+
+def network_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than three hours in which a network's whole live feed was silent.
+
+    A gap in one station's reports is the station's trouble; these are the operator's, or our own.
+    """
+    return feeds.network_outages(read_table(spark, data_dir, "station_polls"))
+
+
+def live_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each network's stations the live feed covers, and how many it has beyond them.
+
+    This tells how far the usage figures of a network can stand for all of it.
+    """
+    return feeds.live_coverage(*read_tables(spark, data_dir, "stations", "station_polls"))

@@ -271,3 +271,29 @@ FROZEN_FEEDS = t.statement(
             AND c.content IS DISTINCT FROM b.content)
     GROUP BY ALL""",
 )
+
+NETWORK_OUTAGES = t.statement(
+    t.POLLS,
+    """gaps AS (
+        SELECT network_id, received_at AS silent_from, max(received_at) OVER () AS newest,
+            lead(received_at) OVER (PARTITION BY network_id ORDER BY received_at) AS silent_until
+        FROM polls)""",
+    """SELECT network_id, silent_from, silent_until,
+        (epoch_us(coalesce(silent_until, newest)) - epoch_us(silent_from)) / 3.6e9 AS hours
+    FROM gaps WHERE hours > 3""",
+)
+
+LIVE_FEED_COVERAGE = t.statement(
+    t.POLLS,
+    """seen AS (
+        SELECT network_id, station_id, true AS is_stored FROM stations
+        UNION ALL BY NAME SELECT network_id, station_id, received_at FROM polls)""",
+    """counted AS (
+        SELECT network_id, count(is_stored) AS stored, count(DISTINCT station_id) AS either,
+            count(DISTINCT station_id) FILTER (WHERE is_stored IS NULL) AS heard,
+            max(received_at) AS last_received_at
+        FROM seen GROUP BY ALL)""",
+    f"""SELECT network_id, stored, stored + heard - either AS polled, either - stored AS unknown,
+        last_received_at, {t.share("polled", "stored")} AS polled_pct
+    FROM counted""",
+)

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
 Results never depend on them: the library takes any session, in any time zone, with or without
-ANSI mode.
+ANSI mode, and changes none of its settings.
 """
 
 from __future__ import annotations

@@ -11,10 +11,11 @@ or not as a whole, which Spark's record-wise JSON reader cannot tell.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,6 @@ DIRECTORY_FOLDER = "networks"
 STATIONS_FOLDER = "stations_output"
 
 _DAY = r"\d{4}-\d\d-\d\d"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -63,13 +63,10 @@ def stream_station_files(spark: SparkSession, root: str, files_per_batch: int) -
 
     Files must be moved into place whole. Those that `unlisted_station_files` finds are left out.
     """
-    # Spark looks a batch's files up with a task for each, which takes longer than reading them.
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    reader = _for_small_files(spark).readStream.format("binaryFile").schema(_BINARY_FILES)
     # By default the source would ignore a late file whose modification time is a week old.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    files = _openable(reader.load(f"{root}/????-??-??/{STATIONS_FOLDER}"))
+    files = _adopted(spark, _openable(reader.load(f"{root}/????-??-??/{STATIONS_FOLDER}")))
     return _as_text(files, F.element_at(F.split("path", "/"), -3).try_cast("date"))
 
 
@@ -109,12 +106,39 @@ def _read_files(
         partial(file_tasks.read_unlisted_files, places), "path string, content binary"
     )
     if listed:
-        files = _openable(spark.read.format("binaryFile").load(places)).union(files)
+        scan = _for_small_files(spark).read.format("binaryFile").load(places)
+        files = _adopted(spark, _openable(scan)).union(files)
     day_of = F.create_map(*[F.lit(str(item)) for entry in days.items() for item in entry])
     day = F.coalesce(day_of[F.regexp_replace("path", "/[^/]*$", "")], day_of[F.col("path")])
     return _as_text(files, day.cast("date"))
 
 
+@lru_cache(maxsize=8)
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans suit files of a few kilobytes.
+
+    By default a task would read 32 files at most, and a stream would spend a task on looking up
+    each one. Starting those tasks takes longer than the work in them.
+    """
+    tuned = spark.newSession()
+    for key, value in spark.conf.getAll.items() - tuned.conf.getAll.items():
+        tuned.conf.set(key, value)
+    tuned.conf.set("spark.sql.files.openCostInBytes", "512k")
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    tuned.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    return tuned
+
+
+def _adopted(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """Another session's scan, which keeps its settings, as a DataFrame of this session."""
+    view = f"scan_{uuid.uuid4().hex}"
+    scan.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _openable(files: DataFrame) -> DataFrame:
     """Hadoop takes a colon in a file name for the end of a URI scheme, and fails on it."""
     return files.where(~F.col("_metadata.file_path").rlike(":[^/]*$")).select("path", "content")

@@ -9,10 +9,10 @@ import pytest
 
 from spokemart.functions.geo import cartesian
 from spokemart.operators.proximity import nearest_candidates, within_radius
-from spokemart.plans.geo import clusters, maps, neighbours, reach, sql
+from spokemart.plans.geo import clusters, maps, neighbours, reach, rebalancing, sql
 from spokemart.schemas import STATION_KEY
 from spokemart.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -61,12 +61,20 @@ def test_a_pile_of_points_is_not_compared_pair_by_pair(spark):
     )
     points = pile.select("id", *cartesian())
     found = within_radius(points, points, 400)
-    links, covered = found.links.selectExpr("count(*)", "sum(weight)").first()
+    links, covered = found.links.selectExpr("count(*)", "sum(other_weight)").first()
     assert covered == size**2
     assert links < size**2 / 50
     assert nearest_candidates(points, points, 400, 3).count() < size**2 / 20
 
 
+def test_moves_even_out_a_tour_and_leave_depots_and_far_stations_alone(spark):
+    counters = {"a": (10, 0), "b": (0, 20), "c": (10, 0), "d": (5, 5), "depot": (5000, 0)}
+    town = [("n", name, None, 1.0, 1.0, None, *counted) for name, counted in counters.items()]
+    stations = frame(spark, "stations", [*town, ("n", "far", None, 2.0, 1.0, None, 0, 50)])
+    moves = rows_of(rebalancing.plan_moves(stations), "from_station_id", "to_station_id", "bikes")
+    assert moves == [("a", "b", 5), ("c", "b", 5)]
+
+
 def _zones_by_hand(stations):
     networks = defaultdict(list)
     for network, station, latitude, longitude in sorted(stations, key=lambda row: row[:2]):
