@@ -22,9 +22,13 @@ _WITH_EXPONENT = r"^-?\d\.\d++E-?\d++\z"
 @remembered
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """JSON text as `data_type`: null if unreadable, and null in each field of the wrong type."""
-    enclosed = _read_enclosed(text, f"value {data_type}, complete boolean")
+
+    def is_whole(outer: Column) -> Column:
+        return outer["complete"] & (F.size(outer["value"]) == 1)
+
+    enclosed = _read_enclosed(_in_brackets(text), f"value array<{data_type}>, complete boolean")
     # A `when` on one field and the use of another would parse the text twice.
-    return F.get(F.filter(F.array(enclosed), lambda outer: outer["complete"]), 0)["value"]
+    return F.get(F.filter(F.array(enclosed), is_whole), 0)["value"][0]
 
 
 def parse_valid_json(text: ColumnOrName, data_type: str) -> Column:
@@ -44,7 +48,7 @@ def is_json(text: ColumnOrName) -> Column:
     Nothing else fits both as a member of an object and as the only element of an array.
     """
     fits_as_member = _read_enclosed(text, "complete boolean")["complete"]
-    fits_as_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    fits_as_element = F.json_array_length(_in_brackets(text)) == 1
     return F.coalesce(F.is_valid_utf8(text) & fits_as_member & fits_as_element, F.lit(False))
 
 
@@ -93,6 +97,10 @@ def quoted_if_string(value: ColumnOrName, text: ColumnOrName, name: str) -> Colu
     return F.when(text.rlike(opening) & padded.startswith(" "), quoted).otherwise(value)
 
 
+def _in_brackets(text: ColumnOrName) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def _read_enclosed(text: ColumnOrName, fields: str) -> Column:
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     return parse_valid_json(enclosed, fields)

@@ -56,15 +56,20 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("block", "src", "dst", F.col("cost").cast("bigint")))
     entrances = _entrances(edges)
-    starts = sources.withColumn("known", F.lit(0).cast("bigint"))
-    passes = []
+    passes = [materialize(distances_within_blocks(edges, sources))]
     while True:
-        passes.append(materialize(_solve_blocks(edges, starts)))
         entrances = materialize(_offer(entrances, passes[-1]))
         starts = entrances.where("improved")
         if starts.isEmpty():
             reached = reduce(DataFrame.union, passes)
             return reached.groupBy("node").agg(F.min("distance").alias("distance"))
+        active = edges.join(starts.select("block").distinct(), "block", "left_semi")
+        passes.append(materialize(_solve_blocks(active, starts)))
+
+
+def distances_within_blocks(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The first pass of `shortest_distances`, and all that it takes if no path leaves its block."""
+    return _solve_blocks(edges, sources.withColumn("known", F.lit(0).cast("bigint")))
 
 
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -74,10 +79,9 @@ def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _solve_blocks(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The distances within each block that has a start: a `node` at a `known` distance."""
+    """The distances within each block from its starts, each a `node` at a `known` distance."""
     ways_in = starts.select("block", F.col("node").alias("dst"), F.col("known").alias("cost"))
-    active = edges.join(starts.select("block").distinct(), "block", "left_semi")
-    blocks = active.unionByName(ways_in, allowMissingColumns=True).groupBy("block")
+    blocks = edges.unionByName(ways_in, allowMissingColumns=True).groupBy("block")
     return blocks.applyInArrow(array_tasks.relax_block, "block long, node long, distance long")
 
 

@@ -45,13 +45,17 @@ CARDS = {
 }
 
 
-def answer_cards(mart: DataFrame, countries: Sequence[str] | None = None) -> dict[str, DataFrame]:
+def answer_cards(
+    mart: DataFrame, countries: Sequence[str] | None = None, totals: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Every card's full result, by name, from one mart and under one country filter.
 
-    The mart is read three times rather than thirteen, because most cards share the network totals.
+    The mart is read three times rather than thirteen, because most cards share its network totals.
+    Pass those as `totals` if there is a cheaper way to them than through the mart.
     """
+    totals = totals_of_mart(mart) if totals is None else totals
+    totals = materialize(cards.in_countries(totals, countries))
     shown = cards.in_countries(mart, countries)
-    totals = materialize(totals_of_mart(shown))
     return {
         name: card.answer(shown if card.needs_stations else totals) for name, card in CARDS.items()
     }

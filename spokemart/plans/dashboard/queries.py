@@ -32,11 +32,13 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Answer all thirteen cards from one mart, store their full rows, and return what they plot.
 
-    The cards are stored in one commit, so a viewer never sees some of them newer than others.
+    The base tables' files are listed once and the cards are stored in one commit, so a viewer never
+    sees some of them newer than others.
     """
-    mart = mart_rows(*read_tables(spark, data_dir, "networks", "stations"))
+    base = read_tables(spark, data_dir, "networks", "stations")
+    answers = board.answer_cards(mart_rows(*base), countries, totals_of_base_tables(*base))
     tiles = Table(spark, f"{output_folder(spark, output_dir)}/dashboard", board.TILES)
-    tiles.replace(board.as_tiles(board.answer_cards(mart, countries)))
+    tiles.replace(board.as_tiles(answers))
     return tiles.read().drop("detail")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokemart.functions.geo import POSITION, cartesian, located, tile_order
 from spokemart.functions.numbers import floor_div, not_depot, total_docks
-from spokemart.operators.graphs import shortest_distances
+from spokemart.operators.graphs import distances_within_blocks, shortest_distances
 from spokemart.operators.joins import lookup
 from spokemart.operators.proximity import CELL_LIMIT, within_radius
 from spokemart.operators.ranking import number_rows
@@ -36,23 +36,35 @@ def hops_from_hub(
     spots = placed.groupBy(*_SITE).agg(F.min(hub_rank).alias("rank"))
     sites = materialize(_in_blocks(spots, block_sites))
 
-    hubs = sites.groupBy("network_id").agg(F.min(F.struct("rank", "node", "block")).alias("hub"))
-    distances = shortest_distances(_rides(sites, hop_m, cell_limit), hubs.select("hub.*"))
+    whole, divided = sites.where(~F.col("divided")), sites.where(F.col("divided"))
+    distances = distances_within_blocks(_rides(whole, hop_m, cell_limit), _hubs(whole))
+    if not divided.isEmpty():
+        further = shortest_distances(_rides(divided, hop_m, cell_limit), _hubs(divided))
+        distances = distances.select(*further.columns).union(further)
     reached = sites.select(*_SITE, "node").join(distances, "node")
 
-    hub_id, distance = F.col("hub.rank.station_id"), F.col("distance")
+    hub_id, distance = F.col("rank.station_id"), F.col("distance")
     # Another station on the hub's own spot is still one ride away.
     hops = F.when((distance == 0) & (F.col("station_id") != hub_id), 1).otherwise(distance)
-    return lookup(lookup(placed, reached, _SITE, "left"), hubs, ["network_id"]).select(
+    return lookup(lookup(placed, reached, _SITE, "left"), _hubs(sites), ["network_id"]).select(
         *STATION_KEY, hub_id.alias("hub_station_id"), hops.cast("int").alias("hops")
     )
 
 
 def _in_blocks(spots: DataFrame, block_sites: int) -> DataFrame:
-    """Give each spot a `node` number, and a `block` that it shares with nearby ones."""
-    block = F.xxhash64("network_id", floor_div(F.col("position"), block_sites))
-    numbered = number_rows(spots, ["network_id"], tile_order())
-    return numbered.select(*spots.columns, F.col("row_id").alias("node"), block.alias("block"))
+    """Give each spot a `node` number and a `block`, and tell if its network is `divided`."""
+    return number_rows(spots, ["network_id"], tile_order()).select(
+        *spots.columns,
+        F.col("row_id").alias("node"),
+        F.xxhash64("network_id", floor_div(F.col("position"), block_sites)).alias("block"),
+        (F.col("group_size") > block_sites).alias("divided"),
+    )
+
+
+def _hubs(sites: DataFrame) -> DataFrame:
+    """The `rank`, `node` and `block` of each network's best site."""
+    best = F.min(F.struct("rank", "node", "block")).alias("hub")
+    return sites.groupBy("network_id").agg(best).select("network_id", "hub.*")
 
 
 def _rides(sites: DataFrame, hop_m: float, cell_limit: int) -> DataFrame:

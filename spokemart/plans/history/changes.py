@@ -14,7 +14,7 @@ from spokemart.functions.columns import changed_fields
 from spokemart.functions.numbers import percent
 from spokemart.functions.times import instant
 from spokemart.operators.joins import differences
-from spokemart.plans.ingest.records import kept_networks, kept_stations
+from spokemart.plans.ingest.records import accepted_stations, kept_networks, kept_stations
 from spokemart.schemas import NETWORKS, STATION_KEY, STATIONS
 from spokemart.storage.tables import Table
 
@@ -102,7 +102,9 @@ def network_growth(records: DataFrame) -> DataFrame:
     # Only the stations seen most recently before a delivery can have been in the previous one.
     most_recent = F.max(F.struct("last_seen", "count"))
     deliveries = (
-        kept_stations(records)
+        accepted_stations(records)
+        .select(*STATION_KEY, "load_date")
+        .distinct()
         .withColumn("last_seen", F.lag("load_date").over(_by_load(*STATION_KEY)))
         .groupBy("network_id", "load_date", "last_seen")
         .count()

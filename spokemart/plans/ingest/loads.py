@@ -110,6 +110,7 @@ def load_in_order(
             load.apply()
         except BadSnapshot as error:
             log.error("%s was not loaded: %s", snapshot.day, error)
+        warehouse.prune()
 
 
 def _land(records: DataFrame, warehouse: Warehouse, label: str, fates: Sequence[str]) -> LoadReport:

@@ -89,11 +89,14 @@ def rollback_mart(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The mart is published without checks, first from the base tables and then with the backlog
     applied. The rollback is asked for twice, and must go back one version only.
     """
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    mart = warehouse.mart
-    stored = read_tables(spark, data_dir, "networks", "stations")
-    for networks, stations in (stored, _after_backlog(spark, data_dir)):
-        mart.publish(mart.stage(write_mart(networks, stations, warehouse.mart_files)))
+    mart = Warehouse(spark, output_folder(spark, output_dir)).mart
+    builds = side_by_side(
+        spark,
+        lambda: materialize(mart_rows(*read_tables(spark, data_dir, "networks", "stations"))),
+        lambda: materialize(mart_rows(*_after_backlog(spark, data_dir))),
+    )
+    for rows in builds:
+        mart.publish(mart.stage(rows))
     published = _per_network(mart.live(), "published")
     mart.roll_back()
     mart.roll_back()

@@ -45,9 +45,13 @@ def networks_with_changed_entry(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def networks_with_changed_stations(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The network of every station that two station tables do not hold alike."""
-    changed = differences(old.select(*STATIONS), new.select(*STATIONS), STATION_KEY)
-    return changed.select("network_id")
+    """The network of every station that loads added or altered on the way from `old` to `new`.
+
+    Only rows with a `last_load` can differ, so networks that delivered nothing are not compared.
+    """
+    loaded = new.where(F.isnotnull("last_load"))
+    before = lookup(old, loaded.select("network_id").distinct(), ["network_id"], "left_semi")
+    return lookup(loaded, before, list(STATIONS), "left_anti").select("network_id")
 
 
 def rebuild_networks(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokemart.plans.ingest.archive import archived_snapshots
@@ -11,7 +13,9 @@ from spokemart.plans.warehouse import Warehouse
 from spokemart.sources.snapshots import read_directory_files, read_station_files
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.reports import write_report
-from spokemart.storage.scratch import output_folder
+from spokemart.storage.scratch import materialize, output_folder
+
+log = logging.getLogger(__name__)
 
 _BASE_AND_BACKLOG = ("networks", "stations", "network_records", "station_records")
 
@@ -21,13 +25,19 @@ def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Each compares a count `expected` from the sources with the `actual` one in the candidate:
     networks, stations, rows, and the stations with a bike count, a renting flag and a timestamp.
-    All six are returned whether they pass or not; `gate.enforce` is what stops a publication.
+    All six are returned whether they pass or not. They are also logged, with the orphans' counts,
+    and so is the one error with which they would stop a publication.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     networks, stations = read_tables(spark, data_dir, "networks", "stations")
     files = write_mart(networks, stations, warehouse.mart_files)
     candidate = warehouse.mart.candidate(warehouse.mart.stage(files))
-    return gate.reconcile(networks, stations, files, candidate).drop("orphans")
+    checks = materialize(gate.reconcile(networks, stations, files, candidate))
+    try:
+        gate.enforce(checks)
+    except gate.GateFailed as failure:
+        log.error("%s", failure)
+    return checks.drop("orphans")
 
 
 def source_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

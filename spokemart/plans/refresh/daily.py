@@ -63,6 +63,8 @@ def refresh(
     warehouse = Warehouse(spark, output_dir)
     for snapshot in find_snapshots(spark, snapshots_dir):
         DailyRun(warehouse, snapshot, settings).run()
+        # Otherwise a long backlog would leave a full copy of each table per day.
+        warehouse.prune()
     return warehouse.mart.live()
 
 

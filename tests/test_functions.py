@@ -153,6 +153,8 @@ def test_a_mistyped_json_field_harms_no_other(evaluate):
         '{"n": 2147483648, "S": "x"}': {"n": None, "s": None},
         '{"n": 7}}': None,
         '{"n": 7} x': None,
+        '{"n": 7}, "s": 1': None,
+        '{"n": 7}, {"n": 8}': None,
         '[{"n": 7}]': None,
     }
     check(evaluate, json_text.parse_json("v", "struct<n: int, s: string>"), expected)
