@@ -36,37 +36,38 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load snapshots and publish the mart. Exits with 1 unless the newest day was published."""
     warehouse = Warehouse(spark, args.warehouse)
     settings = RunSettings(retry_delay=timedelta(seconds=args.retry_delay))
-    succeeded = False
+    entry = None
     for snapshot in _snapshots(spark, args):
         entry = DailyRun(warehouse, snapshot, settings).run(args.stop_after, args.redo)
         print(json.dumps(entry or {"snapshot_date": str(snapshot.day), "status": "paused"}))
-        succeeded = entry is None or entry["status"] == "published"
+        if entry is None:
+            break
     _update_view(warehouse, args)
-    return 0 if succeeded else 1
+    return 0 if entry is None or entry["status"] == "published" else 1
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     """Undo the latest publication."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     warehouse.mart.roll_back()
     _update_view(warehouse, args)
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show how each day's run ended, newest first."""
-    run_log = read_run_log(Warehouse(spark, args.warehouse))
+    run_log = read_run_log(_existing_warehouse(spark, args))
     _deliver(run_log.sort(F.desc("snapshot_date")), "run_log", args)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of superseded table versions, for a retention job to remove."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
+    for folder in _existing_warehouse(spark, args).unused_folders(args.keep):
         print(folder)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the thirteen cards from the live mart."""
-    live = Warehouse(spark, args.warehouse).mart.live()
+    live = _existing_warehouse(spark, args).mart.live()
     for name, answer in answer_cards(live, args.country).items():
         _deliver(answer, name, args)
 
@@ -96,6 +97,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.data, **options), args.name, args)
 
 
+def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """A mistyped path would otherwise read as a warehouse without any rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.exists():
+        raise SystemExit(f"There is no warehouse at {args.warehouse}.")
+    return warehouse
+
+
 def _update_view(warehouse: Warehouse, args: argparse.Namespace) -> None:
     if args.view:
         warehouse.mart.expose(args.view)
@@ -104,7 +113,10 @@ def _update_view(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _snapshots(spark: SparkSession, args: argparse.Namespace) -> list[snapshots.Snapshot]:
     if args.day:
         return [snapshots.Snapshot(args.day, args.snapshots)]
-    return snapshots.find_snapshots(spark, args.snapshots)
+    found = snapshots.find_snapshots(spark, args.snapshots)
+    if not found:
+        raise SystemExit(f"{args.snapshots} has no yyyy-MM-dd folder. For one snapshot, add --day.")
+    return found
 
 
 def _deliver(result: DataFrame, name: str, args: argparse.Namespace) -> None:

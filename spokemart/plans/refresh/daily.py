@@ -32,6 +32,8 @@ from spokemart.storage.tables import no_rows
 
 log = logging.getLogger(__name__)
 
+Pause = Literal["load", "publish"]
+
 RUN_LOG = {
     "snapshot_date": "date",
     "status": "string",
@@ -63,8 +65,6 @@ def refresh(
     warehouse = Warehouse(spark, output_dir)
     for snapshot in find_snapshots(spark, snapshots_dir):
         DailyRun(warehouse, snapshot, settings).run()
-        # Otherwise a long backlog would leave a full copy of each table per day.
-        warehouse.prune()
     return warehouse.mart.live()
 
 
@@ -92,9 +92,7 @@ class DailyRun:
         self._recording = Lock()
         self._finished: dict[str, dict] = {}
 
-    def run(
-        self, stop_after: Literal["load", "publish"] | None = None, redo: bool = False
-    ) -> dict | None:
+    def run(self, stop_after: Pause | None = None, redo: bool = False) -> dict | None:
         """Do the day's unfinished tasks and return its entry in the run log.
 
         With `stop_after`, pause there and return None; a later call resumes. With `redo`, forget
@@ -106,23 +104,28 @@ class DailyRun:
             if redo:
                 self._journal.append({}, after=self._journal.last_number())
             _, self._finished = self._journal.latest()
-
-            loaded = self._load()
-            if stop_after == "load":
-                return None
-            if not loaded:
-                return self._task("log", partial(self._log, "failed", []))
-
-            self._task("build", self._build)
-            version = self._task("stage", self._stage)["version"]
-            failed = self._task("check", partial(self._check, version))["failed_checks"]
-            if failed:
-                return self._task("log", partial(self._log, "blocked", failed))
-
-            self._task("publish", partial(self._publish, version))
-            if stop_after == "publish":
-                return None
-            return self._task("log", partial(self._log, "published", []))
+            entry = self._finished.get("log") or self._run_tasks(stop_after)
+            # Otherwise a long backlog would leave a full copy of each table per day.
+            self._warehouse.prune()
+            return entry
+
+    def _run_tasks(self, stop_after: Pause | None) -> dict | None:
+        loaded = self._load()
+        if stop_after == "load":
+            return None
+        if not loaded:
+            return self._task("log", partial(self._log, "failed", []))
+
+        self._task("build", self._build)
+        version = self._task("stage", self._stage)["version"]
+        failed = self._task("check", partial(self._check, version))["failed_checks"]
+        if failed:
+            return self._task("log", partial(self._log, "blocked", failed))
+
+        self._task("publish", partial(self._publish, version))
+        if stop_after == "publish":
+            return None
+        return self._task("log", partial(self._log, "published", []))
 
     def _load(self) -> bool:
         """Run the two loads side by side. Neither depends on the other's success."""

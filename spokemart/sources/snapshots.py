@@ -107,7 +107,7 @@ def _read_files(
     )
     if listed:
         scan = _for_small_files(spark).read.format("binaryFile").load(places)
-        files = _adopted(spark, _openable(scan)).union(files)
+        files = files.union(_openable(scan))
     day_of = F.create_map(*[F.lit(str(item)) for entry in days.items() for item in entry])
     day = F.coalesce(day_of[F.regexp_replace("path", "/[^/]*$", "")], day_of[F.col("path")])
     return _as_text(files, day.cast("date"))
@@ -130,7 +130,7 @@ def _for_small_files(spark: SparkSession) -> SparkSession:
 
 
 def _adopted(spark: SparkSession, scan: DataFrame) -> DataFrame:
-    """Another session's scan, which keeps its settings, as a DataFrame of this session."""
+    """Another session's scan as a DataFrame of this one, so that its query is listed here."""
     view = f"scan_{uuid.uuid4().hex}"
     scan.createGlobalTempView(view)
     try:

@@ -16,7 +16,7 @@ class Folder:
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(root).toString()
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
     def subfolders(self, name: str = "") -> list[str]:

@@ -134,3 +134,20 @@ def test_the_command_line_from_snapshot_to_dashboard(spark, tmp_path, warehouse,
 def test_the_command_line_runs_a_query_by_name(spark, odd_dir, capsys):
     assert cli.main(["query", "top_countries", odd_dir], spark) == 0
     assert "XA" in capsys.readouterr().out
+
+
+def test_a_paused_day_holds_back_the_later_ones(spark, tmp_path, warehouse, deliver, capsys):
+    DailyRun(warehouse, deliver(1, directory="{}"), RunSettings(retries=0)).run()
+    deliver(2)
+    deliver(3)
+    argv = ["refresh", str(tmp_path / "snapshots"), warehouse.path, "--stop-after", "load"]
+    assert cli.main(argv, spark) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert [json.loads(line)["status"] for line in printed] == ["failed", "paused"]
+    assert rows_of(warehouse.stations.read(), "bikes") == [(2,)]
+
+
+@pytest.mark.parametrize("command", ["dashboard", "history", "rollback", "unused", "profile"])
+def test_a_mistyped_folder_is_an_error(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="mistyped"):
+        cli.main([command, str(tmp_path / "mistyped")], spark)
