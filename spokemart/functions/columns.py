@@ -36,6 +36,14 @@ def remembered(rule: Callable[..., Column]) -> Callable[..., Column]:
     return column
 
 
+def computed_once(column: Column) -> Column:
+    """The column, for `withColumn`, in a form that Spark does not copy into filters on it.
+
+    Each copy of a long expression is evaluated anew, in a method too large for the JVM to compile.
+    """
+    return F.explode_outer(F.array(column))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key's name, for `select` and `agg`."""
     return [column.alias(name) for name, column in columns.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokemart.functions.geo import AXES
 from spokemart.operators.array_tasks import cluster_group
 from spokemart.operators.joins import lookup
-from spokemart.operators.ranking import number_rows, upsert
+from spokemart.operators.ranking import number_rows
 from spokemart.storage.scratch import materialize
 
 TASK_POINTS = 20_000
@@ -44,20 +44,25 @@ def kmeans_per_group(
     result = whole.union(
         small.applyInArrow(lambda group: cluster_group(order, iterations, group), whole.schema)
     )
-    if not sizes.where(divided & ~fits_a_task).isEmpty():
-        large = _cluster_spread(sized.where(divided & ~fits_a_task), key, order, iterations)
-        result = result.union(large.select(*result.columns))
+    large = divided & ~fits_a_task
+    if most_clusters := sizes.where(large).agg(F.max("clusters")).first()[0]:
+        spread = _cluster_spread(sized.where(large), key, order, iterations, most_clusters)
+        result = result.union(spread.select(*result.columns))
     return result.drop("size", "clusters")
 
 
-def _cluster_spread(points: DataFrame, key: str, order: str, iterations: int) -> DataFrame:
+def _cluster_spread(
+    points: DataFrame, key: str, order: str, iterations: int, most_clusters: int
+) -> DataFrame:
     points = materialize(number_rows(points, [key], [order]))
-    centres = _first_centres(points, key)
+    centres, nearest = _first_centres(points, key), _nearest_centre(most_clusters)
+    means = [F.avg(axis).alias(f"mean_{axis}") for axis in AXES]
+    moved = [F.coalesce(f"mean_{axis}", axis).alias(axis) for axis in AXES]
     for _ in range(iterations - 1):
-        members = _assign(points, centres, key).groupBy(key, "cluster")
-        means = members.agg(*[F.avg(axis).alias(axis) for axis in AXES])
-        centres = materialize(upsert(centres, means, [key, "cluster"]))
-    assigned = _assign(points, centres, key)
+        found = _assign(points, centres, key, nearest).groupBy(key, "cluster").agg(*means)
+        with_means = centres.join(found, [key, "cluster"], "left")
+        centres = materialize(with_means.select(key, "cluster", *moved))
+    assigned = _assign(points, centres, key, nearest)
     sizes = assigned.groupBy(key, "cluster").agg(F.count("*").alias("cluster_size"))
     return lookup(assigned, sizes, [key, "cluster"])
 
@@ -69,11 +74,18 @@ def _first_centres(points: DataFrame, key: str) -> DataFrame:
     return starts.where("cluster * size DIV clusters = position").select(key, "cluster", *AXES)
 
 
-def _assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
-    def by_distance(centre: Column) -> Column:
+def _nearest_centre(most_clusters: int) -> Column:
+    """The index of the nearest in the array `centres`. A loop over it would not be compiled."""
+    candidates = []
+    for cluster in range(most_clusters):
+        centre = F.get("centres", cluster)
         squared = sum((F.col(axis) - centre[axis]) ** 2 for axis in AXES)
-        return F.struct(squared, centre["cluster"].alias("cluster"))
+        ranked = F.struct(squared.alias("squared"), F.lit(cluster).alias("cluster"))
+        candidates.append(F.when(centre.isNotNull(), ranked))
+    return F.least(*candidates)["cluster"]
+
 
-    packed = centres.groupBy(key).agg(F.collect_list(F.struct("cluster", *AXES)).alias("centres"))
-    nearest = F.array_min(F.transform("centres", by_distance))["cluster"]
+def _assign(points: DataFrame, centres: DataFrame, key: str, nearest: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("cluster", *AXES)))
+    packed = centres.groupBy(key).agg(in_order.alias("centres"))
     return lookup(points, packed, [key]).withColumn("cluster", nearest).drop("centres")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.functions.columns import named, names_that_hold, sums
+from spokemart.functions.columns import computed_once, named, names_that_hold, sums
 from spokemart.functions.geo import POSITION, Point, distance_m, located
 from spokemart.functions.json_text import parse_json
 from spokemart.functions.numbers import DEPOT_BIKES, percent, total_docks
@@ -106,8 +106,7 @@ def misplaced_stations(
     how_far = F.when(F.col("problem") == "far", distance_m(centre, POSITION))
     return (
         build.known_stations(networks, stations)
-        # Behind a generator, the long expression is not copied into the filter and the join.
-        .withColumn("problem", F.explode_outer(F.array(problem)))
+        .withColumn("problem", computed_once(problem))
         .where(F.isnotnull("problem"))
         .select(*STATION_KEY, "problem", *POSITION, how_far.alias("distance_m"))
     )

@@ -99,12 +99,14 @@ class DailyRun:
         earlier progress first, as is needed after the day's files were repaired. Raises
         AlreadyRunning if another run is at work on the same warehouse.
         """
+        if not redo and (entry := self._journal.latest()[1].get("log")):
+            return entry
         with self._lease:
             self._warehouse.create_if_absent()
             if redo:
                 self._journal.append({}, after=self._journal.last_number())
             _, self._finished = self._journal.latest()
-            entry = self._finished.get("log") or self._run_tasks(stop_after)
+            entry = self._run_tasks(stop_after)
             # Otherwise a long backlog would leave a full copy of each table per day.
             self._warehouse.prune()
             return entry

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import lru_cache
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -40,6 +43,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further settings, which the file scans made in it keep."""
+    return _copy_of(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 
@@ -49,3 +57,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@lru_cache(maxsize=8)
+def _copy_of(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    copy = spark.newSession()
+    for key, value in settings - copy.conf.getAll.items():
+        # Settings of the whole application cannot be made in a session, and need not be.
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
+    return copy

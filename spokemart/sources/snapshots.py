@@ -15,12 +15,13 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import lru_cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokemart.schemas import SNAPSHOT_FILES
+from spokemart.session import session_with
 from spokemart.sources import file_tasks
 from spokemart.storage.folders import Folder
 from spokemart.storage.tables import no_rows
@@ -113,20 +114,18 @@ def _read_files(
     return _as_text(files, day.cast("date"))
 
 
-@lru_cache(maxsize=8)
 def _for_small_files(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans suit files of a few kilobytes.
 
     By default a task would read 32 files at most, and a stream would spend a task on looking up
     each one. Starting those tasks takes longer than the work in them.
     """
-    tuned = spark.newSession()
-    for key, value in spark.conf.getAll.items() - tuned.conf.getAll.items():
-        tuned.conf.set(key, value)
-    tuned.conf.set("spark.sql.files.openCostInBytes", "512k")
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
-    tuned.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
-    return tuned
+    settings = {
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    return session_with(spark, settings)
 
 
 def _adopted(spark: SparkSession, scan: DataFrame) -> DataFrame:

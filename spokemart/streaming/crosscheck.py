@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokemart.functions.columns import computed_once
 from spokemart.functions.times import instant, period_number, seconds_between
 from spokemart.operators.joins import lookup
 from spokemart.operators.series import sliced
@@ -18,7 +19,6 @@ from spokemart.streaming.polls import poll_columns
 SAME_MOMENT_S = 30 * 60
 
 _STATION = poll_columns(*STATION_KEY)
-_RECORD_TEXT = ("record_id", *STATION_KEY, "timestamp", "bikes")
 _RECORDS = {"record_id": "bigint", **_STATION, "recorded_at": "timestamp", "bikes": "int"}
 _MESSAGES = poll_columns("poll_id", *STATION_KEY, "reported_at", "free_bikes")
 _PAIRS = {
@@ -33,8 +33,9 @@ _PAIRS = {
 
 def both_sides(station_records: DataFrame, polls: DataFrame) -> DataFrame:
     """Two streams as the one that `SnapshotCrosscheck` follows, under a single checkpoint."""
-    records = accepted_stations(station_records).select(*_RECORD_TEXT)
-    return records.unionByName(polls.select(*_MESSAGES), allowMissingColumns=True)
+    records = station_records.drop("extra").select(F.struct("*").alias("record"))
+    messages = polls.where(F.isnotnull("reported_at")).select(F.struct(*_MESSAGES).alias("message"))
+    return records.unionByName(messages, allowMissingColumns=True)
 
 
 class SnapshotCrosscheck(StreamJob):
@@ -49,12 +50,14 @@ class SnapshotCrosscheck(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        with self._landed(batch) as landed:
-            timed = landed.withColumn("recorded_at", instant("timestamp"))
+        records = accepted_stations(batch.where(F.isnotnull("record")).select("record.*"))
+        messages = batch.where(F.isnotnull("message")).select("message.*")
+        with self._landed(records.select("record_id", *STATION_KEY, "timestamp", "bikes")) as keyed:
+            timed = keyed.withColumn("recorded_at", computed_once(instant("timestamp")))
             record_days, message_days = side_by_side(
                 self.spark,
                 lambda: self._records.merge(timed.where(F.isnotnull("recorded_at")), each_once),
-                lambda: self._messages.merge(timed.where(F.isnotnull("reported_at")), each_once),
+                lambda: self._messages.merge(messages, each_once),
             )
         # A pair can straddle midnight.
         days = record_days | nearby_days(message_days, -1, 1)
