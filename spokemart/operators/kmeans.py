@@ -45,24 +45,22 @@ def kmeans_per_group(
         small.applyInArrow(lambda group: cluster_group(order, iterations, group), whole.schema)
     )
     large = divided & ~fits_a_task
-    if most_clusters := sizes.where(large).agg(F.max("clusters")).first()[0]:
-        spread = _cluster_spread(sized.where(large), key, order, iterations, most_clusters)
+    if not sizes.where(large).isEmpty():
+        spread = _cluster_spread(sized.where(large), key, order, iterations)
         result = result.union(spread.select(*result.columns))
     return result.drop("size", "clusters")
 
 
-def _cluster_spread(
-    points: DataFrame, key: str, order: str, iterations: int, most_clusters: int
-) -> DataFrame:
+def _cluster_spread(points: DataFrame, key: str, order: str, iterations: int) -> DataFrame:
     points = materialize(number_rows(points, [key], [order]))
-    centres, nearest = _first_centres(points, key), _nearest_centre(most_clusters)
+    centres = materialize(_first_centres(points, key))
     means = [F.avg(axis).alias(f"mean_{axis}") for axis in AXES]
     moved = [F.coalesce(f"mean_{axis}", axis).alias(axis) for axis in AXES]
     for _ in range(iterations - 1):
-        found = _assign(points, centres, key, nearest).groupBy(key, "cluster").agg(*means)
+        found = _assign(points, centres, key).groupBy(key, "cluster").agg(*means)
         with_means = centres.join(found, [key, "cluster"], "left")
         centres = materialize(with_means.select(key, "cluster", *moved))
-    assigned = _assign(points, centres, key, nearest)
+    assigned = _assign(points, centres, key)
     sizes = assigned.groupBy(key, "cluster").agg(F.count("*").alias("cluster_size"))
     return lookup(assigned, sizes, [key, "cluster"])
 
@@ -74,18 +72,11 @@ def _first_centres(points: DataFrame, key: str) -> DataFrame:
     return starts.where("cluster * size DIV clusters = position").select(key, "cluster", *AXES)
 
 
-def _nearest_centre(most_clusters: int) -> Column:
-    """The index of the nearest in the array `centres`. A loop over it would not be compiled."""
-    candidates = []
-    for cluster in range(most_clusters):
-        centre = F.get("centres", cluster)
+def _assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
+    def by_distance(centre: Column) -> Column:
         squared = sum((F.col(axis) - centre[axis]) ** 2 for axis in AXES)
-        ranked = F.struct(squared.alias("squared"), F.lit(cluster).alias("cluster"))
-        candidates.append(F.when(centre.isNotNull(), ranked))
-    return F.least(*candidates)["cluster"]
-
+        return F.struct(squared, centre["cluster"].alias("cluster"))
 
-def _assign(points: DataFrame, centres: DataFrame, key: str, nearest: Column) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("cluster", *AXES)))
-    packed = centres.groupBy(key).agg(in_order.alias("centres"))
+    packed = centres.groupBy(key).agg(F.collect_list(F.struct("cluster", *AXES)).alias("centres"))
+    nearest = F.array_min(F.transform("centres", by_distance))["cluster"]
     return lookup(points, packed, [key]).withColumn("cluster", nearest).drop("centres")

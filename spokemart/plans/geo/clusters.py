@@ -31,8 +31,8 @@ def density_clusters(
     )
     points = sites.select("id", "weight", *AXES)
     crowds = within_radius(points, points, radius_m, cell_limit=cell_limit).links
-    judged = crowds.groupBy("id").agg((F.sum("other_weight") > neighbours).alias("core"))
-    sites = materialize(sites.join(judged, "id"))
+    roles = crowds.groupBy("id").agg((F.sum("other_weight") > neighbours).alias("core"))
+    sites = materialize(sites.join(roles, "id"))
 
     points = sites.select("id", "core", *AXES)
     near_core = within_radius(points, points.where("core"), radius_m, cell_limit=cell_limit)

@@ -45,10 +45,10 @@ def triage_station_files(
     """
     snapshots = archived_snapshots(spark, data_dir, "station_files")
     verdicts = files.triage_station_files(read_station_files(spark, snapshots))
-    judged = materialize(verdicts.hint("rebalance"))
-    damaged = judged.where(judged["status"].isin(*files.DAMAGED))
+    triaged = materialize(verdicts.hint("rebalance"))
+    damaged = triaged.where(triaged["status"].isin(*files.DAMAGED))
     write_report(damaged, output_folder(spark, output_dir), "damaged_files")
-    return judged
+    return triaged
 
 
 def load_networks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ overlap. Neither a long history nor one very talkative station ends up in a sing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokemart.functions.numbers import floor_div, percent, plausible
@@ -22,6 +22,7 @@ from spokemart.functions.times import (
 )
 from spokemart.operators.joins import lookup
 from spokemart.operators.series import over_slice, sliced, trailing_median
+from spokemart.plans.history.changes import newest_load
 from spokemart.plans.history.versions import tracked_values
 from spokemart.plans.usage.readings import readings
 from spokemart.schemas import STATION_KEY
@@ -109,13 +110,26 @@ def counter_spikes(
 
 
 def readings_as_of_load(polls: DataFrame, station_records: DataFrame) -> DataFrame:
-    """Each reading with the name and capacity from the station's latest load up to its UTC day."""
-    by_load = Window.partitionBy(*STATION_KEY).orderBy("load_date")
-    loads = tracked_values(station_records).withColumn("until", F.lead("load_date").over(by_load))
+    """Each reading with the name and capacity from the station's latest load up to its UTC day.
+
+    A reading meets only the loads that are in force in its week, however long the history. All time
+    after the newest load counts as that load's week.
+    """
+    newest = F.lit(newest_load(station_records)).cast("date")
+
+    def week_of(day: Column) -> Column:
+        return F.floor(F.unix_date(F.least(day, newest)) / 7)
+
+    day, since, until = F.col("day"), F.col("load_date"), F.col("until")
+    loads = (
+        tracked_values(station_records)
+        .withColumn("until", F.lead(since).over(Window.partitionBy(*STATION_KEY).orderBy(since)))
+        .withColumn("week", F.explode(F.sequence(week_of(since), week_of(until))))
+    )
     dated = readings(polls).withColumn("day", utc_day("reported_at"))
-    day, until = F.col("day"), F.col("until")
-    in_force = (F.col("load_date") <= day) & (until.isNull() | (day < until))
-    return lookup(dated, loads, STATION_KEY, "left", in_force).select(
+    in_force = (since <= day) & (until.isNull() | (day < until))
+    keys = [*STATION_KEY, "week"]
+    return lookup(dated.withColumn("week", week_of(day)), loads, keys, "left", in_force).select(
         "poll_id",
         *STATION_KEY,
         "free_bikes",

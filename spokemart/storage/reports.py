@@ -16,7 +16,8 @@ def write_report(rows: DataFrame, output_dir: str, name: str) -> int:
     """Write the rows to a new folder `reports/<name>-<id>`, log where, and return their number."""
     path = Folder(rows.sparkSession, f"{output_dir}/reports").new_subfolder(name).path
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    # A few rows from each of many tasks would otherwise make as many tiny files.
+    rows.hint("rebalance").observe(written, F.count("*").alias("rows")).write.parquet(path)
     count = written.get["rows"]
     log.log(logging.WARNING if count else logging.INFO, "%s: %d, listed in %s", name, count, path)
     return count

@@ -1,130 +1,154 @@
 """Unbroken runs in each station's readings: spells without bikes, and sessions of reporting.
 
-A late reading can start, extend, split or join runs of any length. To correct them without reading
-a station's whole history again, each day's readings are condensed into a few *fragments*. A batch
-recomputes the fragments of its own days, and its stations' runs are pieced together from fragments.
+A late reading can start, extend, split or join runs of any length, yet a batch should not read a
+station's whole history again. So runs are found in three steps:
+
+1. Each day's readings are condensed into *fragments*. All but the first and the last of a day, its
+   *edges*, are finished runs.
+2. The days' edges are condensed per *block* of 32 days, which finishes all but the block's edges.
+3. The blocks' edges, two per station and block, are condensed over all time.
+
+A batch repeats the first two steps only for the days and blocks that it has rows for.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokemart.functions.times import HOUR_S, seconds_between, utc_day
-from spokemart.operators.joins import lookup
+from spokemart.functions.times import DAY_S, HOUR_S, period_number, seconds_between
 from spokemart.operators.series import merge_runs
-from spokemart.plans.usage.readings import readings
-from spokemart.schemas import STATION_KEY, Schema
+from spokemart.plans.usage.readings import READING_KEY, readings
+from spokemart.schemas import STATION_KEY
 from spokemart.streaming.jobs import StreamJob, day_part
 from spokemart.streaming.polls import poll_columns
 
 # A longer silence ends a reporting session.
 SESSION_GAP_S = 3 * HOUR_S
 
-_STATION = poll_columns(*STATION_KEY)
-_STATION_DAY = (*STATION_KEY, "day")
-_FRAGMENT = {**_STATION, "first_at": "timestamp", "last_at": "timestamp", "readings": "bigint"}
-_SESSION = {**_STATION, "first_at": "timestamp", "last_at": "timestamp", "reports": "bigint"}
-_SPELL = {**_STATION, "started_at": "timestamp", "ended_at": "timestamp", "readings": "bigint"}
+_BLOCK_DAYS = 32
+_DAY_PART = day_part("first_at")
+_BLOCK_PART = f"{_DAY_PART} DIV {_BLOCK_DAYS}"
 
+# `ended_at` is the time of the first reading after a run, null while none is known.
+_RUN = {
+    **poll_columns(*STATION_KEY),
+    "first_at": "timestamp",
+    "last_at": "timestamp",
+    "ended_at": "timestamp",
+    "readings": "bigint",
+}
+_FRAGMENT = {**_RUN, "holds": "boolean", "at_edge": "boolean"}
 
-class _RunsJob(StreamJob):
-    """Keeps the readings with the named `values`, their fragments, and the finished runs."""
+
+class Runs(StreamJob):
+    """The runs of each station's consecutive readings for which a condition holds.
+
+    `holds` may use the poll columns named in `values`. A reading for which it is null is passed
+    over. With `max_gap_s`, a longer silence ends a run too.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, values: Sequence[str], fragment: Schema, run: Schema
+        self,
+        spark: SparkSession,
+        path: str,
+        holds: Column,
+        values: Sequence[str] = (),
+        max_gap_s: int | None = None,
     ) -> None:
         super().__init__(spark, path)
-        self._values = values
-        reading = poll_columns("poll_id", *STATION_KEY, "reported_at", *values)
+        self._holds = holds
+        self._max_gap_s = max_gap_s
+        reading = poll_columns("poll_id", *READING_KEY, *values)
         self._readings = self._table("readings", reading, day_part("reported_at"))
-        self._fragments = self._table("fragments", fragment, day_part("first_at"))
-        self._runs = self._table("runs", run)
-
-    @abstractmethod
-    def _condense(self, singles: DataFrame) -> DataFrame:
-        """Fragments from readings, each of which comes as a run of one with its `day`."""
-
-    @abstractmethod
-    def _piece_together(self, fragments: DataFrame) -> DataFrame:
-        """Finished runs from all the fragments of some stations."""
+        self._by_day = self._table("by_day", _FRAGMENT, _DAY_PART)
+        self._by_block = self._table("by_block", _FRAGMENT, _BLOCK_PART)
+        self._runs = self._table("runs", {**_RUN, "found_in": "string"}, "found_in")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("reported_at")).select(*self._readings.schema)
 
     def apply(self, batch: DataFrame) -> None:
         days = self._readings.merge(batch, readings)
-        singles = self._readings.read(days).select(
+        singles = self._runs_of_one(self._readings.read(days))
+        self._by_day.replace(self._condense(singles, period_days=1), days)
+
+        blocks = {str(int(day) // _BLOCK_DAYS) for day in days}
+        day_edges = self._by_day.read(_days_of(blocks)).where("at_edge")
+        self._by_block.replace(self._condense(day_edges, period_days=_BLOCK_DAYS), blocks)
+
+        across_blocks = self._condense(self._by_block.read().where("at_edge"))
+        finished = (
+            _inner_runs(self._by_day.read(days), "day", _DAY_PART)
+            .unionByName(_inner_runs(self._by_block.read(blocks), "block", _BLOCK_PART))
+            .unionByName(across_blocks.withColumn("found_in", F.lit("all")))
+        )
+        parts = [*(f"day-{day}" for day in days), *(f"block-{block}" for block in blocks), "all"]
+        self._runs.replace(finished.where("holds"), parts)
+
+    def result(self) -> DataFrame:
+        return self._runs.read().select(*_RUN)
+
+    def _runs_of_one(self, chosen: DataFrame) -> DataFrame:
+        return chosen.where(self._holds.isNotNull()).select(
             *STATION_KEY,
-            *self._values,
-            utc_day("reported_at").alias("day"),
             F.col("reported_at").alias("first_at"),
             F.col("reported_at").alias("last_at"),
+            F.lit(None).cast("timestamp").alias("ended_at"),
             F.lit(1).alias("readings"),
+            self._holds.alias("holds"),
         )
-        self._fragments.replace(self._condense(singles), days)
 
-        stations = batch.select(*STATION_KEY).distinct()
-        fragments = lookup(self._fragments.read(), stations, STATION_KEY, "left_semi")
-        runs = self._piece_together(fragments)
-        self._runs.update(
-            lambda stored: lookup(stored, stations, STATION_KEY, "left_anti").unionByName(runs)
+    def _condense(self, runs: DataFrame, period_days: int | None = None) -> DataFrame:
+        """Join the runs that continue each other within a period, by default all time."""
+        period = period_number("first_at", period_days * DAY_S) if period_days else F.lit(0)
+        continues = F.isnull("previous.ended_at") & (F.col("previous.holds") == F.col("holds"))
+        if self._max_gap_s is not None:
+            continues &= seconds_between("previous.last_at", "first_at") <= self._max_gap_s
+        carried = F.every("holds").alias("holds"), F.max("ended_at").alias("ended_at")
+
+        keys = (*STATION_KEY, "period")
+        in_order = Window.partitionBy(*keys).orderBy("first_at")
+        before, after = F.lag("first_at").over(in_order), F.lead("first_at").over(in_order)
+        ended_at, at_edge = F.coalesce("ended_at", after), before.isNull() | after.isNull()
+        return (
+            merge_runs(runs.withColumn("period", period), keys, continues, *carried)
+            .withColumns({"ended_at": ended_at, "at_edge": at_edge})
+            .select(*_FRAGMENT)
         )
 
-    def result(self) -> DataFrame:
-        return self._runs.read()
-
 
-class ReportingSessions(_RunsJob):
+class ReportingSessions(Runs):
     """Each station's reports in sessions without long silences, so that outages show as gaps."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, [], _FRAGMENT, _SESSION)
-        self._continues = seconds_between("previous.last_at", "first_at") <= SESSION_GAP_S
-
-    def _condense(self, singles: DataFrame) -> DataFrame:
-        return merge_runs(singles, _STATION_DAY, self._continues)
+        super().__init__(spark, path, holds=F.lit(True), max_gap_s=SESSION_GAP_S)
 
-    def _piece_together(self, fragments: DataFrame) -> DataFrame:
-        sessions = merge_runs(fragments, STATION_KEY, self._continues)
-        return sessions.withColumnRenamed("readings", "reports")
+    def result(self) -> DataFrame:
+        return super().result().drop("ended_at").withColumnRenamed("readings", "reports")
 
 
-class EmptySpells(_RunsJob):
+class EmptySpells(Runs):
     """When each station ran out of bikes and when it was refilled; `ended_at` is null until then.
 
     Unreported and negative counts neither start nor end a spell.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        fragment = {**_FRAGMENT, "empty": "boolean", "ended_at": "timestamp", "at_edge": "boolean"}
-        super().__init__(spark, path, ["free_bikes"], fragment, _SPELL)
-
-    def _condense(self, singles: DataFrame) -> DataFrame:
-        """A day's spells, and its first and last run, empty or not, which are `at_edge`."""
         bikes = F.col("free_bikes")
-        states = singles.where(bikes >= 0).withColumn("empty", bikes == 0).drop("free_bikes")
-        unchanged = F.col("previous.empty") == F.col("empty")
-        in_order = Window.partitionBy(*_STATION_DAY).orderBy("first_at")
-        return (
-            merge_runs(states, _STATION_DAY, unchanged, F.every("empty").alias("empty"))
-            .withColumn("ended_at", F.lead("first_at").over(in_order))
-            .withColumn("at_edge", F.lag("first_at").over(in_order).isNull() | F.isnull("ended_at"))
-            .where(F.col("empty") | F.col("at_edge"))
-        )
+        super().__init__(spark, path, holds=F.when(bikes >= 0, bikes == 0), values=["free_bikes"])
 
-    def _piece_together(self, fragments: DataFrame) -> DataFrame:
-        """Only a day's first and last run can go on in another day. Those between are finished."""
-        goes_on = (F.col("previous.empty") == F.col("empty")) & F.isnull("previous.ended_at")
-        carried = F.every("empty").alias("empty"), F.max("ended_at").alias("ended_at")
-        next_run = F.lead("first_at").over(Window.partitionBy(*STATION_KEY).orderBy("first_at"))
-        return (
-            merge_runs(fragments.where("at_edge"), STATION_KEY, goes_on, *carried)
-            .withColumn("ended_at", F.coalesce("ended_at", next_run))
-            .unionByName(fragments.where(~F.col("at_edge")).drop("at_edge"))
-            .where("empty")
-            .select(*STATION_KEY, F.col("first_at").alias("started_at"), "ended_at", "readings")
-        )
+    def result(self) -> DataFrame:
+        return super().result().drop("last_at").withColumnRenamed("first_at", "started_at")
+
+
+def _days_of(blocks: set[str]) -> set[str]:
+    return {str(int(block) * _BLOCK_DAYS + day) for block in blocks for day in range(_BLOCK_DAYS)}
+
+
+def _inner_runs(fragments: DataFrame, level: str, part: str) -> DataFrame:
+    """The fragments that are finished runs, with the day or block that they were `found_in`."""
+    found_in = F.concat_ws("-", F.lit(level), F.expr(part))
+    return fragments.where(~F.col("at_edge")).withColumn("found_in", found_in)

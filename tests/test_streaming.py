@@ -1,6 +1,7 @@
 """Streams fed in shuffled batches, restarted between them and crashed once, end up the same."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +13,9 @@ from spokemart.storage.tables import Table
 from spokemart.streaming import queries, sql
 from spokemart.streaming.files import CurrentStations
 from spokemart.streaming.polls import CleanReadings
+from spokemart.streaming.runs import EmptySpells, ReportingSessions
 from tests import odd_rows
-from tests.support import arrow_table, assert_matches_sql, rows_of, write_files, write_tables
+from tests.support import assert_matches_sql, frame, rows_of, write_files, write_tables
 
 STREAMED = ("station_polls", "station_records")
 
@@ -81,10 +83,34 @@ def test_untimed_polls_are_quarantined_once_and_a_batch_touches_only_its_days(
     assert rows_of(job.quarantine.read(), "station_id") == [("1",), ("silent",)]
 
     late = pq.read_table(f"{odd_dir}/station_polls.parquet").to_pylist()[1] | {"station_id": "new"}
-    job.apply(spark.createDataFrame(arrow_table(job.quarantine.schema, [late])))
+    job.apply(frame(spark, "station_polls", [late]))
     assert len(set(job.result().inputFiles()) - before) == 1 < len(before)
 
 
+@pytest.mark.parametrize(
+    ("job_class", "statement"),
+    [(EmptySpells, sql.STREAM_EMPTY_SPELLS), (ReportingSessions, sql.STREAM_REPORTING_SESSIONS)],
+    ids=["spells", "sessions"],
+)
+def test_late_rows_correct_runs_that_span_three_blocks(spark, tmp_path, job_class, statement):
+    chance, polls = random.Random(8), []
+    for station, restlessness in enumerate([0, 0.002, 0.02, 0.3]):
+        time, bikes = datetime(2026, 1, 24), 0
+        while time < datetime(2026, 3, 3):
+            polls.append((len(polls), "n", str(station), time, time, bikes))
+            time += timedelta(hours=9 if chance.random() < restlessness else 2)
+            bikes = 1 - bikes if chance.random() < restlessness else bikes
+    chance.shuffle(polls)
+
+    job = job_class(spark, str(tmp_path / "output"))
+    for batch in (polls[200:], polls[1:200]):
+        job.apply(frame(spark, "station_polls", batch))
+    before = set(job.result().inputFiles())
+    job.apply(frame(spark, "station_polls", polls[:1]))
+    assert len(set(job.result().inputFiles()) - before) <= 3 < len(before)
+    assert_matches_sql(job.result(), write_tables(tmp_path, station_polls=polls), statement)
+
+
 def test_files_can_land_in_any_order(spark, odd_dir, tmp_path):
     archive = sorted(odd_rows.TABLES["station_files"], reverse=True)
     for files in (archive[:5], archive[5:-2], archive[-2:]):
