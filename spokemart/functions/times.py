@@ -26,7 +26,7 @@ _YEAR = r"(?!0000)\d{4}"
 _DATE = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _DATE_TIME = rf"{_DATE}[T ]{_CLOCK}(\.\d++)?"
-_OFFSET = r" ?([+-]\d\d(:?\d\d)?|UTC|GMT)"
+_ZONE = r" ?([+-]\d\d(:?\d\d)?|[A-Z][A-Za-z/_]{2,})"
 _DAY_FIRST = rf"(\d\d)/(\d\d)/({_YEAR}) ({_CLOCK})"
 
 
@@ -46,7 +46,7 @@ def instant(text: ColumnOrName) -> Column:
         r"\d{1,11}": F.timestamp_seconds(whole_number),
         r"[1-9]\d{11,13}": F.timestamp_millis(whole_number),
         _DAY_FIRST: _from_utc(F.regexp_replace(value, _DAY_FIRST, "$3-$2-$1 $4")),
-        _DATE_TIME + _OFFSET: _in_calendar(value.try_cast("timestamp")),
+        _DATE_TIME + _ZONE: _in_calendar(value.try_cast("timestamp")),
         _DATE: _from_utc(value, missing=" 00:00:00"),
         rf"{_DATE}[T ]\d\d:\d\d": _from_utc(value, missing=":00"),
         rf"{DECIMAL_PATTERN}([eE][+-]?\d{{1,3}})?": _in_calendar(_from_epoch(_decimal(value))),

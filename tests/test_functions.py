@@ -49,6 +49,7 @@ def test_time_text(evaluate):
         "2026-03-01T09:28:33.9999999Z": datetime(2026, 3, 1, 9, 28, 33, 999999),
         "2026-03-01 09:28:33": datetime(2026, 3, 1, 9, 28, 33),
         "2026-03-01 09:28:33 UTC": datetime(2026, 3, 1, 9, 28, 33),
+        "2026-03-01 09:28:33 Europe/Paris": datetime(2026, 3, 1, 8, 28, 33),
         "2026-03-01T09:28": datetime(2026, 3, 1, 9, 28),
         "2026-03-01": datetime(2026, 3, 1),
         "0001-01-01T00:00:00Z": datetime(1, 1, 1),
@@ -66,7 +67,7 @@ def test_time_text(evaluate):
     }
     unreadable = ["", "not a date", "13:30", "NaN", "1e999", "1e-9999999", "1772323200\n", None]
     unreadable += ["2026-02-30T08:15:00Z", "2026-03-01T24:00:00", "31/13/2026 08:15:00"]
-    unreadable += ["1/4/2025 10:00:00", "2026-03-01T08:15:00+02:00Z"]
+    unreadable += ["1/4/2025 10:00:00", "2026-03-01T08:15:00+02:00Z", "2026-03-01 08:15:00 Mars"]
     unreadable += ["0000-12-31", "0001-01-01T00:00:00+01:00", "9999-12-31T23:00:00-05:00"]
     unreadable += ["9" * 40, "253402300800000", "-62135596801", "1772323200000000"]
     micros = {
