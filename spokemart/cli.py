@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spokemart.catalog import all_queries
 from spokemart.plans.dashboard.board import answer_cards
 from spokemart.plans.mart.queries import build_mart_from_database
+from spokemart.plans.quality.gate import gated_values, offenders
 from spokemart.plans.quality.profiles import profile_files
 from spokemart.plans.refresh.daily import DailyRun, RunSettings, read_run_log
 from spokemart.plans.warehouse import Warehouse
@@ -59,6 +60,13 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(run_log.sort(F.desc("snapshot_date")), "run_log", args)
 
 
+def _offenders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the stored values that block publication."""
+    warehouse = _existing_warehouse(spark, args)
+    found = offenders(warehouse.networks.read(), gated_values(warehouse.stations.read()))
+    _deliver(found, "offenders", args)
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of superseded table versions, for a retention job to remove."""
     for folder in _existing_warehouse(spark, args).unused_folders(args.keep):
@@ -92,8 +100,10 @@ def _from_database(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a folder of Parquet tables."""
     query = all_queries()[args.name]
-    stores = "output_dir" in inspect.signature(query).parameters
-    options = {"output_dir": args.warehouse} if stores else {}
+    given = {"output_dir": args.warehouse, "countries": args.country}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}.")
     _deliver(query(spark, args.data, **options), args.name, args)
 
 
@@ -137,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("warehouse", help="folder of the base tables and the mart")
     exposed = argparse.ArgumentParser(add_help=False)
     exposed.add_argument("--view", help="catalog view to point at the live mart afterwards")
+    filtered = argparse.ArgumentParser(add_help=False)
+    filtered.add_argument("--country", action="append", help="the cards' filter; may be repeated")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--save", help="write results as Parquet under this folder")
     showing.add_argument("--rows", type=int, default=40, help="rows to print if not saving")
@@ -156,18 +168,17 @@ def _parser() -> argparse.ArgumentParser:
 
     add("rollback", _rollback, stored, exposed)
     add("history", _history, stored, showing)
+    add("offenders", _offenders, stored, showing)
+    add("dashboard", _dashboard, stored, filtered, showing)
     add("profile", _profile, reading, showing)
 
     unused = add("unused", _unused, stored)
     unused.add_argument("--keep", type=int, default=1, help="versions to spare of each table")
 
-    dashboard = add("dashboard", _dashboard, stored, showing)
-    dashboard.add_argument("--country", action="append", help="repeat for several countries")
-
     database = add("from-database", _from_database, stored)
     database.add_argument("connection", type=Path, help="JSON file with the fields of a Database")
 
-    query = add("query", _query, showing)
+    query = add("query", _query, filtered, showing)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data", help="folder with the input tables")
     query.add_argument("--warehouse", help="keep the tables that the query stores in this folder")

@@ -8,16 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokemart.functions.columns import named, or_zero, sums
-from spokemart.functions.json_text import member_text
-from spokemart.functions.text import flag
-from spokemart.functions.times import instant
 from spokemart.operators.joins import lookup
 from spokemart.plans.ingest import records
-from spokemart.plans.quality.gate import presence_by_network
+from spokemart.plans.quality.gate import GATED_FIELDS, gated_values, offenders, presence_by_network
 from spokemart.schemas import STATION_KEY
 
-# The fields that can be present yet unreadable, and so fail the gate, with their readers.
-_GATED = {"renting": flag, "timestamp": instant}
 _COUNTS = ("stations", "renting_present", "renting_parsed", "timestamp_present", "timestamp_parsed")
 
 
@@ -68,16 +63,9 @@ def gate_offenders(
     networks: DataFrame, stations: DataFrame, network_records: DataFrame, station_records: DataFrame
 ) -> DataFrame:
     """The raw values that would block publication once the whole backlog is applied."""
-    latest = records.standing_rows(_gated_values(stations, station_records), STATION_KEY)
-    unreadable = {name: F.when(read(name).isNull(), F.col(name)) for name, read in _GATED.items()}
-    offenders = (
-        latest.withColumns(unreadable)
-        .unpivot([*STATION_KEY, "load_date"], list(_GATED), "field", "raw_value")
-        .where(F.isnotnull("raw_value"))
-        .select(*STATION_KEY, "field", "raw_value", "load_date")
-    )
-    listed = _listed_since(networks, network_records).select("network_id")
-    return lookup(offenders, listed, ["network_id"])
+    latest = records.standing_rows(_values_over_time(stations, station_records), STATION_KEY)
+    listed = networks.select("id").union(network_records.select("id")).distinct()
+    return offenders(listed, latest).select(*STATION_KEY, "field", "raw_value", "load_date")
 
 
 def gate_by_load(
@@ -101,7 +89,7 @@ def gate_by_load(
     # The window has no partitions, but it sees only one row per day.
     so_far = Window.orderBy("load_date")
     renting_holds, timestamp_holds = (
-        F.col(f"{name}_present") == F.col(f"{name}_parsed") for name in _GATED
+        F.col(f"{name}_present") == F.col(f"{name}_parsed") for name in GATED_FIELDS
     )
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes)
@@ -113,15 +101,11 @@ def gate_by_load(
     )
 
 
-def _gated_values(stations: DataFrame, station_records: DataFrame) -> DataFrame:
+def _values_over_time(stations: DataFrame, station_records: DataFrame) -> DataFrame:
     """The text of the gated fields in all stored rows, which have no date, and accepted records."""
     accepted = records.accepted_stations(station_records)
-    return accepted.unionByName(stations, allowMissingColumns=True).select(
-        *records.STATION_IN_LOAD,
-        "record_id",
-        member_text("extra", "renting").alias("renting"),
-        "timestamp",
-    )
+    rows = accepted.unionByName(stations, allowMissingColumns=True)
+    return gated_values(rows, "load_date", "record_id")
 
 
 def _listed_since(networks: DataFrame, network_records: DataFrame) -> DataFrame:
@@ -138,10 +122,10 @@ def _listed_since(networks: DataFrame, network_records: DataFrame) -> DataFrame:
 def _station_steps(stations: DataFrame, station_records: DataFrame) -> DataFrame:
     """Per network and load, by how much the load moves each of the gate's station counts."""
     adds = {"stations": F.lit(1)}
-    for name, read in _GATED.items():
+    for name, read in GATED_FIELDS.items():
         adds[f"{name}_present"] = F.isnotnull(name).cast("int")
         adds[f"{name}_parsed"] = read(name).isNotNull().cast("int")
-    counted = _gated_values(stations, station_records).withColumns(adds)
+    counted = _values_over_time(stations, station_records).withColumns(adds)
     history = Window.partitionBy(*STATION_KEY).orderBy("load_date")
     return (
         records.first_in_load(counted)

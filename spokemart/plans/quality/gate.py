@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from spokemart.functions.columns import named, or_zero
 from spokemart.functions.json_text import member_text
+from spokemart.functions.text import flag
+from spokemart.functions.times import instant
+from spokemart.operators.joins import lookup
+from spokemart.schemas import STATION_KEY
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +30,9 @@ _STATION_CHECKS = {
     "timestamp": ("with_timestamp", "timestamp"),
 }
 
+# The fields that can be present yet unreadable, and so fail the gate, with their readers.
+GATED_FIELDS = {"renting": flag, "timestamp": instant}
+
 
 class GateFailed(RuntimeError):
     """The candidate must not be published. `checks` names the failed checks, ascending."""
@@ -94,6 +101,23 @@ def enforce(checks: DataFrame) -> None:
         raise GateFailed(failed)
 
 
+def gated_values(stations: DataFrame, *carried: str) -> DataFrame:
+    """Each station's key, the `carried` columns and the text of its gated fields."""
+    renting = member_text("extra", "renting").alias("renting")
+    return stations.select(*STATION_KEY, *carried, renting, "timestamp")
+
+
+def offenders(networks: DataFrame, values: DataFrame) -> DataFrame:
+    """Of `gated_values`, those that fail the gate, as `field` and `raw_value`. Orphans never do."""
+    others = [name for name in values.columns if name not in GATED_FIELDS]
+    unreadable = {
+        name: F.when(read(name).isNull(), F.col(name)) for name, read in GATED_FIELDS.items()
+    }
+    found = values.withColumns(unreadable).unpivot(others, list(GATED_FIELDS), "field", "raw_value")
+    listed = networks.select(F.col("id").alias("network_id"))
+    return lookup(found.where(F.isnotnull("raw_value")), listed, ["network_id"], "left_semi")
+
+
 def _row_per_check(rows: DataFrame, counts: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Compute the aggregates of all checks in one pass, and lay them out as a row per check."""
     checks = [

@@ -124,6 +124,7 @@ def test_the_command_line_from_snapshot_to_dashboard(spark, tmp_path, warehouse,
     run("dashboard", warehouse.path, "--save", str(tmp_path / "cards"))
     assert rows_of(spark.read.parquet(f"{tmp_path}/cards/total_networks")) == [(2,)]
     assert "bikes" in run("profile", str(tmp_path / "snapshots"))[1]
+    assert "yes" in run("offenders", warehouse.path)[1]
     assert "blocked" in run("history", warehouse.path)[1]
     superseded = [Path(line).parent.name for line in run("unused", warehouse.path)[1].split()]
     assert superseded == ["networks", "stations", "mart_files"]
@@ -134,6 +135,10 @@ def test_the_command_line_from_snapshot_to_dashboard(spark, tmp_path, warehouse,
 def test_the_command_line_runs_a_query_by_name(spark, odd_dir, capsys):
     assert cli.main(["query", "top_countries", odd_dir], spark) == 0
     assert "XA" in capsys.readouterr().out
+    assert cli.main(["query", "top_countries", odd_dir, "--country", "XC"], spark) == 0
+    assert "XA" not in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no countries"):
+        cli.main(["query", "row_funnel", odd_dir, "--country", "XC"], spark)
 
 
 def test_a_paused_day_holds_back_the_later_ones(spark, tmp_path, warehouse, deliver, capsys):
