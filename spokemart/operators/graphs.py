@@ -19,6 +19,9 @@ from spokemart.storage.scratch import materialize
 # A task holds about 100 bytes per edge of the chunk it is working on.
 CHUNK_EDGES = 2_000_000
 
+# Blocks merge within stretches of 2^16 numbers, which keeps that window small.
+_STRETCH_BITS = 16
+
 
 def label_components(
     nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUNK_EDGES
@@ -42,19 +45,24 @@ def label_components(
         edges = shared.select(both_ways).distinct().hint("rebalance", "src")
         edges = edges.sortWithinPartitions("src")
 
-    labels = reduce(lambda coarse, fine: _relabel(fine, coarse), reversed(levels))
-    return _relabel(nodes.withColumn("component", F.col("id")), labels)
+    labels = reduce(lambda coarse, fine: _relabel(fine, "component", coarse), reversed(levels))
+    return _relabel(nodes.withColumn("component", F.col("id")), "component", labels)
 
 
-def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def shortest_distances(
+    edges: DataFrame, sources: DataFrame, chunk_edges: int = CHUNK_EDGES
+) -> DataFrame:
     """The `distance` of each reachable `node` from the nearest source, however long the path.
 
     `edges` are directed and have `src`, `dst`, a whole `cost` of 0 or more, and a bigint `block`;
     `sources` have `node` and the `block` of their outgoing edges. A block must fit in one task.
     Each pass solves the blocks that were offered a shorter way in, so passes are needed only as
-    often as a shortest path changes blocks.
+    often as a shortest path changes blocks. To make that rare, blocks with consecutive numbers,
+    which should lie side by side, are merged up to about `chunk_edges`.
     """
     edges = materialize(edges.select("block", "src", "dst", F.col("cost").cast("bigint")))
+    merges = materialize(_block_merges(edges, chunk_edges))
+    edges, sources = _relabel(edges, "block", merges), _relabel(sources, "block", merges)
     entrances = _entrances(edges)
     passes = [materialize(distances_within_blocks(edges, sources))]
     while True:
@@ -72,10 +80,23 @@ def distances_within_blocks(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return _solve_blocks(edges, sources.withColumn("known", F.lit(0).cast("bigint")))
 
 
-def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace each row's `component` by the one that `labels` merge it into, if any."""
-    merged = lookup(rows, labels.toDF("component", "into"), ["component"], "left")
-    return merged.withColumn("component", F.coalesce("into", "component")).drop("into")
+def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the values of a column that occur in `merges`, which are (old, new) pairs."""
+    merged = lookup(rows, merges.toDF(column, "into"), [column], "left")
+    return merged.withColumn(column, F.coalesce("into", column)).drop("into")
+
+
+def _block_merges(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """Each block with the first of the run of blocks that it shares a task with."""
+    stretch = Window.partitionBy("stretch").orderBy("block")
+    edges_before = F.sum("count").over(stretch) - F.col("count")
+    return (
+        edges.groupBy("block")
+        .count()
+        .withColumn("stretch", F.shiftright("block", _STRETCH_BITS))
+        .withColumn("chunk", F.floor(edges_before / chunk_edges))
+        .select("block", F.min("block").over(Window.partitionBy("stretch", "chunk")).alias("into"))
+    )
 
 
 def _solve_blocks(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from spokemart.functions.geo import POSITION, cartesian, located, tile_order
 from spokemart.functions.numbers import floor_div, not_depot, total_docks
-from spokemart.operators.graphs import distances_within_blocks, shortest_distances
+from spokemart.operators.graphs import CHUNK_EDGES, distances_within_blocks, shortest_distances
 from spokemart.operators.joins import lookup
 from spokemart.operators.proximity import CELL_LIMIT, within_radius
 from spokemart.operators.ranking import number_rows
 from spokemart.schemas import STATION_KEY
 from spokemart.storage.scratch import materialize
 
-BLOCK_SITES = 10_000
+BLOCK_SITES = 4_000
 
 _SITE = [*POSITION, "network_id"]
 
@@ -24,6 +24,7 @@ def hops_from_hub(
     hop_m: float = 1_000,
     block_sites: int = BLOCK_SITES,
     cell_limit: int = CELL_LIMIT,
+    chunk_edges: int = CHUNK_EDGES,
 ) -> DataFrame:
     """The fewest `hops` from the network's largest station; null where a part is cut off.
 
@@ -39,7 +40,8 @@ def hops_from_hub(
     whole, divided = sites.where(~F.col("divided")), sites.where(F.col("divided"))
     distances = distances_within_blocks(_rides(whole, hop_m, cell_limit), _hubs(whole))
     if not divided.isEmpty():
-        further = shortest_distances(_rides(divided, hop_m, cell_limit), _hubs(divided))
+        rides = _rides(divided, hop_m, cell_limit)
+        further = shortest_distances(rides, _hubs(divided), chunk_edges)
         distances = distances.select(*further.columns).union(further)
     reached = sites.select(*_SITE, "node").join(distances, "node")
 
@@ -53,10 +55,12 @@ def hops_from_hub(
 
 def _in_blocks(spots: DataFrame, block_sites: int) -> DataFrame:
     """Give each spot a `node` number and a `block`, and tell if its network is `divided`."""
+    # Should two networks ever share a block, their nodes still keep them apart.
+    first_block = F.shiftright(F.xxhash64("network_id"), 1)
     return number_rows(spots, ["network_id"], tile_order()).select(
         *spots.columns,
         F.col("row_id").alias("node"),
-        F.xxhash64("network_id", floor_div(F.col("position"), block_sites)).alias("block"),
+        (first_block + floor_div(F.col("position"), block_sites)).alias("block"),
         (F.col("group_size") > block_sites).alias("divided"),
     )
 

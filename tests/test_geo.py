@@ -45,7 +45,7 @@ def crowded_dir(tmp_path_factory):
         (neighbours.nearest_stocked, {}, sql.NEAREST_STOCKED_STATIONS),
         (neighbours.overlapping_networks, {}, sql.OVERLAPPING_NETWORKS),
         (clusters.density_clusters, {}, sql.STATION_DENSITY_CLUSTERS),
-        (reach.hops_from_hub, {"block_sites": 50}, sql.RIDE_REACH_FROM_HUB),
+        (reach.hops_from_hub, {"block_sites": 50, "chunk_edges": 1}, sql.RIDE_REACH_FROM_HUB),
     ],
     ids=["nearest", "overlaps", "clusters", "reach"],
 )

@@ -102,7 +102,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, chunk_edges):
     assert sorted(map(sorted, found.values())) == sorted(map(list, groups))
 
 
-def test_shortest_paths_that_weave_between_blocks(spark):
+@pytest.mark.parametrize("chunk_edges", [1, 100])
+def test_shortest_paths_that_weave_between_blocks(spark, chunk_edges):
     chance = random.Random(5)
     steps = [(n, max(0, n + chance.randrange(-4, 9))) for n in range(60) for _ in range(3)]
     edges = [(src // 10 % 3, src, dst, chance.choice([0, 1, 1, 5])) for src, dst in steps]
@@ -116,6 +117,7 @@ def test_shortest_paths_that_weave_between_blocks(spark):
     found = shortest_distances(
         frame(spark, dict.fromkeys(["block", "src", "dst", "cost"], "bigint"), edges),
         frame(spark, {"node": "bigint", "block": "bigint"}, [(0, 0), (900, 7)]),
+        chunk_edges,
     )
     assert len(best) > 40
     assert dict(rows_of(found, "node", "distance")) == best
