@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spokemart.schemas import SNAPSHOT_FILES
 from spokemart.session import session_with
 from spokemart.sources import file_tasks
+from spokemart.sources.tables import ANY_FILE_AGE
 from spokemart.storage.folders import Folder
 from spokemart.storage.tables import no_rows
 
@@ -65,8 +66,7 @@ def stream_station_files(spark: SparkSession, root: str, files_per_batch: int) -
     Files must be moved into place whole. Those that `unlisted_station_files` finds are left out.
     """
     reader = _for_small_files(spark).readStream.format("binaryFile").schema(_BINARY_FILES)
-    # By default the source would ignore a late file whose modification time is a week old.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     files = _adopted(spark, _openable(reader.load(f"{root}/????-??-??/{STATIONS_FOLDER}")))
     return _as_text(files, F.element_at(F.split("path", "/"), -3).try_cast("date"))
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokemart.schemas import INPUT_TABLES, ddl
 
+# By default a stream would ignore a late file whose modification time is a week old.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
@@ -22,7 +25,6 @@ def stream_table(
 ) -> DataFrame:
     """The table as a stream that grows with each file added to it."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     # As a pattern, the name matches a single file as well as a folder.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{data_dir}/{{{name}.parquet}}"
-    )
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -81,6 +81,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The folders of superseded versions, for a retention job to remove between runs."""
+        return [folder for table in self._tables for folder in table.unused_folders(keep)]
+
     def _table(self, name: str, schema: Schema, part_by: str | None = None) -> Table:
         self._tables.append(Table(self.spark, f"{self._path}/{name}", schema, part_by))
         return self._tables[-1]

@@ -21,7 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # At UTC+05:45, anything that leans on the session's zone gets both days and hours wrong.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,5 +1,6 @@
 """Streams fed in shuffled batches, restarted between them and crashed once, end up the same."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -40,6 +41,9 @@ def deliver(whole_dir: str, landing: Path, batch: int) -> None:
         folder = landing / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(table.take(order[batch::3]), folder / f"{batch}.parquet")
+        # Each file looks a year older than the one that landed before it.
+        modified = datetime(2026 - batch, 1, 1).timestamp()
+        os.utime(folder / f"{batch}.parquet", (modified, modified))
     pq.write_table(pq.read_table(f"{whole_dir}/networks.parquet"), landing / "networks.parquet")
 
 
@@ -85,6 +89,7 @@ def test_untimed_polls_are_quarantined_once_and_a_batch_touches_only_its_days(
     late = pq.read_table(f"{odd_dir}/station_polls.parquet").to_pylist()[1] | {"station_id": "new"}
     job.apply(frame(spark, "station_polls", [late]))
     assert len(set(job.result().inputFiles()) - before) == 1 < len(before)
+    assert len(CleanReadings(spark, str(tmp_path)).unused_folders()) == 1
 
 
 @pytest.mark.parametrize(
