@@ -26,8 +26,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One daily run generates more classes than the default 100, which the next would compile anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The JVM does not compile longer methods, so such a stage is faster operator by operator.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark writes out a query's plan again after every stage, and the long form takes its time.
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column triples the time spent building plans.
