@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import islice
+from operator import eq
 from string import ascii_uppercase
 
 import numpy as np
@@ -27,6 +28,7 @@ COUNTS = (
     "n_repeat_words",
     "n_lines",
     "n_capitals",
+    "n_stutters",
 )
 
 # Each signal is a ratio of two counts. The number is the least spread assumed among peers, which
@@ -35,7 +37,8 @@ SIGNALS = {
     "word_length": ("word_chars", "n_words", 0.5),
     "symbols": ("n_symbols", "word_chars", 0.01),
     "capitals": ("n_capitals", "word_chars", 0.04),
-    "duplicate_lines": ("n_dup_lines", "n_lines", 0.1),
+    "duplicate_lines": ("n_dup_lines", "n_lines", 0.2),
+    "stutters": ("n_stutters", "n_words", 0.03),
 }
 
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW_WORDS = 10, 20, 5
@@ -157,6 +160,7 @@ def _count(text: bytes) -> tuple[int, ...]:
         _repeated_words(words),
         len(lines),
         len(text) - len(text.translate(None, _CAPITALS)),
+        sum(map(eq, words, islice(words, 1, None))),
     )
 
 
