@@ -20,7 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def write_files(root: str, folder: str, batches: Batches) -> Batches:
     """Write each (day, file_name, content) row as a file that appears whole or not at all."""
-    files, base = _open(root)
+    files, base = open_file_system(root)
     files.create_dir(f"{base}/_drafts")
     draft = f"{base}/_drafts/{uuid.uuid4().hex}"
     for batch in batches:
@@ -40,7 +40,7 @@ def read_unlisted_files(places: list[str], batches: Batches) -> Batches:
     """Path and content of the empty and hidden files at each place whose index is given."""
     for index in (index for batch in batches for index in batch["id"].to_pylist()):
         place = places[index]
-        files, path = _open(place)
+        files, path = open_file_system(place)
         found = [files.get_file_info(path)]
         if not found[0].is_file:
             found = [info for info in files.get_file_info(fs.FileSelector(path)) if info.is_file]
@@ -60,7 +60,8 @@ def _hidden(name: str) -> bool:
     return underscored or name.startswith(".") or name.endswith("._COPYING_") or ":" in name
 
 
-def _open(hadoop_path: str) -> tuple[fs.FileSystem, str]:
+def open_file_system(hadoop_path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for a qualified Hadoop path, and the path as that system spells it."""
     if hadoop_path.startswith("file:"):
         return fs.LocalFileSystem(), hadoop_path.removeprefix("file:")
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", hadoop_path), safe="/:@"))
