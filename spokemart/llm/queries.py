@@ -4,17 +4,31 @@ from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokemart.llm.corpus import read_corpus
+from spokemart.llm.corpus import read_corpus, utf8
 from spokemart.llm.line_dedup import dedup_lines
 from spokemart.llm.mixing import plan_mix
 from spokemart.llm.packing import pack
+from spokemart.llm.pii import find_personal_data
+from spokemart.llm.pii_labelers import BASE_KINDS
 from spokemart.llm.quality import assess_quality
 from spokemart.llm.quotas import Source
 from spokemart.llm.simhash import near_duplicate_groups
+from spokemart.llm.suffix_dedup import remove_repeats
 from spokemart.llm.tokens import token_pieces
+from spokemart.llm.top_k import quantize, top_inner_products
+from spokemart.llm.url_filter import ALLOW, BLOCK, default_rules, judge_urls, site_rule
+from spokemart.llm.warc import read_records, write_archive
+from spokemart.storage.scratch import output_folder
+
+SITE_RULES = (
+    site_rule(BLOCK, "net", "/"),
+    site_rule(ALLOW, "example.net", "/en/"),
+    site_rule(BLOCK, "example.com", "/de/"),
+    site_rule(ALLOW, "org", "/fr/"),
+)
 
 
 def cycling_weights(sources: list[Source]) -> dict[Source, int]:
@@ -22,12 +36,41 @@ def cycling_weights(sources: list[Source]) -> dict[Source, int]:
     return dict(zip(sources, cycle((1, 2, 3))))
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and the rest's digest."""
+    docs = remove_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    zero = F.lit(0).cast("long")
+    removed = F.aggregate("spans", zero, lambda total, span: total + span["end"] - span["start"])
+    return docs.select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as a web archive, and list the records that reading it back finds."""
+    archive = output_folder(spark, output_dir)
+    write_archive(read_corpus(spark, data_dir, "pages"), archive)
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+    return read_records(spark, archive).select(*columns)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that are within one word edit of an earlier line."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return dedup_lines(docs).select("doc_id", "n_lines_removed", "text")
 
 
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth quantised embedding with all the others."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", quantize("embedding"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, at three epochs or less."""
     planned = plan_mix(read_corpus(spark, data_dir, "documents"), cycling_weights)
@@ -49,6 +92,12 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which site rule or pattern."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, [*SITE_RULES, *default_rules()]).drop("url")
+
+
 def adaptive_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, whether it is kept, and in which signals it is an outlier."""
     judged = assess_quality(read_corpus(spark, data_dir, "documents"))
@@ -62,3 +111,24 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
+    docs = find_personal_data(read_corpus(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        own = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(each, ",")
+
+    return docs.select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
