@@ -1,15 +1,16 @@
 """A Spark session with the settings that suit these jobs.
 
 Results never depend on them: the library takes any session, in any time zone, with or without
-ANSI mode, and changes none of its settings.
+ANSI mode, and leaves its settings as they were.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from functools import lru_cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -34,6 +35,9 @@ SETTINGS = {
 
 _ACTIONS_AT_ONCE = 6
 
+_CHANGING = Lock()
+_CHANGED: dict[tuple, tuple[dict[str, str], int]] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +52,30 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return _copy_of(spark, frozenset({**spark.conf.getAll, **settings}.items()))
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for which Spark has no per-query option, for the length of a block.
+
+    Blocks with the same settings may overlap in several threads. The last to end puts them back.
+    """
+    use = (spark, frozenset(settings.items()))
+    with _CHANGING:
+        before, users = _CHANGED.get(use) or ({key: spark.conf.get(key) for key in settings}, 0)
+        _CHANGED[use] = before, users + 1
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _CHANGING:
+            before, users = _CHANGED.pop(use)
+            if users > 1:
+                _CHANGED[use] = before, users - 1
+            else:
+                for key, value in before.items():
+                    spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 
