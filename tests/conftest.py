@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from spokemart.session import build_session
 from tests import odd_rows
-from tests.support import write_tables
+from tests.support import sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,12 +44,12 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from spokemart.schemas import INPUT_TABLES, Schema
@@ -27,6 +29,20 @@ _ARROW_TYPES = {
 }
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
+def parquet_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> list[dict]:
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def arrow_table(schema: Schema, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as dicts or tuples. Columns that a row leaves out are null."""
     named = [row if isinstance(row, Mapping) else dict(zip(schema, row)) for row in rows]
