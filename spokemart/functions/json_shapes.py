@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokemart.functions.columns import ColumnOrName
-from spokemart.functions.json_text import is_json, parse_valid_json
+from spokemart.functions.json_text import from_strict_json, is_json
 
 _ANY_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -37,7 +37,7 @@ def shape_members(shape: ColumnOrName) -> Column:
 
     Of a repeated key, the last value counts.
     """
-    members = F.reverse(F.map_entries(parse_valid_json(shape, "map<string, string>")))
+    members = F.reverse(F.map_entries(from_strict_json(shape, "map<string, string>")))
     # Going through a one-element array has the shape parsed once, not once per member.
     counting = F.flatten(F.transform(F.array(members), _first_of_each_key))
     return F.when(is_json(shape), F.transform(counting, _field_and_type))

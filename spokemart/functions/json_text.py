@@ -3,36 +3,64 @@
 On its own, Spark's reader accepts single quotes, `NaN` and junk after a document. Feeds that send
 those are broken, so the functions here turn the options off and enclose the text in an outer
 object, whose last member is only reached if the text ends where it should.
+
+Spark also passes every fraction that it reads as text through a double, which turns `0.0005` into
+`5.0E-4` and cuts long ones short. Such numbers travel as marked strings, and are restored after.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
 from spokemart.functions.columns import ColumnOrName, as_column, remembered
-from spokemart.functions.numbers import shortest_text
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
-_WITH_EXPONENT = r"^-?\d\.\d++E-?\d++\z"
+
+# Unicode reserves these two code points for a program's own use.
+_MARK = "\ufdd0\ufdef"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+# Whole numbers, and the fractions that a double prints just as they were written.
+_STABLE_NUMBER = r"-?(?:\d++|(?:[1-9]\d{0,6}|0(?!\.000))\.(?:0|\d{0,7}[1-9]))(?![\d.eE])"
 
 
 @remembered
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
-    """JSON text as `data_type`: null if unreadable, and null in each field of the wrong type."""
+    """JSON text as `data_type`: null if unreadable, and null in each field of the wrong type.
+
+    Of repeated keys the last counts, and a number that is read as text keeps its spelling.
+    """
 
     def is_whole(outer: Column) -> Column:
         return outer["complete"] & (F.size(outer["value"]) == 1)
 
-    enclosed = _read_enclosed(_in_brackets(text), f"value array<{data_type}>, complete boolean")
+    kind = DataType.fromDDL(data_type)
+    fields = f"value array<{data_type}>, complete boolean"
     # A `when` on one field and the use of another would parse the text twice.
-    return F.get(F.filter(F.array(enclosed), is_whole), 0)["value"][0]
+    whole = F.filter(
+        F.array(_read_enclosed(_in_brackets(_protected(text, kind)), fields)), is_whole
+    )
+    value = F.get(F.transform(whole, lambda outer: _restored(outer["value"][0], kind)), 0)
+    # Spark recovers from a syntax error inside a field that it reads, but not in one that it skips.
+    return F.when(_read_enclosed(text, "complete boolean")["complete"], value)
 
 
+@remembered
 def parse_valid_json(text: ColumnOrName, data_type: str) -> Column:
     """Like `parse_json`, but cheaper, for text that is known to be well-formed."""
+    kind = DataType.fromDDL(data_type)
+    parsed = F.array(from_strict_json(_protected(text, kind), data_type))
+    return F.transform(parsed, lambda value: _restored(value, kind))[0]
+
+
+def from_strict_json(text: ColumnOrName, data_type: str) -> Column:
+    """Spark's own reader, for well-formed text in which the spelling of numbers does not matter."""
     return F.from_json(text, data_type, _STRICT)
 
 
@@ -65,24 +93,14 @@ def only_objects(elements: ColumnOrName, text: ColumnOrName, name: str) -> Colum
     for an object. The rare documents with such a string are read again with the strings padded.
     """
     elements, text = as_column(elements), as_column(text)
-    padded = array_member(F.regexp_replace(text, _QUOTE_BEFORE_BRACE, '" '), name)
+    padded_text = F.regexp_replace(text, _QUOTE_BEFORE_BRACE, '" ')
+    padded = from_strict_json(padded_text, f"`{name}` array<string>")[name]
     telltales = F.when(text.rlike(_QUOTE_BEFORE_BRACE), padded).otherwise(elements)
     return F.zip_with(
         elements, telltales, lambda element, telltale: F.when(telltale.startswith("{"), element)
     )
 
 
-@remembered
-def digits_if_number(value: ColumnOrName, text: ColumnOrName) -> Column:
-    """A text field of the JSON `text`, undoing the exponent that Spark gives long fractions.
-
-    The number 1772322110.25 would otherwise be stored as `1.77232211025E9`.
-    """
-    value, text, quote = as_column(value), as_column(text), F.lit('"')
-    was_number = value.rlike(_WITH_EXPONENT) & ~text.contains(F.concat(quote, value, quote))
-    return F.when(was_number, shortest_text(value.try_cast("double"))).otherwise(value)
-
-
 @remembered
 def quoted_if_string(value: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     """The text field `name` of the JSON `text` as JSON again, which for a string means quoted.
@@ -92,15 +110,45 @@ def quoted_if_string(value: ColumnOrName, text: ColumnOrName, name: str) -> Colu
     """
     value, text = as_column(value), as_column(text)
     opening = rf'"{name}"\s*+:\s*+"'
-    padded = parse_valid_json(F.regexp_replace(text, opening, "$0 "), f"`{name}` string")[name]
+    padded = from_strict_json(F.regexp_replace(text, opening, "$0 "), f"`{name}` string")[name]
     quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
     return F.when(text.rlike(opening) & padded.startswith(" "), quoted).otherwise(value)
 
 
+def _protected(text: ColumnOrName, kind: DataType) -> Column:
+    """Valid JSON with unstable numbers as marked strings, and a null before each typed member.
+
+    Spark skips a mistyped value, so without the null an earlier one of the same key would stand.
+    """
+    fields = kind.fields if isinstance(kind, StructType) else []
+    typed = [re.escape(field.name) for field in fields if field.dataType != StringType()]
+    doubles = [re.escape(field.name) for field in fields if field.dataType == DoubleType()]
+    skipped = [rf'"{name}"\s*+:\s*+{_NUMBER}' for name in doubles]
+    skipped += [r'[^"\d-]++', _STRING, _STABLE_NUMBER]
+    text = F.regexp_replace(text, rf"\G((?:{'|'.join(skipped)})*+)({_NUMBER})", f'$1"{_MARK}$2"')
+    if not typed:
+        return text
+    return F.regexp_replace(text, rf'([{{,])\s*+("(?:{"|".join(typed)})")\s*+:', "$1$2:null,$2:")
+
+
+def _restored(value: Column, kind: DataType) -> Column:
+    """A value parsed from `_protected` text, with those changes undone in all text inside it."""
+    if isinstance(kind, StructType):
+        fields = [_restored(value[x.name], x.dataType).alias(x.name) for x in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _restored(element, kind.elementType))
+    if kind != StringType():
+        return value
+    changes = rf'^{_MARK}|"{_MARK}([^"]*+)"|(?<=[{{,])("[\w-]++":)null,(?=\2)'
+    is_changed = value.contains(_MARK) | value.contains(":null,")
+    return F.when(is_changed, F.regexp_replace(value, changes, "$1")).otherwise(value)
+
+
 def _in_brackets(text: ColumnOrName) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def _read_enclosed(text: ColumnOrName, fields: str) -> Column:
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return parse_valid_json(enclosed, fields)
+    return from_strict_json(enclosed, fields)

@@ -21,9 +21,6 @@ FILE = ("snapshot_date", "file_name")
 FILE_ORDER = ("file_name", "pos")
 DAMAGED = ("corrupt", "wrong_shape")
 
-# The text fields that feeds sometimes send as numbers.
-_KEPT_AS_TEXT = ("id", "name", "timestamp")
-
 
 def open_envelopes(files: DataFrame, member: str, json_names_only: bool = True) -> DataFrame:
     """Classify files of the form `{member: [record, ...]}`.
@@ -147,10 +144,5 @@ def _elements(envelopes: DataFrame, schema: Schema) -> DataFrame:
         .hint("rebalance")
         .select("*", fields)
     )
-    as_sent = {}
-    for name in schema:
-        if name in _KEPT_AS_TEXT:
-            as_sent[name] = json_text.digits_if_number(name, "record")
-        elif name in JSON_COLUMNS:
-            as_sent[name] = json_text.quoted_if_string(name, "record", name)
-    return parsed.withColumns(as_sent)
+    as_json = [name for name in schema if name in JSON_COLUMNS]
+    return parsed.withColumns({x: json_text.quoted_if_string(x, "record", x) for x in as_json})

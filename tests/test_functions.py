@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spokemart.functions import geo, json_shapes, json_text, keys, numbers, text, times
+from spokemart.schemas import struct_type
 from tests.support import frame, rows_of
 
 
@@ -152,6 +153,11 @@ def test_a_mistyped_json_field_harms_no_other(evaluate):
         '{"n": 7.0, "s": true}': {"n": None, "s": "true"},
         '{"n": {"s": "inner"}, "s": [1]}': {"n": None, "s": "[1]"},
         '{"n": 2147483648, "S": "x"}': {"n": None, "s": None},
+        '{"n": 5, "n": "x", "s": 12345678.5}': {"n": None, "s": "12345678.5"},
+        '{"n": "x", "n": 5, "s": 0.0005}': {"n": 5, "s": "0.0005"},
+        '{"s": {"n": 1.50, "a": null, "n": 2}}': {"n": None, "s": '{"n":1.50,"a":null,"n":2}'},
+        '{"n": [x], "s": "after"}': None,
+        '{"s": [NaN], "n": 1}': None,
         '{"n": 7}}': None,
         '{"n": 7} x': None,
         '{"n": 7}, "s": 1': None,
@@ -161,6 +167,56 @@ def test_a_mistyped_json_field_harms_no_other(evaluate):
     check(evaluate, json_text.parse_json("v", "struct<n: int, s: string>"), expected)
 
 
+class _Fraction(str):
+    """A JSON number with a fraction or an exponent, as it was written."""
+
+
+def _read_by_python(document):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def as_text(value, nested=False):
+        if isinstance(value, list):
+            return f"[{','.join(as_text(item, True) for item in value)}]"
+        if isinstance(value, dict):
+            members = (f"{json.dumps(key)}:{as_text(item, True)}" for key, item in value.items())
+            return f"{{{','.join(members)}}}"
+        is_bare = isinstance(value, _Fraction) or not nested and isinstance(value, str | None)
+        return value if is_bare else json.dumps(value)
+
+    try:
+        members = json.loads(document, parse_float=_Fraction, parse_constant=refuse)
+        n, d, b, s, items = map(members.get, "ndbsl")
+    except (ValueError, AttributeError):
+        return None
+    return {
+        "n": n if type(n) is int and -(2**31) <= n < 2**31 else None,
+        "d": float(d) if type(d) in (int, _Fraction) else None,
+        "b": b if isinstance(b, bool) else None,
+        "s": as_text(s),
+        "l": list(map(as_text, items)) if isinstance(items, list) else None,
+    }
+
+
+def test_fields_agree_with_pythons_reader_on_random_and_corrupted_json(evaluate):
+    chance = random.Random(3)
+    values = "7 -3 2147483648 7.0 0.25 1.50 0.0005 12345678.5 5e-05 0.12345678901234567".split()
+    values += ["true", "null"]
+    values += ['"7"', '"a 1.50"', r'"\"n\": 1e9,\\"', '["x", 1.50, null, [2]]', '{"n": 1e3}', "[]"]
+
+    def document():
+        members = (f'"{chance.choice("ndbslx")}": {chance.choice(values)}' for _ in range(5))
+        whole = "{" + ", ".join(members) + "}"
+        at, damage = chance.randrange(len(whole)), chance.choice(["", *'x"[]{},:0.', "NaN"])
+        # Half the documents are corrupted on purpose.
+        return chance.choice([whole, whole[:at] + damage + whole[at + chance.randrange(2) :]])
+
+    documents = [document() for _ in range(10_000)]
+    fields = {"n": "int", "d": "double", "b": "boolean", "s": "string", "l": "array<string>"}
+    parsed = evaluate(json_text.parse_json("v", struct_type(fields)), documents)
+    assert [pair for pair in zip(documents, parsed) if _read_by_python(pair[0]) != pair[1]] == []
+
+
 def test_a_json_field_is_stored_as_json_whatever_its_type(evaluate):
     values = ["text", "", " padded", '{"a": 1}', "[1]", "7", 7, True, [], {"field": "inner"}, None]
     record = F.col("v")
