@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems on which a file appears only when it is closed, and folders have no times.
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs")
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
@@ -34,25 +40,65 @@ class Folder:
             stream.close()
 
     def write_if_absent(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all. False if another writer was there first.
+        """Make a file appear whole or not at all. Of simultaneous writers, one gets True."""
+        if self._scheme() in _OBJECT_STORES:
+            try:
+                self._create(name, text)
+            except Py4JJavaError:
+                if not self.exists(name):
+                    raise
+                return False
+            return True
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._create(draft, text)
+        try:
+            return self._claim(draft, name)
+        finally:
+            self._files.delete(self._child(draft), False)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside this one a name that nothing has yet."""
+        self._files.mkdirs(self._child(new_name).getParent())
+        if self.exists(new_name) or not self._files.rename(
+            self._child(name), self._child(new_name)
+        ):
+            raise FileExistsError(f"{self.path}/{name} cannot become {new_name}.")
+
+    def modified_s(self, name: str) -> float | None:
+        """When a file was written or a folder's entries last changed; None if that is not known."""
+        if self._scheme() not in ("file", "hdfs", "viewfs") or not self.exists(name):
+            return None
+        return self._files.getFileStatus(self._child(name)).getModificationTime() / 1000
+
+    def size(self, name: str = "") -> tuple[int, int]:
+        """The number of files at or below `name`, and their bytes."""
+        if not self.exists(name):
+            return 0, 0
+        summary = self._files.getContentSummary(self._child(name))
+        return summary.getFileCount(), summary.getLength()
 
-        Two simultaneous writers are told apart only where renaming refuses to overwrite, as on
-        HDFS.
-        """
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def new_subfolder(self, label: str) -> OwnFolder:
+        """A folder inside this one that nobody else has the name of."""
+        return OwnFolder(self, f"{label}-{uuid.uuid4().hex}")
+
+    def _create(self, name: str, text: str) -> None:
+        stream = self._files.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists(name) and self._files.rename(draft, self._child(name)):
+
+    def _claim(self, draft: str, name: str) -> bool:
+        """HDFS refuses to rename onto a file. A local file system only refuses to link."""
+        if self._scheme() != "file":
+            return not self.exists(name) and self._files.rename(*map(self._child, (draft, name)))
+        with suppress(FileExistsError):
+            os.link(*(self._child(each).toUri().getPath() for each in (draft, name)))
             return True
-        self._files.delete(draft, False)
         return False
 
-    def new_subfolder(self, label: str) -> OwnFolder:
-        """A folder inside this one that nobody else has the name of."""
-        return OwnFolder(self, f"{label}-{uuid.uuid4().hex}")
+    def _scheme(self) -> str:
+        return self.path.partition(":")[0]
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -2,44 +2,79 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from datetime import timedelta
+from threading import Event, Lock, Thread
 
 from pyspark.sql import SparkSession
 
 from spokemart.storage.commits import CommitConflict, CommitLog
 
+log = logging.getLogger(__name__)
+
+_BEATS_PER_DURATION, _SHORTEST_PAUSE_S = 3, 0.5
+
 
 class AlreadyRunning(RuntimeError):
     """Another run holds the lease."""
 
 
 class Lease:
-    """Held inside a `with` block, and lost after `duration` unless renewed.
+    """Held inside a `with` block, where a heartbeat keeps renewing it for `duration`.
 
-    The expiry frees the folder after a run was killed. A run that outlived its lease and was
-    replaced finds out when it next renews.
+    The lease of a killed run therefore expires soon. A newcomer waits for that if it takes no more
+    than its `patience`, but gives up as soon as the holder shows a sign of life. A run that stalled
+    and was replaced finds out when it next renews.
     """
 
-    def __init__(self, spark: SparkSession, path: str, duration: timedelta) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        duration: timedelta,
+        patience: timedelta = timedelta(0)
+    ) -> None:
         self._log = CommitLog(spark, path)
-        self._duration = duration
+        self._duration_s, self._patience_s = duration.total_seconds(), patience.total_seconds()
         self._number = 0
+        self._renewing, self._released = Lock(), Event()
 
     def __enter__(self) -> Lease:
         self._number, state = self._log.latest()
-        if state.get("expires", 0) > time.time():
-            raise AlreadyRunning(f"{self._log.path} is held until {time.ctime(state['expires'])}.")
+        while (left_s := state.get("expires", 0) - time.time()) > 0:
+            if left_s > self._patience_s or self._log.last_number() != self._number:
+                raise AlreadyRunning(f"{self._log.path} is held by another run.")
+            time.sleep(min(left_s, _SHORTEST_PAUSE_S))
         self.renew()
+        self._released.clear()
+        self._heartbeat = Thread(target=self._beat, daemon=True)
+        self._heartbeat.start()
         return self
 
     def __exit__(self, *error) -> None:
+        self._released.set()
+        self._heartbeat.join()
         if self._log.last_number() == self._number:
             self._log.append({"expires": 0}, after=self._number)
 
     def renew(self) -> None:
-        expires = time.time() + self._duration.total_seconds()
-        try:
-            self._number = self._log.append({"expires": expires}, after=self._number)
-        except CommitConflict as conflict:
-            raise AlreadyRunning(f"{self._log.path} was taken by another run.") from conflict
+        """Extend the lease now. Raises AlreadyRunning if it was lost."""
+        with self._renewing:
+            try:
+                entry = {"expires": time.time() + self._duration_s}
+                self._number = self._log.append(entry, after=self._number)
+            except CommitConflict as conflict:
+                raise AlreadyRunning(f"{self._log.path} was taken by another run.") from conflict
+
+    def _beat(self) -> None:
+        pause_s = max(self._duration_s / _BEATS_PER_DURATION, _SHORTEST_PAUSE_S)
+        while not self._released.wait(pause_s):
+            try:
+                self.renew()
+            except AlreadyRunning:
+                return
+            except Exception as error:
+                log.warning(
+                    "%s could not be renewed, and is tried again: %s", self._log.path, error
+                )
