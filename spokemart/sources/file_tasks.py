@@ -36,22 +36,27 @@ def write_files(root: str, folder: str, batches: Batches) -> Batches:
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def read_unlisted_files(places: list[str], batches: Batches) -> Batches:
-    """Path and content of the empty and hidden files at each place whose index is given."""
+def find_unlisted_files(places: list[str], batches: Batches) -> Batches:
+    """The paths of the empty and hidden files at each place whose index is given."""
     for index in (index for batch in batches for index in batch["id"].to_pylist()):
         place = places[index]
         files, path = open_file_system(place)
         found = [files.get_file_info(path)]
         if not found[0].is_file:
             found = [info for info in files.get_file_info(fs.FileSelector(path)) if info.is_file]
-        empty = [place + info.path[len(path) :] for info in found if not info.size]
-        if empty:
-            yield pa.record_batch({"path": empty, "content": [b""] * len(empty)})
-        for info in found:
-            if info.size and _hidden(info.base_name):
-                with files.open_input_stream(info.path, compression=None) as stream:
-                    content = stream.read()
-                yield pa.record_batch({"path": [f"{place}/{info.base_name}"], "content": [content]})
+        missed = [info for info in found if not info.size or _hidden(info.base_name)]
+        paths = [place + info.path[len(path) :] for info in missed]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+
+def read_files(batches: Batches) -> Batches:
+    """Each row with the content of the file at its `path`."""
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            folder, _, name = path.rpartition("/")
+            files, base = open_file_system(folder)
+            with files.open_input_stream(f"{base}/{name}", compression=None) as stream:
+                yield batch.slice(row, 1).append_column("content", pa.array([stream.read()]))
 
 
 def _hidden(name: str) -> bool:

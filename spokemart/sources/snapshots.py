@@ -50,6 +50,13 @@ def find_snapshots(spark: SparkSession, root: str) -> list[Snapshot]:
     return [Snapshot(date.fromisoformat(name), f"{folder.path}/{name}") for name in names]
 
 
+def delivery_state(spark: SparkSession, snapshot: Snapshot) -> list[tuple]:
+    """A value that changes when files of the snapshot are added, removed or replaced."""
+    folder = Folder(spark, snapshot.path)
+    names = (DIRECTORY_FILE, DIRECTORY_FOLDER, STATIONS_FOLDER)
+    return [(folder.modified_s(name), folder.size(name)) for name in names]
+
+
 def read_directory_files(spark: SparkSession, snapshots: Sequence[Snapshot]) -> DataFrame:
     """The network directory of each snapshot, whether it came as one file or in pages."""
     return _read_files(spark, snapshots, [DIRECTORY_FILE, DIRECTORY_FOLDER])
@@ -72,8 +79,18 @@ def stream_station_files(spark: SparkSession, root: str, files_per_batch: int) -
 
 
 def unlisted_station_files(spark: SparkSession, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The station files that Spark's sources miss: empty ones, and `_*`, `.*` and `*:*`."""
-    return _read_files(spark, snapshots, [STATIONS_FOLDER], listed=False)
+    """The station files that Spark's sources miss: empty ones, and `_*`, `.*` and `*:*`.
+
+    They have a `path` instead of a body, so that the caller can choose which to `read_unlisted`.
+    """
+    return _unlisted_files(spark, _places(spark, snapshots, [STATIONS_FOLDER]))
+
+
+def read_unlisted(files: DataFrame) -> DataFrame:
+    """Read such files, dealt out to as many tasks as the cluster runs at once."""
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    read = dealt.mapInArrow(file_tasks.read_files, f"{files.schema.toDDL()}, content binary")
+    return _as_text(read, F.col("snapshot_date"))
 
 
 def restore_archive(files: DataFrame, root: str, folder: str) -> None:
@@ -92,26 +109,40 @@ def restore_archive(files: DataFrame, root: str, folder: str) -> None:
     writing.write.format("noop").mode("append").save()
 
 
-def _read_files(
-    spark: SparkSession, snapshots: Sequence[Snapshot], names: list[str], listed: bool = True
-) -> DataFrame:
+def _read_files(spark: SparkSession, snapshots: Sequence[Snapshot], names: list[str]) -> DataFrame:
+    days = _places(spark, snapshots, names)
+    if not days:
+        return no_rows(spark, SNAPSHOT_FILES)
+    scan = _openable(_for_small_files(spark).read.format("binaryFile").load(list(days)))
+    return read_unlisted(_unlisted_files(spark, days)).union(_as_text(scan, _day_of_path(days)))
+
+
+def _places(
+    spark: SparkSession, snapshots: Sequence[Snapshot], names: list[str]
+) -> dict[str, date]:
+    """The paths of the named files or folders, where snapshots have them, with their days."""
     days = {}
     for snapshot in snapshots:
         folder = Folder(spark, snapshot.path)
         days |= {f"{folder.path}/{name}": snapshot.day for name in names if folder.exists(name)}
-    if not days:
-        return no_rows(spark, SNAPSHOT_FILES)
+    return days
 
-    places = list(days)
-    files = spark.range(len(places), numPartitions=len(places)).mapInArrow(
-        partial(file_tasks.read_unlisted_files, places), "path string, content binary"
-    )
-    if listed:
-        scan = _for_small_files(spark).read.format("binaryFile").load(places)
-        files = files.union(_openable(scan))
+
+def _unlisted_files(spark: SparkSession, days: dict[str, date]) -> DataFrame:
+    places = spark.range(len(days), numPartitions=max(len(days), 1))
+    found = places.mapInArrow(partial(file_tasks.find_unlisted_files, list(days)), "path string")
+    return found.select(_day_of_path(days).alias("snapshot_date"), _file_name(), "path")
+
+
+def _day_of_path(days: dict[str, date]) -> Column:
     day_of = F.create_map(*[F.lit(str(item)) for entry in days.items() for item in entry])
-    day = F.coalesce(day_of[F.regexp_replace("path", "/[^/]*$", "")], day_of[F.col("path")])
-    return _as_text(files, day.cast("date"))
+    day_of = day_of.cast("map<string, string>")
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    return F.coalesce(day_of[folder], day_of[F.col("path")]).cast("date")
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
 
 
 def _for_small_files(spark: SparkSession) -> SparkSession:
@@ -144,8 +175,5 @@ def _openable(files: DataFrame) -> DataFrame:
 
 
 def _as_text(files: DataFrame, day: Column) -> DataFrame:
-    return files.select(
-        day.alias("snapshot_date"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("body"),
-    )
+    body = F.col("content").cast("string").alias("body")
+    return files.select(day.alias("snapshot_date"), _file_name(), body)

@@ -8,6 +8,7 @@ version or the new one, and a job that dies half way leaves the table as it was.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return blank.select("row.*").where(F.lit(False))
 
 
+def part_of(folder: str) -> str:
+    """The part that a key of `Table.folders` belongs to. Appended folders end in `+<version>`."""
+    return folder.partition("+")[0]
+
+
 class Table:
     """A versioned table. Until its first commit it reads as empty.
 
@@ -49,16 +55,26 @@ class Table:
 
     @classmethod
     def bucketed(
-        cls, spark: SparkSession, path: str, schema: Schema, key: str, buckets: int | None = None
-    ) -> Table:
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: str,
+        buckets: int | None = None,
+        **options,
+    ) -> Self:
         """A table divided by the hash of column `key`, so that a small change rewrites little.
 
         An existing table keeps its buckets. Unless told otherwise, a new one gets as many as the
         session has shuffle partitions, a number that is set to suit the size of the data.
         """
         _, commit = CommitLog(spark, f"{path}/{_COMMITS}").latest()
-        buckets = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
-        return cls(spark, path, schema, commit.get("part_by", f"pmod(xxhash64({key}), {buckets})"))
+        if buckets is None:
+            buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
+        if not 1 <= buckets <= MAX_PARTS:
+            raise ValueError(f"A table can have 1 to {MAX_PARTS} buckets, not {buckets}.")
+        part_by = commit.get("part_by", f"pmod(xxhash64({key}), {buckets})")
+        return cls(spark, path, schema, part_by, **options)
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -77,28 +93,25 @@ class Table:
         else:
             self._write(rows, None, 0, {})
 
-    def folders(self, version: int | None = None) -> dict[str, str]:
-        """The Parquet folder of each part, in the current version unless another is named."""
+    def folders(
+        self, version: int | None = None, parts: Collection[str] | None = None
+    ) -> dict[str, str]:
+        """The Parquet folders of some or all parts, by default in the current version."""
         commit = self._commit(self.version() if version is None else version)
         return {
-            part: f"{self._folder.path}/{name}" for part, name in commit.get("folders", {}).items()
+            part: f"{self._folder.path}/{name}"
+            for part, name in commit.get("folders", {}).items()
+            if parts is None or part_of(part) in parts
         }
 
     def read(self, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all parts. Later commits do not affect the returned DataFrame."""
-        paths = [
-            path for part, path in self.folders(version).items() if parts is None or part in parts
-        ]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        return self._scan(self.folders(version, parts).values())
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts to which the rows belong."""
         found = rows.select(self._part()).distinct().take(MAX_PARTS + 1)
-        if len(found) > MAX_PARTS:
-            raise ValueError(f"{self._part_by} divides the rows into more than {MAX_PARTS} parts.")
-        return {part for (part,) in found}
+        return self._within_limit({part for (part,) in found})
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> int:
         """Make `rows` the content of some or all parts, and return the new version."""
@@ -114,15 +127,6 @@ class Table:
         version = self.version()
         return self._write(change(self.read(parts, version)), parts, version, note or {})
 
-    def merge(self, rows: DataFrame, resolve: Change) -> set[str]:
-        """Add rows, rewriting only the parts they belong to, and return those parts.
-
-        `resolve` gets the stored and the new rows together and returns the ones to keep.
-        """
-        parts = self.parts_of(rows)
-        self.update(lambda stored: resolve(stored.unionByName(rows.select(*self.schema))), parts)
-        return parts
-
     def prune(self, keep: int = 1) -> None:
         """Remove the folders written through this object that the last `keep` versions do not use.
 
@@ -146,12 +150,17 @@ class Table:
         return sorted(stored - self._used_folders(keep, pinned))
 
     def _write(
-        self, rows: DataFrame, parts: Collection[str] | None, version: int, note: dict
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None,
+        version: int,
+        note: dict,
+        appending: bool = False,
     ) -> int:
         if parts is not None and not parts:
             return version
         target = self._folder.new_subfolder("data")
-        rows = rows.select(*self.schema)
+        rows = rows if appending else rows.select(*self.schema)
         if self._part_by is None:
             rows.write.parquet(target.path)
         else:
@@ -162,13 +171,25 @@ class Table:
             rows.hint("rebalance", "part").write.partitionBy("part").parquet(target.path)
 
         previous = {} if parts is None else self._commit(version).get("folders", {})
-        folders = {part: name for part, name in previous.items() if part not in parts}
+        folders = {x: name for x, name in previous.items() if appending or part_of(x) not in parts}
+        suffix = f"+{version + 1}" if appending else ""
         for name in self._part_folders(target.name):
-            folders[name.removeprefix("part=")] = f"{target.name}/{name}"
+            folders[name.removeprefix("part=") + suffix] = f"{target.name}/{name}"
             self._written[f"{target.path}/{name}"] = (target, name)
+        self._within_limit(set(map(part_of, folders)))
         commit = {"folders": folders, "part_by": self._part_by, "note": note}
         return self._log.append(commit, after=version)
 
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+
+    def _within_limit(self, parts: set[str]) -> set[str]:
+        if len(parts) > MAX_PARTS:
+            raise ValueError(f"{self._part_by} divides the rows into more than {MAX_PARTS} parts.")
+        return parts
+
     def _commit(self, version: int) -> dict:
         commit = self._log.entry(version)
         if commit and commit["part_by"] != self._part_by:

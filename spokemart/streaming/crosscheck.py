@@ -12,6 +12,7 @@ from spokemart.operators.series import sliced
 from spokemart.plans.ingest.records import accepted_stations
 from spokemart.schemas import STATION_KEY
 from spokemart.session import side_by_side
+from spokemart.storage.keyed import matching
 from spokemart.streaming.jobs import StreamJob, day_part, each_once, nearby_days
 from spokemart.streaming.polls import poll_columns
 
@@ -43,26 +44,32 @@ class SnapshotCrosscheck(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._records = self._table("records", _RECORDS, day_part("recorded_at"))
-        self._messages = self._table("messages", _MESSAGES, day_part("reported_at"))
-        self._pairs = self._table(
-            "pairs", {**_PAIRS, "recorded_at": "timestamp"}, day_part("recorded_at")
-        )
+        by_record, pairs = day_part("recorded_at"), {**_PAIRS, "recorded_at": "timestamp"}
+        self._records = self._table("records", _RECORDS, ["record_id"], by_record)
+        self._messages = self._table("messages", _MESSAGES, ["poll_id"], day_part("reported_at"))
+        self._pairs = self._table("pairs", pairs, ["record_id", "poll_id"], by_record)
 
     def apply(self, batch: DataFrame) -> None:
         records = accepted_stations(batch.where(F.isnotnull("record")).select("record.*"))
+        records = records.withColumn("recorded_at", computed_once(instant("timestamp")))
         messages = batch.where(F.isnotnull("message")).select("message.*")
-        with self._landed(records.select("record_id", *STATION_KEY, "timestamp", "bikes")) as keyed:
-            timed = keyed.withColumn("recorded_at", computed_once(instant("timestamp")))
-            record_days, message_days = side_by_side(
-                self.spark,
-                lambda: self._records.merge(timed.where(F.isnotnull("recorded_at")), each_once),
-                lambda: self._messages.merge(messages, each_once),
-            )
+        super().apply(records.select(*_RECORDS).unionByName(messages, allowMissingColumns=True))
+
+    def _merge(self, batch: DataFrame) -> None:
+        records = batch.where(F.isnotnull("recorded_at")).select(*_RECORDS)
+        messages = batch.where(F.isnotnull("reported_at")).select(*_MESSAGES)
+        record_days, message_days = side_by_side(
+            self.spark,
+            lambda: self._records.merge(records, each_once),
+            lambda: self._messages.merge(messages, each_once),
+        )
         # A pair can straddle midnight.
-        days = record_days | nearby_days(message_days, -1, 1)
-        pairs = _match(self._records.read(days), self._messages.read(nearby_days(days, -1, 1)))
-        self._pairs.replace(pairs, days)
+        days, stations = record_days | nearby_days(message_days, -1, 1), batch.select(*STATION_KEY)
+        pairs = _match(
+            matching(self._records.read(days), stations),
+            matching(self._messages.read(nearby_days(days, -1, 1)), stations),
+        )
+        self._pairs.revise(lambda _: pairs, days, stations)
 
     def result(self) -> DataFrame:
         return self._pairs.read().select(*_PAIRS)

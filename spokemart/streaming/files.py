@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokemart.functions.columns import computed_once
 from spokemart.functions.times import instant
 from spokemart.operators.ranking import first_per_key
 from spokemart.plans.ingest.files import DAMAGED, FILE, FILE_ORDER, unwrap_stations
 from spokemart.schemas import STATION_KEY
 from spokemart.session import side_by_side
-from spokemart.sources.snapshots import find_snapshots, stream_station_files, unlisted_station_files
-from spokemart.storage.tables import Table
+from spokemart.sources import snapshots
+from spokemart.storage.commits import CommitLog
+from spokemart.storage.folders import Folder
+from spokemart.storage.keyed import KeyedTable
 from spokemart.streaming.jobs import StreamJob, each_once
 
 _CURRENT = {
@@ -26,14 +31,21 @@ _CURRENT = {
     "free": "int",
 }
 _STORED = {**_CURRENT, "file_name": "string", "pos": "int"}
-_QUARANTINE = {"snapshot_date": "date", "file_name": "string", "fate": "string"}
+_FILES = {"snapshot_date": "date", "file_name": "string"}
+
+# A folder's time is trusted only once it is this old, as two changes can fall within one tick.
+_SETTLED_S = 5
 
 
 class CurrentStations(StreamJob):
     """Each station as its newest snapshot has it. Damaged files are listed in `quarantine`.
 
     Rows remember their file and position, so a late file wins or loses just as if it had been on
-    time. A batch rewrites only the buckets of its own networks.
+    time. A batch reads only the buckets of its own networks, and writes only the stations it
+    changes.
+
+    Spark's file source misses empty files and some names. Those are looked for at every trigger, in
+    the folders that have changed, and each is read once.
     """
 
     def __init__(
@@ -41,34 +53,61 @@ class CurrentStations(StreamJob):
     ) -> None:
         super().__init__(spark, path)
         self._snapshots_dir = snapshots_dir
-        self._stations = Table.bucketed(spark, f"{path}/stations", _STORED, "network_id", buckets)
+        self._stations = KeyedTable.bucketed(
+            spark, f"{path}/stations", _STORED, "network_id", buckets, keys=STATION_KEY
+        )
         self._tables.append(self._stations)
-        self.quarantine = self._table("quarantine", _QUARANTINE, "snapshot_date")
+        self.quarantine = self._table("quarantine", _FILES | {"fate": "string"}, FILE, FILE[0])
+        self._applied = self._table("applied_unlisted", _FILES, FILE, FILE[0])
+        self._folder_times = CommitLog(spark, f"{path}/folder_times")
 
     def watch(self, files_per_batch: int = 100_000) -> DataFrame:
         """The stream of files that this job follows."""
-        return stream_station_files(self.spark, self._snapshots_dir, files_per_batch)
+        return snapshots.stream_station_files(self.spark, self._snapshots_dir, files_per_batch)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A source that always has news makes every trigger a batch, even one without listed files.
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return stream.unionByName(ticks.select(F.col("value").alias("tick")), True)
 
     def apply(self, batch: DataFrame) -> None:
-        elements = unwrap_stations(self._overlooked_files().union(batch))
-        with self._landed(elements.select(*_STORED, "fate")) as landed:
-            damaged = landed.where(F.col("fate").isin(*DAMAGED))
-            accepted = landed.where(F.col("fate") == "accepted")
-            timed = accepted.withColumn("timestamp", instant("timestamp"))
-            side_by_side(
-                self.spark,
-                lambda: self.quarantine.merge(damaged, each_once),
-                lambda: self._stations.merge(timed, _newest),
-            )
+        super().apply(unwrap_stations(batch).select(*_STORED, "fate"))
 
     def result(self) -> DataFrame:
         return self._stations.read().select(*_CURRENT)
 
-    def _overlooked_files(self) -> DataFrame:
-        """The files that a stream never delivers, unless they are in quarantine already."""
-        snapshots = find_snapshots(self.spark, self._snapshots_dir)
-        unlisted = unlisted_station_files(self.spark, snapshots)
-        return unlisted.join(self.quarantine.read(), list(FILE), "left_anti")
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._apply_unlisted_files()
+        super()._on_batch(batch.where(F.isnull("tick")).drop("tick"), batch_id)
+
+    def _merge(self, batch: DataFrame) -> None:
+        damaged = batch.where(F.col("fate").isin(*DAMAGED))
+        accepted = batch.where(F.col("fate") == "accepted")
+        timed = accepted.withColumn("timestamp", computed_once(instant("timestamp")))
+        side_by_side(
+            self.spark,
+            lambda: self.quarantine.merge(damaged, each_once),
+            lambda: self._stations.merge(timed, _newest),
+        )
+
+    def _apply_unlisted_files(self) -> None:
+        number, known = self._folder_times.latest()
+        times, changed = {}, []
+        for snapshot in snapshots.find_snapshots(self.spark, self._snapshots_dir):
+            modified = Folder(self.spark, snapshot.path).modified_s(snapshots.STATIONS_FOLDER)
+            if modified is None or modified != known.get(str(snapshot.day)):
+                changed.append(snapshot)
+            if modified is not None and modified < time.time() - _SETTLED_S:
+                times[str(snapshot.day)] = modified
+        if changed:
+            found = snapshots.unlisted_station_files(self.spark, changed)
+            applied = self._applied.read({str(snapshot.day) for snapshot in changed})
+            with self._landed(found.join(applied, list(FILE), "left_anti")) as new:
+                if not new.isEmpty():
+                    self.apply(snapshots.read_unlisted(new))
+                    self._applied.upsert(new)
+        if times != known:
+            self._folder_times.append(times, after=number)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Polls arrive days late and some clocks are years off, yet none may be dropped. That rules out
 watermarks, and without them Spark's state store would keep every reading for ever. So these jobs
-keep their messages in tables divided by day, of which a batch reads and rewrites only the days that
-it has rows for.
+keep their messages in tables divided by day. A batch reads only the days that it has rows for,
+recomputes only its own stations, networks or hours, and writes only the rows that come out changed.
 
 Every merge gives the same table however often a row is added, and in whatever order. Spark replays
 a batch that was cut short, so together with its checkpoint no row is lost or counted twice.
@@ -12,7 +12,7 @@ a batch that was cut short, so together with its checkpoint no row is lost or co
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokemart.functions.times import DAY_S
 from spokemart.schemas import Schema
+from spokemart.storage.keyed import KeyedTable
 from spokemart.storage.scratch import materialize, scratch_folder
-from spokemart.storage.tables import Table
 
 # Days this far apart share a part, which bounds the number of parts however wrong the clocks are.
 _DAY_PARTS = 1_024
@@ -50,11 +50,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._path = path
-        self._tables: list[Table] = []
+        self._tables: list[KeyedTable] = []
 
-    @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of the prepared stream into the tables."""
+        """Merge one batch of the prepared stream into the tables. The batch is read only once."""
+        with self._landed(batch) as landed:
+            self._merge(landed)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -81,13 +82,28 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """Fold the small folders that batches have left into their days. Call it between runs.
+
+        This only speeds up reading. A day that gathers many such folders is compacted anyway.
+        """
+        for table in self._tables:
+            table.compact()
+
     def unused_folders(self, keep: int = 1) -> list[str]:
         """The folders of superseded versions, for a retention job to remove between runs."""
         return [folder for table in self._tables for folder in table.unused_folders(keep)]
 
-    def _table(self, name: str, schema: Schema, part_by: str | None = None) -> Table:
-        self._tables.append(Table(self.spark, f"{self._path}/{name}", schema, part_by))
-        return self._tables[-1]
+    @abstractmethod
+    def _merge(self, batch: DataFrame) -> None:
+        """Change the tables by a stored batch."""
+
+    def _table(
+        self, name: str, schema: Schema, keys: Sequence[str], part_by: str | None = None
+    ) -> KeyedTable:
+        table = KeyedTable(self.spark, f"{self._path}/{name}", schema, part_by, keys=keys)
+        self._tables.append(table)
+        return table
 
     @contextmanager
     def _landed(self, rows: DataFrame) -> Iterator[DataFrame]:

@@ -9,11 +9,12 @@ from spokemart.functions.columns import sums
 from spokemart.functions.numbers import not_depot
 from spokemart.functions.times import HOUR_S, seconds_between, utc_hour
 from spokemart.operators.joins import lookup
-from spokemart.operators.ranking import first_per_key, upsert
+from spokemart.operators.ranking import first_per_key
 from spokemart.plans.mart.build import network_countries
-from spokemart.plans.usage.readings import readings
+from spokemart.plans.usage.readings import READING_KEY, readings
 from spokemart.schemas import POLLS, STATION_KEY, Schema
 from spokemart.session import side_by_side
+from spokemart.storage.keyed import matching
 from spokemart.streaming.jobs import StreamJob, day_part, each_once, nearby_days
 
 # A message is late if it arrives more than this long after the time it reports.
@@ -30,10 +31,10 @@ class CleanReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._readings = self._table("readings", POLLS, day_part("reported_at"))
-        self.quarantine = self._table("quarantine", POLLS, day_part("received_at"))
+        self._readings = self._table("readings", POLLS, READING_KEY, day_part("reported_at"))
+        self.quarantine = self._table("quarantine", POLLS, ["poll_id"], day_part("received_at"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def _merge(self, batch: DataFrame) -> None:
         untimed = F.isnull("reported_at")
         side_by_side(
             self.spark,
@@ -56,7 +57,7 @@ class LatestStatus(StreamJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         columns = {**poll_columns(*STATION_KEY, *self._STATUS), "last_received_at": "timestamp"}
-        self._status = self._table("status", columns)
+        self._status = self._table("status", columns, STATION_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Inverting the bits reverses the order of ids, so the lowest wins among equal times.
@@ -71,9 +72,8 @@ class LatestStatus(StreamJob):
             .select(*STATION_KEY, "newest.*", "last_received_at")
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        with self._landed(batch) as changed:
-            self._status.update(lambda stored: upsert(stored, changed, STATION_KEY))
+    def _merge(self, batch: DataFrame) -> None:
+        self._status.upsert(batch)
 
     def result(self) -> DataFrame:
         return self._status.read()
@@ -83,27 +83,30 @@ class CountryAvailability(StreamJob):
     """Bikes and docks per country and UTC hour, from each station's last reading in that hour."""
 
     _LAST = poll_columns("poll_id", *STATION_KEY, "reported_at", "free_bikes", "empty_slots")
+    _STATION_HOUR, _COUNTRY_HOUR = ("hour_start", *STATION_KEY), ("hour_start", "country")
     _TOTALS = ("stations", "empty_stations", "free_bikes", "empty_slots")
     _HOURS = {"hour_start": "timestamp", "country": "string", **dict.fromkeys(_TOTALS, "bigint")}
 
     def __init__(self, spark: SparkSession, path: str, networks: DataFrame) -> None:
         super().__init__(spark, path)
         self._countries = network_countries(networks)
-        self._station_hours = self._table("station_hours", self._LAST, day_part("reported_at"))
-        self._country_hours = self._table("country_hours", self._HOURS, day_part("hour_start"))
+        last, by_day = {"hour_start": "timestamp", **self._LAST}, day_part("hour_start")
+        self._station_hours = self._table("station_hours", last, self._STATION_HOUR, by_day)
+        self._country_hours = self._table("country_hours", self._HOURS, self._COUNTRY_HOUR, by_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("reported_at")).select(*self._LAST)
 
-    def apply(self, batch: DataFrame) -> None:
-        hour, last_first = utc_hour("reported_at"), [F.desc("reported_at"), "poll_id"]
+    def _merge(self, batch: DataFrame) -> None:
+        batch = batch.withColumn("hour_start", utc_hour("reported_at"))
+        hours, last_first = batch.select("hour_start"), [F.desc("reported_at"), "poll_id"]
         days = self._station_hours.merge(
-            batch, lambda polls: first_per_key(polls, [hour, *STATION_KEY], last_first)
+            batch, lambda polls: first_per_key(polls, self._STATION_HOUR, last_first)
         )
         network_hours = (
-            self._station_hours.read(days)
+            matching(self._station_hours.read(days), hours)
             .where(not_depot("free_bikes"))
-            .groupBy("network_id", hour.alias("hour_start"))
+            .groupBy("network_id", "hour_start")
             .agg(
                 F.count("*").alias("stations"),
                 F.count_if(F.col("free_bikes") == 0).alias("empty_stations"),
@@ -111,8 +114,8 @@ class CountryAvailability(StreamJob):
             )
         )
         placed = lookup(network_hours, self._countries, ["network_id"])
-        totals = placed.groupBy("hour_start", "country").agg(*sums(*self._TOTALS))
-        self._country_hours.replace(totals, days)
+        totals = placed.groupBy(*self._COUNTRY_HOUR).agg(*sums(*self._TOTALS))
+        self._country_hours.revise(lambda _: totals, days, hours)
 
     def result(self) -> DataFrame:
         return self._country_hours.read()
@@ -132,19 +135,22 @@ class FeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._messages = self._table("messages", self._MESSAGES, day_part("received_at"))
-        self._windows = self._table("windows", self._WINDOWS, day_part("window_start"))
+        by_arrival, window = day_part("received_at"), ("network_id", "window_start")
+        self._messages = self._table("messages", self._MESSAGES, ["poll_id"], by_arrival)
+        self._windows = self._table("windows", self._WINDOWS, window, day_part("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._MESSAGES)
 
-    def apply(self, batch: DataFrame) -> None:
+    def _merge(self, batch: DataFrame) -> None:
         # The last windows of a day reach into the next.
         days = nearby_days(self._messages.merge(batch, each_once), -1)
-        delay_s = seconds_between("reported_at", "received_at")
+        networks, delay_s = (
+            batch.select("network_id"), seconds_between("reported_at", "received_at")
+        )
         # Counting by hour first means that hours, not messages, are repeated for their windows.
         windows = (
-            self._messages.read(nearby_days(days, 1))
+            matching(self._messages.read(nearby_days(days, 1)), networks)
             .groupBy("network_id", utc_hour("received_at").alias("hour"))
             .agg(
                 F.count("*").alias("messages"),
@@ -157,7 +163,7 @@ class FeedHealth(StreamJob):
             .agg(*sums(*self._COUNTS), F.max("max_delay_s").alias("max_delay_s"))
             .withColumn("window_start", F.col("window.start"))
         )
-        self._windows.replace(windows, days)
+        self._windows.revise(lambda _: windows, days, networks)
 
     def result(self) -> DataFrame:
         return self._windows.read()

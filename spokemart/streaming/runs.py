@@ -8,12 +8,13 @@ station's whole history again. So runs are found in three steps:
 2. The days' edges are condensed per *block* of 32 days, which finishes all but the block's edges.
 3. The blocks' edges, two per station and block, are condensed over all time.
 
-A batch repeats the first two steps only for the days and blocks that it has rows for.
+A batch repeats the steps only for its own stations, and the first two only for the days and blocks
+that it has rows for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from spokemart.functions.times import DAY_S, HOUR_S, period_number, seconds_betw
 from spokemart.operators.series import merge_runs
 from spokemart.plans.usage.readings import READING_KEY, readings
 from spokemart.schemas import STATION_KEY
+from spokemart.storage.keyed import KeyedTable, matching
 from spokemart.streaming.jobs import StreamJob, day_part
 from spokemart.streaming.polls import poll_columns
 
@@ -41,6 +43,7 @@ _RUN = {
     "readings": "bigint",
 }
 _FRAGMENT = {**_RUN, "holds": "boolean", "at_edge": "boolean"}
+_FOUND_RUN = {**_RUN, "found_in": "string"}
 
 
 class Runs(StreamJob):
@@ -62,31 +65,37 @@ class Runs(StreamJob):
         self._holds = holds
         self._max_gap_s = max_gap_s
         reading = poll_columns("poll_id", *READING_KEY, *values)
-        self._readings = self._table("readings", reading, day_part("reported_at"))
-        self._by_day = self._table("by_day", _FRAGMENT, _DAY_PART)
-        self._by_block = self._table("by_block", _FRAGMENT, _BLOCK_PART)
-        self._runs = self._table("runs", {**_RUN, "found_in": "string"}, "found_in")
+        run = (*STATION_KEY, "first_at")
+        self._readings = self._table("readings", reading, READING_KEY, day_part("reported_at"))
+        self._by_day = self._table("by_day", _FRAGMENT, run, _DAY_PART)
+        self._by_block = self._table("by_block", _FRAGMENT, run, _BLOCK_PART)
+        self._runs = self._table("runs", _FOUND_RUN, (*run, "found_in"), "found_in")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("reported_at")).select(*self._readings.schema)
 
-    def apply(self, batch: DataFrame) -> None:
+    def _merge(self, batch: DataFrame) -> None:
+        stations = batch.select(*STATION_KEY)
+
+        def own(table: KeyedTable, parts: Collection[str] | None = None) -> DataFrame:
+            return matching(table.read(parts), stations)
+
         days = self._readings.merge(batch, readings)
-        singles = self._runs_of_one(self._readings.read(days))
-        self._by_day.replace(self._condense(singles, period_days=1), days)
+        singles = self._runs_of_one(own(self._readings, days))
+        self._by_day.revise(lambda _: self._condense(singles, period_days=1), days, stations)
 
         blocks = {str(int(day) // _BLOCK_DAYS) for day in days}
-        day_edges = self._by_day.read(_days_of(blocks)).where("at_edge")
-        self._by_block.replace(self._condense(day_edges, period_days=_BLOCK_DAYS), blocks)
+        day_edges = own(self._by_day, _days_of(blocks)).where("at_edge")
+        self._by_block.revise(lambda _: self._condense(day_edges, _BLOCK_DAYS), blocks, stations)
 
-        across_blocks = self._condense(self._by_block.read().where("at_edge"))
+        across_blocks = self._condense(own(self._by_block).where("at_edge"))
         finished = (
-            _inner_runs(self._by_day.read(days), "day", _DAY_PART)
-            .unionByName(_inner_runs(self._by_block.read(blocks), "block", _BLOCK_PART))
+            _inner_runs(own(self._by_day, days), "day", _DAY_PART)
+            .unionByName(_inner_runs(own(self._by_block, blocks), "block", _BLOCK_PART))
             .unionByName(across_blocks.withColumn("found_in", F.lit("all")))
         )
         parts = [*(f"day-{day}" for day in days), *(f"block-{block}" for block in blocks), "all"]
-        self._runs.replace(finished.where("holds"), parts)
+        self._runs.revise(lambda _: finished.where("holds"), parts, stations)
 
     def result(self) -> DataFrame:
         return self._runs.read().select(*_RUN)

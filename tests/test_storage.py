@@ -1,18 +1,24 @@
 """Atomic commits, versioned tables, leases and scratch space."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from spokemart.storage import tables
 from spokemart.storage.commits import CommitConflict, CommitLog
+from spokemart.storage.folders import Folder
+from spokemart.storage.keyed import KeyedTable
 from spokemart.storage.lease import AlreadyRunning, Lease
 from spokemart.storage.reports import write_report
 from spokemart.storage.scratch import materialize, shared_folder
 from spokemart.storage.tables import Table
-from tests.support import frame, rows_of
+from tests.support import frame, parquet_files, rows_in, rows_of
 
 COLUMNS = {"day": "int", "value": "string"}
 
@@ -38,6 +44,18 @@ def test_log_finds_its_newest_entry_and_refuses_a_second_writer(spark, tmp_path)
     assert log.entry(11) == {"number": 11}
 
 
+def test_a_thousand_races_each_have_one_winner(spark, tmp_path):
+    folder, start = Folder(spark, str(tmp_path)), Barrier(2)
+
+    def race(runner: str) -> list[bool]:
+        return [start.wait(60) >= 0 and folder.write_if_absent(str(n), runner) for n in range(1000)]
+
+    with ThreadPoolExecutor(2) as pool:
+        first, second = pool.map(race, ["first", "second"])
+    assert first == [not won for won in second]
+    assert first == [(tmp_path / str(n)).read_text() == "first" for n in range(1000)]
+
+
 def test_creating_a_table_again_keeps_its_rows(open_table, rows):
     assert open_table().read().dtypes == list(COLUMNS.items())
     open_table().create_if_absent(rows((1, "first")))
@@ -88,11 +106,44 @@ def test_a_bucketed_table_keeps_its_buckets_and_rewrites_only_those_it_must(spar
     Table.bucketed(spark, str(tmp_path), COLUMNS, "day", buckets=3).replace(rows(*days))
     table = Table.bucketed(spark, str(tmp_path), COLUMNS, "day")
     before = set(table.folders().values())
-    table.merge(rows((7, "new")), lambda both: both)
+    table.update(lambda stored: stored.union(rows((7, "new"))), table.parts_of(rows((7, "new"))))
     assert len(before) == 3 and len(set(table.folders().values()) - before) == 1
     assert sorted(rows_of(table.read())) == sorted([*days, (7, "new")])
 
 
+def test_one_limit_on_parts_holds_for_buckets_writes_and_updates(
+    spark, tmp_path, open_table, rows, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    for buckets in (0, 3):
+        with pytest.raises(ValueError, match="1 to 2 buckets"):
+            Table.bucketed(spark, str(tmp_path), COLUMNS, "day", buckets)
+    with pytest.raises(ValueError, match="more than 2 parts"):
+        open_table().replace(rows((1, "a"), (2, "b"), (3, "c")))
+    open_table().replace(rows((1, "a"), (2, "b")))
+    with pytest.raises(ValueError, match="more than 2 parts"):
+        open_table().replace(rows((3, "c")), {"3"})
+    assert rows_of(open_table().read()) == [(1, "a"), (2, "b")]
+
+
+def test_a_keyed_table_writes_only_changes_until_it_is_compacted(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, "day % 2", keys=["day"], max_changes=2)
+    table.replace(rows(*((day, "old") for day in range(6))))
+    before, earlier = parquet_files(tmp_path), table.read()
+    table.upsert(rows((1, "new"), (7, "new")))
+    table.revise(
+        lambda stored: stored.where("day = 3"), {"1"}, rows((3,), (5,), (7,)).select("day")
+    )
+    assert sorted(row["day"] for row in rows_in(parquet_files(tmp_path) - before)) == [1, 5, 7, 7]
+    assert rows_of(table.read({"1"})) == [(1, "new"), (3, "old")]
+
+    even_days = table.folders()["0"]
+    table.merge(rows((5, "back"), (3, "ignored")), lambda both: both.where("value <> 'ignored'"))
+    assert table.folders().keys() == {"0", "1"} and table.folders()["0"] == even_days
+    assert rows_of(table.read({"1"})) == [(1, "new"), (3, "old"), (5, "back")]
+    assert rows_of(earlier, "value") == [("old",)] * 6
+
+
 def test_pruning_removes_only_what_the_same_object_wrote(open_table, rows):
     open_table().replace(rows((1, "from an earlier run")))
     table = open_table()
@@ -122,6 +173,21 @@ def test_an_expired_lease_can_be_taken_and_its_old_holder_is_stopped(spark, tmp_
             expired.renew()
 
 
+def test_a_heartbeat_keeps_a_short_lease_and_a_killed_holder_loses_it_soon(spark, tmp_path):
+    def lease():
+        return Lease(spark, str(tmp_path), timedelta(seconds=2), patience=timedelta(seconds=5))
+
+    with lease():
+        time.sleep(2.5)
+        with pytest.raises(AlreadyRunning), lease():
+            pass
+    log = CommitLog(spark, str(tmp_path))
+    never_released = {"expires": time.time() + 1}
+    log.append(never_released, after=log.last_number())
+    with lease():
+        assert 0 <= time.time() - never_released["expires"] < 4
+
+
 def test_working_tables_go_to_the_shared_folder(spark, rows):
     (file,) = materialize(rows((1, "a")).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

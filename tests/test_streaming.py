@@ -3,12 +3,15 @@
 import os
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokemart.schemas import POLLS
+from spokemart.sources import snapshots
 from spokemart.sources.tables import stream_table
 from spokemart.storage.tables import Table
 from spokemart.streaming import queries, sql
@@ -16,9 +19,27 @@ from spokemart.streaming.files import CurrentStations
 from spokemart.streaming.polls import CleanReadings
 from spokemart.streaming.runs import EmptySpells, ReportingSessions
 from tests import odd_rows
-from tests.support import assert_matches_sql, frame, rows_of, write_files, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    parquet_files,
+    rows_in,
+    rows_of,
+    write_files,
+    write_tables,
+)
 
 STREAMED = ("station_polls", "station_records")
+POLL_STREAMS = (
+    "stream_dedup_polls",
+    "stream_latest_status",
+    "stream_country_availability",
+    "stream_feed_health",
+    "stream_empty_spells",
+    "stream_reporting_sessions",
+    "stream_snapshot_crosscheck",
+)
 
 
 @pytest.fixture(scope="module")
@@ -47,26 +68,15 @@ def deliver(whole_dir: str, landing: Path, batch: int) -> None:
     pq.write_table(pq.read_table(f"{whole_dir}/networks.parquet"), landing / "networks.parquet")
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_dedup_polls",
-        "stream_latest_status",
-        "stream_country_availability",
-        "stream_feed_health",
-        "stream_empty_spells",
-        "stream_reporting_sessions",
-        "stream_snapshot_crosscheck",
-    ],
-)
+@pytest.mark.parametrize("name", POLL_STREAMS)
 def test_order_batches_and_crashes_do_not_matter(spark, whole_dir, tmp_path, monkeypatch, name):
     def catch_up():
         return getattr(queries, name)(spark, str(tmp_path / "landing"), str(tmp_path / "output"))
 
     write = Table._write
 
-    def write_and_crash(*args):
-        write(*args)
+    def write_and_crash(*args, **options):
+        write(*args, **options)
         raise OSError("crashed after the batch's first commit")
 
     deliver(whole_dir, tmp_path / "landing", 0)
@@ -89,7 +99,36 @@ def test_untimed_polls_are_quarantined_once_and_a_batch_touches_only_its_days(
     late = pq.read_table(f"{odd_dir}/station_polls.parquet").to_pylist()[1] | {"station_id": "new"}
     job.apply(frame(spark, "station_polls", [late]))
     assert len(set(job.result().inputFiles()) - before) == 1 < len(before)
-    assert len(CleanReadings(spark, str(tmp_path)).unused_folders()) == 1
+    rows = rows_of(job.result())
+    job.compact()
+    assert rows_of(job.result()) == rows
+    assert len(CleanReadings(spark, str(tmp_path)).unused_folders()) == 2
+
+
+@pytest.mark.parametrize("name", POLL_STREAMS)
+def test_a_small_batch_writes_only_for_its_own_stations(spark, tmp_path, name):
+    def poll(number, network, station, hour):
+        time = start + timedelta(hours=hour)
+        return number, network, station, time, time, int(hour) // 5 % 2
+
+    def land(polls):
+        folder = tmp_path / "in/station_polls.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(POLLS, polls), folder / f"{len(polls)}.parquet")
+        getattr(queries, name)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return parquet_files(tmp_path / "out")
+
+    start = datetime(2026, 3, 2)
+    record = {"record_id": 1, "network_id": "a", "id": "1", "timestamp": "2026-03-03 16:10:00"}
+    write_tables(tmp_path / "in", networks=zip("abc"), station_records=[record])
+    (tmp_path / "in/station_polls.parquet").unlink()
+    twelve_days = product("abc", "12345", range(12 * 24))
+    before = land([poll(number, *keys) for number, keys in enumerate(twelve_days)])
+    written = rows_in(land([poll(-hour, "a", "1", hour + 0.5) for hour in (40, 250, 280)]) - before)
+    assert 0 < len(written) <= 15
+    assert {
+        (row.get("network_id", "a"), row.get("station_id", "1")) for row in written
+    } == {("a", "1")}
 
 
 @pytest.mark.parametrize(
@@ -125,3 +164,22 @@ def test_files_can_land_in_any_order(spark, odd_dir, tmp_path):
     assert_matches_sql(current, odd_dir, sql.STREAM_STATION_FILES)
     damaged = ["array", "html", "junk", "text", "torn", "twice", "zero"]
     assert rows_of(job.quarantine.read(), "file_name") == [(f"stations_{n}.json",) for n in damaged]
+
+
+def test_a_hidden_file_needs_no_other_and_is_read_once(spark, tmp_path, monkeypatch):
+    def land(**bikes):
+        files = {f"{name}.json": {"stations": [{"id": 1, "bikes": n}]} for name, n in bikes.items()}
+        write_files(folder, files)
+        job = CurrentStations(spark, str(tmp_path / "output"), str(tmp_path / "in"))
+        return dict(rows_of(job.catch_up(job.watch()), "network_id", "bikes"))
+
+    folder = tmp_path / "in/2026-03-09/stations_output"
+    assert land(a=1) == {"a": 1}
+    assert land(_b=2) == {"a": 1, "_b": 2}
+
+    monkeypatch.delattr(snapshots, "read_unlisted")
+    write_files(folder, {"c.json": {"stations": [{"id": 1, "bikes": 3}]}})
+    os.utime(folder, (1e9, 1e9))
+    assert land() == {"a": 1, "_b": 2, "c": 3}
+    monkeypatch.delattr(snapshots, "unlisted_station_files")
+    assert land() == {"a": 1, "_b": 2, "c": 3}
