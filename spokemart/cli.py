@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokemart.catalog import all_queries
 from spokemart.plans.dashboard.board import answer_cards
+from spokemart.plans.mart.export import export
 from spokemart.plans.mart.queries import build_mart_from_database
 from spokemart.plans.quality.gate import gated_values, offenders
 from spokemart.plans.quality.profiles import profile_files
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load snapshots and publish the mart. Exits with 1 unless the newest day was published."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.view)
     settings = RunSettings(retry_delay=timedelta(seconds=args.retry_delay))
     entry = None
     for snapshot in _snapshots(spark, args):
@@ -43,15 +44,17 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
         print(json.dumps(entry or {"snapshot_date": str(snapshot.day), "status": "paused"}))
         if entry is None:
             break
-    _update_view(warehouse, args)
     return 0 if entry is None or entry["status"] == "published" else 1
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     """Undo the latest publication."""
-    warehouse = _existing_warehouse(spark, args)
-    warehouse.mart.roll_back()
-    _update_view(warehouse, args)
+    _existing_warehouse(spark, args).mart.roll_back()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hand the live mart to other engines as plain Parquet files in a fixed folder."""
+    export(_existing_warehouse(spark, args).mart.live(), args.folder)
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,17 +112,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     """A mistyped path would otherwise read as a warehouse without any rows."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, getattr(args, "view", None))
     if not warehouse.exists():
         raise SystemExit(f"There is no warehouse at {args.warehouse}.")
     return warehouse
 
 
-def _update_view(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    if args.view:
-        warehouse.mart.expose(args.view)
-
-
 def _snapshots(spark: SparkSession, args: argparse.Namespace) -> list[snapshots.Snapshot]:
     if args.day:
         return [snapshots.Snapshot(args.day, args.snapshots)]
@@ -146,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("warehouse", help="folder of the base tables and the mart")
     exposed = argparse.ArgumentParser(add_help=False)
-    exposed.add_argument("--view", help="catalog view to point at the live mart afterwards")
+    exposed.add_argument("--view", help="catalog view that follows the live mart from now on")
     filtered = argparse.ArgumentParser(add_help=False)
     filtered.add_argument("--country", action="append", help="the cards' filter; may be repeated")
     showing = argparse.ArgumentParser(add_help=False)
@@ -172,6 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, stored, filtered, showing)
     add("profile", _profile, reading, showing)
 
+    add("export", _export, stored).add_argument("folder", help="where readers find the files")
+
     unused = add("unused", _unused, stored)
     unused.add_argument("--keep", type=int, default=1, help="versions to spare of each table")
 

@@ -14,13 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spokemart.operators.ranking import upsert
+from spokemart.operators.ranking import first_per_key, upsert
 from spokemart.plans.ingest.files import DAMAGED, FILE_ORDER, unwrap_networks, unwrap_stations
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import STATION_KEY
 from spokemart.session import side_by_side
 from spokemart.sources.snapshots import Snapshot, read_directory_files, read_station_files
 from spokemart.storage.folders import Folder
+from spokemart.storage.keyed import KeyedTable
 from spokemart.storage.scratch import materialize
 from spokemart.storage.tables import Table
 
@@ -65,7 +66,11 @@ class Load:
         self.table.create_if_absent()
         if self.defect:
             raise BadSnapshot(self.defect)
-        self.table.update(lambda rows: upsert(rows, self.report.accepted(), self.keys, FILE_ORDER))
+        delivered = self.report.accepted()
+        if isinstance(self.table, KeyedTable):
+            self.table.upsert(first_per_key(delivered, self.keys, FILE_ORDER))
+        else:
+            self.table.update(lambda rows: upsert(rows, delivered, self.keys, FILE_ORDER))
         return self.report
 
 

@@ -25,7 +25,7 @@ from spokemart.plans.quality.gate import GateFailed, enforce, reconcile
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import ddl
 from spokemart.session import side_by_side
-from spokemart.sources.snapshots import Snapshot, find_snapshots
+from spokemart.sources.snapshots import Snapshot, delivery_state, find_snapshots
 from spokemart.storage.commits import CommitLog
 from spokemart.storage.lease import Lease
 from spokemart.storage.tables import no_rows
@@ -47,22 +47,27 @@ RUN_LOG = {
 
 @dataclass(frozen=True)
 class RunSettings:
-    """How often a failed task is retried, after what pause, and how long one task may take."""
+    """How often a failed task is retried, after what pause, and when a dead run's lock ends."""
 
     retries: int = 2
     retry_delay: timedelta = timedelta(minutes=1)
-    lease: timedelta = timedelta(hours=6)
+    lease: timedelta = timedelta(minutes=1)
 
 
 def refresh(
-    spark: SparkSession, snapshots_dir: str, output_dir: str, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    snapshots_dir: str,
+    output_dir: str,
+    settings: RunSettings = RunSettings(),
+    view: str | None = None,
 ) -> DataFrame:
     """Run every snapshot under `snapshots_dir` that is not done yet, and return the live mart.
 
     A day that fails or is blocked keeps what it loaded, leaves the live mart alone and does not
-    stop later days. `read_run_log` tells how each day ended.
+    stop later days. `read_run_log` tells how each day ended. Each publication also moves the
+    catalog `view`, if one is named now or was before.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, view)
     for snapshot in find_snapshots(spark, snapshots_dir):
         DailyRun(warehouse, snapshot, settings).run()
     return warehouse.mart.live()
@@ -88,7 +93,9 @@ class DailyRun:
         self._snapshot = snapshot
         self._settings = settings
         self._journal = CommitLog(warehouse.spark, f"{warehouse.path}/journal/{snapshot.day}")
-        self._lease = Lease(warehouse.spark, f"{warehouse.path}/lease", settings.lease)
+        self._lease = Lease(
+            warehouse.spark, f"{warehouse.path}/lease", settings.lease, patience=settings.lease
+        )
         self._recording = Lock()
         self._finished: dict[str, dict] = {}
 
@@ -133,12 +140,23 @@ class DailyRun:
         """Run the two loads side by side. Neither depends on the other's success."""
 
         def run_load(load: Callable) -> dict:
-            return self._task(load.__name__, lambda: load(self._warehouse, self._snapshot).counts)
+            return self._task(load.__name__, partial(self._load_if_changed, load, []))
 
         loads = [partial(run_load, load) for load in (load_networks, load_stations)]
         outcomes = side_by_side(self._warehouse.spark, *loads)
         return not any("error" in outcome for outcome in outcomes)
 
+    def _load_if_changed(self, load: Callable, refusals: list[tuple[list, BadSnapshot]]) -> dict:
+        """Load, but do not parse again the very files that an earlier attempt refused."""
+        state = delivery_state(self._warehouse.spark, self._snapshot)
+        if refusals and refusals[-1][0] == state:
+            raise refusals[-1][1]
+        try:
+            return load(self._warehouse, self._snapshot).counts
+        except BadSnapshot as error:
+            refusals.append((state, error))
+            raise
+
     def _build(self) -> dict:
         write_mart(*self._base_tables(), self._warehouse.mart_files)
         return {}
@@ -156,6 +174,7 @@ class DailyRun:
         return {"failed_checks": []}
 
     def _publish(self, version: int) -> dict:
+        self._lease.renew()
         return {"rows": self._warehouse.mart.publish(version, str(self._snapshot.day))}
 
     def _log(self, status: str, failed_checks: list[str]) -> dict:

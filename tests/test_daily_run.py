@@ -1,6 +1,7 @@
 """The daily run under stops, crashes and bad days. The broken files are made up for the tests."""
 
 import json
+import time
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from spokemart.plans.mart.publishing import PublishedMart
 from spokemart.plans.refresh.daily import DailyRun, RunSettings, read_run_log, refresh
 from spokemart.plans.warehouse import Warehouse
 from spokemart.sources.snapshots import Snapshot
+from spokemart.storage.commits import CommitLog
 from spokemart.storage.lease import AlreadyRunning, Lease
 from tests.support import rows_of, write_files
 
@@ -113,6 +115,28 @@ def test_only_one_run_at_a_time(spark, warehouse, deliver):
     assert warehouse.stations.version() == 0
 
 
+def test_a_run_resumes_promptly_after_a_lease_that_was_never_released(
+    spark, tmp_path, warehouse, deliver
+):
+    deliver(1)
+    CommitLog(spark, f"{warehouse.path}/lease").append({"expires": time.time() + 1}, after=0)
+    refresh(spark, str(tmp_path / "snapshots"), warehouse.path, QUICK, view="refreshed_mart")
+    assert rows_of(spark.table("refreshed_mart"), "free_bikes") == [(1,), (None,)]
+
+
+@pytest.mark.parametrize(
+    ("repaired", "status", "landings"), [(False, "failed", 1), (True, "published", 2)]
+)
+def test_a_bad_directory_is_parsed_again_only_if_it_has_changed(
+    warehouse, deliver, monkeypatch, repaired, status, landings
+):
+    snapshot = deliver(1, directory='{"networks": [')
+    whole = {"networks.json": {"networks": [{"id": "a"}]}} if repaired else {}
+    monkeypatch.setattr(time, "sleep", lambda _: write_files(Path(snapshot.path), whole))
+    assert DailyRun(warehouse, snapshot, QUICK).run()["status"] == status
+    assert len(list(Path(warehouse.landing_dir).glob("*-networks-*"))) == landings
+
+
 def test_the_command_line_from_snapshot_to_dashboard(spark, tmp_path, warehouse, deliver, capsys):
     def run(*argv):
         return cli.main(argv, spark), capsys.readouterr().out
@@ -127,7 +151,9 @@ def test_the_command_line_from_snapshot_to_dashboard(spark, tmp_path, warehouse,
     assert "yes" in run("offenders", warehouse.path)[1]
     assert "blocked" in run("history", warehouse.path)[1]
     superseded = [Path(line).parent.name for line in run("unused", warehouse.path)[1].split()]
-    assert superseded == ["networks", "stations", "mart_files"]
+    assert superseded == ["networks", "mart_files"]
+    run("export", warehouse.path, str(tmp_path / "export"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/export")) == rows_of(warehouse.mart.live())
     run("rollback", warehouse.path, "--view", "mart_for_tools")
     assert live_bikes(warehouse) == spark.table("mart_for_tools").collect() == []
 

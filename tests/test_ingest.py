@@ -5,12 +5,12 @@ from datetime import date
 import pytest
 
 from spokemart.plans.ingest import queries, records
-from spokemart.plans.ingest.files import triage_station_files
+from spokemart.plans.ingest.files import list_station_records, triage_station_files
 from spokemart.plans.ingest.loads import BadSnapshot, load_networks, load_stations
 from spokemart.plans.warehouse import Warehouse
 from spokemart.sources import snapshots
 from spokemart.sources.tables import read_table, read_tables
-from tests.support import frame, rows_of, write_files
+from tests.support import frame, parquet_files, rows_in, rows_of, write_files
 
 DAY = date(2026, 3, 9)
 
@@ -93,6 +93,24 @@ def test_a_later_load_overwrites_with_nulls_and_deletes_nothing(warehouse, snaps
         assert stored == [("1", None), ("2", "Two"), ("3", "Three")]
 
 
+def test_a_load_writes_only_the_stations_that_it_delivers(spark, tmp_path, warehouse, snapshot):
+    stored = [(network, str(n)) for network in "abc" for n in range(50)]
+    warehouse.stations.replace(frame(spark, "stations", stored))
+    before = parquet_files(tmp_path)
+    load_stations(
+        warehouse, snapshot({"stations_output/b.json": {"stations": [{"id": 7, "bikes": 1}]}})
+    )
+    assert len(rows_in(parquet_files(tmp_path / "warehouse/stations") - before)) == 1
+    assert rows_of(warehouse.stations.read().selectExpr("count(*)", "sum(bikes)")) == [(150, 1)]
+
+
+def test_numbers_come_out_of_a_file_as_they_were_written(spark):
+    extra = '{"a":1e999,"b":[0.1234567890123456789,"1.50"],"c":12345678.5}'
+    body = f'{{"stations": [{{"id": 0.0005, "timestamp": 1772322110.1234569, "extra": {extra}}}]}}'
+    listed = list_station_records(frame(spark, "station_files", [(DAY, "a.json", body)]))
+    assert rows_of(listed, "id", "timestamp", "extra") == [("0.0005", "1772322110.1234569", extra)]
+
+
 def test_json_that_only_lenient_readers_accept_is_corrupt(spark, snapshot):
     bodies = [
         b'{"stations": [{"name": "\xff"}]}',
