@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from spokemart.plans.dashboard import cards
 from spokemart.plans.dashboard.totals import totals_of_mart
+from spokemart.schemas import MART
 from spokemart.storage.scratch import materialize
 
 TILES = {"card": "string", "label": "string", "value": "double", "detail": "string"}
 
+# All that the cards read of the mart.
+_READ = """network_id network_name city country company station_id station_name station_latitude
+    station_longitude free_bikes empty_slots ebikes has_ebikes payment"""
+CARD_COLUMNS = {name: MART[name] for name in _READ.split()}
+
 
 @dataclass(frozen=True)
 class Card:
@@ -45,17 +51,13 @@ CARDS = {
 }
 
 
-def answer_cards(
-    mart: DataFrame, countries: Sequence[str] | None = None, totals: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """Every card's full result, by name, from one mart and under one country filter.
+def answer_cards(mart: DataFrame, countries: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Every card's full result, by name, from one stored mart and under one country filter.
 
     The mart is read three times rather than thirteen, because most cards share its network totals.
-    Pass those as `totals` if there is a cheaper way to them than through the mart.
     """
-    totals = totals_of_mart(mart) if totals is None else totals
-    totals = materialize(cards.in_countries(totals, countries))
     shown = cards.in_countries(mart, countries)
+    totals = materialize(totals_of_mart(shown))
     return {
         name: card.answer(shown if card.needs_stations else totals) for name, card in CARDS.items()
     }

@@ -1,8 +1,9 @@
 """Entry points for the dashboard, straight from the base tables.
 
-The mart is not stored here, so Spark reads and parses only the columns a card needs. For a stored
+A single card stores no mart, so Spark reads and parses only the columns it needs. For a stored
 mart, use `board.answer_cards`. Only listed networks count, never orphans. `countries` is the
-dashboard's filter: it chooses networks before any card adds them up or ranks them.
+dashboard's filter: it chooses networks first, and only their stations are parsed, added up or
+ranked.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokemart.operators.joins import lookup
 from spokemart.plans.dashboard import board, cards, summaries
 from spokemart.plans.dashboard.totals import totals_of_base_tables
-from spokemart.plans.mart.build import known_stations, mart_rows, rename_stations
+from spokemart.plans.mart.build import known_stations, mart_rows, network_country, rename_stations
 from spokemart.sources.tables import read_tables
 from spokemart.storage.scratch import output_folder
 from spokemart.storage.tables import Table
@@ -32,12 +35,14 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Answer all thirteen cards from one mart, store their full rows, and return what they plot.
 
-    The base tables' files are listed once and the cards are stored in one commit, so a viewer never
-    sees some of them newer than others.
+    The cards' columns of the chosen countries' mart are stored first, and every card reads that one
+    version. The cards are stored in one commit, so a viewer never sees some newer than others.
     """
-    base = read_tables(spark, data_dir, "networks", "stations")
-    answers = board.answer_cards(mart_rows(*base), countries, totals_of_base_tables(*base))
-    tiles = Table(spark, f"{output_folder(spark, output_dir)}/dashboard", board.TILES)
+    output = output_folder(spark, output_dir)
+    mart = Table(spark, f"{output}/dashboard_mart", board.CARD_COLUMNS)
+    version = mart.replace(mart_rows(*_base_tables(spark, data_dir, countries)))
+    answers = board.answer_cards(mart.read(version=version))
+    tiles = Table(spark, f"{output}/dashboard", board.TILES)
     tiles.replace(board.as_tiles(answers))
     return tiles.read().drop("detail")
 
@@ -131,10 +136,19 @@ def busiest_stations_per_network(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _totals(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
-    networks, stations = read_tables(spark, data_dir, "networks", "stations")
-    return cards.in_countries(totals_of_base_tables(networks, stations), countries)
+    return totals_of_base_tables(*_base_tables(spark, data_dir, countries))
 
 
 def _stations(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
+    networks, stations = _base_tables(spark, data_dir, countries)
+    return known_stations(networks, rename_stations(stations))
+
+
+def _base_tables(spark: SparkSession, data_dir: str, countries: Countries) -> list[DataFrame]:
+    """The networks of the chosen countries and their stations, both still unparsed."""
     networks, stations = read_tables(spark, data_dir, "networks", "stations")
-    return cards.in_countries(known_stations(networks, rename_stations(stations)), countries)
+    if not countries:
+        return [networks, stations]
+    chosen = cards.in_countries(networks.withColumn("country", network_country()), countries)
+    ids = chosen.select(F.col("id").alias("network_id"))
+    return [chosen.drop("country"), lookup(stations, ids, ["network_id"], "left_semi")]

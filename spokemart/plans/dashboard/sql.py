@@ -107,13 +107,15 @@ TOP_COUNTRIES = _card("top_countries")
 BUSIEST_STATIONS = _card("busiest_stations")
 INTERNATIONAL_COMPANIES = _card("international_companies")
 
+ALL_CARDS = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS card, {label} AS label, {value}::DOUBLE AS value FROM ({select})"
+    for name, (label, value, select) in _CARDS.items()
+)
+
 DASHBOARD_REFRESH = t.statement(
     f"shown AS (SELECT * FROM networks WHERE {t.COUNTRY} IN ('XA', 'XC', 'XE'))",
     t.mart_of("mart", "shown", "stations"),
-    "\nUNION ALL ".join(
-        f"SELECT '{name}' AS card, {label} AS label, {value}::DOUBLE AS value FROM ({select})"
-        for name, (label, value, select) in _CARDS.items()
-    ),
+    ALL_CARDS,
 )
 
 COUNTRY_SCORECARD = t.statement(

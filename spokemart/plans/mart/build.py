@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.functions.json_text import parse_json
+from spokemart.functions.json_text import member_text, parse_json
 from spokemart.functions.text import flag, trimmed_list
 from spokemart.functions.times import instant
 from spokemart.operators.joins import join_children, lookup
@@ -71,9 +71,14 @@ def describe_networks(networks: DataFrame) -> DataFrame:
     )
 
 
+def network_country() -> Column:
+    """The mart's `country` of a row of the directory."""
+    return F.trim(member_text("location", "country"))
+
+
 def network_countries(networks: DataFrame) -> DataFrame:
     """Each `network_id` with its `country`."""
-    return describe_networks(networks).select("network_id", "country")
+    return networks.select(F.col("id").alias("network_id"), network_country().alias("country"))
 
 
 def rename_stations(stations: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokemart.operators.joins import lookup
 from spokemart.operators.series import sliced
-from spokemart.plans.dashboard import cards
+from spokemart.plans.dashboard import board, cards
 from spokemart.plans.dashboard import queries as dashboard
 from spokemart.plans.dashboard.totals import totals_of_mart
 from spokemart.plans.ingest import files, records
@@ -112,3 +112,22 @@ def test_the_country_filter_reaches_the_scan_of_a_stored_mart(spark, tiny_dir):
     mart = materialize(mart_rows(*read_tables(spark, tiny_dir, "networks", "stations")))
     card = cards.total_stations(totals_of_mart(cards.in_countries(mart, ["XA", "XB"])))
     assert "PushedFilters: [In(country, [XA,XB])]" in final_plan(card)
+
+
+@pytest.mark.parametrize("card", [dashboard.payment_by_city, dashboard.ebikes_by_country])
+def test_a_card_parses_and_adds_up_only_the_chosen_countries_stations(spark, tiny_dir, card):
+    plan = final_plan(card(spark, tiny_dir, ["XA"]))
+    steps = r"keys=\[network_id.*partial_[^\0]*from_json.*extra#[^\0]*Join .*LeftSemi"
+    assert re.search(steps, plan)
+    assert not re.search(r"LeftSemi[^\0]*from_json.*extra#", plan)
+
+
+def test_a_dashboard_refresh_answers_every_card_from_one_stored_mart(spark, tiny_dir, monkeypatch):
+    answer_cards, marts = board.answer_cards, []
+    monkeypatch.setattr(
+        board, "answer_cards", lambda mart: marts.append(mart) or answer_cards(mart)
+    )
+    dashboard.dashboard_refresh(spark, tiny_dir, ["XA"])
+    (mart,) = marts
+    (folder,) = {file.rpartition("/")[0] for file in mart.inputFiles()}
+    assert "dashboard_mart" in folder and {row.country for row in mart.collect()} == {"XA"}
