@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokemart.plans.dashboard import board
 from spokemart.plans.ingest.records import apply_network_loads, apply_station_loads
-from spokemart.plans.mart import updates
+from spokemart.plans.mart import passing, updates
 from spokemart.plans.mart.build import mart_rows, write_mart
+from spokemart.plans.mart.export import export
 from spokemart.plans.quality.gate import GateFailed, enforce, reconcile
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import STATION_KEY
@@ -17,6 +21,7 @@ from spokemart.session import side_by_side
 from spokemart.sources.database import Database, read_networks, read_stations
 from spokemart.sources.tables import read_tables
 from spokemart.storage.scratch import materialize, output_folder
+from spokemart.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -90,12 +95,7 @@ def rollback_mart(spark: SparkSession, data_dir: str, output_dir: str | None = N
     applied. The rollback is asked for twice, and must go back one version only.
     """
     mart = Warehouse(spark, output_folder(spark, output_dir)).mart
-    builds = side_by_side(
-        spark,
-        lambda: materialize(mart_rows(*read_tables(spark, data_dir, "networks", "stations"))),
-        lambda: materialize(mart_rows(*_after_backlog(spark, data_dir))),
-    )
-    for rows in builds:
+    for rows in _before_and_after_backlog(spark, data_dir):
         mart.publish(mart.stage(rows))
     published = _per_network(mart.live(), "published")
     mart.roll_back()
@@ -103,6 +103,66 @@ def rollback_mart(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return published.union(_per_network(mart.live(), "rolled_back"))
 
 
+def serve_live_mart(
+    spark: SparkSession,
+    data_dir: str,
+    countries: Sequence[str] | None = None,
+    output_dir: str | None = None,
+    view: str | None = None,
+) -> DataFrame:
+    """Serve the mart under one SQL name, and show the cards read from it as versions come and go.
+
+    The base tables' mart is published, without checks, and the backlog's is `staged`, `published`
+    and `rolled_back`. After each step all cards are answered from the view alone and stored in
+    full. Unless named, the view is `live_mart`, or a scratch one that is dropped again if there is
+    no `output_dir` either.
+    """
+    output, is_scratch = output_folder(spark, output_dir), not (view or output_dir)
+    view = f"live_mart_{uuid.uuid4().hex}" if is_scratch else view or "live_mart"
+    mart = Warehouse(spark, output, view).mart
+    tiles = Table(spark, f"{output}/dashboard", board.TILES)
+
+    def dashboard(stage: str) -> DataFrame:
+        version = tiles.replace(board.as_tiles(board.answer_cards(spark.table(view), countries)))
+        return tiles.read(version=version).select(F.lit(stage).alias("stage"), "*").drop("detail")
+
+    first, second = _before_and_after_backlog(spark, data_dir)
+    mart.publish(mart.stage(first))
+    candidate = mart.stage(second)
+    staged = dashboard("staged")
+    mart.publish(candidate)
+    published = dashboard("published")
+    mart.roll_back()
+    rolled_back = dashboard("rolled_back")
+    if is_scratch:
+        spark.sql(f"DROP VIEW {view}")
+    return staged.union(published).union(rolled_back)
+
+
+def export_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the mart before and after the backlog to one folder, and read it as an outsider would.
+
+    The folder is `export` in `output_dir`. It holds plain Parquet files of the newest export only.
+    """
+    folder = f"{output_folder(spark, output_dir)}/export"
+    export(mart_rows(*read_tables(spark, data_dir, "networks", "stations")), folder)
+    export(mart_rows(*_after_backlog(spark, data_dir)), folder)
+    return spark.read.parquet(folder, pathGlobFilter="*.parquet")
+
+
+def publish_passing_networks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each network as of its last load that passes the checks, and say how current it is.
+
+    One bad feed then holds back its own network only. `status` is `current`, `held` or
+    `unpublished`, and the report `held_back` lists the networks that failed at each load.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    tables = ("networks", "stations", "network_records", "station_records")
+    return passing.publish_passing(warehouse, *read_tables(spark, data_dir, *tables))
+
+
 def incremental_mart_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,25 +171,16 @@ def incremental_mart_update(
     The stored mart ends up equal to a full rebuild. A changed row shows its new values, or its old
     ones if it was deleted, as a marker is when its network gets a first station.
     """
-    old_networks, old_stations = read_tables(spark, data_dir, "networks", "stations")
-    new_networks, new_stations = _after_backlog(spark, data_dir)
+    base = read_tables(spark, data_dir, "networks", "stations")
+    backlog = read_tables(spark, data_dir, "network_records", "station_records")
     mart = updates.mart_by_network(spark, f"{output_folder(spark, output_dir)}/mart_by_network")
-    _, networks, stations = side_by_side(
-        spark,
-        lambda: mart.create_if_absent(mart_rows(old_networks, old_stations)),
-        lambda: materialize(new_networks),
-        lambda: materialize(new_stations),
-    )
-    stale = updates.networks_with_changed_entry(old_networks, networks).union(
-        updates.networks_with_changed_stations(old_stations, stations)
-    )
+    mart.create_if_absent(mart_rows(*base))
     deleted, old, new = F.col("action") == "delete", F.col("old"), F.col("new")
     shown = [
         F.when(deleted, old[name]).otherwise(new[name]).alias(name)
         for name in ("network_station", "country", "free_bikes")
     ]
-    changes = updates.rebuild_networks(mart, stale, networks, stations)
-    return changes.select(*STATION_KEY, "action", *shown)
+    return updates.apply_backlog(mart, *base, *backlog).select(*STATION_KEY, "action", *shown)
 
 
 def mart_country_folders(
@@ -173,6 +224,14 @@ def _after_backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     )
 
 
+def _before_and_after_backlog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return side_by_side(
+        spark,
+        lambda: materialize(mart_rows(*read_tables(spark, data_dir, "networks", "stations"))),
+        lambda: materialize(mart_rows(*_after_backlog(spark, data_dir))),
+    )
+
+
 def _totals(mart: DataFrame, role: str) -> DataFrame:
     return mart.agg(
         F.lit(role).alias("role"),

@@ -1,6 +1,7 @@
 """What the mart queries return, in DuckDB SQL."""
 
 from spokemart.plans import sql_terms as t
+from spokemart.plans.dashboard.sql import ALL_CARDS
 from spokemart.plans.quality.sql import CHECKS
 
 _UPDATED_MART = (
@@ -38,6 +39,48 @@ ROLLBACK_MART = t.statement(
     GROUP BY ALL""",
 )
 
+SERVE_LIVE_MART = t.statement(
+    *_UPDATED_MART,
+    f"""SELECT unnest(['staged', 'rolled_back']) AS stage, * FROM (WITH {t.MART} {ALL_CARDS})
+    UNION ALL SELECT 'published', * FROM (WITH mart AS (FROM updated) {ALL_CARDS})""",
+)
+
+EXPORT_MART = t.statement(*_UPDATED_MART, "SELECT * FROM updated")
+
+_RENTING = t.text_at("extra", "renting")
+_STORED = "DATE '0001-01-01'"
+
+PUBLISH_PASSING_NETWORKS = t.statement(
+    t.MERGED_NETWORKS,
+    t.MERGED_STATIONS,
+    f"""states AS (
+        SELECT {_STORED} AS day UNION SELECT load_date FROM network_records
+        UNION SELECT load_date FROM station_records)""",
+    """listed AS (
+        SELECT * FROM states JOIN network_rows ON coalesce(load_date, day) <= day
+        QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY load_date DESC NULLS LAST) = 1)""",
+    f"""held AS (
+        SELECT *, {_RENTING} IS NOT NULL AND {t.flag_of(_RENTING)} IS NULL
+            OR timestamp IS NOT NULL AND {t.time_of("timestamp")} IS NULL AS offends
+        FROM states JOIN station_rows ON coalesce(load_date, day) <= day
+        QUALIFY row_number() OVER (
+            PARTITION BY day, network_id, station_id ORDER BY load_date DESC NULLS LAST) = 1)""",
+    f"""judged AS (
+        SELECT n.id AS network_id, n.day, {t.trimmed("n.name")} AS network_name,
+            count(*) FILTER (WHERE offends) AS offenders, count(station_id) AS stations,
+            sum(bikes)::BIGINT AS free_bikes
+        FROM listed n LEFT JOIN held s ON s.day = n.day AND s.network_id = n.id GROUP BY ALL)""",
+    """good AS (
+        FROM judged WHERE offenders = 0 QUALIFY day = max(day) OVER (PARTITION BY network_id))""",
+    f"""SELECT network_id,
+        CASE WHEN now.offenders = 0 THEN 'current' WHEN good.day IS NULL THEN 'unpublished'
+            ELSE 'held' END AS status,
+        nullif(good.day, {_STORED}) AS as_of, now.offenders, good.network_name,
+        coalesce(good.stations, 0) AS stations, good.free_bikes
+    FROM judged now LEFT JOIN good USING (network_id)
+    WHERE now.day = (SELECT max(day) FROM states)""",
+)
+
 INCREMENTAL_MART_UPDATE = t.statement(
     t.MART,
     *_UPDATED_MART,

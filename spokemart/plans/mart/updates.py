@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokemart.operators.joins import differences, lookup
+from spokemart.operators.ranking import upsert
+from spokemart.plans.ingest.records import apply_network_loads, apply_station_loads
 from spokemart.plans.mart.build import describe_networks, mart_rows
 from spokemart.schemas import MART, STATION_KEY, STATIONS
+from spokemart.storage.keyed import KeyedTable, matching
 from spokemart.storage.scratch import materialize
 from spokemart.storage.tables import Table
 
@@ -22,9 +25,9 @@ COUNTRY_FOLDER = (
 )
 
 
-def mart_by_network(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
-    """A mart in folders by network hash. More buckets mean less rewriting for a small change."""
-    return Table.bucketed(spark, path, MART, "network_id", buckets)
+def mart_by_network(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
+    """A mart in folders by network hash. More buckets mean less reading for a small change."""
+    return KeyedTable.bucketed(spark, path, MART, "network_id", buckets, keys=STATION_KEY)
 
 
 def mart_by_country(spark: SparkSession, path: str) -> Table:
@@ -44,37 +47,53 @@ def networks_with_changed_entry(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select("network_id")
 
 
-def networks_with_changed_stations(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The network of every station that loads added or altered on the way from `old` to `new`.
+def apply_backlog(
+    mart: KeyedTable,
+    networks: DataFrame,
+    stations: DataFrame,
+    network_records: DataFrame,
+    station_records: DataFrame,
+) -> DataFrame:
+    """Bring the `mart_by_network` of these base tables up to a backlog of loads, in one commit.
 
-    Only rows with a `last_load` can differ, so networks that delivered nothing are not compared.
+    The records tell which networks may have changed. Only those that did are recomputed, only their
+    buckets are read, and only the rows that differ are written. Returns those: the key, an `action`
+    (`insert`, `update` or `delete`) and the rows as structs `old` and `new`.
     """
-    loaded = new.where(F.isnotnull("last_load"))
-    before = lookup(old, loaded.select("network_id").distinct(), ["network_id"], "left_semi")
-    return lookup(loaded, before, list(STATIONS), "left_anti").select("network_id")
+    entries = materialize(apply_network_loads(networks.limit(0), network_records).drop("last_load"))
+    delivered = materialize(apply_station_loads(stations.limit(0), station_records))
+    stored = matching(stations, delivered.select("network_id"))
+    stale = networks_with_changed_entry(matching(networks, entries.select("id")), entries).union(
+        lookup(delivered, stored, list(STATIONS), "left_anti").select("network_id")
+    )
+    stale = materialize(stale.distinct())
+
+    version, parts = mart.version(), mart.parts_of(stale)
+    new_stations = upsert(matching(stations, stale), matching(delivered, stale), STATION_KEY)
+    new_networks = upsert(networks, entries, ["id"])
+    changes = _changes(mart.read(parts, version), stale, new_networks, new_stations)
+    mart.apply(changes, parts, version)
+    return changes
 
 
 def rebuild_networks(
     mart: Table, stale: DataFrame, networks: DataFrame, stations: DataFrame
-) -> DataFrame:
-    """Recompute the `stale` networks from the base tables and merge them into the stored mart.
-
-    Only the folders in which a row changes are rewritten, in one commit. Returns the changes: the
-    key, an `action` (`insert`, `update` or `delete`) and the rows as structs `old` and `new`.
-    """
+) -> None:
+    """Recompute the `stale` networks, and rewrite in one commit the folders that change."""
     stale = materialize(stale.select("network_id").distinct())
-    rebuilt = mart_rows(
-        networks.join(stale.toDF("id"), "id", "left_semi"),
-        lookup(stations, stale, ["network_id"], "left_semi"),
-    )
-    stored = lookup(mart.read(), stale, ["network_id"], "left_semi")
-    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    changes = materialize(differences(stored, rebuilt, STATION_KEY).withColumn("action", action))
-
+    changes = _changes(mart.read(), stale, networks, matching(stations, stale))
     before = changes.where(F.col("action") != "insert").select("old.*")
     after = changes.where(F.col("action") != "delete").select("new.*")
     mart.update(
         lambda rows: lookup(rows, before, STATION_KEY, "left_anti").unionByName(after),
         mart.parts_of(before.unionByName(after)),
     )
-    return changes
+
+
+def _changes(
+    mart: DataFrame, stale: DataFrame, networks: DataFrame, stale_stations: DataFrame
+) -> DataFrame:
+    rebuilt = mart_rows(networks.join(stale.toDF("id"), "id", "left_semi"), stale_stations)
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    changed = differences(matching(mart, stale), rebuilt, STATION_KEY)
+    return materialize(changed.withColumn("action", action))

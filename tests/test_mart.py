@@ -1,19 +1,22 @@
 """Building, checking, publishing and updating the mart."""
 
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from spokemart.plans.ingest.records import apply_network_loads, apply_station_loads
 from spokemart.plans.mart import queries, updates
 from spokemart.plans.mart.build import mart_rows, write_mart
+from spokemart.plans.mart.export import export
 from spokemart.plans.mart.publishing import PublishedMart
 from spokemart.plans.quality.gate import GateFailed, enforce, reconcile
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import MART
 from spokemart.sources.tables import read_table, read_tables
-from tests.support import frame, rows_of, write_tables
+from tests.support import frame, parquet_files, rows_in, rows_of, write_files, write_tables
 
 
 def station(network, own_id, **values):
@@ -90,6 +93,16 @@ def test_an_unreadable_value_blocks_publication(spark, tmp_path, values):
     ]
 
 
+def test_unreadable_extra_is_null_on_both_sides_of_the_gate(spark):
+    # The JSON is corrupted on purpose.
+    texts = [f'{{"renting": true, "payment": [{junk}], "ebikes": 3}}' for junk in ("x", "NaN")]
+    stations = frame(spark, "stations", [station("a", text, extra=text) for text in texts])
+    networks = frame(spark, "networks", [("a",)])
+    mart = mart_rows(networks, stations)
+    assert rows_of(mart, "renting", "payment", "ebikes") == [(None, [], None)] * 2
+    enforce(reconcile(networks, stations, mart, mart))
+
+
 def test_publishing_and_rolling_back_are_safe_to_repeat(spark, tmp_path):
     mart = PublishedMart(spark, str(tmp_path))
 
@@ -113,20 +126,68 @@ def test_publishing_and_rolling_back_are_safe_to_repeat(spark, tmp_path):
         mart.publish(second + 1)
 
 
-def test_a_catalog_view_follows_publications_and_rollbacks(spark, tmp_path):
-    mart = PublishedMart(spark, str(tmp_path / "a `quoted` folder"))
-
-    def exposed():
-        mart.expose("default.live_mart")
+def test_publishing_and_rolling_back_move_the_view_whoever_does_it(spark, tmp_path):
+    def shown():
         return rows_of(spark.sql("SELECT network_id FROM live_mart"))
 
-    assert exposed() == []
+    path = str(tmp_path / "a `quoted` folder")
+    PublishedMart(spark, path, view="default.live_mart").create_if_absent()
     assert spark.table("live_mart").dtypes == list(MART.items())
-    for network in ("one", "two"):
-        mart.publish(mart.stage(frame(spark, MART, [(network,)])))
-        assert exposed() == [(network,)]
+    mart = PublishedMart(spark, path)
+    for network, before in (("one", []), ("two", [("one",)])):
+        candidate = mart.stage(frame(spark, MART, [(network,)]))
+        assert shown() == before
+        mart.publish(candidate)
+        assert shown() == [(network,)]
     mart.roll_back()
-    assert exposed() == [("one",)]
+    assert shown() == [("one",)]
+
+
+def test_an_export_is_plain_files_that_replace_the_one_before(spark, tmp_path):
+    folder, moment = tmp_path / "handed over", datetime(2026, 3, 1, 1, 2, 3, 456789)
+    for rows in ([("a",), ("b",), ("c",)], [], [{"network_id": "", "timestamp": moment}]):
+        mart = frame(spark, MART, rows).repartition(3)
+        export(mart, str(folder))
+        files = pa.concat_tables(map(pq.read_table, folder.glob("*.parquet")))
+        assert files.column_names == list(MART) and rows_of(files) == rows_of(mart)
+    assert files["timestamp"].type == pa.timestamp("us", "UTC")
+    assert len(list(tmp_path.glob("handed over.superseded/*"))) == 2
+    with pytest.raises(FileExistsError, match="no export"):
+        export(mart, write_files(tmp_path / "other", {"notes.txt": "someone else's"}))
+
+
+def test_a_failing_network_keeps_its_last_good_rows_and_holds_back_no_other(spark, tmp_path):
+    def record(number, day, network, bikes, timestamp=None):
+        keys = {"record_id": number, "load_date": day, "network_id": network, "id": "1"}
+        return keys | {"bikes": str(bikes), "timestamp": timestamp}
+
+    first, second = date(2026, 3, 2), date(2026, 3, 3)
+    data_dir = write_tables(
+        tmp_path,
+        networks=[(name, "Old") for name in ("mended", "held", "stale", "never")],
+        network_records=[(1, second, "held", "New"), (2, second, "late", "Late")],
+        stations=[
+            *(station(name, "1", bikes=1, timestamp="soon") for name in ("mended", "never")),
+            *(station(name, "1", bikes=1) for name in ("stale", "late")),
+        ],
+        station_records=[
+            record(1, second, "mended", 2),
+            record(2, first, "held", 3),
+            record(3, second, "held", 4, "soon"),
+            record(4, first, "stale", 5, "soon"),
+            record(5, second, "late", 6, "soon"),
+        ],
+    )
+    assert rows_of(queries.publish_passing_networks(spark, data_dir, f"{tmp_path}/out")) == [
+        ("held", "held", first, 1, "Old", 1, 3),
+        ("late", "unpublished", None, 1, None, 0, None),
+        ("mended", "current", second, 0, "Old", 1, 2),
+        ("never", "unpublished", None, 1, None, 0, None),
+        ("stale", "held", None, 1, "Old", 1, 1),
+    ]
+    held_back = spark.read.parquet(f"{tmp_path}/out/reports/held_back-*")
+    at_first = held_back.where(held_back.load_date == first)
+    assert rows_of(at_first, "network_id") == [("mended",), ("never",), ("stale",)]
 
 
 def test_the_live_and_previous_mart_are_never_listed_as_unused(spark, tmp_path):
@@ -160,6 +221,25 @@ def test_an_incremental_update_equals_a_rebuild(spark, request, tmp_path, tables
     assert rows_of(stored.read()) == rows_of(rebuilt)
 
 
+def test_one_changed_network_reads_its_own_bucket_and_writes_its_changed_row(spark, tmp_path):
+    names = [str(number) for number in range(60)]
+    networks = frame(spark, "networks", zip(names))
+    stations = frame(spark, "stations", [station(name, own) for name in names for own in "ab"])
+    mart = updates.mart_by_network(spark, str(tmp_path), buckets=8)
+    mart.replace(mart_rows(networks, stations))
+    before, (own_part,) = parquet_files(tmp_path), mart.parts_of(stations.where("network_id = '7'"))
+    for file in before:
+        if file.parent.name != f"part={own_part}":
+            file.write_text("corrupted on purpose, so that reading it would fail")
+
+    day = date(2026, 3, 2)
+    resent = frame(spark, "network_records", [(n, day, name) for n, name in enumerate(names)])
+    delivered = frame(spark, "station_records", [(1, day, "7", "a", "Named"), (2, day, "8", "a")])
+    changes = updates.apply_backlog(mart, networks, stations, resent, delivered)
+    assert rows_of(changes, "network_id", "station_id", "action") == [("7", "a", "update")]
+    assert [row["station_name"] for row in rows_in(parquet_files(tmp_path) - before)] == ["Named"]
+
+
 def test_country_folders_are_read_alone_and_emptied_ones_removed(spark, odd_dir, tmp_path):
     queries.mart_country_folders(spark, odd_dir, str(tmp_path))
     mart = updates.mart_by_country(spark, f"{tmp_path}/mart_by_country")
