@@ -120,6 +120,8 @@ class _Search:
         self._may_meet = F.col("owner") != F.col("other_owner") if rivals else F.lit(True)
         # The radius as a straight line through the Earth.
         self._chord_m = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+        if radius_m >= math.pi * EARTH_RADIUS_M:
+            self._chord_m = 2 * EARTH_RADIUS_M + _MARGIN_M
         # With cells of this side, a probe reaches about three of them on average.
         self._cell_m = 3.0 * radius_m
         self.pairs: list[DataFrame] = []
@@ -195,7 +197,7 @@ class _Search:
         own, others = self._probes.columns, _target_columns(targets)
         chord = _length(F.col(axis) - F.col(f"other_{axis}") for axis in AXES)
         close = (chord <= self._chord_m) & self._may_meet
-        arc = 2 * EARTH_RADIUS_M * F.asin(chord / (2 * EARTH_RADIUS_M))
+        arc = 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
         pairs = lookup(visits.drop(*others), targets.select(*keys, *others), keys, condition=close)
         self.pairs.append(pairs.select(*own, *others, arc.alias("distance_m")))
 

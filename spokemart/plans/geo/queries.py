@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokemart.plans.geo import clusters, maps, neighbours, reach, rebalancing
+from spokemart.plans.geo import clusters, coverage, maps, neighbours, places, reach, rebalancing
 from spokemart.sources.tables import read_table, read_tables
 
 
@@ -57,10 +57,21 @@ def ride_reach_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bikes a van should take from which station to which, to even out their fill.
 
-    Each network is balanced within tours of up to 30 neighbouring stations.
+    Bikes go from stations that are over half full to those of the same network within 1 km that are
+    under half full, until no such pair is left.
     """
     return rebalancing.plan_moves(read_table(spark, data_dir, "stations"))
 
 
+def geocode_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station with the city and country of the directory's nearest place, however far."""
+    return places.geocode(*read_tables(spark, data_dir, "networks", "stations"))
+
+
+def walkable_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The square kilometres within 500 m of each network's stations, overlaps counted once."""
+    return coverage.walkable_area(read_table(spark, data_dir, "stations"))
+
+
 def _mappable(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.mappable_stations(*read_tables(spark, data_dir, "networks", "stations"))

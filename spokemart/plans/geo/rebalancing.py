@@ -1,74 +1,99 @@
-"""Van moves that even out the bikes among neighbouring stations."""
+"""Van moves from overfull stations to underfull ones nearby."""
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import cycle
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokemart.functions.geo import POSITION, distance_m, located, tile_order
-from spokemart.functions.numbers import floor_div, plausible, total_docks
-from spokemart.operators.ranking import number_rows
+from spokemart.functions.columns import or_zero
+from spokemart.functions.geo import AXES, cartesian, located
+from spokemart.functions.numbers import plausible
+from spokemart.operators.joins import lookup
+from spokemart.operators.proximity import nearest_candidates
+from spokemart.operators.ranking import first_per_key, top_per_key
+from spokemart.schemas import STATION_KEY
+from spokemart.storage.scratch import materialize
+
+MAX_MOVE_M = 1_000
+
+# Counters are below 1,000, so no station can serve more partners than this.
+_MOST_PARTNERS = 500
 
-TOUR_STATIONS = 30
-# No tour leaves its area, which is a quarter of a degree wide: under 30 km.
-_AREAS_PER_DEGREE = 4
+# Where more stations than this ask the same partner, the next pass deals them into separate lanes.
+_ASKERS_PER_LANE = 8
 
-_AREA = ("network_id", "area_latitude", "area_longitude")
-_TOUR = (*_AREA, "tour")
 
+def plan_moves(stations: DataFrame, max_move_m: float = MAX_MOVE_M) -> DataFrame:
+    """How many `bikes` to take from which station to which other one of its network.
 
-def plan_moves(stations: DataFrame, tour_stations: int = TOUR_STATIONS) -> DataFrame:
-    """How many `bikes` to take from which station to which, so that a tour is evenly filled.
+    A station can spare its bikes beyond half its docks, or needs those that it lacks to half. It
+    never gives or gets more, and no move is longer than `max_move_m`. The plan is complete:
+    afterwards no station with a bike to spare is within that distance of one that needs a bike.
 
-    A tour is up to `tour_stations` neighbours of one network. Along it, the first spare bike goes
-    to the first gap, the second to the second, and so on. That takes fewer moves than the tour has
-    stations, and no pair of stations is ever compared.
+    In each pass, one side asks its nearest partner, who serves the nearest askers first. Stations
+    without a position or with unbelievable counters take no part.
     """
-    offered = _spare_bikes(_tours(stations, tour_stations))
-    gives, spare = F.col("spare") > 0, F.abs("spare")
-    first_bike = F.sum(spare).over(Window.partitionBy(*_TOUR, gives).orderBy("position")) - spare
-
-    # Lay both kinds of station along the numbered bikes. A move ends where either side changes.
-    by_bike = Window.partitionBy(*_TOUR).orderBy("first_bike", "position")
-    stop = F.struct("station_id", *POSITION, (F.col("first_bike") + spare).alias("end"))
-    sides = {
-        "giver": F.last(F.when(gives, stop), ignorenulls=True).over(by_bike),
-        "taker": F.last(F.when(~gives, stop), ignorenulls=True).over(by_bike),
-    }
-    giver, taker = ((f"{side}.latitude", f"{side}.longitude") for side in sides)
-    return (
-        offered.withColumn("first_bike", first_bike)
-        .withColumns(sides)
-        .dropna(subset=list(sides))
-        .select(
-            "network_id",
-            F.col("giver.station_id").alias("from_station_id"),
-            F.col("taker.station_id").alias("to_station_id"),
-            (F.least("giver.end", "taker.end") - F.col("first_bike")).alias("bikes"),
-            distance_m(giver, taker).alias("distance_m"),
-        )
-        .where(F.col("bikes") > 0)
-    )
+    spare = ((F.col("bikes") - F.col("free")) / 2).cast("bigint").alias("spare")
+    usable = stations.where(located() & plausible("bikes") & plausible("free"))
+    unsettled = usable.select(*STATION_KEY, *cartesian(), spare, F.lit(1).alias("lanes"))
+    unsettled, passes = materialize(unsettled.where(F.col("spare") != 0)), []
+    for givers_ask in cycle((False, True)):
+        passes.append(materialize(_match(unsettled, givers_ask, max_move_m)))
+        unsettled = materialize(_remaining(unsettled, passes[-1]))
+        if unsettled.isEmpty():
+            break
+    moves = reduce(DataFrame.union, passes).where(F.col("bikes") > 0)
+    return moves.select("network_id", "from_station_id", "to_station_id", "bikes", "distance_m")
 
 
-def _tours(stations: DataFrame, tour_stations: int) -> DataFrame:
-    """The located stations with believable counters, each with its `tour` and `position`."""
-    usable = (
-        stations.select("network_id", "station_id", *POSITION, "bikes", "free")
-        .withColumn("docks", total_docks("bikes", "free"))
-        .where(located() & plausible("bikes") & plausible("free") & (F.col("docks") > 0))
-        .withColumns({f"area_{at}": F.floor(F.col(at) * _AREAS_PER_DEGREE) for at in POSITION})
+def _match(unsettled: DataFrame, givers_ask: bool, max_move_m: float) -> DataFrame:
+    """The requests of one pass, each with the `bikes` granted and its `place` in the queue."""
+    scope = F.struct("network_id", F.pmod(F.xxhash64("station_id", "lanes"), "lanes"))
+    points = unsettled.withColumn("scope", scope).drop("lanes")
+    asks = (F.col("spare") > 0) == givers_ask
+    # Of many stations on one spot, only the one with the lowest id can be the nearest.
+    partners = first_per_key(points.where(~asks), [*AXES, "scope"], ["station_id"])
+    candidates = nearest_candidates(points.where(asks), partners, max_move_m, 1)
+
+    millimetres, partner = F.rint(F.col("distance_m") * 1000), ["network_id", "other_station_id"]
+    requests = first_per_key(candidates, STATION_KEY, [millimetres, "other_station_id"])
+    queue = top_per_key(requests, partner, [millimetres, "station_id"], _MOST_PARTNERS)
+    asked = F.abs("spare")
+    asked_before = F.sum(asked).over(Window.partitionBy(*partner).orderBy("place")) - asked
+    granted = F.greatest(F.least(asked, F.abs("other_spare") - asked_before), F.lit(0))
+    giver, taker = ("station_id", "other_station_id")[:: 1 if givers_ask else -1]
+    return queue.select(
+        "network_id",
+        F.col(giver).alias("from_station_id"),
+        F.col(taker).alias("to_station_id"),
+        granted.alias("bikes"),
+        "distance_m",
+        "place",
     )
-    numbered = number_rows(usable, _AREA, [*tile_order(), "station_id"])
-    return numbered.withColumn("tour", floor_div(F.col("position"), tour_stations))
 
 
-def _spare_bikes(toured: DataFrame) -> DataFrame:
-    """The stations whose bikes are whole ones above or, if `spare` is negative, below their share.
+def _remaining(unsettled: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stations that are still out of balance, in the networks where a move may still be found.
 
-    A station's share of its tour's bikes goes by its docks.
+    Lanes keep a crowd from queueing for one partner at a time. A network is finished only when a
+    pass without lanes has found nothing.
     """
-    tour = Window.partitionBy(*_TOUR)
-    share = F.col("docks") * F.sum("bikes").over(tour) / F.sum("docks").over(tour)
-    spare = (F.col("bikes") - share).cast("bigint")
-    return toured.withColumn("spare", spare).where(F.col("spare") != 0)
+    both_ends = F.stack(F.lit(2), "from_station_id", -F.col("bikes"), "to_station_id", "bikes")
+    changes = requests.select("network_id", both_ends.alias("station_id", "change"))
+    changes = changes.groupBy(*STATION_KEY).agg(F.sum("change").alias("change"))
+    queues = requests.groupBy("network_id").agg(F.max("place").alias("longest_queue"))
+    askers = F.col("lanes") * F.col("longest_queue")
+    lanes = F.when(
+        F.col("longest_queue") > _ASKERS_PER_LANE // 2, F.ceil(askers / _ASKERS_PER_LANE)
+    )
+    return (
+        lookup(unsettled.join(changes, list(STATION_KEY), "left"), queues, ["network_id"], "left")
+        .where(F.isnotnull("longest_queue") | (F.col("lanes") > 1))
+        .withColumn("spare", F.col("spare") + or_zero("change"))
+        .withColumn("lanes", lanes.otherwise(1))
+        .where(F.col("spare") != 0)
+        .select(unsettled.columns)
+    )

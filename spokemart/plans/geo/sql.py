@@ -81,26 +81,22 @@ RIDE_REACH_FROM_HUB = t.statement(
     "SELECT network_id, station_id, hub_station_id, hops FROM public LEFT JOIN reach USING (key)",
 )
 
-_TILES = ", ".join(f"floor(latitude * {n}), floor(longitude * {n})" for n in (16, 64))
-
-REBALANCING_MOVES = t.statement(
-    _PLACED,
-    f"""toured AS (
-        SELECT *, (network_id, floor(latitude * 4)::INT, floor(longitude * 4)::INT) AS area,
-            (row_number() OVER (
-                PARTITION BY area ORDER BY {_TILES}, latitude, longitude, station_id) - 1) AS number
-        FROM placed
-        WHERE bikes BETWEEN 0 AND 999 AND free BETWEEN 0 AND 999 AND greatest(bikes, free) > 0)""",
-    """weighed AS (
-        SELECT *, number // 30 AS tour, trunc(
-            bikes - (bikes + free) * sum(bikes) OVER tour / sum(bikes + free) OVER tour
-        )::INT AS spare
-        FROM toured WINDOW tour AS (PARTITION BY area, number // 30))""",
-    """single_bikes AS (
-        SELECT *, row_number() OVER (PARTITION BY area, tour, spare > 0 ORDER BY number) AS bike
-        FROM (SELECT *, unnest(range(abs(spare))) FROM weighed))""",
-    f"""SELECT a.network_id, a.station_id AS from_station_id, b.station_id AS to_station_id,
-        count(*) AS bikes, min({t.METRES_A_TO_B}) AS distance_m
-    FROM single_bikes a JOIN single_bikes b USING (area, tour, bike)
-    WHERE a.spare > 0 AND b.spare < 0 GROUP BY ALL""",
+GEOCODE_STATIONS = t.statement(
+    f"""directory AS (
+        SELECT id, {t.trimmed(t.text_at("location", "city"))} AS city, {t.COUNTRY} AS country,
+            {t.double_at("location", "latitude")} AS latitude,
+            {t.double_at("location", "longitude")} AS longitude
+        FROM networks)""",
+    f"places AS (FROM directory WHERE city <> '' AND country <> '' AND {t.is_located()})",
+    f"""matched AS (
+        SELECT a.network_id, a.station_id, b.id AS place_network_id, b.city, b.country,
+            CASE WHEN b.id IS NOT NULL THEN {t.METRES_A_TO_B} END AS distance_m
+        FROM (FROM stations WHERE {t.is_located()}) a LEFT JOIN places b ON true
+        QUALIFY row_number() OVER (
+            PARTITION BY a.network_id, a.station_id ORDER BY round(distance_m * 1000), b.id
+        ) = 1)""",
+    """SELECT m.*, CASE WHEN own.id IS NOT NULL AND place_network_id IS NOT NULL
+            THEN own.city IS DISTINCT FROM m.city OR own.country IS DISTINCT FROM m.country
+        END AS differs
+    FROM matched m LEFT JOIN directory own ON own.id = m.network_id""",
 )

@@ -1,5 +1,6 @@
 """Neighbour searches where stations pile up, zones, and the map sample."""
 
+import json
 import math
 import random
 import statistics
@@ -7,9 +8,18 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from spokemart.functions.geo import cartesian
+from spokemart.functions.geo import EARTH_RADIUS_M, cartesian
 from spokemart.operators.proximity import nearest_candidates, within_radius
-from spokemart.plans.geo import clusters, maps, neighbours, reach, rebalancing, sql
+from spokemart.plans.geo import (
+    clusters,
+    coverage,
+    maps,
+    neighbours,
+    places,
+    reach,
+    rebalancing,
+    sql,
+)
 from spokemart.schemas import STATION_KEY
 from spokemart.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
@@ -67,12 +77,104 @@ def test_a_pile_of_points_is_not_compared_pair_by_pair(spark):
     assert nearest_candidates(points, points, 400, 3).count() < size**2 / 20
 
 
-def test_moves_even_out_a_tour_and_leave_depots_and_far_stations_alone(spark):
-    counters = {"a": (10, 0), "b": (0, 20), "c": (10, 0), "d": (5, 5), "depot": (5000, 0)}
-    town = [("n", name, None, 1.0, 1.0, None, *counted) for name, counted in counters.items()]
-    stations = frame(spark, "stations", [*town, ("n", "far", None, 2.0, 1.0, None, 0, 50)])
-    moves = rows_of(rebalancing.plan_moves(stations), "from_station_id", "to_station_id", "bikes")
-    assert moves == [("a", "b", 5), ("c", "b", 5)]
+def _metres(a, b):
+    north, east = (math.radians(to - at) for at, to in zip(a, b))
+    narrowing = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
+    haversine = math.sin(north / 2) ** 2 + narrowing * math.sin(east / 2) ** 2
+    return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(haversine))
+
+
+def test_moves_depend_on_distance_alone(spark):
+    def stop(network, name, latitude, longitude, bikes, free):
+        return network, name, None, latitude, longitude, None, bikes, free
+
+    stations = [
+        *(stop("crowd", f"{n:02}", 1 + n / 100_000, 1.0, 2, 0) for n in range(30)),
+        stop("crowd", "empty", 1.0003, 1.0, 0, 100),
+        stop("22 m", "full", 1.2499, 1.0, 10, 0),
+        stop("22 m", "empty", 1.2501, 1.0, 0, 10),
+        stop("22 m", "depot", 1.2501, 1.0, 5000, 0),
+        stop("39 km", "full", 1.001, 1.001, 10, 0),
+        stop("39 km", "empty", 1.249, 1.249, 0, 10),
+        stop("row", "full", 2.0, 1.0, 11, 0),
+        *(stop("row", f"{n} away", 2 + n / 1000, 1.0, 0, 6) for n in (1, 2, 3)),
+    ]
+    moves = rebalancing.plan_moves(frame(spark, "stations", stations)).drop("distance_m")
+    assert rows_of(moves) == [
+        ("22 m", "full", "empty", 5),
+        *(("crowd", f"{n:02}", "empty", 1) for n in range(30)),
+        ("row", "full", "1 away", 3),
+        ("row", "full", "2 away", 2),
+    ]
+
+
+def test_no_station_overshoots_and_no_useful_move_is_left(spark):
+    chance = random.Random(9)
+    town = [
+        ((5 + chance.uniform(0, 0.04), 179.98 + chance.uniform(0, 0.02)), chance.randint(0, 12))
+        for _ in range(80)
+    ]
+    piles = [((6.0, 6.0), 12)] * 150 + [((6.001, 6.0), 0)] * 150
+    stations = [
+        ("n", str(n), None, *at, None, bikes, 12 - bikes)
+        for n, (at, bikes) in enumerate(town + piles)
+    ]
+    positions, spare = [row[3:5] for row in stations], [row[6] - 6 for row in stations]
+    for _, giver, taker, bikes, metres in rebalancing.plan_moves(
+        frame(spark, "stations", stations)
+    ).collect():
+        giver, taker = int(giver), int(taker)
+        assert 0 < bikes <= min(spare[giver], -spare[taker])
+        assert 1000 >= metres == pytest.approx(_metres(positions[giver], positions[taker]))
+        spare[giver] -= bikes
+        spare[taker] += bikes
+    left = [(at, bikes) for at, bikes in zip(positions, spare) if bikes]
+    assert not [(a, b) for a, x in left for b, y in left if x > 0 > y and _metres(a, b) <= 1000]
+
+
+def test_the_nearest_place_is_found_at_any_distance(spark):
+    def network(name, city, latitude, longitude):
+        place = {"city": city, "country": "XA", "latitude": latitude, "longitude": longitude}
+        return name, None, json.dumps(place)
+
+    unplaced = [network("blank", " ", 10, -179.9), network("quoted", "Q", "10", -179.9)]
+    directory = [network("b", "Twin", 10, 179.9), network("a", " East ", 10, 179.9), *unplaced]
+    points = [
+        ("a", 10, -179.9),
+        ("b", 13, 179.9),
+        ("blank", -10, -0.1),
+        ("orphan", 90, 0),
+        ("x", 0, 0),
+    ]
+    stations = frame(spark, "stations", [(name, "1", None, *at) for name, *at in points])
+    expected = [
+        (name, "1", "a", "East", "XA", pytest.approx(_metres(at, (10, 179.9))), differs)
+        for (name, *at), differs in zip(points, [False, True, True, None])
+    ]
+    assert rows_of(places.geocode(frame(spark, "networks", directory), stations)) == expected
+    nowhere = places.geocode(frame(spark, "networks", unplaced), stations)
+    assert rows_of(nowhere) == [(row[0], "1", *[None] * 5) for row in expected]
+
+
+def test_walkable_areas_of_known_shapes(spark):
+    step, disc = math.degrees(500 / EARTH_RADIUS_M), math.pi / 4
+    two_discs = 2 * disc - (2 * math.pi / 3 - math.sqrt(3) / 2) / 4
+    shapes = {
+        "one spot": ([(48.1, 11.5)] * 3, disc),
+        "apart": ([(48.1, 11.5), (48.2, 11.5)], 2 * disc),
+        "date line": ([(0, 180 - step / 2), (0, step / 2 - 180)], two_discs),
+        "pole": ([(90, 0)], disc),
+        "around a pole": ([(step / 2 - 90, 30), (step / 2 - 90, -150)], two_discs),
+        "avenue": ([(0, 5 + n * step / 10) for n in range(201)], 10 + disc),
+    }
+    rows = [
+        (name, str(n), None, *at) for name, (own, _) in shapes.items() for n, at in enumerate(own)
+    ]
+    rows += [("apart", "depot", None, 49.0, 11.5, None, 1000), ("unlocated", "1", None, 0.0, 0.0)]
+    expected = [
+        (name, len(own), pytest.approx(area, rel=0.01)) for name, (own, area) in shapes.items()
+    ]
+    assert rows_of(coverage.walkable_area(frame(spark, "stations", rows))) == sorted(expected)
 
 
 def _zones_by_hand(stations):
