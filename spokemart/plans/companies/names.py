@@ -12,11 +12,17 @@ from spokemart.operators.joins import lookup
 from spokemart.plans.mart.build import describe_networks
 from spokemart.storage.scratch import materialize
 
-# Legal forms, which directories append to a company's name or leave off at will.
+# Legal forms, which directories put after or before a company's name, or leave off at will. Those
+# that are ordinary words too count only in their abbreviated spellings.
 LEGAL_FORMS = """
-    ab ag bv co company corp corporation gmbh inc incorporated limited llc ltd ltda nv oy plc
-    sa sarl sas sl spa srl
+    ab ag bv corp corporation gmbh inc incorporated limited llc ltd ltda nv oy plc sa sarl sas
+    sl srl
 """.split()
+LEADING_LEGAL_FORMS = "ооо оао зао пао ао тов ooo uab sia oy sarl".split()
+_ABBREVIATED_FORMS = r"(?<=[ ,])(?:SpA\b|(?i:s\.p\.a\b|co\.|co(?=[ ,]+ltd\b)))(?=(?i:\W*ltd)?\W*\z)"
+
+# Latin letters that do not decompose, with their usual plain spellings.
+_RESPELLED = dict(zip("łøđðħıßæœþ", "l o d d h i ss ae oe th".split()))
 
 # Each accented Latin letter with the plain letter that it decomposes into.
 _PLAIN_LETTERS = {
@@ -32,11 +38,15 @@ def company_key(name: ColumnOrName) -> Column:
     A name of which nothing would be left is its own key.
     """
     accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
+    folded = F.lower(F.regexp_replace(name, _ABBREVIATED_FORMS, ""))
     # Full stops have no counterpart and so vanish, which makes "S.A." one word.
-    folded = F.translate(F.lower(name), accented + ".", plain)
+    folded = F.translate(folded, accented + ".", plain)
+    for letter, spelling in _RESPELLED.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(spelling))
     spelled_out = F.regexp_replace(folded, "&", " and ")
     words = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{M}\p{N}]+", " "))
-    without_legal_form = F.regexp_replace(words, rf"( ({'|'.join(LEGAL_FORMS)}))+\z", "")
+    leading, trailing = "|".join(LEADING_LEGAL_FORMS), "|".join(LEGAL_FORMS + LEADING_LEGAL_FORMS)
+    without_legal_form = F.regexp_replace(words, rf"^({leading}) |( ({trailing}))+\z", "")
     bare = F.regexp_replace(without_legal_form, r"[ \p{InCombiningDiacriticalMarks}]", "")
     return F.coalesce(F.nullif(bare, F.lit("")), name)
 

@@ -41,6 +41,21 @@ def test_different_and_degenerate_names_stay_apart(spark):
     assert sorted(resolved) == sorted(zip(names, names))
 
 
+def test_letters_and_legal_forms_are_folded_but_ordinary_words_stay(spark):
+    companies = [
+        ["Łódź Rower", "Lodz Rower"],
+        ["ООО «Вело»", "ООО Вело", "Вело"],
+        ["Straßenrad Øst", "Strassenrad Ost GmbH"],
+        ["Bath", "Bath S.p.A.", "Bath SpA", "Bath Co.", "Bath Co., Ltd."],
+        ["Bath Spa", "BATH SPA"],
+        ["Bath Company"],
+    ]
+    resolved = resolve_names(directory(spark, *(("XA", names) for names in companies)))
+    found = dict(rows_of(resolved, "spelling", "company"))
+    assert [len({found[name] for name in names}) for names in companies] == [1] * len(companies)
+    assert len(set(found.values())) == len(companies)
+
+
 def test_the_samples_respellings_are_undone(spark, sample_dir):
     def plain(name):
         return name.lower().replace("-", " ").removesuffix(" inc.")
