@@ -96,7 +96,9 @@ def _deal(window: int, buckets: int, crowded: Broadcast, batches: Batches) -> Ba
 
 def _shared_runs(bucket: pa.Table, crowded_homes: np.ndarray) -> pa.Table:
     """The runs of one bucket whose anchor is crowded or occurs in more than one document."""
-    planes = [np.frombuffer(x.as_buffer(), np.uint8).reshape(_RUN.itemsize, -1) for x in bucket["runs"]]
+    planes = [
+        np.frombuffer(x.as_buffer(), np.uint8).reshape(_RUN.itemsize, -1) for x in bucket["runs"]
+    ]
     runs = np.ascontiguousarray(np.hstack(planes).T).view(_RUN).ravel()
     runs = runs[(2 * runs["anchor"].astype(np.int64) + runs["crowded"]).argsort()]
     starts = run_starts(runs["anchor"], runs["crowded"])

@@ -74,7 +74,9 @@ class Shard:
                 asking = (due[:, annulus] & (ceilings[:, annulus] >= best.floors)).nonzero()[0]
                 inside = slice(self.starts[annulus], self.stops[annulus])
                 scores = _inner_products(queries[asking], self.vectors[inside])
-                best.offer(asking, self.ids[inside], scores, own_ids[asking, None] != self.ids[inside])
+                best.offer(
+                    asking, self.ids[inside], scores, own_ids[asking, None] != self.ids[inside]
+                )
                 self.scored += scores.size
             first, last = last, 8 * last
         return best.filled.nonzero()[0], best.ids[best.filled], best.scores[best.filled]
@@ -87,7 +89,9 @@ class _Best:
         self.floors, self.filled = floors.copy(), np.zeros((len(floors), k), bool)
         self.ids, self.scores = np.zeros((2, len(floors), k), np.int64)
 
-    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, valid: np.ndarray) -> None:
+    def offer(
+        self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, valid: np.ndarray
+    ) -> None:
         valid = valid & (scores >= self.floors[rows, None])
         changed = valid.any(axis=1)
         rows = rows[changed]
@@ -105,7 +109,9 @@ def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Lists of whole numbers as rows, padded with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), dimensions), np.int64)
-    matrix.flat[ranges(np.arange(len(vectors)) * dimensions, lengths)] = vectors.flatten().to_numpy()
+    matrix.flat[
+        ranges(np.arange(len(vectors)) * dimensions, lengths)
+    ] = vectors.flatten().to_numpy()
     return matrix
 
 

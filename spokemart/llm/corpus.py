@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokemart.functions.columns import ColumnOrName
+from spokemart.session import temporary_settings
 from spokemart.storage.scratch import materialize
 
 TABLES = {
@@ -42,15 +43,8 @@ def store(rows: DataFrame) -> DataFrame:
 
     Two session settings are changed while the step runs, and then put back.
     """
-    conf = rows.sparkSession.conf
-    before = {key: conf.get(key) for key in _STEP_SETTINGS}
-    try:
-        for key, value in _STEP_SETTINGS.items():
-            conf.set(key, value)
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
-    finally:
-        for key, value in before.items():
-            conf.set(key, value)
 
 
 def utf8(text: ColumnOrName) -> Column:

@@ -85,7 +85,7 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, ranking: np.ndar
 
 
 def _induce(symbols: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Put sorted seeds at the ends of their buckets, then induce the larger and smaller suffixes."""
+    """Put sorted seeds at the ends of their buckets, then induce all other suffixes."""
     sizes = np.bincount(symbols)
     ends = sizes.cumsum()
     for_larger = np.zeros(len(symbols), bool)
@@ -102,7 +102,7 @@ def _induce(symbols: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> n
 
 
 def _sweep(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
-    """Go through `order`, adding each suffix's predecessor at the head of its bucket, if it has one."""
+    """Go through `order`, adding each suffix's predecessor at the head of its bucket, if any."""
     slots, next_slot, buckets = memoryview(order), memoryview(heads), memoryview(bucket_before)
     done, stretch = 0, _LONGEST_STRETCH
     while done < len(order):

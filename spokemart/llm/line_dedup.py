@@ -67,7 +67,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> D
 
 
 def _rewritten(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """The wrapped documents with the numbers of their `removed` lines and the `rest` of the text."""
+    """The wrapped documents with their `removed` line numbers and the `rest` of the text."""
     repeats = repeated_lines(docs, max_edits, min_words)
     rows = attach(docs, store(repeats.groupBy("key").agg(F.collect_set("line").alias("removed"))))
     lines = F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
@@ -135,7 +135,7 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _sharing_a_variant(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Each line's `place` with the `earlier` places that are the first to have one of its variants."""
+    """Each line's `place` with the `earlier` places where its variants first occur."""
     shared = _with_company(_variants(suspects, max_edits), "variant")
     shared = store(shared.join(suspects.select("id", "place"), "id").drop("id"))
     earliest = shared.groupBy("variant").agg(F.min("place").alias("earlier"))
@@ -203,7 +203,9 @@ def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFram
     Skipping a common prefix never costs an edit, so only three edits need trying at each mismatch.
     """
     words = suspects.select("place", "words")
-    pairs = pairs.join(words.toDF("place", "a"), "place").join(words.toDF("earlier", "b"), "earlier")
+    pairs = pairs.join(words.toDF("place", "a"), "place").join(
+        words.toDF("earlier", "b"), "earlier"
+    )
     for _ in range(max_edits):
         agree = F.array_append(F.zip_with("a", "b", lambda x, y: x.eqNullSafe(y)), False)
         pairs = pairs.withColumn("mismatch", F.array_position(agree, False).cast("int"))

@@ -72,7 +72,9 @@ def plan_mix(
         computed_once(F.greatest(size.cast("long"), F.lit(0))).alias("size"),
     )
     draws = store(
-        rows.groupBy("pattern", "draw").agg(F.sum("size").alias("tokens"), F.max("size").alias("size"))
+        rows.groupBy("pattern", "draw").agg(
+            F.sum("size").alias("tokens"), F.max("size").alias("size")
+        )
     )
     shares = _shares(draws, weights, share, max_epochs)
     shares = _pick_documents(draws.where(F.col("tokens") > 0), shares)

@@ -1,10 +1,11 @@
 """Bulk-synchronous best-fit packing of pieces into training sequences.
 
-Sequential best fit gives each piece, longest first, the smallest gap that holds it. Here a pass does
-that for all pieces at once. Waiting pieces and open gaps are range-sorted together by falling size.
-In that order a gap opens a bracket and a piece closes one, so a piece's best fit, once longer pieces
-have had theirs, is the bracket that matches it. Ranks give every row its bracket depth, and rows of
-one depth are matched by looking back one row. Gaps are then updated, and the next pass begins.
+Sequential best fit gives each piece, longest first, the smallest gap that holds it. Here a pass
+does that for all pieces at once. Waiting pieces and open gaps are range-sorted together by falling
+size. In that order a gap opens a bracket and a piece closes one, so a piece's best fit, once longer
+pieces have had theirs, is the bracket that matches it. Ranks give every row its bracket depth, and
+rows of one depth are matched by looking back one row. Gaps are then updated, and the next pass
+begins.
 """
 
 from __future__ import annotations
@@ -58,14 +59,16 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence of packed token pieces: its `ids`, and its `doc_ids` with their `offsets`."""
+    """A row per sequence of packed token pieces: its `ids`, `doc_ids` and their `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -150,7 +153,9 @@ def _sweep(brackets: DataFrame) -> DataFrame:
     """
     level = Window.partitionBy("level").orderBy(F.desc("size"), F.desc("is_gap"))
     own_sequence = F.when(F.col("is_gap"), F.col("id"))
-    matched = brackets.withColumn("sequence", F.coalesce(own_sequence, F.lag(own_sequence).over(level)))
+    matched = brackets.withColumn(
+        "sequence", F.coalesce(own_sequence, F.lag(own_sequence).over(level))
+    )
     in_sequence = F.col("sequence").isNotNull()
     placed = in_sequence & ~F.col("is_gap")
     groups = matched.groupBy(in_sequence.alias("is_gap"), F.coalesce("sequence", "id").alias("id"))

@@ -1,8 +1,8 @@
 """Finding personal data by weak supervision.
 
-Scanners propose spans. Pattern, gazetteer and context labelers vote on each, expectation-maximisation
-estimates from their agreement how reliable each is, and the resulting soft labels train the span
-classifier that decides. Every row is handled by built-in Spark functions.
+Scanners propose spans. Pattern, gazetteer and context labelers vote on each,
+expectation-maximisation estimates from their agreement how reliable each is, and the resulting soft
+labels train the span classifier that decides. Every row is handled by built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -24,24 +24,26 @@ _FEATURES, _FEATURES_PER_KIND = 4096, 16
 def find_personal_data(
     docs: DataFrame, threshold: float = 0.6, max_examples: int = 20_000
 ) -> DataFrame:
-    """The documents with their `spans` of personal data: `start`, `end`, `kind`, `is_base`, `chance`.
+    """The documents with `spans` of personal data: `start`, `end`, `kind`, `is_base`, `chance`.
 
     Offsets count code points, the end is exclusive, and spans are ordered by start and then as in
     `KINDS`. Base spans are well-formed emails, IPv4 addresses, Luhn-valid cards and international
     phone numbers; they always stay. Other spans are added where the classifier's `chance` reaches
-    `threshold`, unless another span contains them. Reliabilities are estimated on all spans, and the
-    classifier is fitted on at most `max_examples` of them.
+    `threshold`, unless another span contains them. Reliabilities are estimated on all spans, and
+    the classifier is fitted on at most `max_examples` of them.
 
     A null or empty text has no spans, and texts are scanned whole in linear time. Repeated rows and
-    rows with null ids each get their spans. `spans` replaces an input column of that name; all others
-    come through. An empty table gives an empty result.
+    rows with null ids each get their spans. `spans` replaces an input column of that name; all
+    others come through. An empty table gives an empty result.
     """
     spans = store(labelled_spans(docs))
     weights = train_classifier(spans, estimate_accuracies(spans), _FEATURES, max_examples)
     spans = spans.withColumn("chance", computed_once(predicted_chance(weights)))
     spans = spans.where(F.col("is_base") | (F.col("chance") >= threshold))
 
-    widest_first = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("is_base"), "kind")
+    widest_first = Window.partitionBy("key").orderBy(
+        "start", F.desc("end"), F.desc("is_base"), "kind"
+    )
     reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("is_inside", F.coalesce(reached >= F.col("end"), F.lit(False)))
     span = F.struct("start", "end", "kind", "is_base", "chance").alias("span")

@@ -19,7 +19,7 @@ KINDS = (*BASE_KINDS, "iban", "ssn", "secret", "address", "name")
 
 
 class Scanner(NamedTuple):
-    """A pattern for one kind. The valid matches of a base scanner are personal data by definition."""
+    """A pattern for one kind. Valid matches of a base scanner always count as personal data."""
 
     kind: str
     pattern: str
@@ -32,12 +32,12 @@ def _any_of(words: str) -> str:
 
 
 # Gazetteers: common names, and the words and prefixes by which each kind is known.
-GIVEN_NAMES = """Ahmed Alice Ana Anna Carlos Daniel David Elena Elizabeth Emma Fatima Hans James Jane
-    Jean Jennifer John José Juan Julia Laura Linda Luis Maria Marie Mary Michael Mohammed Olga Paul
-    Peter Pierre Priya Robert Sarah Sophie Thomas Wei William"""
-SURNAMES = """Becker Bernard Brown Chen Davis Doe Dubois Fischer Garcia García Gonzalez Johnson Jones
-    Khan Kim Kumar Lee Lopez Martin Martinez Meyer Miller Moreau Müller Nguyen Patel Rodriguez Rossi
-    Schmidt Schneider Silva Singh Smith Taylor Wang Weber Williams Wilson"""
+GIVEN_NAMES = """Ahmed Alice Ana Anna Carlos Daniel David Elena Elizabeth Emma Fatima Hans James
+    Jane Jean Jennifer John José Juan Julia Laura Linda Luis Maria Marie Mary Michael Mohammed Olga
+    Paul Peter Pierre Priya Robert Sarah Sophie Thomas Wei William"""
+SURNAMES = """Becker Bernard Brown Chen Davis Doe Dubois Fischer Garcia García Gonzalez Johnson
+    Jones Khan Kim Kumar Lee Lopez Martin Martinez Meyer Miller Moreau Müller Nguyen Patel Rodriguez
+    Rossi Schmidt Schneider Silva Singh Smith Taylor Wang Weber Williams Wilson"""
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Sr Sra"
 STREET_WORDS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Way Square"
 INSTITUTION_WORDS = "Inc Ltd Company University Institute License Commons Foundation City States"
@@ -67,8 +67,8 @@ _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
 
-# Repetitions never give back, and a match starts only where a run of its characters does. That finds
-# the same as the plain patterns would, in linear time and without deep recursion.
+# Repetitions never give back, and a match starts only where a run of its characters does. That
+# finds the same as the plain patterns would, in linear time and without deep recursion.
 SCANNERS = (
     Scanner(
         "email",
@@ -142,13 +142,19 @@ def is_valid() -> Column:
 
 def votes() -> dict[str, Column]:
     """Each labeler's vote, by its name."""
-    cues = {kind: rf"(?iU)\b{_any_of(words)}\b\W*(?:\w+\W+){{0,2}}$" for kind, words in CUES.items()}
-    counter_cue = F.col("before").rlike(rf"(?i)\b{_any_of(COUNTER_CUES)}\W*(?:(?:no|number|id)\W*)?$")
+    cues = {
+        kind: rf"(?iU)\b{_any_of(words)}\b\W*(?:\w+\W+){{0,2}}$" for kind, words in CUES.items()
+    }
+    counter_cue = F.col("before").rlike(
+        rf"(?i)\b{_any_of(COUNTER_CUES)}\W*(?:(?:no|number|id)\W*)?$"
+    )
     is_fragment = F.col("before").rlike(r"(?:\w|\d\.)\z") | F.col("after").rlike(r"^(?:\w|\.\d)")
     return {
         "layout": _vote(_matches("value", _USUAL_LAYOUTS), F.lit(False)),
         "checksum": _vote(is_valid(), ~is_valid()),
-        "gazetteer": _vote(_matches("value", _KNOWN_PERSONAL), _matches("value", _KNOWN_IMPERSONAL)),
+        "gazetteer": _vote(
+            _matches("value", _KNOWN_PERSONAL), _matches("value", _KNOWN_IMPERSONAL)
+        ),
         "cue": _vote(_matches("before", cues), counter_cue),
         "boundary": _vote(F.lit(False), is_fragment),
     }

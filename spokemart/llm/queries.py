@@ -1,4 +1,4 @@
-"""Each corpus operator applied, with its production parameters, to a whole table of a data folder."""
+"""Each corpus operator applied, with its production parameters, to a whole table."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def cycling_weights(sources: list[Source]) -> dict[Source, int]:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats 50 bytes or more of an earlier one, and the rest's digest."""
+    """How much of each document repeats 50 bytes of an earlier one, and the rest's digest."""
     docs = remove_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
     zero = F.lit(0).cast("long")
     removed = F.aggregate("spans", zero, lambda total, span: total + span["end"] - span["start"])
@@ -72,7 +72,7 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document for a mix as large as the corpus, at three epochs or less."""
+    """The words taken from each document for a mix as large as the corpus, in three epochs."""
     planned = plan_mix(read_corpus(spark, data_dir, "documents"), cycling_weights)
     use = F.col("uses")[0]
     return planned.select(

@@ -56,7 +56,9 @@ def near_duplicate_groups(
     firsts = labelled.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.min("key").alias("first_key")
     )
-    groups = labelled.select(F.col("id").alias("fingerprint"), "component").join(firsts, "component")
+    groups = labelled.select(
+        F.col("id").alias("fingerprint"), "component"
+    ).join(firsts, "component")
     return prints.join(groups, "fingerprint").select(*prints.columns, "component_id", "first_key")
 
 
@@ -151,7 +153,9 @@ def _shards(prints: DataFrame, max_bits: int, shard_rows: int) -> DataFrame:
     for depth in count():
         parts = F.ceil(2 * F.col("count") / shard_rows)
         homes = [
-            F.xxhash64("shard", mask, F.pmod(F.xxhash64(mask.bitwiseAND(F.col("fingerprint"))), parts))
+            F.xxhash64(
+                "shard", mask, F.pmod(F.xxhash64(mask.bitwiseAND(F.col("fingerprint"))), parts)
+            )
             for mask in map(F.lit, _masks(max_bits + 1, depth))
         ]
         dealt = crowded.select("fingerprint", F.explode(F.array(*homes)).alias("shard"))

@@ -33,17 +33,19 @@ SHARD_BYTES = 1_500_000
 _FOUND = "key binary, doc_id long, start long, end long, piece binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """The documents with their repeated `spans` and the bytes that are `kept` without them.
 
     A byte of the UTF-8 text goes if it lies in a string of `min_bytes` bytes that a document with a
-    smaller `doc_id` also has, in the input. `spans` are the maximal removed runs as (start, end) byte
-    offsets, end exclusive. They may cut a character; `kept_text` has U+FFFD in such places.
+    smaller `doc_id` also has, in the input. `spans` are the maximal removed runs as (start, end)
+    byte offsets, end exclusive. They may cut a character; `kept_text` has U+FFFD in such places.
 
-    A null text is empty. Texts are searched whole, in pieces, whatever their length. Rows with equal
-    ids take nothing from each other, and each gets its own result. A row with a null id neither
-    loses nor takes anything. The three result columns replace input columns of their names; all
-    others come through. An empty table gives an empty result.
+    A null text is empty. Texts are searched whole, in pieces, whatever their length. Rows with
+    equal ids take nothing from each other, and each gets its own result. A row with a null id
+    neither loses nor takes anything. The three result columns replace input columns of their names;
+    all others come through. An empty table gives an empty result.
     """
     rows = attach(docs, store(repeated_spans(docs, min_bytes, shard_bytes)))
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
@@ -59,7 +61,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHAR
     )
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """The `key` and `spans` of the documents from which `remove_repeats` removes anything."""
     if min_bytes < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
@@ -97,7 +101,7 @@ def _pieces(texts: DataFrame, stretches: DataFrame, window: int, shard_bytes: in
 
 
 def _single_windows(undecided: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """Deal out again, each by its own bytes, the windows that came first in a part of a split home."""
+    """Deal out by their own bytes the windows that came first in a part of a split home."""
     count = F.length("piece") - window + 1
     shards = (undecided.agg(F.sum(count)).first()[0] or 0) * window // shard_bytes + 1
     piece = F.substring("piece", F.col("skip") + 1, window)

@@ -124,7 +124,9 @@ def _build_index(vectors: DataFrame, pivots: np.ndarray, shards: int) -> DataFra
 
 
 def _directory(index: DataFrame, pivots: np.ndarray) -> _Directory:
-    extents = index.groupBy("shard", "pivot").agg(F.min("distance"), F.max("distance"), F.max("norm"))
+    extents = index.groupBy("shard", "pivot").agg(
+        F.min("distance"), F.max("distance"), F.max("norm")
+    )
     shard, *annuli = (x.to_numpy() for x in extents.toArrow().sort_by("shard").columns)
     return _Directory(pivots, shard, Annuli(*annuli))
 

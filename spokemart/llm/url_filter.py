@@ -1,7 +1,7 @@
 """Judging URLs by many pattern rules without trying each rule on each URL.
 
-Every rule is filed under one literal token that all its matches must contain, the one that is rarest
-among the URLs at hand. A URL's tokens fetch its few candidate rules, and only their regular
+Every rule is filed under one literal token that all its matches must contain, the one that is
+rarest among the URLs at hand. A URL's tokens fetch its few candidate rules, and only their regular
 expressions run.
 """
 

@@ -60,9 +60,9 @@ def write_archive(
     """Write a record per page (`page_id`, `url`, `html`) into a folder, and return its manifest.
 
     Of pages with equal payloads of `revisit_bytes` or more, that with the largest id is a response
-    and the others revisit it. A file exceeds `file_bytes` only if a single record does. The bytes of
-    the archive depend on the pages and these parameters alone, not on partitioning or retries, so a
-    run that died can simply be repeated. A folder that already has a manifest is refused.
+    and the others revisit it. A file exceeds `file_bytes` only if a single record does. The bytes
+    of the archive depend on the pages and these parameters alone, not on partitioning or retries,
+    so a run that died can simply be repeated. A folder that already has a manifest is refused.
 
     Null html is an empty payload, and payloads of any length are kept whole. Null ids and odd or
     null URLs come back as they were. Repeated rows each get a record; all rows that tie for the
@@ -74,10 +74,12 @@ def write_archive(
         raise FileExistsError(f"{folder.path} already holds an archive.")
     pages = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     pages = pages.withColumn("key", _sort_key())
-    size, digest = F.length("payload").alias("size"), F.unhex(F.sha2("payload", 256)).alias("digest")
+    size, digest = (
+        F.length("payload").alias("size"), F.unhex(F.sha2("payload", 256)).alias("digest")
+    )
     listing = store(pages.select("key", "page_id", "url", size, digest))
 
-    # Notes travel beside their pages instead of being joined to them, to shuffle payloads only once.
+    # Notes travel beside their pages instead of being joined, to shuffle payloads only once.
     rows = pages.unionByName(_revisit_notes(listing, revisit_bytes), allowMissingColumns=True)
     # Pages compress about fivefold, so a shard fills about two files.
     bounds = _range_bounds(listing, 10 * file_bytes, min_shards)
@@ -98,7 +100,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The responses and revisits in the files that the manifest lists. Only responses have a payload.
+    """The responses and revisits in the listed files. Only responses have a payload.
 
     Digests and record counts are checked, and a damaged or missing file fails the read.
     """

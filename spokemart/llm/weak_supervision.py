@@ -1,7 +1,8 @@
 """Learning a classifier from the votes of fallible labelers, without any true label.
 
-Rows have a `kind`, an array of `votes` (1, -1, or 0 to abstain) and an array of numbered `features`.
-Spark reduces them to a summary of bounded size, and the fitted weights go back as a plain column.
+Rows have a `kind`, an array of `votes` (1, -1, or 0 to abstain) and an array of numbered
+`features`. Spark reduces them to a summary of bounded size, and the fitted weights go back as a
+plain column.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def train_classifier(
         rows.select("kind", "votes", "features")
         .distinct()
         .withColumn("turn", F.row_number().over(alike))
-        # Spark applies a limit this small before the shuffle, so a common combination is no hot key.
+        # Spark applies a limit this small before the shuffle, so common votes are no hot key.
         .where(F.col("turn") <= min(max_examples, 500))
         .orderBy("turn", F.xxhash64("kind", "votes"))
         .limit(max_examples)
@@ -78,7 +79,9 @@ def train_classifier(
 def predicted_chance(weights: np.ndarray) -> Column:
     """The classifier's chance that the row is positive."""
     # As one text, the weights reach the JVM in one call, and Spark folds them into a constant.
-    table = F.split(F.lit(",".join(f"{weight:.4g}" for weight in weights)), ",").cast("array<double>")
+    table = F.split(
+        F.lit(",".join(f"{weight:.4g}" for weight in weights)), ","
+    ).cast("array<double>")
     score = F.aggregate("features", F.lit(0.0), lambda total, index: total + F.get(table, index))
     return 1 / (1 + F.exp(-score))
 

@@ -22,7 +22,9 @@ CLASHING = (
 )
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+def table(
+    spark: SparkSession, schema: str, rows: Iterable[tuple], partitions: int = 3
+) -> DataFrame:
     """A DataFrame from tuples. Columns that a tuple leaves out at its end are null."""
     columns = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
     named = [dict(zip(columns.names, row)) for row in rows]

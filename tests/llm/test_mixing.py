@@ -34,7 +34,9 @@ def test_shared_text_goes_to_the_source_that_has_no_other():
 
 
 @given(
-    st.dictionaries(st.sampled_from(["a", "b", "ab", "bc", "ac"]).map(tuple), st.integers(0, 2), max_size=3),
+    st.dictionaries(
+        st.sampled_from(["a", "b", "ab", "bc", "ac"]).map(tuple), st.integers(0, 2), max_size=3
+    ),
     st.fixed_dictionaries(dict.fromkeys("abc", st.integers(0, 4))),
 )
 @settings(deadline=None, max_examples=60)
@@ -58,7 +60,14 @@ def test_the_flow_is_the_largest_and_cheapest_of_all(sizes, quotas):
 
 def test_overlapping_sources_come_near_their_targets(spark):
     chance = random.Random(0)
-    patterns = [["web"]] * 12 + [["web", "news"], ["news", "web", "web"], ["news", "law"], ["law"], [], None]
+    patterns = [["web"]] * 12 + [
+        ["web", "news"],
+        ["news", "web", "web"],
+        ["news", "law"],
+        ["law"],
+        [],
+        None,
+    ]
     rows = [(n, "w " * chance.randint(1, 40), chance.choice(patterns)) for n in range(3000)]
     docs = table(spark, "doc_id long, text string, tags array<string>", rows)
     weights = {"web": 2, "news": 1, "law": 1}

@@ -41,7 +41,18 @@ def base_spans(row):
 
 def test_base_spans_agree_with_the_plain_patterns(spark):
     chance = random.Random(0)
-    parts = [*"@.+- 😀_\n(", "a@b.c", "ab", "1.2", "255.", "256", "007", "0000", "+12", "4111111111111111"]
+    parts = [
+        *"@.+- 😀_\n(",
+        "a@b.c",
+        "ab",
+        "1.2",
+        "255.",
+        "256",
+        "007",
+        "0000",
+        "+12",
+        "4111111111111111",
+    ]
     rows = [(n, "".join(chance.choices(parts, k=40))) for n in range(400)] + odd_documents()
     rows += [(None, "a@b.c"), (1, "x a@b.c"), (1, "x a@b.c"), (2, "a@b.c_d@e.f 1.2.3.4.5.6.7.8")]
     found = find_personal_data(with_clashes(table(spark, "documents", rows)))
@@ -102,7 +113,9 @@ def test_reliabilities_are_recovered_and_beat_a_majority_vote(spark):
     truth = chance.choice([-1, 1], (8000, 1))
     votes = np.where(chance.random((8000, 5)) < true_accuracies, truth, -truth)
     votes *= chance.random(votes.shape) < 0.8
-    features = [[2 * n + (vote > 0) for n, vote in enumerate(own) if vote] + [10] for own in votes.tolist()]
+    features = [
+        [2 * n + (vote > 0) for n, vote in enumerate(own) if vote] + [10] for own in votes.tolist()
+    ]
     rows = zip(["any"] * 8000, votes.tolist(), features, (truth > 0).ravel().tolist())
     rows = table(spark, "kind string, votes array<int>, features array<int>, truth boolean", rows)
 

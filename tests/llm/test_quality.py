@@ -84,7 +84,9 @@ def test_thresholds_follow_the_language_and_source(spark):
 def test_merged_sketches_equal_one_sketch_and_are_within_one_percent(spark):
     chance = random.Random(0)
     values = [0.0] * 300 + [chance.lognormvariate(0, 3) for _ in range(1700)]
-    rows = table(spark, "part long, value double", [(n % 7, x) for n, x in enumerate([*values, None])])
+    rows = table(
+        spark, "part long, value double", [(n % 7, x) for n, x in enumerate([*values, None])]
+    )
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     merged, whole = (
         sketches.quantiles(sketches.sketch(rows, keys, F.col("value")), [], shares).first()

@@ -32,7 +32,9 @@ def plain_fingerprint(text):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(1, len(words) - 2)) if words]
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    return signed(
+        sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    )
 
 
 def all_links(prints, max_bits):
@@ -69,7 +71,9 @@ def test_the_distance_table_discards_no_close_pair(max_bits):
 
 def test_crowded_shards_are_split_without_losing_a_link(spark):
     prints = wandering_prints(600)
-    links = spanning_links(table(spark, "fingerprint long", zip(prints)), 2, shard_rows=25).collect()
+    links = spanning_links(
+        table(spark, "fingerprint long", zip(prints)), 2, shard_rows=25
+    ).collect()
     assert components(prints, links) == components(prints, all_links(prints, 2))
 
 

@@ -46,7 +46,9 @@ def brute_force(rows, window):
         for start in range(len(text) - window + 1 if doc_id is not None else 0):
             if first[text[start : start + window]] < doc_id:
                 gone[start : start + window] = [True] * window
-        runs = [list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed]
+        runs = [
+            list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed
+        ]
         kept = bytes(byte for byte, removed in zip(text, gone) if not removed)
         yield doc_id, tuple((run[0], run[-1] + 1) for run in runs), kept
 
@@ -58,7 +60,10 @@ def outcome(result) -> Counter:
 
 def corpus_with_repeats():
     chance, passage, page = random.Random(0), prose(1, 60), prose(2, 150)
-    rows = [(n, f"{prose(n, 30)} {passage[chance.randrange(99) :]} {prose(-n - 999, 9)}") for n in range(10, 90)]
+    rows = [
+        (n, f"{prose(n, 30)} {passage[chance.randrange(99) :]} {prose(-n - 999, 9)}")
+        for n in range(10, 90)
+    ]
     for n in range(100, 250):
         at = chance.randrange(len(page))
         rows.append((n, f"{page[:at]}{n % 40}{page[at + n % 3 :]}" if n % 4 else page))

@@ -19,7 +19,9 @@ def brute_force(rows, queries, k):
         return [(n, x) for n, x in some if n is not None and x is not None and None not in x]
 
     for query_id, query in usable(queries):
-        scored = sorted((-sum(map(math.prod, zip(query, x))), n) for n, x in usable(rows) if n != query_id)
+        scored = sorted(
+            (-sum(map(math.prod, zip(query, x))), n) for n, x in usable(rows) if n != query_id
+        )
         for rank, (score, vec_id) in enumerate(scored[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -79,4 +81,6 @@ def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
 def test_empty_tables(spark):
     some = table(spark, VECTORS, [(1, [1]), (2, [2])])
     none = some.where(F.lit(False))
-    assert top_inner_products(none, some).collect() == top_inner_products(some, none).collect() == []
+    assert top_inner_products(
+        none, some
+    ).collect() == top_inner_products(some, none).collect() == []

@@ -55,7 +55,9 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
     chance = random.Random(0)
     parts = ["ab", "cd", "EF", "1", "/", "/", "-", ".", "?"]
     patterns = {
-        chance.choice(["", "", "|"]) + "".join(chance.choices([*parts, *"*^^"], k=4)) + chance.choice(["", "|"])
+        chance.choice(["", "", "|"])
+        + "".join(chance.choices([*parts, *"*^^"], k=4))
+        + chance.choice(["", "|"])
         for _ in range(200)
     }
     rules = [pattern_rule(chance.choice([ALLOW, BLOCK]), pattern) for pattern in sorted(patterns)]
@@ -79,7 +81,10 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = [site_rule(BLOCK, "example.com", "/de/x"), *(pattern_rule(BLOCK, x) for x in ("de/com/x", "de"))]
+    rules = [
+        site_rule(BLOCK, "example.com", "/de/x"),
+        *(pattern_rule(BLOCK, x) for x in ("de/com/x", "de")),
+    ]
     tokens = table(spark, "token string", zip(["example", "com", "de", "example", "com"]))
     index = index_rules(spark.createDataFrame(rules), tokens)
     expected = {"example.com/de/x": "de", "de/com/x": "com", "de": ""}

@@ -104,7 +104,9 @@ def test_a_repeated_run_writes_the_same_bytes_from_other_partitions(spark, archi
 def test_damage_fails_the_read(spark, archive, tmp_path):
     file = Path(copy_of(archive, tmp_path), "pages-00001-00000.warc.gz")
     # The status line is corrupted on purpose.
-    file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"200 OK", b"201 OK")))
+    file.write_bytes(
+        gzip.compress(gzip.decompress(file.read_bytes()).replace(b"200 OK", b"201 OK"))
+    )
     with pytest.raises(PythonException, match="does not match its digest"):
         read_records(spark, str(tmp_path)).collect()
 
