@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spokemart.llm.corpus import Batches, flat_bytes, ranges, utf8
+from spokemart.llm.corpus import Batches, flat_bytes, ranges, share, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -42,7 +42,7 @@ def token_pieces(
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     # A worker unpacks a broadcast once, so the encoder's memory serves all the worker's tasks.
-    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(Path(path).read_text("utf-8")))
+    encoder = share(docs.sparkSession, WordEncoder(Path(path).read_text("utf-8")))
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return rows.mapInArrow(partial(_cut_batches, encoder, capacity, end_id), schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokemart.functions.columns import ColumnOrName
 from spokemart.llm.annuli import Annuli, Shard, as_matrix, distances, norms
-from spokemart.llm.corpus import LONG_MIN, Batches, run_starts, store
+from spokemart.llm.corpus import LONG_MIN, Batches, run_starts, share, store
 
 # Pivots are fitted on at most MAX_PIVOTS * SAMPLES_PER_PIVOT vectors. The index's directory, which
 # is broadcast with them, has at most MAX_PIVOTS + MAX_SHARDS rows of five numbers.
@@ -74,7 +74,7 @@ def top_inner_products(
     pivots = _fit_pivots(vectors, min(isqrt(rows), MAX_PIVOTS), max(widest, 1))
     shards = max(rows * widest // shard_numbers + 1, spark.sparkContext.defaultParallelism)
     index = _build_index(vectors, pivots, min(shards, MAX_SHARDS))
-    directory = spark.sparkContext.broadcast(_directory(index, pivots))
+    directory = share(spark, _directory(index, pivots))
 
     visits = "vec_id long, embedding array<long>, query long, floor long, shard int"
     queries = queries.withColumn("floor", F.lit(LONG_MIN))
