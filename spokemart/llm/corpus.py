@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokemart.functions.columns import ColumnOrName
+from spokemart.operators.joins import lookup
 from spokemart.session import temporary_settings
 from spokemart.storage.scratch import materialize
 
@@ -94,7 +95,7 @@ def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """The wrapped documents, joined to facts about them by `key`."""
-    return wrap(docs, document_key()).join(facts, "key", how)
+    return lookup(wrap(docs, document_key()), facts, ["key"], how)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

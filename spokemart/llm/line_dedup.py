@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokemart.functions.columns import computed_once, or_zero
 from spokemart.llm.corpus import WORD, attach, document_key, store, unwrap
+from spokemart.operators.joins import lookup
 
 # A line's place is its document's key followed by its number, so that places sort in reading order.
 _KEY_BYTES, _NUMBER_BYTES = 16, 4
@@ -57,7 +58,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> D
             F.first("segments").alias("segments"),
         )
     )
-    equal = lines.join(distinct.where(F.col("times") > 1), ["hash", "check"])
+    equal = lookup(lines, distinct.where(F.col("times") > 1), ["hash", "check"])
     equal = equal.where(F.col("place") > F.col("earlier")).select("place", "earlier")
 
     suspects = store(_suspects(docs, distinct))
@@ -139,7 +140,7 @@ def _sharing_a_variant(suspects: DataFrame, max_edits: int) -> DataFrame:
     shared = _with_company(_variants(suspects, max_edits), "variant")
     shared = store(shared.join(suspects.select("id", "place"), "id").drop("id"))
     earliest = shared.groupBy("variant").agg(F.min("place").alias("earlier"))
-    pairs = shared.join(earliest, "variant").where(F.col("place") > F.col("earlier"))
+    pairs = lookup(shared, earliest, ["variant"]).where(F.col("place") > F.col("earlier"))
     return pairs.select("place", "earlier").distinct()
 
 
@@ -203,9 +204,8 @@ def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFram
     Skipping a common prefix never costs an edit, so only three edits need trying at each mismatch.
     """
     words = suspects.select("place", "words")
-    pairs = pairs.join(words.toDF("place", "a"), "place").join(
-        words.toDF("earlier", "b"), "earlier"
-    )
+    pairs = pairs.join(words.toDF("place", "a"), "place")
+    pairs = lookup(pairs, words.toDF("earlier", "b"), ["earlier"])
     for _ in range(max_edits):
         agree = F.array_append(F.zip_with("a", "b", lambda x, y: x.eqNullSafe(y)), False)
         pairs = pairs.withColumn("mismatch", F.array_position(agree, False).cast("int"))
@@ -223,7 +223,7 @@ def _after_mismatch(side: str, skip: int) -> Column:
 
 def _with_company(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs more than once. Unlike a window, a join can split a hot key."""
-    return rows.join(rows.groupBy(key).count().where(F.col("count") > 1), key, "left_semi")
+    return lookup(rows, rows.groupBy(key).count().where(F.col("count") > 1), [key], "left_semi")
 
 
 def _words(line: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spokemart.llm.corpus import Batches, attach, document_key, ranges, store, unwrap, utf8
 from spokemart.operators.array_tasks import contract_edges
 from spokemart.operators.graphs import label_components
+from spokemart.operators.joins import lookup
 
 BITS, HASH_SEED, PIVOTS = 64, 42, 32
 
@@ -56,10 +57,9 @@ def near_duplicate_groups(
     firsts = labelled.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.min("key").alias("first_key")
     )
-    groups = labelled.select(
-        F.col("id").alias("fingerprint"), "component"
-    ).join(firsts, "component")
-    return prints.join(groups, "fingerprint").select(*prints.columns, "component_id", "first_key")
+    members = labelled.select(F.col("id").alias("fingerprint"), "component")
+    grouped = lookup(prints, lookup(members, firsts, ["component"]), ["fingerprint"])
+    return grouped.select(*prints.columns, "component_id", "first_key")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -149,13 +149,11 @@ def _shards(prints: DataFrame, max_bits: int, shard_rows: int) -> DataFrame:
     that is too large, as around a huge group of near copies, is dealt out again with new masks.
     """
     crowded = prints.withColumns({"shard": F.lit(0), "count": F.lit(prints.count())})
-    ready = []
+    bits, ready = F.col("fingerprint"), []
     for depth in count():
         parts = F.ceil(2 * F.col("count") / shard_rows)
         homes = [
-            F.xxhash64(
-                "shard", mask, F.pmod(F.xxhash64(mask.bitwiseAND(F.col("fingerprint"))), parts)
-            )
+            F.xxhash64("shard", mask, F.pmod(F.xxhash64(mask.bitwiseAND(bits)), parts))
             for mask in map(F.lit, _masks(max_bits + 1, depth))
         ]
         dealt = crowded.select("fingerprint", F.explode(F.array(*homes)).alias("shard"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spokemart.functions.columns import computed_once, or_zero
 from spokemart.llm.corpus import store, unwrap, wrap
+from spokemart.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -129,7 +130,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """The rules, each with that `token` of its own which the fewest rows of `url_tokens` have."""
     choices = rules.withColumn("token", F.explode("tokens"))
     wanted = store(choices.select("token").distinct())
-    counts = store(url_tokens.join(wanted, "token", "left_semi").groupBy("token").count())
+    counts = store(lookup(url_tokens, wanted, ["token"], "left_semi").groupBy("token").count())
     # Longer tokens win ties, as they are less likely to turn up in other URLs.
     rarity = F.struct(or_zero("count"), -F.length("token"), "token")
     rarest = F.min(rarity)["token"].alias("token")

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokemart.llm.corpus import Batches, sortable_hex, store, utf8
 from spokemart.llm.warc_records import info_record, page_record, read_page_records
+from spokemart.operators.joins import lookup
 from spokemart.sources.file_tasks import open_file_system
 from spokemart.storage.folders import Folder
 
@@ -74,10 +75,8 @@ def write_archive(
         raise FileExistsError(f"{folder.path} already holds an archive.")
     pages = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     pages = pages.withColumn("key", _sort_key())
-    size, digest = (
-        F.length("payload").alias("size"), F.unhex(F.sha2("payload", 256)).alias("digest")
-    )
-    listing = store(pages.select("key", "page_id", "url", size, digest))
+    described = {"size": F.length("payload"), "digest": F.unhex(F.sha2("payload", 256))}
+    listing = store(pages.withColumns(described).drop("payload"))
 
     # Notes travel beside their pages instead of being joined, to shuffle payloads only once.
     rows = pages.unionByName(_revisit_notes(listing, revisit_bytes), allowMissingColumns=True)
@@ -134,7 +133,7 @@ def _revisit_notes(listing: DataFrame, revisit_bytes: int) -> DataFrame:
     originals = large.groupBy("digest").agg(
         F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages")
     )
-    repeated = large.join(originals.where(F.col("pages") > 1), "digest")
+    repeated = lookup(large, originals.where(F.col("pages") > 1), ["digest"])
     is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
     return repeated.where(~is_original).select("key", "original")
 
