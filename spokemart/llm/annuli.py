@@ -74,9 +74,8 @@ class Shard:
                 asking = (due[:, annulus] & (ceilings[:, annulus] >= best.floors)).nonzero()[0]
                 inside = slice(self.starts[annulus], self.stops[annulus])
                 scores = _inner_products(queries[asking], self.vectors[inside])
-                best.offer(
-                    asking, self.ids[inside], scores, own_ids[asking, None] != self.ids[inside]
-                )
+                is_other = own_ids[asking, None] != self.ids[inside]
+                best.offer(asking, self.ids[inside], scores, is_other)
                 self.scored += scores.size
             first, last = last, 8 * last
         return best.filled.nonzero()[0], best.ids[best.filled], best.scores[best.filled]
@@ -109,9 +108,8 @@ def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Lists of whole numbers as rows, padded with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), dimensions), np.int64)
-    matrix.flat[
-        ranges(np.arange(len(vectors)) * dimensions, lengths)
-    ] = vectors.flatten().to_numpy()
+    cells = ranges(np.arange(len(vectors)) * dimensions, lengths)
+    matrix.flat[cells] = vectors.flatten().to_numpy()
     return matrix
 
 

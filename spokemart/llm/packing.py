@@ -61,14 +61,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """A row per sequence of packed token pieces: its `ids`, `doc_ids` and their `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate(
-                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -153,9 +152,8 @@ def _sweep(brackets: DataFrame) -> DataFrame:
     """
     level = Window.partitionBy("level").orderBy(F.desc("size"), F.desc("is_gap"))
     own_sequence = F.when(F.col("is_gap"), F.col("id"))
-    matched = brackets.withColumn(
-        "sequence", F.coalesce(own_sequence, F.lag(own_sequence).over(level))
-    )
+    successor = F.lag(own_sequence).over(level)
+    matched = brackets.withColumn("sequence", F.coalesce(own_sequence, successor))
     in_sequence = F.col("sequence").isNotNull()
     placed = in_sequence & ~F.col("is_gap")
     groups = matched.groupBy(in_sequence.alias("is_gap"), F.coalesce("sequence", "id").alias("id"))

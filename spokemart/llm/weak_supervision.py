@@ -79,9 +79,8 @@ def train_classifier(
 def predicted_chance(weights: np.ndarray) -> Column:
     """The classifier's chance that the row is positive."""
     # As one text, the weights reach the JVM in one call, and Spark folds them into a constant.
-    table = F.split(
-        F.lit(",".join(f"{weight:.4g}" for weight in weights)), ","
-    ).cast("array<double>")
+    listed = ",".join(f"{weight:.4g}" for weight in weights)
+    table = F.split(F.lit(listed), ",").cast("array<double>")
     score = F.aggregate("features", F.lit(0.0), lambda total, index: total + F.get(table, index))
     return 1 / (1 + F.exp(-score))
 
