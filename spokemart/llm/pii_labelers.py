@@ -85,7 +85,7 @@ SCANNERS = (
         needs_digit=False,
     ),
     Scanner("ip", r"(?<![\w:])(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}+"),
-    Scanner("card", r"(?<!\d)(?:\d{13,19}+|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"),
+    Scanner("card", r"(?<!\w)(?:\d{13,19}+|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\w)"),
     Scanner(
         "phone", r"(?<!\d)(?:\+\d{1,3} )?(?:\(\d{2,4}\) ?|\d{3,4}[ .-])\d{3,4}[ .-]\d{4}(?!\d)"
     ),
@@ -104,7 +104,7 @@ SCANNERS = (
 _USUAL_LAYOUTS = {
     "email": r"^[A-Za-z].*[A-Za-z]{2}$",
     "ip": r"^[1-9]\d{0,2}(?:\.\d{1,3}){3}$|^\p{XDigit}{4}:",
-    "card": r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{3,4}$",
+    "card": r"^\d{4}([ -])\d{4}\1\d{4}\1\d{3,4}$",
     "phone": r"^[+(]|^\d{3}-\d{3}-\d{4}$",
     "iban": r"^[A-Z]{2}\d\d(?: \w{4}){3}",
     "secret": r"^AKIA[A-Z0-9]{16}$|^ghp_\w{36}$",
@@ -121,6 +121,7 @@ _KNOWN_PERSONAL = {
 _KNOWN_IMPERSONAL = {
     "email": rf"(?i)^{_any_of(ROLE_MAILBOXES)}\b",
     "ip": r"^(?:0|127|255)\.",
+    "card": "^[^2-6]",
     "name": f" {_any_of(f'{INSTITUTION_WORDS} {STREET_WORDS}')}$",
 }
 

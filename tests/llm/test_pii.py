@@ -90,6 +90,7 @@ def test_the_classifier_adds_personal_data_and_leaves_look_alikes(spark):
                 ("lives at ", f"{digits(2)} Maple Street"),
                 (f"order number {digits(3)}-555-{digits(4)}", ""),
                 (f"serial 9{digits(2)}-{digits(2)}-{digits(4)}", ""),
+                (f"{chance.choice('4579')}111111111111112", ""),
                 ("Apache License", ""),
                 ("Blue Mountains", ""),
                 (f"{digits(2)} Great Ideas", ""),
@@ -103,9 +104,12 @@ def test_the_classifier_adds_personal_data_and_leaves_look_alikes(spark):
         lead = f"{prose(n, 8)} {context}"
         rows.append((n, f"{lead}{value} {prose(-n, 8)}"))
         truth |= {(n, len(lead), len(lead + value))} if value else set()
+        # Digits that pass the Luhn check by chance are base spans, which always stay.
+        truth |= {(n, start, end) for _, start, end in plain_base_spans(rows[n][1])}
     result = find_personal_data(table(spark, "documents", rows), max_examples=200).collect()
     found = {(row.doc_id, span.start, span.end) for row in result for span in row.spans}
-    assert len(found & truth) >= 0.95 * max(len(found), len(truth))
+    wrong = [rows[n][1][start:end] for n, start, end in found ^ truth]
+    assert len(found & truth) >= 0.95 * max(len(found), len(truth)), Counter(wrong)
 
 
 def test_reliabilities_are_recovered_and_beat_a_majority_vote(spark):

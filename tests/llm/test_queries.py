@@ -13,12 +13,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from spokemart.llm import queries
-from tests.llm import test_suffix_dedup, test_top_k
 from tests.llm.support import words_of
 from tests.llm.test_packing import vocabulary
 from tests.llm.test_pii import BASE_PATTERNS, plain_base_spans
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_simhash import all_links, components, plain_fingerprint
+from tests.llm.test_suffix_dedup import brute_force as plain_repeats
+from tests.llm.test_top_k import brute_force as plain_top_k
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +41,8 @@ def rows(results, request):
 
 
 def read(folder: str, name: str, *columns: str) -> list[tuple]:
-    return list(
-        zip(*pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pydict().values())
-    )
+    stored = pq.read_table(f"{folder}/{name}.parquet")
+    return list(zip(*(stored[column].to_pylist() for column in columns)))
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,7 @@ def docs(tiny_dir):
 
 def test_suffix_dedup(rows, docs):
     expected = []
-    for doc_id, spans, kept in test_suffix_dedup.brute_force(docs, 50):
+    for doc_id, spans, kept in plain_repeats(docs, 50):
         removed, digest = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
     assert sorted(rows) == sorted(expected)
@@ -75,7 +75,7 @@ def test_exact_top_k(rows, tiny_dir):
     stored = read(tiny_dir, "embeddings", "vec_id", "embedding")
     vectors = [(n, [math.floor(256 * x) for x in vector]) for n, vector in stored]
     asked = [row for row in vectors if row[0] % 50 == 0]
-    assert sorted(rows) == sorted(test_top_k.brute_force(vectors, asked, 5))
+    assert sorted(rows) == sorted(plain_top_k(vectors, asked, 5))
 
 
 def test_source_mix(rows, docs):
@@ -129,4 +129,5 @@ def test_personal_data(rows, docs):
         counts = [sum(span.startswith(kind) for span in base) for kind in BASE_PATTERNS]
         assert row[:6] == (doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest())
         assert set(base) <= set(row.spans.split(","))
+        assert row.spans.count("card") == row.n_card
         assert not row.spans or any(map(str.isdigit, text)) or "AKIA" in text
