@@ -87,8 +87,8 @@ def unlisted_station_files(spark: SparkSession, snapshots: Sequence[Snapshot]) -
 
 
 def read_unlisted(files: DataFrame) -> DataFrame:
-    """Read such files, dealt out to as many tasks as the cluster runs at once."""
-    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    """Read such files. They are dealt out by path, so one folder's can take many tasks."""
+    dealt = files.repartition("path")
     read = dealt.mapInArrow(file_tasks.read_files, f"{files.schema.toDDL()}, content binary")
     return _as_text(read, F.col("snapshot_date"))
 

@@ -172,8 +172,10 @@ class Table:
 
         previous = {} if parts is None else self._commit(version).get("folders", {})
         folders = {x: name for x, name in previous.items() if appending or part_of(x) not in parts}
-        suffix = f"+{version + 1}" if appending else ""
-        for name in self._part_folders(target.name):
+        suffix, names = f"+{version + 1}" if appending else "", self._part_folders(target.name)
+        if not names:
+            target.remove()
+        for name in names:
             folders[name.removeprefix("part=") + suffix] = f"{target.name}/{name}"
             self._written[f"{target.path}/{name}"] = (target, name)
         self._within_limit(set(map(part_of, folders)))
