@@ -4,6 +4,7 @@ import json
 import time
 from datetime import date, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -132,7 +133,8 @@ def test_a_bad_directory_is_parsed_again_only_if_it_has_changed(
 ):
     snapshot = deliver(1, directory='{"networks": [')
     whole = {"networks.json": {"networks": [{"id": "a"}]}} if repaired else {}
-    monkeypatch.setattr(time, "sleep", lambda _: write_files(Path(snapshot.path), whole))
+    between_attempts = SimpleNamespace(sleep=lambda _: write_files(Path(snapshot.path), whole))
+    monkeypatch.setattr("spokemart.plans.refresh.daily.time", between_attempts)
     assert DailyRun(warehouse, snapshot, QUICK).run()["status"] == status
     assert len(list(Path(warehouse.landing_dir).glob("*-networks-*"))) == landings
 

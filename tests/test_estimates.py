@@ -162,13 +162,14 @@ def test_depots_are_found_with_their_names_held_out(spark, sample_dir):
     names = rows_of(stations, *KEY, "name")
     named = {row[:2] for row in names if re.search("depot|SHED|yard", row[2] or "")}
     nameless = stations.withColumn("name", F.lit(""))
-    with_names, without = (
-        set(rows_of(depots.detect_depots(given, polls).where("is_depot"), *KEY))
-        for given in (stations, nameless)
-    )
+    found = set(rows_of(depots.detect_depots(nameless, polls).where("is_depot"), *KEY))
     by_threshold = set(rows_of(stations.where("bikes >= 1000"), *KEY))
-    assert by_threshold < without <= with_names <= named
-    assert len(without) >= 0.9 * len(named)
+    assert by_threshold < found <= named
+    assert len(found) >= 0.9 * len(named)
+
+    # The names share words with the detector's list, so this shows only that they do no harm.
+    with_names = set(rows_of(depots.detect_depots(stations, polls).where("is_depot"), *KEY))
+    assert found <= with_names <= named
 
 
 def test_one_weak_sign_does_not_make_a_depot(spark):

@@ -2,6 +2,8 @@
 
 import os
 import random
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import product
 from pathlib import Path
@@ -68,25 +70,44 @@ def deliver(whole_dir: str, landing: Path, batch: int) -> None:
     pq.write_table(pq.read_table(f"{whole_dir}/networks.parquet"), landing / "networks.parquet")
 
 
-@pytest.mark.parametrize("name", POLL_STREAMS)
-def test_order_batches_and_crashes_do_not_matter(spark, whole_dir, tmp_path, monkeypatch, name):
-    def catch_up():
-        return getattr(queries, name)(spark, str(tmp_path / "landing"), str(tmp_path / "output"))
+def for_each_stream(scenario: Callable[[str, Path], object], folder: Path) -> dict[str, Future]:
+    """Play a scenario for all streams at once, since one alone leaves most cores idle."""
+    with ThreadPoolExecutor(len(POLL_STREAMS)) as pool:
+        return {name: pool.submit(scenario, name, folder / name) for name in POLL_STREAMS}
 
-    write = Table._write
 
-    def write_and_crash(*args, **options):
-        write(*args, **options)
-        raise OSError("crashed after the batch's first commit")
+@pytest.fixture(scope="module")
+def after_a_crash(spark, whole_dir, tmp_path_factory):
+    write, doomed = Table._write, []
 
-    deliver(whole_dir, tmp_path / "landing", 0)
-    catch_up()
-    deliver(whole_dir, tmp_path / "landing", 1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "_write", write_and_crash)
+    def write_and_crash(table, *args, **options):
+        version = write(table, *args, **options)
+        if any(folder in table._folder.path for folder in doomed.copy()):
+            raise OSError("crashed after the batch's first commit")
+        return version
+
+    def scenario(name, folder):
+        def catch_up():
+            return getattr(queries, name)(spark, str(folder / "landing"), str(folder / "output"))
+
+        deliver(whole_dir, folder / "landing", 0)
         catch_up()
-    deliver(whole_dir, tmp_path / "landing", 2)
-    assert_matches_sql(catch_up(), whole_dir, getattr(sql, name.upper()))
+        deliver(whole_dir, folder / "landing", 1)
+        doomed.append(str(folder))
+        with pytest.raises(StreamingQueryException):
+            catch_up()
+        doomed.remove(str(folder))
+        deliver(whole_dir, folder / "landing", 2)
+        return catch_up()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", write_and_crash)
+        return for_each_stream(scenario, tmp_path_factory.mktemp("crashed"))
+
+
+@pytest.mark.parametrize("name", POLL_STREAMS)
+def test_order_batches_and_crashes_do_not_matter(after_a_crash, whole_dir, name):
+    assert_matches_sql(after_a_crash[name].result(), whole_dir, getattr(sql, name.upper()))
 
 
 def test_untimed_polls_are_quarantined_once_and_a_batch_touches_only_its_days(
@@ -105,30 +126,38 @@ def test_untimed_polls_are_quarantined_once_and_a_batch_touches_only_its_days(
     assert len(CleanReadings(spark, str(tmp_path)).unused_folders()) == 2
 
 
-@pytest.mark.parametrize("name", POLL_STREAMS)
-def test_a_small_batch_writes_only_for_its_own_stations(spark, tmp_path, name):
+@pytest.fixture(scope="module")
+def written_for_three_polls(spark, tmp_path_factory):
+    """All rows that a stream writes for one station's three late polls, with twelve days stored."""
+
     def poll(number, network, station, hour):
-        time = start + timedelta(hours=hour)
+        time = datetime(2026, 3, 2) + timedelta(hours=hour)
         return number, network, station, time, time, int(hour) // 5 % 2
 
-    def land(polls):
-        folder = tmp_path / "in/station_polls.parquet"
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(POLLS, polls), folder / f"{len(polls)}.parquet")
-        getattr(queries, name)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-        return parquet_files(tmp_path / "out")
-
-    start = datetime(2026, 3, 2)
-    record = {"record_id": 1, "network_id": "a", "id": "1", "timestamp": "2026-03-03 16:10:00"}
-    write_tables(tmp_path / "in", networks=zip("abc"), station_records=[record])
-    (tmp_path / "in/station_polls.parquet").unlink()
-    twelve_days = product("abc", "12345", range(12 * 24))
-    before = land([poll(number, *keys) for number, keys in enumerate(twelve_days)])
-    written = rows_in(land([poll(-hour, "a", "1", hour + 0.5) for hour in (40, 250, 280)]) - before)
-    assert 0 < len(written) <= 15
-    assert {
-        (row.get("network_id", "a"), row.get("station_id", "1")) for row in written
-    } == {("a", "1")}
+    def scenario(name, folder):
+        def land(polls):
+            pq.write_table(arrow_table(POLLS, polls), landing / f"{len(polls)}.parquet")
+            getattr(queries, name)(spark, str(folder / "in"), str(folder / "out"))
+            return parquet_files(folder / "out")
+
+        record = {"record_id": 1, "network_id": "a", "id": "1", "timestamp": "2026-03-03 16:10:00"}
+        write_tables(folder / "in", networks=zip("abc"), station_records=[record])
+        landing = folder / "in/station_polls.parquet"
+        landing.unlink()
+        landing.mkdir()
+        twelve_days = product("abc", "12345", range(12 * 24))
+        before = land([poll(number, *keys) for number, keys in enumerate(twelve_days)])
+        late = [poll(-hour, "a", "1", hour + 0.5) for hour in (40, 250, 280)]
+        return rows_in(land(late) - before)
+
+    return for_each_stream(scenario, tmp_path_factory.mktemp("small"))
+
+
+@pytest.mark.parametrize("name", POLL_STREAMS)
+def test_a_small_batch_writes_only_for_its_own_stations(written_for_three_polls, name):
+    written = written_for_three_polls[name].result()
+    owners = {(row.get("network_id", "a"), row.get("station_id", "1")) for row in written}
+    assert owners == {("a", "1")} and len(written) <= 15
 
 
 @pytest.mark.parametrize(
