@@ -1,3 +1,3 @@
 """Bike-share data on Spark: from raw JSON snapshots and live polls to a checked mart."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
