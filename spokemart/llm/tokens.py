@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import partial
 from itertools import batched
 from pathlib import Path
@@ -24,6 +25,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 2_000
 
+# A byte-level tokenizer leaves such a word in one piece, whichever Unicode version it knows.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+_PUNCTUATION = b".,!?;:"
+
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_BYTE_SPELLINGS = {byte: 0x100 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 def token_pieces(
     docs: DataFrame, capacity: int = 2048, tokenizer_file: str | None = None, end_id: int = 0
@@ -51,13 +59,13 @@ def token_pieces(
 class WordEncoder:
     """Gives the ids that a tokenizer would, but has it encode each distinct word only once.
 
-    Byte-level tokenizers never join a space to a visible character before it, so a text can be cut
-    there. With any other kind, texts are encoded whole.
+    Texts are cut into words only where a byte-level tokenizer is sure to cut them too. With any
+    other kind, they are encoded whole.
     """
 
     def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS) -> None:
         self._definition, self._tokenizer = definition, None
-        self._splits = _splits_before_spaces(json.loads(definition))
+        self._splits = _is_byte_level(json.loads(definition))
         self._remembered = remembered_words if self._splits else 0
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
@@ -67,10 +75,7 @@ class WordEncoder:
         content, text_bounds = flat_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         if self._splits:
-            visible = (content > 0x20) & (content < 0x7F)
-            # From U+00C0 on, no two-byte character is white space.
-            visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
-            is_cut[1:-1] = visible[:-1] & (content[1:] == 0x20)
+            is_cut[1:-1] = _word_ends(content)
         is_cut[text_bounds] = True
         cuts = is_cut.nonzero()[0]
         words = _binary_array(content, cuts).dictionary_encode()
@@ -98,21 +103,52 @@ class WordEncoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        texts = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        model = self._tokenizer.model
+
+        def ids(word: bytes) -> list[int]:
+            text = word.decode(errors="replace")
+            if self._splits and _PLAIN_WORD.fullmatch(text):
+                # The steps before the model would take four times as long as the model itself.
+                spelled = word.decode("latin-1").translate(_BYTE_SPELLINGS)
+                return [token.id for token in model.tokenize(spelled)]
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+        return pa.array(list(map(ids, words)), self._ids.type)
 
-def _splits_before_spaces(definition: dict) -> bool:
+
+def _is_byte_level(definition: dict) -> bool:
+    """Whether the tokenizer splits text in the usual byte-level way, and no added token hinders."""
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(" " in x["content"] or x["rstrip"] for x in definition["added_tokens"])
+        and not splitter["add_prefix_space"]
+        and all(
+            re.fullmatch(r"<[\w|/]+>", token["content"]) and not token["rstrip"]
+            for token in definition["added_tokens"]
+        )
     )
 
 
+def _word_ends(content: np.ndarray) -> np.ndarray:
+    """Whether a token is sure to end after each byte but the last.
+
+    One ends between a visible character and white space, between a letter and punctuation, and
+    between a lone line feed and a letter.
+    """
+    visible = (content > 0x20) & (content < 0x7F)
+    # From U+00C0 on, no two-byte character is white space.
+    visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
+    letter = ((content | 0x20) >= ord("a")) & ((content | 0x20) <= ord("z"))
+    line_end = visible[:-1] & (content[1:] == ord("\n"))
+    ends = line_end | visible[:-1] & (content[1:] == ord(" "))
+    ends[1:] |= line_end[:-1] & letter[2:]
+    for mark in _PUNCTUATION:
+        ends |= letter[:-1] & (content[1:] == mark)
+    return ends
+
+
 def _binary_array(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds * content.itemsize), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -16,7 +16,8 @@ from spokemart.llm.packing import assemble_sequences, pack
 from spokemart.llm.tokens import DEFAULT_VOCABULARY, WordEncoder, token_pieces
 from tests.llm.support import assert_clashes_survive, bag, odd_documents, table, with_clashes
 
-FRAGMENTS = [*" \n\t'.,1é×😀字\u00a0\u2003\u0085", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\n\t'.,!1AéÀíßжŁ×😀字\u00a0\u2003\u0085"]
+FRAGMENTS += ["  ", "'s", "'ll", "the", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4)
 
 
@@ -29,7 +30,7 @@ def test_encoding_by_words_gives_the_tokenizers_own_ids(name):
     tokenizer, encoder = Tokenizer.from_str(vocabulary(name)), WordEncoder(vocabulary(name), 20)
 
     @given(TEXTS)
-    @settings(deadline=None, max_examples=300)
+    @settings(deadline=None, max_examples=1000)
     def compare(texts):
         ids, bounds = encoder.encode(pa.array([text.encode() for text in texts], pa.binary()))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
