@@ -18,7 +18,13 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, Struc
 
 from spokemart.functions.columns import ColumnOrName, as_column, remembered
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field of this name is set if Spark met any syntax or type error.
+_FLAWED = "_flawed"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAWED,
+}
 
 _QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
 
@@ -28,6 +34,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?\d[\d.eE+-]*+"
 # Whole numbers, and the fractions that a double prints just as they were written.
 _STABLE_NUMBER = r"-?(?:\d++|(?:[1-9]\d{0,6}|0(?!\.000))\.(?:0|\d{0,7}[1-9]))(?![\d.eE])"
+_UNSTABLE_NUMBER = rf"[:,\[]\s*+(?=[-\d])(?!{_STABLE_NUMBER})"
 
 
 @remembered
@@ -40,15 +47,23 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
     def is_whole(outer: Column) -> Column:
         return outer["complete"] & (F.size(outer["value"]) == 1)
 
+    def is_flawless(outer: Column) -> Column:
+        return is_whole(outer) & outer[_FLAWED].isNull()
+
     kind = DataType.fromDDL(data_type)
     fields = f"value array<{data_type}>, complete boolean"
     # A `when` on one field and the use of another would parse the text twice.
-    whole = F.filter(
-        F.array(_read_enclosed(_in_brackets(_protected(text, kind)), fields)), is_whole
-    )
-    value = F.get(F.transform(whole, lambda outer: _restored(outer["value"][0], kind)), 0)
+    plain = F.array(_read_enclosed(_in_brackets(text), f"{fields}, {_FLAWED} string"))
+    at_once = F.get(F.filter(plain, is_flawless), 0)["value"][0]
+
+    protected = F.array(_read_enclosed(_in_brackets(_protected(text, kind)), fields))
+    restored = F.transform(F.filter(protected, is_whole), lambda x: _restored(x["value"][0], kind))
     # Spark recovers from a syntax error inside a field that it reads, but not in one that it skips.
-    return F.when(_read_enclosed(text, "complete boolean")["complete"], value)
+    is_readable = _read_enclosed(text, "complete boolean")["complete"]
+    return F.coalesce(
+        F.when(~as_column(text).rlike(_UNSTABLE_NUMBER), at_once),
+        F.when(is_readable, F.get(restored, 0)),
+    )
 
 
 @remembered
@@ -125,7 +140,8 @@ def _protected(text: ColumnOrName, kind: DataType) -> Column:
     doubles = [re.escape(field.name) for field in fields if field.dataType == DoubleType()]
     skipped = [rf'"{name}"\s*+:\s*+{_NUMBER}' for name in doubles]
     skipped += [r'[^"\d-]++', _STRING, _STABLE_NUMBER]
-    text = F.regexp_replace(text, rf"\G((?:{'|'.join(skipped)})*+)({_NUMBER})", f'$1"{_MARK}$2"')
+    marked = F.regexp_replace(text, rf"\G((?:{'|'.join(skipped)})*+)({_NUMBER})", f'$1"{_MARK}$2"')
+    text = F.when(as_column(text).rlike(_UNSTABLE_NUMBER), marked).otherwise(as_column(text))
     if not typed:
         return text
     return F.regexp_replace(text, rf'([{{,])\s*+("(?:{"|".join(typed)})")\s*+:', "$1$2:null,$2:")
