@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.llm.corpus import Batches, flat_bytes, run_starts, store
+from spokemart.llm.corpus import Batches, flat_bytes, numbered_groups, run_starts, store
 from spokemart.llm.induced_sort import eight_bytes
 
 # The most anchors that are broadcast as too frequent to be gathered in one task; 16 bytes each.
@@ -48,7 +48,7 @@ def shared_stretches(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
         return _shared_runs(bucket, crowded.value[1])
 
     dealt = texts.mapInArrow(partial(_deal, window, buckets, crowded), "bucket long, runs binary")
-    runs = dealt.groupBy("bucket").applyInArrow(find_shared, _STRETCHES)
+    runs = numbered_groups(dealt, "bucket").applyInArrow(find_shared, _STRETCHES)
     in_order = runs.repartition("doc_id").sortWithinPartitions("doc_id", "start")
     return store(in_order.mapInArrow(_join_neighbours, _STRETCHES))
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from spokemart.functions.columns import ColumnOrName
@@ -98,6 +98,13 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return lookup(wrap(docs, document_key()), facts, ["key"], how)
 
 
+def numbered_groups(rows: DataFrame, number: str) -> GroupedData:
+    """Group by consecutive numbers, dealt to the tasks in turn rather than unevenly by hash."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(tasks, number).groupBy(number)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """So many consecutive numbers from each start, in one array."""
     return np.repeat(starts + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())

@@ -19,6 +19,7 @@ from spokemart.llm.corpus import (
     attach,
     document_key,
     flat_bytes,
+    numbered_groups,
     ranges,
     run_starts,
     store,
@@ -147,7 +148,7 @@ def _search(pieces: DataFrame, window: int) -> DataFrame:
         return pa.table([*columns, pa.array(undecided, pa.binary())], names=names)
 
     pieces = pieces.select("shard", "key", "doc_id", "start", "split", "piece")
-    return pieces.groupBy("shard").applyInArrow(search, _FOUND)
+    return numbered_groups(pieces, "shard").applyInArrow(search, _FOUND)
 
 
 def _first_owners(text: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
