@@ -172,3 +172,5 @@ def _cut_batches(encoder: Broadcast, capacity: int, end_id: int, batches: Batche
                 "ids": _binary_array(ids, np.append(0, length.cumsum())).cast(pa.binary()),
             }
         )
+    # The worker outlives its task, and would hold Arrow's freed memory through all later stages.
+    pa.default_memory_pool().release_unused()
