@@ -13,13 +13,14 @@ from itertools import count, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokemart.llm.corpus import Batches, attach, document_key, ranges, store, unwrap, utf8
+from spokemart.llm.corpus import Batches, document_key, ranges, store, unwrap, utf8, wrap
 from spokemart.operators.array_tasks import contract_edges
 from spokemart.operators.graphs import label_components
 from spokemart.operators.joins import lookup
+from spokemart.operators.ranking import first_per_key
 
 BITS, HASH_SEED, PIVOTS = 64, 42, 32
 
@@ -69,9 +70,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     rows one stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    firsts = attach(docs, groups.where(F.col("key") == F.col("first_key")), "left_semi")
-    tied = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return unwrap(firsts.withColumn("rank", F.row_number().over(tied)).where(F.col("rank") == 1))
+    firsts = groups.select(F.col("first_key").alias("key")).distinct()
+    tie_break = F.xxhash64(F.col("row").cast("string"))
+    rows = first_per_key(wrap(docs, document_key()), ["key"], [tie_break])
+    # No key is hot any more, so a plain join will do, and it shares the shuffle of the ranking.
+    return unwrap(rows.join(firsts, "key"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -104,5 +104,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_clashes_survive(kept)
 
 
+def test_filtering_shuffles_the_texts_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = table(spark, "documents", [(n, prose(n, 20)) for n in range(6)])
+    drop_near_duplicates(docs).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|text)#", plan)) == 1
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(table(spark, "documents", [])).collect() == []
