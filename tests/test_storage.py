@@ -193,12 +193,19 @@ def test_working_tables_go_to_the_shared_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("master", ["local", "local[8]", "local[*, 2]"])
+def test_a_single_process_may_do_without_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith("file:")
+
+
 def test_reports_are_counted_and_never_overwritten(spark, tmp_path, rows):
     assert write_report(rows((1, "a"), (2, "b")), str(tmp_path), "skipped") == 2
     assert write_report(rows(), str(tmp_path), "skipped") == 0
