@@ -54,7 +54,8 @@ def near_duplicate_groups(
         )
     )
     links = spanning_links(distinct.select(F.col("id").alias("fingerprint")), max_bits, shard_rows)
-    labelled = store(label_components(distinct, links))
+    # Two Python steps in one task would double the workers that each executor keeps from then on.
+    labelled = store(label_components(distinct, store(links)))
     firsts = labelled.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.min("key").alias("first_key")
     )
