@@ -27,6 +27,7 @@ _RUN = np.dtype(
     [("anchor", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "u1"), ("crowded", "?")]
 )
 _STRETCHES = "doc_id long, start int, stop int, home long"
+_CUTS = "cuts array<struct<skip: int, windows: int, anchor: long>>"
 _LONGEST_RUN, _HASHED_AT_ONCE, _SIGHTINGS = 128, 1 << 15, 16
 _HOME_BITS, _STRETCH_BITS = 10, 12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -53,6 +54,30 @@ def shared_stretches(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
     return store(in_order.mapInArrow(_join_neighbours, _STRETCHES))
 
 
+def anchored_runs(pieces: DataFrame, window: int) -> DataFrame:
+    """Cut each `piece`, which lies at `start`, into runs of windows with one long `anchor`.
+
+    Long anchors tell apart most of the windows that agree in a common passage but not beside it.
+    """
+
+    def with_cuts(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = np.arange(batch.num_rows + 1)
+            numbered = pa.record_batch({"doc_id": rows[:-1], "text": batch["piece"]})
+            anchors, runs = _runs(numbered, window, long=True)
+            fields = [runs["start"].copy(), runs["windows"].astype(np.int32), anchors]
+            cuts = pa.StructArray.from_arrays(fields, ["skip", "windows", "anchor"])
+            bounds = runs["doc_id"].searchsorted(rows).astype(np.int32)
+            yield batch.append_column("cuts", pa.ListArray.from_arrays(bounds, cuts))
+
+    cut = pieces.mapInArrow(with_cuts, f"{pieces.schema.toDDL()}, {_CUTS}")
+    run = {
+        "start": F.col("start") + F.col("skip"),
+        "piece": F.substring("piece", F.col("skip") + 1, F.col("windows") + window - 1),
+    }
+    return cut.select("*", F.inline("cuts")).withColumns(run).select(*pieces.columns, "anchor")
+
+
 def _crowded_anchors(texts: DataFrame, window: int, frequency: int) -> list[np.ndarray]:
     """The anchors that seem to occur that often, ascending, and a home for each.
 
@@ -122,7 +147,7 @@ def _join_neighbours(batches: Batches) -> Batches:
         yield batch.take(firsts).set_column(2, "stop", pa.array(np.maximum.reduceat(stop, firsts)))
 
 
-def _runs(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _runs(batch: pa.RecordBatch, window: int, long: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The runs that cover all windows of a batch of texts, and their full 64-bit anchors."""
     content, bounds = flat_bytes(batch["text"])
     stops = np.maximum(bounds[1:] - window + 1, bounds[:-1])
@@ -132,7 +157,7 @@ def _runs(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     found = [np.empty(0, np.uint64)]
     for at in range(0, len(content), _HASHED_AT_ONCE):
         cuts = is_cut[:-1][at : at + _HASHED_AT_ONCE]
-        anchors = _anchors(padded[at : at + len(cuts) + window - 1], window)
+        anchors = _anchors(padded[at : at + len(cuts) + window - 1], window, long)
         cuts[1:] |= anchors[1:] != anchors[:-1]
         found.append(anchors[cuts])
     cuts = is_cut.nonzero()[0]
@@ -145,9 +170,12 @@ def _runs(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     return anchors, runs
 
 
-def _anchors(text: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of every window. Strings of two thirds of a window rarely repeat by chance."""
-    words, parts = eight_bytes(text).copy(), max(1, window // 12)
+def _anchors(text: np.ndarray, window: int, long: bool) -> np.ndarray:
+    """The anchor of every window. Strings of two thirds of a window rarely repeat by chance.
+
+    A `long` anchor takes four fifths of a window.
+    """
+    words, parts = eight_bytes(text).copy(), max(1, window // (10 if long else 12))
     hashes = np.zeros(len(text) - 8 * parts + 1, np.uint64)
     for part in range(parts):
         hashes += words[8 * part : 8 * part + len(hashes)]

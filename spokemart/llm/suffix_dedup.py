@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokemart.functions.columns import computed_once
-from spokemart.llm.anchors import shared_stretches
+from spokemart.llm.anchors import anchored_runs, shared_stretches
 from spokemart.llm.corpus import (
     LONG_MAX,
     attach,
@@ -72,8 +72,8 @@ def repeated_spans(
     texts = texts.where(F.col("doc_id").isNotNull())
     stretches = shared_stretches(texts.drop("key"), min_bytes, 4 * shard_bytes)
     found = store(_search(_pieces(texts, stretches, min_bytes, shard_bytes), min_bytes))
-    undecided = found.where(F.col("piece").isNotNull())
-    found_later = _search(_single_windows(undecided, min_bytes, shard_bytes), min_bytes)
+    undecided = found.where(F.col("piece").isNotNull()).drop("end")
+    found_later = _search(_shorter_pieces(undecided, min_bytes, shard_bytes), min_bytes)
     return _merged(found.where(F.col("piece").isNull()).union(found_later))
 
 
@@ -101,19 +101,28 @@ def _pieces(texts: DataFrame, stretches: DataFrame, window: int, shard_bytes: in
     return pieces.where(F.length("piece") >= window)
 
 
-def _single_windows(undecided: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """Deal out by their own bytes the windows that came first in a part of a split home."""
-    count = F.length("piece") - window + 1
-    shards = (undecided.agg(F.sum(count)).first()[0] or 0) * window // shard_bytes + 1
+def _shorter_pieces(undecided: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Deal out in runs, by their anchor, the windows that came first in a part of a split home.
+
+    Only where one anchor would still crowd a shard do its windows go singly, by their own bytes.
+    Equal windows have equal anchors, so they meet either way.
+    """
+    runs = store(anchored_runs(undecided, window))
+    sizes = runs.groupBy("anchor").agg(F.sum(F.length("piece")).alias("crowd"))
+    routed = runs.join(store(sizes.where(F.col("crowd") > shard_bytes / 4)), "anchor", "left")
+    is_crowded, count = F.isnotnull("crowd"), F.length("piece") - window + 1
+    size = F.when(is_crowded, count * window).otherwise(F.length("piece"))
+    shards = (routed.agg(F.sum(size)).first()[0] or 0) // shard_bytes + 1
+
     piece = F.substring("piece", F.col("skip") + 1, window)
-    return undecided.withColumn("skip", F.explode(F.sequence(F.lit(0), count - 1))).withColumns(
-        {
-            "start": F.col("start") + F.col("skip"),
-            "piece": piece,
-            "shard": F.pmod(F.xxhash64(piece), F.lit(shards)),
-            "split": F.lit(False),
-        }
+    skips = F.explode(F.sequence(F.lit(0), count - 1))
+    singles = routed.where(is_crowded).withColumn("skip", skips)
+    singles = singles.withColumns(
+        {"start": F.col("start") + F.col("skip"), "piece": piece, "anchor": F.xxhash64(piece)}
     )
+    pieces = routed.where(~is_crowded).unionByName(singles.drop("skip"))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
+    return pieces.withColumns({"shard": shard, "split": F.lit(False)})
 
 
 def _search(pieces: DataFrame, window: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spokemart.llm import suffix_dedup
 from spokemart.llm.induced_sort import permuted_lcp, suffix_array
 from spokemart.llm.suffix_dedup import SHARD_BYTES, remove_repeats
 from tests.llm.support import assert_clashes_survive, odd_documents, prose, table, with_clashes
@@ -81,6 +82,39 @@ def test_removal_is_exact_however_the_corpus_is_sharded(spark, window, shard_byt
     assert outcome(result) == Counter(brute_force(rows, window))
 
 
+@pytest.fixture
+def searched(monkeypatch):
+    """The pieces that each search was given."""
+    search, seen = suffix_dedup._search, []
+    monkeypatch.setattr(
+        suffix_dedup, "_search", lambda pieces, size: seen.append(pieces) or search(pieces, size)
+    )
+    return seen
+
+
+def test_near_copies_meet_again_in_runs_rather_than_window_by_window(spark, searched):
+    chance, page = random.Random(1), prose(2, 150)
+    places = [chance.randrange(len(page)) for _ in range(600)]
+    rows = [(n, f"{page[:at]}{n % 40}{page[at:]}") for n, at in enumerate(places)]
+    result = remove_repeats(table(spark, "documents", rows), 50, 100_000)
+    assert outcome(result) == Counter(brute_force(rows, 50))
+    windows = [len(row.piece) - 49 for row in searched[-1].collect()]
+    assert 0 < len(windows) < sum(windows) / 3
+
+
+def test_windows_that_differ_only_beside_a_common_passage_crowd_no_shard(spark, searched):
+    chance = random.Random(2)
+    sides = [chance.randbytes(8).hex() for _ in range(300)] * 2
+    common = "forty bytes that every document has here"
+    rows = [(n, f"{side[:8]}{common}{side[8:]}") for n, side in enumerate(sides)]
+    result = remove_repeats(table(spark, "documents", rows), 50, 2_000)
+    assert outcome(result) == Counter(brute_force(rows, 50))
+    shards = Counter()
+    for row in searched[-1].collect():
+        shards[row.shard] += len(row.piece)
+    assert max(shards.values()) < 2 * 2_000
+
+
 def test_only_fifty_bytes_from_one_earlier_document_count(spark):
     text = "".join(map(chr, range(40, 120)))
     rows = [
