@@ -119,3 +119,34 @@ def _whole_series(batches: Batches) -> Iterator[pa.Table]:
         held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def covered_areas(radius: float, height: float, strips: int, batches: Batches) -> Batches:
+    """Replace each tile's `centres` by the `area` of the unit sphere that their discs cover in it.
+
+    A tile is one degree of longitude in so many `strips`, from number `top` southwards. A centre
+    lies `from_pole` radians south of the north pole and `from_edge` degrees east of the tile's
+    western edge.
+    """
+    # In whole steps, the tiles lie end to end on one line, and no sum depends on the rows' order.
+    steps = 2**36
+    for batch in batches:
+        from_pole, from_edge = (field.to_numpy() for field in batch["centres"].flatten().flatten())
+        tiles = np.repeat(np.arange(batch.num_rows), batch["centres"].value_lengths().to_numpy())
+        from_axis, areas = np.sin(from_pole), np.zeros(batch.num_rows)
+        for strip in range(strips):
+            middle = (batch["top"].to_numpy() + strip + 0.5) * height
+            width = np.where(middle < np.pi, np.sin(middle), 0)
+            # The haversine formula, solved for the difference in longitude.
+            room = np.sin(radius / 2) ** 2 - np.sin((middle[tiles] - from_pole) / 2) ** 2
+            near = (room > 0).nonzero()[0]
+            room, tile = room[near], tiles[near]
+            haversine = room / np.maximum(width[tile] * from_axis[near], room)
+            half = np.degrees(2 * np.arcsin(np.sqrt(haversine)))
+            stretches = np.clip([from_edge[near] - half, from_edge[near] + half], 0, 1)
+            # Sorting starts and ends apart keeps the union, and leaves no stretch inside another.
+            starts, ends = np.sort(np.rint(stretches * steps).astype(np.int64) + tile * steps)
+            starts[1:] = np.maximum(starts[1:], ends[:-1])
+            areas += width * np.bincount(tile, ends - starts, batch.num_rows)
+        area = pa.array(np.radians(areas / steps) * height)
+        yield batch.drop_columns("centres").append_column("area", area)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokemart.functions.geo import EARTH_RADIUS_M, POSITION, located
 from spokemart.functions.numbers import not_depot
+from spokemart.operators.array_tasks import covered_areas
 
 # With this many strips across a station's disc, the estimate is off by 1% at the very most.
 _STRIPS = 100
@@ -19,42 +21,37 @@ def walkable_area(stations: DataFrame, walk_m: float = 500) -> DataFrame:
 
     The Earth is cut into narrow strips along the parallels. On a strip's middle line each station
     covers one stretch of longitude, and the union of those stretches is measured exactly.
+
+    Only positions are shuffled, to the tiles that their discs reach; the stretches never leave a
+    task. A tile is as high as a disc and one degree wide, which also wraps discs at the date line.
     """
     public = stations.where(located() & not_depot("bikes")).select("network_id", *POSITION)
     reach = walk_m / EARTH_RADIUS_M
     strips = math.ceil(math.pi / (2 * reach / _STRIPS))
     height = math.pi / strips
 
-    from_pole, middle = F.radians(90 - F.col("latitude")), (F.col("strip") + 0.5) * height
+    from_pole = F.radians(90 - F.col("latitude"))
     first = F.greatest(F.floor((from_pole - reach) / height), F.lit(0))
     last = F.least(F.floor((from_pole + reach) / height), F.lit(strips - 1))
-    # The haversine formula, solved for the difference in longitude.
-    room = math.sin(reach / 2) ** 2 - F.sin((middle - from_pole) / 2) ** 2
-    haversine = F.least(F.try_divide(room, F.sin(middle) * F.sin(from_pole)), F.lit(1.0))
-    west, east = F.col("longitude") - F.col("half"), F.col("longitude") + F.col("half")
-    # Stretches are cut at whole degrees. That wraps them at the date line and keeps windows small.
-    degree = F.col("degree")
-    stretches = (
+    has_no_pole = F.radians(90 - F.abs("latitude")) > reach
+    sine = F.least(math.sin(reach) / F.sin(from_pole), F.lit(1.0))
+    half = F.when(has_no_pole, F.degrees(F.asin(sine))).otherwise(180.0)
+    west, east = F.col("longitude") - half, F.col("longitude") + half
+    from_edge = F.col("longitude") - F.col("degree")
+    centre = F.struct(from_pole.alias("from_pole"), from_edge.alias("from_edge"))
+    tiles = (
         public.distinct()
-        .withColumn("strip", F.explode(F.sequence(first, last)))
-        .where(room > 0)
-        .withColumn("half", F.degrees(2 * F.asin(F.sqrt(haversine))))
+        .withColumn("top", F.explode(F.sequence(first - first % _STRIPS, last, F.lit(_STRIPS))))
         .withColumn("degree", F.explode(F.sequence(F.floor(west), F.floor(east))))
-        .select(
-            "network_id",
-            "strip",
-            F.pmod(degree, 360).alias("meridian"),
-            F.greatest(west - degree, F.lit(0.0)).alias("start"),
-            F.least(east - degree, F.lit(1.0)).alias("end"),
-        )
+        .groupBy("network_id", "top", F.pmod("degree", 360).alias("meridian"))
+        .agg(F.collect_list(centre).alias("centres"))
     )
 
-    eastwards = Window.partitionBy("network_id", "strip", "meridian").orderBy("start", "end")
-    covered = F.max("end").over(eastwards.rowsBetween(Window.unboundedPreceding, -1))
-    added = F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0.0))
-    square_km = F.radians(added) * F.sin(middle) * height * (EARTH_RADIUS_M / 1000) ** 2
+    measure = partial(covered_areas, reach, height, _STRIPS)
+    square_km = F.col("area") * (EARTH_RADIUS_M / 1000) ** 2
+    pieces = tiles.mapInArrow(measure, f"{tiles.drop('centres').schema.toDDL()}, area double")
     # Decimals add up to the same sum in any order.
-    pieces = stretches.withColumn("area", square_km.cast("decimal(24, 15)"))
+    pieces = pieces.withColumn("area", square_km.cast("decimal(24, 15)"))
     areas = pieces.groupBy("network_id").agg(F.sum("area").cast("double").alias("area_km2"))
     return (
         public.groupBy("network_id").agg(F.count("*").alias("stations")).join(areas, "network_id")

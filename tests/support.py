@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
@@ -120,6 +121,14 @@ def final_plan(result: DataFrame) -> str:
     return physical_plan(result).split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """The rows that went through the query's shuffles, each shuffle's to three digits."""
+    result.collect()
+    plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    counts = re.findall(r"ShuffleQueryStage \((\d+)\), Statistics\(.*?rowCount=([\d.E+]+)", plan)
+    return round(sum(map(float, dict(counts).values())))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

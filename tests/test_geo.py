@@ -22,7 +22,14 @@ from spokemart.plans.geo import (
 )
 from spokemart.schemas import STATION_KEY
 from spokemart.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    shuffled_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -177,6 +184,19 @@ def test_walkable_areas_of_known_shapes(spark):
     assert rows_of(coverage.walkable_area(frame(spark, "stations", rows))) == sorted(expected)
 
 
+def test_walkable_area_shuffles_a_few_rows_per_station_in_any_order(spark, configure):
+    chance = random.Random(0)
+    rows = [
+        ("town", str(n), None, chance.uniform(48, 48.2), chance.uniform(10.9, 11.1))
+        for n in range(1_000)
+    ]
+    areas = coverage.walkable_area(frame(spark, "stations", rows))
+    assert len(rows) <= shuffled_rows(areas) < 5 * len(rows)
+    expected = rows_of(areas)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert rows_of(coverage.walkable_area(frame(spark, "stations", rows[::-1]))) == expected
+
+
 def _zones_by_hand(stations):
     networks = defaultdict(list)
     for network, station, latitude, longitude in sorted(stations, key=lambda row: row[:2]):
