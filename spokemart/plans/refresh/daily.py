@@ -158,6 +158,8 @@ class DailyRun:
             raise
 
     def _build(self) -> dict:
+        # The build, the checks and the log all read the stations whole.
+        self._warehouse.stations.compact_if_heavy()
         write_mart(*self._base_tables(), self._warehouse.mart_files)
         return {}
 

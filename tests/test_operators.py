@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokemart.operators.graphs import label_components, shortest_distances
-from spokemart.operators.joins import differences, join_children, lookup
+from spokemart.operators.joins import differences, join_children, lookup, unmatched
 from spokemart.operators.ranking import number_rows, upsert
 from spokemart.operators.series import sliced, trailing_median
 from tests.support import assert_same_rows, frame, rows_of
@@ -24,6 +24,15 @@ def test_lookup_matches_null_keys(spark):
     assert_same_rows(rows_of(lookup(rows, entries, ["key"], "left")), expected)
 
 
+@pytest.mark.parametrize("words", [1, 64, 1 << 19])
+def test_unmatched_is_exact_however_full_its_summary_is(spark, monkeypatch, words):
+    monkeypatch.setattr("spokemart.operators.joins._SUMMARY_WORDS", words)
+    rows = frame(spark, {"key": "bigint"}, zip([None, *range(3_000)] * 2))
+    entries = frame(spark, {"key": "bigint"}, zip([None, *range(0, 4_000, 3)]))
+    expected = [(key,) for key in range(3_000) if key % 3] * 2
+    assert sorted(rows_of(unmatched(rows, entries, ["key"]))) == sorted(expected)
+
+
 def test_join_children_is_a_left_join(spark):
     parents = frame(spark, {"key": "string", "label": "string"}, [("a", "A"), ("b", "B")])
     children = frame(spark, PAIRS, [("a", 1), ("a", 1), ("a", None), ("orphan", 3)])

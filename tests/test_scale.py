@@ -13,9 +13,10 @@ from spokemart.plans.dashboard.totals import totals_of_mart
 from spokemart.plans.ingest import files, records
 from spokemart.plans.mart.build import mart_rows
 from spokemart.plans.usage.readings import readings
+from spokemart.plans.warehouse import Warehouse
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.scratch import materialize
-from tests.support import final_plan, frame
+from tests.support import final_plan, frame, rows_of, shuffled_rows
 
 ROWS = 60_000
 
@@ -68,6 +69,21 @@ def test_a_hot_key_is_split_even_beside_an_aggregation_by_that_key(large_cluster
     assert largest_task(lookup(stations, sizes, ["network_id"])) < ROWS / 10
 
 
+def test_stations_that_no_load_touched_are_read_without_a_shuffle(
+    spark, tmp_path, large_cluster, lopsided
+):
+    _, stations = lopsided
+    table = Warehouse(spark, str(tmp_path)).stations
+    table.create_if_absent(stations)
+    once, twice = (F.col("station_id").startswith(digits) for digits in ("00", "000"))
+    opened = frame(spark, "stations", [("new", "1"), ("new", None)])
+    table.upsert(stations.where(once).union(opened).withColumn("bikes", F.lit(1)))
+    table.upsert(stations.where(twice).withColumn("bikes", F.lit(2)).union(opened))
+    expected = stations.withColumn("bikes", F.when(twice, 2).when(once, 1)).union(opened)
+    assert rows_of(table.read()) == rows_of(expected)
+    assert 0 < shuffled_rows(table.read()) < ROWS / 20
+
+
 def test_copies_are_dropped_before_they_are_shuffled(spark, tiny_dir):
     kept = final_plan(records.kept_stations(read_table(spark, tiny_dir, "station_records")))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", kept)
