@@ -1,6 +1,7 @@
 """The daily run under stops, crashes and bad days. The broken files are made up for the tests."""
 
 import json
+import random
 import time
 from datetime import date, timedelta
 from pathlib import Path
@@ -15,7 +16,7 @@ from spokemart.plans.warehouse import Warehouse
 from spokemart.sources.snapshots import Snapshot
 from spokemart.storage.commits import CommitLog
 from spokemart.storage.lease import AlreadyRunning, Lease
-from tests.support import rows_of, write_files
+from tests.support import physical_plan, rows_of, write_files
 
 QUICK = RunSettings(retry_delay=timedelta(0))
 
@@ -94,6 +95,29 @@ def test_a_kill_right_after_the_swap_repeats_no_work_and_swaps_nothing_back(
     assert read_run_log(warehouse).count() == 2
 
 
+def test_a_heavy_load_is_merged_once_for_all_sittings_and_a_light_one_only_appended(
+    spark, warehouse, deliver
+):
+    def run_in_sittings(snapshot):
+        for stop_after in ("load", "publish", None):
+            entry = DailyRun(Warehouse(spark, warehouse.path), snapshot, QUICK).run(stop_after)
+        return entry["status"], entry["base_stations"], entry["live_rows"]
+
+    DailyRun(warehouse, deliver(1), QUICK).run("load")
+    heavy, chance = deliver(2), random.Random(0)
+    feed = {"stations": [{"id": n, "name": chance.randbytes(200).hex()} for n in range(2_000)]}
+    write_files(Path(heavy.path), {"stations_output/stations_b.json": feed})
+    before = warehouse.stations.version()
+    assert run_in_sittings(heavy) == ("published", 2_001, 2_001)
+    assert "Join" not in physical_plan(warehouse.stations.read())
+    assert (warehouse.stations.version(), live_bikes(warehouse)) == (before + 2, [2])
+
+    merged = set(warehouse.stations.read().inputFiles())
+    assert run_in_sittings(deliver(3)) == ("published", 2_001, 2_001)
+    assert merged < set(warehouse.stations.read().inputFiles())
+    assert live_bikes(warehouse) == [3]
+
+
 def test_a_task_is_tried_three_times_and_can_be_resumed_later(warehouse, deliver, monkeypatch):
     stage, attempts = PublishedMart.stage, []
 
