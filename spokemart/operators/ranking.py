@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokemart.functions.columns import ColumnOrName
-from spokemart.operators.joins import lookup
+from spokemart.operators.joins import lookup, sift
 from spokemart.storage.scratch import materialize
 
 Columns = Sequence[ColumnOrName]
@@ -29,6 +29,17 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
+def drop_repeats(rows: DataFrame, keys: Sequence[str], order: Columns) -> DataFrame:
+    """`first_per_key` for stored rows of which few repeat a key. It scans `rows` three times.
+
+    Only the keys' hashes and the rows that may share a key are shuffled.
+    """
+    digest = F.xxhash64(*keys)
+    repeated = rows.groupBy(digest.alias("_digest")).count().where("count > 1").select("_digest")
+    single, doubtful = sift(rows, digest, repeated)
+    return single.union(first_per_key(doubtful, keys, order))
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Columns = ()
 ) -> DataFrame:

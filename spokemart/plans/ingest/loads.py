@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spokemart.operators.ranking import first_per_key, upsert
+from spokemart.operators.ranking import drop_repeats, upsert
 from spokemart.plans.ingest.files import DAMAGED, FILE_ORDER, unwrap_networks, unwrap_stations
 from spokemart.plans.warehouse import Warehouse
 from spokemart.schemas import STATION_KEY
@@ -23,7 +23,7 @@ from spokemart.sources.snapshots import Snapshot, read_directory_files, read_sta
 from spokemart.storage.folders import Folder
 from spokemart.storage.keyed import KeyedTable
 from spokemart.storage.scratch import materialize
-from spokemart.storage.tables import Table
+from spokemart.storage.tables import CODEC, Table
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ class Load:
             raise BadSnapshot(self.defect)
         delivered = self.report.accepted()
         if isinstance(self.table, KeyedTable):
-            self.table.upsert(first_per_key(delivered, self.keys, FILE_ORDER))
+            self.table.upsert(drop_repeats(delivered, self.keys, FILE_ORDER))
         else:
             self.table.update(lambda rows: upsert(rows, delivered, self.keys, FILE_ORDER))
         return self.report
@@ -122,7 +122,7 @@ def _land(records: DataFrame, warehouse: Warehouse, label: str, fates: Sequence[
     folder = Folder(warehouse.spark, warehouse.landing_dir).new_subfolder(label)
     observed = Observation()
     by_fate = [F.count_if(F.col("fate") == fate).alias(fate) for fate in fates]
-    landed = materialize(records.observe(observed, *by_fate), folder)
+    landed = materialize(records.observe(observed, *by_fate), folder, CODEC)
     report = LoadReport(observed.get, landed, folder.path)
     log.info("%s: %s, listed in %s", label, report.counts, report.path)
     return report

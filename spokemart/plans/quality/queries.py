@@ -30,8 +30,8 @@ def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     networks, stations = read_tables(spark, data_dir, "networks", "stations")
-    files = write_mart(networks, stations, warehouse.mart_files)
-    candidate = warehouse.mart.candidate(warehouse.mart.stage(files))
+    files = write_mart(networks, stations, warehouse.mart_files, in_ranges=True)
+    candidate = warehouse.mart.candidate(warehouse.stage_mart())
     checks = materialize(gate.reconcile(networks, stations, files, candidate))
     try:
         gate.enforce(checks)

@@ -160,11 +160,11 @@ class DailyRun:
     def _build(self) -> dict:
         # The build, the checks and the log all read the stations whole.
         self._warehouse.stations.compact_if_heavy()
-        write_mart(*self._base_tables(), self._warehouse.mart_files)
+        write_mart(*self._base_tables(), self._warehouse.mart_files, in_ranges=True)
         return {}
 
     def _stage(self) -> dict:
-        return {"version": self._warehouse.mart.stage(self._warehouse.mart_files.read())}
+        return {"version": self._warehouse.stage_mart()}
 
     def _check(self, version: int) -> dict:
         candidate = self._warehouse.mart.candidate(version)

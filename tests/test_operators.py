@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from spokemart.operators.graphs import label_components, shortest_distances
 from spokemart.operators.joins import differences, join_children, lookup, unmatched
-from spokemart.operators.ranking import number_rows, upsert
+from spokemart.operators.ranges import join_children_in_ranges
+from spokemart.operators.ranking import drop_repeats, number_rows, upsert
 from spokemart.operators.series import sliced, trailing_median
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -33,6 +34,29 @@ def test_unmatched_is_exact_however_full_its_summary_is(spark, monkeypatch, word
     assert sorted(rows_of(unmatched(rows, entries, ["key"]))) == sorted(expected)
 
 
+@pytest.mark.parametrize("words", [1, 1 << 19])
+def test_drop_repeats_is_exact_however_full_its_summary_is(spark, monkeypatch, words):
+    monkeypatch.setattr("spokemart.operators.joins._SUMMARY_WORDS", words)
+    keys = [None, *map(str, range(600))]
+    firsts = [(key, 1) for key in keys]
+    rows = frame(spark, PAIRS, [(key, 2) for key in keys[::3]] + firsts + firsts[::5])
+    assert_same_rows(rows_of(drop_repeats(rows, ["key"], ["value"])), firsts)
+
+
+@pytest.mark.parametrize("range_rows", [9, 40, 250_000])
+def test_a_join_in_ranges_has_the_same_rows_wherever_ranges_end(spark, monkeypatch, range_rows):
+    monkeypatch.setattr("spokemart.operators.ranges._MOST_ROWS", range_rows)
+    keys = [None, "", "big", "big", 'q"\\', "\uffee", "\U0001f6b2", "bare", "bare", *"cdefg"]
+    parents = frame(spark, PAIRS, zip(keys, range(len(keys))))
+    sizes = {None: 15, "": 2, "big": 60, 'q"\\': 12, "\uffee": 12, "\U0001f6b2": 12, "x": 20}
+    pairs = [(key, name) for key, size in sizes.items() for name in [None, *map(str, range(size))]]
+    children = frame(spark, {"key": "string", "name": "string"}, pairs + pairs[::7])
+    columns = ("key", "name", "value")
+    joined = join_children_in_ranges(parents, children, "key", "name").select(*columns)
+    assert rows_of(joined) == rows_of(join_children(parents, children, ["key"]), *columns)
+    assert joined.sortWithinPartitions(*columns).collect() == joined.orderBy(*columns).collect()
+
+
 def test_join_children_is_a_left_join(spark):
     parents = frame(spark, {"key": "string", "label": "string"}, [("a", "A"), ("b", "B")])
     children = frame(spark, PAIRS, [("a", 1), ("a", 1), ("a", None), ("orphan", 3)])

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large and lopsided data, checked on the plans that Spark executes."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,22 @@ from spokemart.plans.dashboard import queries as dashboard
 from spokemart.plans.dashboard.totals import totals_of_mart
 from spokemart.plans.ingest import files, records
 from spokemart.plans.mart.build import mart_rows
+from spokemart.plans.refresh.daily import DailyRun, RunSettings
 from spokemart.plans.usage.readings import readings
 from spokemart.plans.warehouse import Warehouse
+from spokemart.sources.snapshots import Snapshot
 from spokemart.sources.tables import read_table, read_tables
 from spokemart.storage.scratch import materialize
-from tests.support import final_plan, frame, rows_of, shuffled_rows
+from tests.support import (
+    final_plan,
+    frame,
+    parquet_files,
+    rows_in,
+    rows_of,
+    rows_shuffled_by,
+    shuffled_rows,
+    write_files,
+)
 
 ROWS = 60_000
 
@@ -84,6 +96,45 @@ def test_stations_that_no_load_touched_are_read_without_a_shuffle(
     assert 0 < shuffled_rows(table.read()) < ROWS / 20
 
 
+def daily_run(warehouse, folder, stations) -> DailyRun:
+    delivery = {
+        "networks.json": {"networks": [{"id": "0"}]},
+        "stations_output/stations_0.json": {"stations": stations},
+    }
+    snapshot = Snapshot(date(2026, 3, 1), write_files(folder, delivery))
+    return DailyRun(warehouse, snapshot, RunSettings(retries=0))
+
+
+def test_a_resumed_day_shuffles_each_station_once_into_an_ordered_mart(
+    spark, tmp_path, large_cluster, lopsided, monkeypatch
+):
+    monkeypatch.setattr("spokemart.operators.ranges._MOST_ROWS", ROWS // 20)
+    folder = tmp_path / "ware house"
+    warehouse = Warehouse(spark, str(folder))
+    warehouse.networks.create_if_absent(lopsided[0])
+    warehouse.stations.create_if_absent(lopsided[1])
+    daily_run(warehouse, tmp_path / "day", [{"id": 1}]).run("load")
+    resumed = daily_run(Warehouse(spark, str(folder)), tmp_path / "day", [{"id": 1}])
+    assert ROWS < rows_shuffled_by(spark, resumed.run) < 2 * ROWS
+
+    staged = [rows_in([file]) for file in sorted(parquet_files(folder / "mart"))]
+    keys = [(row["network_id"], row["station_id"] or "") for rows in staged for row in rows]
+    assert keys == sorted(set(keys)) and len(keys) == warehouse.mart.live().count() == ROWS + 501
+    assert max(map(len, staged)) < ROWS / 10
+
+
+def test_a_load_shuffles_a_record_again_only_if_its_station_may_repeat(
+    spark, tmp_path, large_cluster, monkeypatch
+):
+    warehouse, upserts = Warehouse(spark, str(tmp_path / "warehouse")), []
+    monkeypatch.setattr(warehouse.stations, "upsert", upserts.append)
+    stations = [{"id": number % 5_000, "bikes": number} for number in range(5_050)]
+    daily_run(warehouse, tmp_path / "day", stations).run("load")
+    (kept,) = upserts
+    assert sorted(row.bikes for row in kept.collect()) == list(range(5_000))
+    assert re.search(r"WindowGroupLimit .* Partial[^\0]*Join .*LeftSemi", final_plan(kept))
+
+
 def test_copies_are_dropped_before_they_are_shuffled(spark, tiny_dir):
     kept = final_plan(records.kept_stations(read_table(spark, tiny_dir, "station_records")))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", kept)
