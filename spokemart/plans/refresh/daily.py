@@ -160,7 +160,9 @@ class DailyRun:
     def _build(self) -> dict:
         # The build, the checks and the log all read the stations whole.
         self._warehouse.stations.compact_if_heavy()
-        write_mart(*self._base_tables(), self._warehouse.mart_files, in_ranges=True)
+        files = self._warehouse.mart_files
+        rows = self._warehouse.networks.stored_rows() + self._warehouse.stations.stored_rows()
+        write_mart(*self._base_tables(), files, in_ranges=True, input_rows=rows)
         return {}
 
     def _stage(self) -> dict:

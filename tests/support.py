@@ -132,6 +132,16 @@ def shuffled_rows(result: DataFrame) -> int:
 
 def rows_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
     """The rows that all the jobs of `work` wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that all the jobs of `work` read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's metrics for each stage of the jobs of `work`."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -142,7 +152,7 @@ def rows_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in sorted(stages)]
 
 
 def _plain(value):

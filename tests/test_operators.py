@@ -57,6 +57,20 @@ def test_a_join_in_ranges_has_the_same_rows_wherever_ranges_end(spark, monkeypat
     assert joined.sortWithinPartitions(*columns).collect() == joined.orderBy(*columns).collect()
 
 
+@pytest.mark.parametrize("input_rows", [0, 90, 900])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_join_in_ranges_has_the_same_rows_whatever_size_it_is_told(
+    spark, monkeypatch, input_rows, copies
+):
+    monkeypatch.setattr("spokemart.operators.ranges._MOST_ROWS", 30)
+    parents = frame(spark, PAIRS, [(None, 1), ("", 2), ("big", 3), ("bare", 4)] * copies)
+    pairs = [(key, name) for key in (None, "", "big", "orphan") for name in (None, *"abcdefghi")]
+    children = frame(spark, {"key": "string", "name": "string"}, pairs * copies)
+    columns = ("key", "name", "value")
+    joined = join_children_in_ranges(parents, children, "key", "name", input_rows)
+    assert rows_of(joined, *columns) == rows_of(join_children(parents, children, ["key"]), *columns)
+
+
 def test_join_children_is_a_left_join(spark):
     parents = frame(spark, {"key": "string", "label": "string"}, [("a", "A"), ("b", "B")])
     children = frame(spark, PAIRS, [("a", 1), ("a", 1), ("a", None), ("orphan", 3)])

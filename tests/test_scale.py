@@ -25,6 +25,7 @@ from tests.support import (
     parquet_files,
     rows_in,
     rows_of,
+    rows_read_by,
     rows_shuffled_by,
     shuffled_rows,
     write_files,
@@ -123,6 +124,18 @@ def test_a_resumed_day_shuffles_each_station_once_into_an_ordered_mart(
     assert max(map(len, staged)) < ROWS / 10
 
 
+def test_a_day_builds_and_publishes_without_passes_that_only_count(spark, tmp_path, lopsided):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.networks.create_if_absent(lopsided[0])
+    warehouse.stations.create_if_absent(lopsided[1])
+    day = daily_run(warehouse, tmp_path / "day", [{"id": 1}])
+    day.run("load")
+    warehouse.stations.compact()
+    # One pass each cuts the ranges, builds and stages, and the checks take three.
+    assert 6 * ROWS < rows_read_by(spark, lambda: day.run("publish")) < 7 * ROWS
+    assert warehouse.mart.live_rows() == warehouse.mart.live().count() == ROWS + 501
+
+
 def test_a_load_shuffles_a_record_again_only_if_its_station_may_repeat(
     spark, tmp_path, large_cluster, monkeypatch
 ):

@@ -8,6 +8,7 @@ from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from spokemart.storage import tables
@@ -18,7 +19,7 @@ from spokemart.storage.lease import AlreadyRunning, Lease
 from spokemart.storage.reports import write_report
 from spokemart.storage.scratch import materialize, shared_folder
 from spokemart.storage.tables import Table
-from tests.support import frame, parquet_files, rows_in, rows_of
+from tests.support import frame, parquet_files, rows_in, rows_of, rows_read_by
 
 COLUMNS = {"day": "int", "value": "string"}
 
@@ -144,6 +145,42 @@ def test_a_keyed_table_writes_only_changes_until_it_is_compacted(spark, tmp_path
     assert rows_of(earlier, "value") == [("old",)] * 6
 
 
+def test_each_version_knows_its_stored_rows_without_reading_them(spark, tmp_path, rows):
+    table, counts = KeyedTable(spark, str(tmp_path), COLUMNS, keys=["day"]), []
+    table.create_if_absent()
+    table.replace(rows((1, "twice"), (1, "twice"), (2, "old"), (None, None)))
+    table.upsert(rows((2, "new"), (None, "new"), (3, None)))
+    table.upsert(rows())
+    table.compact()
+    table.replace(tables.no_rows(spark, COLUMNS))
+    assert rows_read_by(spark, lambda: counts.extend(map(table.stored_rows, range(7)))) == 0
+    assert counts == [0, 0, 4, 7, 7, 5, 0]
+
+
+def test_folders_without_a_recorded_count_are_read(spark, tmp_path, open_table, rows):
+    open_table().replace(rows((1, "a"), (2, "b")))
+    assert open_table().stored_rows() == 2
+
+    rows((1, "a"), (2, "b")).write.parquet(f"{tmp_path}/older/data-0")
+    commit = {"folders": {"": "data-0/"}, "part_by": None}
+    CommitLog(spark, f"{tmp_path}/older/_commits").append(commit, after=0)
+    older = KeyedTable(spark, f"{tmp_path}/older", COLUMNS, keys=["day"])
+    older.upsert(rows((3, "c")))
+    assert older.stored_rows() == 3
+
+
+def test_the_rows_of_a_retried_task_are_counted_once(spark, tmp_path):
+    def fail_at_the_end_once(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise OSError("executor is away")
+
+    days = spark.range(100, numPartitions=2).selectExpr("int(id) AS day", "'' AS value")
+    table = Table(spark, str(tmp_path), COLUMNS)
+    table.replace(days.mapInArrow(fail_at_the_end_once, days.schema))
+    assert table.stored_rows() == table.read().count() == 100
+
+
 def test_pruning_removes_only_what_the_same_object_wrote(open_table, rows):
     open_table().replace(rows((1, "from an earlier run")))
     table = open_table()
