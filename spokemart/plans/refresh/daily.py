@@ -158,7 +158,7 @@ class DailyRun:
             raise
 
     def _build(self) -> dict:
-        # The build, the checks and the log all read the stations whole.
+        # The build, the checks and the log would each have to resolve the changes.
         self._warehouse.stations.compact_if_heavy()
         files = self._warehouse.mart_files
         rows = self._warehouse.networks.stored_rows() + self._warehouse.stations.stored_rows()
@@ -182,7 +182,10 @@ class DailyRun:
         return {"rows": self._warehouse.mart.publish(version, str(self._snapshot.day))}
 
     def _log(self, status: str, failed_checks: list[str]) -> dict:
-        counts = [table.count for table in (*self._base_tables(), self._warehouse.mart.live())]
+        mart = self._warehouse.mart
+        # A mart is read back once, after its swap. On later days its recorded size stands.
+        count_live = mart.live().count if status == "published" else mart.live_rows
+        counts = self._warehouse.networks.stored_rows, self._warehouse.stations.count, count_live
         networks, stations, live = side_by_side(self._warehouse.spark, *counts)
         entry = {
             "snapshot_date": str(self._snapshot.day),

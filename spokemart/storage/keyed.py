@@ -61,6 +61,13 @@ class KeyedTable(Table):
             rows = unmatched(reader.parquet(*earlier), changed, self.keys, outdated).union(rows)
         return rows.where(is_present).select(*self.schema)
 
+    def count(self) -> int:
+        """The number of rows that `read` gives. Without folders of changes, the commit has it."""
+        version = self.version()
+        if all(name == part_of(name) for name in self.folders(version)):
+            return self.stored_rows(version)
+        return self.read(version=version).count()
+
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys in place of those stored under these keys, reading none."""
         parts = self.parts_of(rows) if self._part_by else {""}

@@ -16,7 +16,7 @@ from spokemart.plans.warehouse import Warehouse
 from spokemart.sources.snapshots import Snapshot
 from spokemart.storage.commits import CommitLog
 from spokemart.storage.lease import AlreadyRunning, Lease
-from tests.support import physical_plan, rows_of, write_files
+from tests.support import frame, physical_plan, rows_of, rows_read_by, write_files
 
 QUICK = RunSettings(retry_delay=timedelta(0))
 
@@ -118,6 +118,31 @@ def test_a_heavy_load_is_merged_once_for_all_sittings_and_a_light_one_only_appen
     assert live_bikes(warehouse) == [3]
 
 
+def test_the_log_reads_only_a_newly_published_mart_and_counts_odd_rows_too(
+    spark, tmp_path, warehouse, deliver
+):
+    warehouse.networks.create_if_absent(frame(spark, "networks", [("c",), ("c",), (None,)]))
+    stored = [("c", "1"), ("c", "1"), ("orphan", "1"), ("orphan", None)]
+    warehouse.stations.create_if_absent(frame(spark, "stations", stored))
+
+    def rows_read_without_a_delivery(day):
+        nothing = Snapshot(date(2026, 3, day), str(tmp_path / "nothing"))
+        return rows_read_by(spark, DailyRun(warehouse, nothing, QUICK).run)
+
+    assert rows_read_without_a_delivery(1) == 0
+
+    warehouse.networks.replace(frame(spark, "networks", [("c",)]))
+    good_day = DailyRun(warehouse, deliver(2), QUICK)
+    good_day.run("publish")
+    warehouse.stations.compact()
+    assert rows_read_by(spark, good_day.run) == warehouse.mart.live().count()
+
+    assert rows_read_without_a_delivery(3) == 0
+    sizes = ("status", "base_networks", "base_stations", "live_rows")
+    expected = [("failed", 3, 4, 0), ("failed", 3, 5, 4), ("published", 3, 5, 4)]
+    assert rows_of(read_run_log(warehouse), *sizes) == expected
+
+
 def test_a_task_is_tried_three_times_and_can_be_resumed_later(warehouse, deliver, monkeypatch):
     stage, attempts = PublishedMart.stage, []
 
