Land untimed polls in their own files in stream_dedup_polls

Symptom: stream_dedup_polls read every landed batch four times over, twice only to find the few polls without a report time.
Evidence: Of 2,746,528 polls, 10,911 belong in the quarantine, yet both of its scans read the whole batch, because those polls lie scattered through the files.
Fix: The batch lands split into timed and untimed polls, in one pass and without a sort, so that each table reads only its own files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 616 -> 633 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.04 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3487 -> 2885 s, shuffle 26.28 -> 26.28 GB, spill 0.22 -> 0.22 GB, read 20.91 -> 13.32 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 735 -> 614 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.03 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -34,15 +34,19 @@ def output_folder(spark: SparkSession, path: str | None) -> str:
 
 
 def materialize(
-    rows: DataFrame, folder: Folder | None = None, codec: str | None = None
+    rows: DataFrame,
+    folder: Folder | None = None,
+    codec: str | None = None,
+    split_by: str | None = None,
 ) -> DataFrame:
     """Compute the rows once into a new table, by default a scratch one, and read them from there.
 
     This cuts the lineage, fixes generated ids, and gives the optimiser the rows' real size.
+    Each value of the column `split_by` gets its own files, so a filter on it reads no others.
     """
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark, "rows")).path
-    rows.write.parquet(path, compression=codec)
+    rows.write.parquet(path, partitionBy=split_by, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokemart.functions.times import DAY_S
 from spokemart.schemas import Schema
+from spokemart.storage.folders import Folder
 from spokemart.storage.keyed import KeyedTable
 from spokemart.storage.scratch import materialize, scratch_folder
 
@@ -110,10 +111,14 @@ class StreamJob(ABC):
         """Rows that are costly to compute, as a working table that lasts for the block."""
         folder = scratch_folder(self.spark, "batch")
         try:
-            yield materialize(rows, folder)
+            yield self._land(rows, folder)
         finally:
             folder.remove()
 
+    def _land(self, rows: DataFrame, folder: Folder) -> DataFrame:
+        """Write a working table. A job may lay it out to suit its own reads."""
+        return materialize(rows, folder)
+
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
         self.apply(batch)
         for table in self._tables:

@@ -13,13 +13,18 @@ from spokemart.operators.ranking import first_per_key
 from spokemart.plans.mart.build import network_countries
 from spokemart.plans.usage.readings import READING_KEY, readings
 from spokemart.schemas import POLLS, STATION_KEY, Schema
-from spokemart.session import side_by_side
+from spokemart.session import side_by_side, temporary_settings
+from spokemart.storage.folders import Folder
 from spokemart.storage.keyed import matching
+from spokemart.storage.scratch import materialize
 from spokemart.streaming.jobs import StreamJob, day_part, each_once, nearby_days
 
 # A message is late if it arrives more than this long after the time it reports.
 LATE_AFTER_S = HOUR_S
 
+# A task that writes to two folders sorts its rows first, unless it may open more than two files.
+_SPLIT_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def poll_columns(*names: str) -> Schema:
     """The named columns of a poll, with their types."""
@@ -34,8 +39,14 @@ class CleanReadings(StreamJob):
         self._readings = self._table("readings", POLLS, READING_KEY, day_part("reported_at"))
         self.quarantine = self._table("quarantine", POLLS, ["poll_id"], day_part("received_at"))
 
+    def _land(self, rows: DataFrame, folder: Folder) -> DataFrame:
+        """Keep the `untimed` polls apart, so that each table reads only its own rows."""
+        marked = rows.withColumn("untimed", F.isnull("reported_at"))
+        with temporary_settings(rows.sparkSession, _SPLIT_UNSORTED):
+            return materialize(marked, folder, split_by="untimed")
+
     def _merge(self, batch: DataFrame) -> None:
-        untimed = F.isnull("reported_at")
+        untimed = F.col("untimed")
         side_by_side(
             self.spark,
             lambda: self._readings.merge(batch.where(~untimed), readings),

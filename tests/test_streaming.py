@@ -28,6 +28,7 @@ from tests.support import (
     parquet_files,
     rows_in,
     rows_of,
+    stages_of,
     write_files,
     write_tables,
 )
@@ -126,6 +127,29 @@ def test_untimed_polls_are_quarantined_once_and_a_batch_touches_only_its_days(
     assert len(CleanReadings(spark, str(tmp_path)).unused_folders()) == 2
 
 
+def test_a_batch_is_split_without_a_sort_and_the_quarantine_reads_only_its_share(spark, tmp_path):
+    time, size = datetime(2026, 3, 2), 5_000
+    polls = [(n, "a", str(n), time if n % 100 else None, time) for n in range(size)]
+    job, batch = CleanReadings(spark, str(tmp_path)), frame(spark, "station_polls", polls)
+    landing, *merging = stages_of(spark, lambda: job.apply(batch))
+    assert (landing.outputRecords(), landing.peakExecutionMemory()) == (size, 0)
+    # Each landed poll is read once for its day and once to merge it.
+    assert sum(stage.inputRecords() for stage in merging) == 2 * size
+    assert (job.result().count(), job.quarantine.read().count()) == (4_950, 50)
+
+
+def test_a_batch_may_be_empty_repeated_or_hold_only_one_kind_of_poll(spark, tmp_path):
+    time = datetime(2026, 3, 2)
+    timed = [(2, "a", "1", time, time, 7), (1, "a", "1", time, time), (3, None, None, time, None)]
+    untimed = [(4, "a", "1", None, time), (5, None, None, None, time)]
+    job = CleanReadings(spark, str(tmp_path))
+    for polls in ([], untimed * 2, timed * 2, [], timed + untimed):
+        job.apply(frame(spark, "station_polls", polls))
+    assert job.result().columns == job.quarantine.read().columns == list(POLLS)
+    assert rows_of(job.result(), "poll_id", "free_bikes") == [(1, None), (3, None)]
+    assert rows_of(job.quarantine.read(), "poll_id") == [(4,), (5,)]
+
+
 @pytest.fixture(scope="module")
 def written_for_three_polls(spark, tmp_path_factory):
     """All rows that a stream writes for one station's three late polls, with twelve days stored."""
