@@ -41,6 +41,15 @@ def unmatched(
     return clear.union(lookup(doubtful, entries, keys, "left_anti", condition))
 
 
+def matched(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
+    """The rows that `unmatched` leaves out. Finding these takes only one scan of `rows`."""
+    digest = F.xxhash64(*keys)
+    _, doubtful = sift(rows, digest, entries.select(digest.alias("_digest")))
+    return lookup(doubtful, entries, keys, "left_semi", condition)
+
+
 def sift(rows: DataFrame, digest: Column, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose 64-bit `digest` is surely not among `digests`, and the rest. Neither moves.
 

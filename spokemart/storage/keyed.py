@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokemart.functions.columns import or_zero
-from spokemart.operators.joins import differences, lookup, unmatched
+from spokemart.operators.joins import differences, lookup, matched, unmatched
 from spokemart.schemas import Schema, ddl
 from spokemart.storage.folders import Folder
 from spokemart.storage.tables import Change, Table, part_of
@@ -41,32 +41,35 @@ class KeyedTable(Table):
 
     def read(self, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         folders = self.folders(version, parts)
-        changes = [path for name, path in folders.items() if name != part_of(name)]
+        changes = _changes_among(folders)
         if not changes:
             return self._scan(folders.values())
-        reader = self.spark.read.schema(f"{ddl(self.schema)}, _version bigint, _removed boolean")
-        changed = reader.parquet(*changes).select(*self.keys, F.col("_version").alias("_changed"))
-        is_present = ~F.equal_null("_removed", F.lit(True))
-        outdated = or_zero("_version") < F.col("_changed")
+        changed, is_present, outdated = self._changed_keys(changes), _is_present(), _is_outdated()
         if self._part_by:
             newest = changed.groupBy(*self.keys).agg(F.max("_changed").alias("_changed"))
-            rows = reader.parquet(*folders.values()).where(is_present)
+            rows = self._scan_marked(folders.values()).where(is_present)
             return lookup(rows, newest, self.keys, "left_anti", outdated).select(*self.schema)
 
         # Without parts, every read takes the whole table, so untouched rows must not be shuffled.
-        in_order = sorted(folders, key=lambda name: int(name.partition("+")[2] or 0))
-        *earlier, last = map(folders.get, in_order)
-        rows = reader.parquet(last)
+        *earlier, last = _oldest_first(folders)
+        rows = self._scan_marked([last])
         if earlier:
-            rows = unmatched(reader.parquet(*earlier), changed, self.keys, outdated).union(rows)
+            rows = unmatched(self._scan_marked(earlier), changed, self.keys, outdated).union(rows)
         return rows.where(is_present).select(*self.schema)
 
     def count(self) -> int:
-        """The number of rows that `read` gives. Without folders of changes, the commit has it."""
+        """The number of rows that `read` gives: those stored, less those that changes hide."""
         version = self.version()
-        if all(name == part_of(name) for name in self.folders(version)):
-            return self.stored_rows(version)
-        return self.read(version=version).count()
+        folders, stored = self.folders(version), self.stored_rows(version)
+        changes = _changes_among(folders)
+        if not changes:
+            return stored
+        hidden = self._scan_marked(changes).where("_removed")
+        if earlier := _oldest_first(folders)[:-1]:
+            present = self._scan_marked(earlier).where(_is_present())
+            outdated = matched(present, self._changed_keys(changes), self.keys, _is_outdated())
+            hidden = hidden.union(outdated)
+        return stored - hidden.count()
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys in place of those stored under these keys, reading none."""
@@ -120,7 +123,32 @@ class KeyedTable(Table):
         self._write(rows, parts, version, {}, appending=True)
         self.compact(self._max_changes)
 
+    def _scan_marked(self, paths: Collection[str]) -> DataFrame:
+        """Rows with their `_version` and `_removed`, which are null outside folders of changes."""
+        marked = f"{ddl(self.schema)}, _version bigint, _removed boolean"
+        return self.spark.read.schema(marked).parquet(*paths)
+
+    def _changed_keys(self, changes: Collection[str]) -> DataFrame:
+        return self._scan_marked(changes).select(*self.keys, F.col("_version").alias("_changed"))
+
 
 def matching(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """The rows that agree with some row of `scope` in all its columns."""
     return lookup(rows, scope.distinct(), scope.columns, "left_semi")
+
+
+def _changes_among(folders: dict[str, str]) -> list[str]:
+    return [path for name, path in folders.items() if name != part_of(name)]
+
+
+def _oldest_first(folders: dict[str, str]) -> list[str]:
+    in_order = sorted(folders, key=lambda name: int(name.partition("+")[2] or 0))
+    return [folders[name] for name in in_order]
+
+
+def _is_present() -> Column:
+    return ~F.equal_null("_removed", F.lit(True))
+
+
+def _is_outdated() -> Column:
+    return or_zero("_version") < F.col("_changed")

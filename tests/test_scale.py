@@ -136,6 +136,18 @@ def test_a_day_builds_and_publishes_without_passes_that_only_count(spark, tmp_pa
     assert warehouse.mart.live_rows() == warehouse.mart.live().count() == ROWS + 501
 
 
+def test_a_resumed_day_logs_unmerged_stations_from_one_scan(
+    spark, tmp_path, large_cluster, lopsided
+):
+    warehouse, delivered = Warehouse(spark, str(tmp_path / "warehouse")), [{"id": 1}, {"id": 2}]
+    warehouse.stations.create_if_absent(lopsided[1].union(frame(spark, "stations", [("0", "1")])))
+    daily_run(warehouse, tmp_path / "day", delivered).run("publish")
+    resumed = daily_run(Warehouse(spark, warehouse.path), tmp_path / "day", delivered)
+    assert rows_read_by(spark, resumed.run) - warehouse.mart.live_rows() < 1.1 * ROWS
+    assert resumed.run()["base_stations"] == ROWS + 2
+    assert rows_shuffled_by(spark, warehouse.stations.count) < ROWS / 100
+
+
 def test_a_load_shuffles_a_record_again_only_if_its_station_may_repeat(
     spark, tmp_path, large_cluster, monkeypatch
 ):

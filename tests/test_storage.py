@@ -157,6 +157,24 @@ def test_each_version_knows_its_stored_rows_without_reading_them(spark, tmp_path
     assert counts == [0, 0, 4, 7, 7, 5, 0]
 
 
+@pytest.mark.parametrize("part_by", [None, "coalesce(day, 0) % 2"])
+def test_a_keyed_table_counts_what_it_reads_through_odd_changes(spark, tmp_path, rows, part_by):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, part_by, keys=["day"])
+    assert table.count() == 0
+    table.upsert(rows((9, "only a change")))
+    assert table.count() == 1
+    table.replace(rows(*[(1, "twice"), (2, "twice"), (None, None)] * 2, (3, "once")))
+    assert table.count() == 7
+    table.upsert(rows((2, "new"), (None, "new"), (4, None)))
+    table.upsert(rows())
+    assert table.count() == table.read().count() == 6
+    gone = rows((3,), (4,)).select("day")
+    table.revise(lambda stored: stored.limit(0), table.parts_of(gone) if part_by else {""}, gone)
+    assert table.count() == table.read().count() == 4
+    table.upsert(rows((3, "back")))
+    assert table.count() == table.read().count() == 5
+
+
 def test_folders_without_a_recorded_count_are_read(spark, tmp_path, open_table, rows):
     open_table().replace(rows((1, "a"), (2, "b")))
     assert open_table().stored_rows() == 2
